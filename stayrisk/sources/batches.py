@@ -34,7 +34,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = f"{schema}, {BATCH} bigint"
         self._system = FileSystem(spark, path)
 
@@ -71,13 +71,13 @@ class BatchTable:
 
     def _save(self, kind: str, number: int, rows: DataFrame) -> str:
         stem = f"{kind}-{number:012d}"
-        folder = f"{self._path}/{stem}-{len(self._system.find(self._path, f'{stem}-*')):06d}"
+        folder = f"{self.path}/{stem}-{len(self._system.find(self.path, f'{stem}-*')):06d}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return folder
 
     def _finished(self, kind: str, before: int | None = None) -> dict[int, str]:
         """The folder of the last finished try for each number, in ascending order."""
-        markers = self._system.find(self._path, f"{kind}-*/{FINISHED}")
+        markers = self._system.find(self.path, f"{kind}-*/{FINISHED}")
         folders = (marker.removesuffix(f"/{FINISHED}") for marker in markers)
         numbered = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
         return {no: folder for no, folder in numbered.items() if before is None or no < before}

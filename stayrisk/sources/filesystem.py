@@ -59,7 +59,9 @@ class FileSystem:
         self._system.concat(self._path(path), sources)
 
     def publish(self, source: str, path: str) -> None:
-        """Rename in one step. This replaces a file at `path`, but never a folder with contents."""
+        """Rename in one step. This replaces a file at `path`, but never a folder."""
+        if self._system.isDirectory(self._path(path)):
+            raise FileExistsError(f"{path} is a folder; move it away or choose another name")
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -37,10 +37,16 @@ def write_prediction_file(predictions: DataFrame, path: str, expected_rows: int)
 def check_prediction_files(
     spark: SparkSession, paths: Sequence[str], expected_rows: int
 ) -> DataFrame:
-    """Validate the named files. One that is empty or missing is reported, not raised."""
+    """Validate the named files, carrying on past faulty ones.
+
+    A missing file counts as empty. So does one whose name starts with '_' or '.', as Spark's
+    readers pass over those.
+    """
     present, blank = [], []
     for path in dict.fromkeys(paths):
-        (present if FileSystem(spark, path).has_content(path) else blank).append(path)
+        is_hidden = path.rpartition("/")[2].startswith(("_", "."))
+        is_readable = not is_hidden and FileSystem(spark, path).has_content(path)
+        (present if is_readable else blank).append(path)
     stand_ins = ({"file_name": path, "line_no": 1} for path in blank)
     lines = small_table(spark, stand_ins, SCHEMAS["submission_lines"])
     if present:
