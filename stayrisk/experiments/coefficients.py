@@ -12,6 +12,7 @@ from stayrisk.functions.literals import constant
 from stayrisk.models.parts import Parts
 from stayrisk.models.selection import describe, fit
 from stayrisk.models.settings import LinearRidge, Logistic
+from stayrisk.operators.joins import union_all
 from stayrisk.operators.sampling import FOLDS
 
 
@@ -33,10 +34,12 @@ def extreme_coefficients(
 ) -> DataFrame:
     """The `count` smallest and largest coefficients, each `side` in ascending order of `place`."""
     fitted, order = coefficients(data, setting), ["coef", "feature"]
-    smallest = fitted.orderBy(order).limit(count).withColumn("side", F.lit("smallest"))
-    largest = fitted.orderBy(order, ascending=False).limit(count).withColumn("side", F.lit("largest"))
+    sides = union_all(
+        fitted.orderBy(order, ascending=ascending).limit(count).withColumn("side", F.lit(side))
+        for side, ascending in (("smallest", True), ("largest", False))
+    )
     place = F.row_number().over(Window.partitionBy("side").orderBy(*order))
-    return smallest.union(largest).select("side", place.alias("place"), "feature", "coef")
+    return sides.select("side", place.alias("place"), "feature", "coef")
 
 
 def sparsity(data: Development, grid: Sequence[Logistic] = LOGISTIC_GRID) -> DataFrame:

@@ -11,8 +11,8 @@ from stayrisk.functions.labels import IN_HOSPITAL_DEATH
 from stayrisk.operators.cohorts import labelled
 from stayrisk.operators.features import max_features, reset_max_features
 from stayrisk.operators.matrix import Matrix
-from stayrisk.operators.sampling import TEST, TRAIN, with_folds, with_split
-from stayrisk.operators.scaling import fit_scaler
+from stayrisk.operators.sampling import FOLDS, TEST, TRAIN, with_folds, with_split
+from stayrisk.operators.scaling import Scaler, fit_scaler
 from stayrisk.operators.windows import windowed_features
 from stayrisk.runtime import materialize
 from stayrisk.variables import STANDARD_VARIABLES, Variables
@@ -47,24 +47,26 @@ def development_records(
 
 @dataclass(frozen=True)
 class Development:
-    """The raw features of `development_records`, and their filled and scaled form.
-
-    Statistics come from all records, test records included, unless `scale_on_train` is set.
-    """
+    """The raw features of `development_records`, with the scaler that makes them fit for models."""
 
     raw: Matrix
-    filling: str = "mean"
-    scale_on_train: bool = False
+    scaler: Scaler
+
+    @classmethod
+    def from_raw(cls, raw: Matrix, filling: str = "mean", scale_on_train: bool = False) -> Self:
+        """Scale by the statistics of all records, or only by those of the training records."""
+        source = raw.where(F.col("split") == TRAIN) if scale_on_train else raw
+        return cls(raw, fit_scaler(source, filling))
 
     @classmethod
-    def from_logs(cls, lines: DataFrame, outcomes: DataFrame, folds: int | None = None) -> Self:
+    def from_logs(cls, lines: DataFrame, outcomes: DataFrame, folded: bool = False) -> Self:
         """The standard data set: admission values and maxima against in-hospital death."""
-        return cls(raw_features(lines, development_records(outcomes, folds=folds)).materialize())
+        records = development_records(outcomes, folds=FOLDS if folded else None)
+        return cls.from_raw(raw_features(lines, records).materialize())
 
     @cached_property
     def scaled(self) -> Matrix:
-        source = self.raw.where(F.col("split") == TRAIN) if self.scale_on_train else self.raw
-        return fit_scaler(source, self.filling).apply(self.raw)
+        return self.scaler.apply(self.raw)
 
     @property
     def train(self) -> Matrix:

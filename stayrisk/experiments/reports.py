@@ -1,6 +1,7 @@
 """Experiments that fit on the training records and measure on the test records."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from stayrisk.models.parts import Parts
 from stayrisk.models.selection import fit
 from stayrisk.models.settings import BALANCED, LinearRidge, Logistic, Setting
 from stayrisk.operators.curves import roc_points
+from stayrisk.operators.feature_profiles import summarise
 from stayrisk.operators.features import care_unit_code
 from stayrisk.operators.joins import union_all
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.metrics import metric_report, ranking_metrics
 from stayrisk.operators.sampling import TEST, TRAIN, undersample
 from stayrisk.operators.scaling import FILLINGS
-from stayrisk.runtime import materialize
+from stayrisk.runtime import concurrently, materialize
 from stayrisk.variables import CARE_UNITS
 
 DENSE_MODEL = Logistic("l2")
 SPARSE_MODEL = Logistic("l1")
+COMPARED_FEATURE_SETS = ("max", "window")
 
 # The class weightings under study, as survivors to deaths.
 WEIGHTED_MODELS = {
@@ -31,6 +34,11 @@ WEIGHTED_MODELS = {
 }
 
 
+def spread_report(data: Development) -> DataFrame:
+    """Per feature `name`, its `mean` and interquartile range over the scaled training records."""
+    return summarise(data.train).select(F.col("feature").alias("name"), "mean", "inter")
+
+
 def scored_test_records(data: Development, setting: Setting) -> DataFrame:
     """The test records with `risk_score` and `label` from a fit on the training records."""
     return fit(data.train, [setting]).score(data.test).drop("setting")
@@ -78,20 +86,21 @@ def feature_set_report(
     raw_sets: Mapping[str, Matrix], setting: Setting = WEIGHTED_MODELS[BALANCED]
 ) -> DataFrame:
     """All test metrics for each named `feature_set` under each way of `filling` its gaps."""
-    scored = (
-        scored_test_records(Development(raw, filling), setting).withColumns(
-            {"feature_set": F.lit(name), "filling": F.lit(filling)}
-        )
-        for name, raw in raw_sets.items()
-        for filling in FILLINGS
-    )
+
+    def score(combination: tuple[str, str]) -> DataFrame:
+        name, filling = combination
+        scored = scored_test_records(Development.from_raw(raw_sets[name], filling), setting)
+        marks = {"feature_set": F.lit(name), "filling": F.lit(filling)}
+        return materialize(scored.withColumns(marks))
+
+    scored = concurrently(score, product(raw_sets, FILLINGS))
     return metric_report(union_all(scored), ["feature_set", "filling"])
 
 
 def care_unit_report(data: Development, setting: Setting = DENSE_MODEL) -> DataFrame:
     """Per care unit with training records, the test AUROC of its own model and the pooled one."""
-    raw = data.raw.with_rows(data.raw.rows.withColumn("icu_type", care_unit_code()))
-    data = Development(raw, data.filling, data.scale_on_train)
+    raw = data.raw.with_column("icu_type", care_unit_code())
+    data = Development(raw, data.scaler)
     models = {
         "own_auroc": fit(data.train, [setting], Parts("icu_type", tuple(CARE_UNITS))),
         "pooled_auroc": fit(data.train, [setting]),

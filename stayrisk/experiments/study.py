@@ -1,8 +1,9 @@
 """The whole study as one job that can be stopped and started again."""
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import cached_property
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,9 @@ from stayrisk.experiments.datasets import Development, development_records, raw_
 from stayrisk.experiments.holdout import PREDICTION_FILE, predict_holdout, scale_cohorts
 from stayrisk.functions.literals import small_table
 from stayrisk.operators.cohorts import with_cohort
-from stayrisk.operators.feature_profiles import summarise
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.sampling import FOLDS
-from stayrisk.runtime import materialize
+from stayrisk.runtime import concurrently, materialize
 from stayrisk.sources.batches import write_once
 from stayrisk.sources.filesystem import FileSystem, escape_glob
 from stayrisk.sources.text_files import write_csv
@@ -23,6 +23,23 @@ from stayrisk.variables import STANDARD_VARIABLES, Variables
 
 logger = logging.getLogger(__name__)
 
+STATUS_SCHEMA = "step string, status string, report string, n_rows bigint"
+
+
+class Prepared(NamedTuple):
+    """The raw features of all listed records by feature set, and the standard data set."""
+
+    raw_sets: Mapping[str, Matrix]
+    development: Development
+
+
+class Step(NamedTuple):
+    """A unit of the study. It is finished once the file `report` exists in the study's folder."""
+
+    name: str
+    report: str
+    write: Callable[[Prepared], None]
+
 
 class Study:
     """Prepares the data once, runs every experiment and leaves one CSV report for each.
@@ -43,110 +60,121 @@ class Study:
         self._lines, self._outcomes = lines, outcomes
         self._folder, self._variables = folder, variables
 
-    def run(self, only: Iterable[str] | None = None) -> DataFrame:
-        """Do all unfinished steps, or `only` the named ones; gives each step's report and size."""
-        steps = self._steps()
-        names = list(steps if only is None else only)
-        if unknown := [name for name in names if name not in steps]:
-            raise ValueError(f"Unknown step {unknown[0]!r}; choose from {', '.join(steps)}")
-        outcomes = [self._finish(name, *steps[name]) for name in names]
-        schema = "step string, status string, report string, n_rows bigint"
-        return small_table(self._spark, outcomes, schema)
-
-    def _finish(self, step: str, report: str, write: Callable[[], object]) -> dict[str, object]:
-        path = f"{self._folder}/{report}"
-        status = "skipped" if FileSystem(self._spark, path).has_content(path) else "done"
-        if status == "done":
-            write()
-        logger.info("Step %s: %s", step, status)
-        n_rows = self._spark.read.text(escape_glob(path)).count() - 1
-        return {"step": step, "status": status, "report": report, "n_rows": n_rows}
-
-    def _steps(self) -> dict[str, tuple[str, Callable[[], object]]]:
-        """For each step, where its report goes and the call that writes it."""
-
-        def report_step(name: str, experiment: Callable[[Development], DataFrame]) -> tuple:
-            def write() -> None:
-                report = materialize(experiment(self._development).drop("setting"))
-                write_csv(report, f"{self._folder}/reports/{name}.csv", report.columns)
-
-            return f"reports/{name}.csv", write
-
-        def holdout_step(feature_set: str, filling: str) -> tuple:
-            def write() -> None:
-                scaled = scale_cohorts(self._features[feature_set], filling)
-                predict_holdout(scaled, f"{self._folder}/holdout_{feature_set}")
-
-            return f"holdout_{feature_set}/{PREDICTION_FILE}", write
-
-        return {
-            **{name: report_step(name, run) for name, run in self._experiments().items()},
-            "score_heldout": holdout_step("max", "mean"),
-            "score_heldout_windowed": holdout_step("window", "median"),
-        }
-
-    def _experiments(self) -> dict[str, Callable[[Development], DataFrame]]:
-        def search(grid: tuple, name: str) -> Callable[[Development], DataFrame]:
-            progress_dir = f"{self._folder}/searches/{name}"
-            return lambda data: tuning.search(data, grid, progress_dir=progress_dir)
-
-        def tuned(grid: tuple, name: str) -> Callable[[Development], DataFrame]:
-            return lambda data: tuning.winner_report(data, grid, search(grid, name)(data))
-
-        def feature_sets(_: Development) -> DataFrame:
-            raw_sets = {name: _with_target(raw) for name, raw in self._features.items()}
-            return reports.feature_set_report(raw_sets)
-
-        return {
-            "feature_summary": lambda data: summarise(data.train),
-            "holdout_report": reports.model_report,
-            "cross_validate": tuning.cross_validation,
-            "leak_free_cross_validate": tuning.leak_free_fold_report,
-            "select_logreg": search(tuning.LOGISTIC_GRID, "logistic"),
-            "tuned_logreg_report": tuned(tuning.LOGISTIC_GRID, "logistic"),
-            "select_per_metric": lambda data: tuning.best_per_metric(
-                data, progress_dir=f"{self._folder}/searches/logistic"
-            ),
-            "sparsity_path": coefficients.sparsity,
-            "top_coefficients": coefficients.extreme_coefficients,
-            "coefficient_stability": coefficients.stability,
-            "class_weight_report": reports.weighting_report,
-            "class_weight_search": tuning.death_weight_search,
-            "weighted_roc_report": reports.roc_report,
-            "undersampled_report": reports.undersampling_report,
-            "compare_models": reports.family_report,
-            "compare_feature_sets": feature_sets,
-            "per_icu_models": reports.care_unit_report,
-            "select_rbf": search(tuning.RBF_GRID, "rbf"),
-            "tuned_rbf_report": tuned(tuning.RBF_GRID, "rbf"),
-            "rbf_gamma_sweep": search(tuning.GAMMA_SWEEP, "rbf"),
-        }
-
-    @cached_property
-    def _records(self) -> DataFrame:
-        """Every listed record with its cohort and, where it has a target, its split and fold."""
-
-        def build() -> DataFrame:
+    def run(self, only: Collection[str] = ()) -> DataFrame:
+        """Do all unfinished steps, or `only` the named ones, and give the status of each."""
+        stages = self._stages()
+        known = [step.name for stage in stages for step in stage]
+        if unknown := sorted(set(only) - set(known)):
+            raise ValueError(f"Unknown step {unknown[0]!r}; choose from {', '.join(known)}")
+        chosen = [step for stage in stages for step in stage if step.name in (only or known)]
+
+        unfinished = [step for step in chosen if not self._is_finished(step)]
+        if unfinished:
+            prepared = self._prepare()
+            for stage in stages:
+                due = [step for step in stage if step in unfinished]
+                concurrently(partial(_carry_out, prepared), due)
+
+        statuses = (
+            {
+                "step": step.name,
+                "status": "done" if step in unfinished else "skipped",
+                "report": step.report,
+                "n_rows": n_rows,
+            }
+            for step, n_rows in zip(chosen, concurrently(self._count_rows, chosen))
+        )
+        return small_table(self._spark, statuses, STATUS_SCHEMA)
+
+    def _stages(self) -> list[list[Step]]:
+        """Steps of a stage run side by side. The second stage reuses the first one's searches."""
+        logistic = {"grid": tuning.LOGISTIC_GRID, "progress_dir": self._path("searches/logistic")}
+        rbf = {"grid": tuning.RBF_GRID, "progress_dir": self._path("searches/rbf")}
+        sweep = rbf | {"grid": tuning.GAMMA_SWEEP}
+        first = [
+            self._experiment("holdout_report", reports.model_report),
+            self._experiment("select_rbf", partial(tuning.search, **rbf)),
+            self._experiment("select_logreg", partial(tuning.search, **logistic)),
+            self._report("compare_feature_sets", _compare_feature_sets),
+            self._holdout("score_heldout", "max", "mean"),
+            self._holdout("score_heldout_windowed", "window", "median"),
+            self._experiment("feature_summary", reports.spread_report),
+            self._experiment("cross_validate", tuning.cross_validation),
+            self._experiment("leak_free_cross_validate", tuning.leak_free_fold_report),
+            self._experiment("class_weight_search", tuning.death_weight_search),
+            self._experiment("class_weight_report", reports.weighting_report),
+            self._experiment("weighted_roc_report", reports.roc_report),
+            self._experiment("undersampled_report", reports.undersampling_report),
+            self._experiment("compare_models", reports.family_report),
+            self._experiment("per_icu_models", reports.care_unit_report),
+            self._experiment("sparsity_path", coefficients.sparsity),
+            self._experiment("top_coefficients", coefficients.extreme_coefficients),
+            self._experiment("coefficient_stability", coefficients.stability),
+        ]
+        second = [
+            self._experiment("rbf_gamma_sweep", partial(tuning.search, **sweep)),
+            self._experiment("tuned_rbf_report", partial(tuning.tuned_report, **rbf)),
+            self._experiment("tuned_logreg_report", partial(tuning.tuned_report, **logistic)),
+            self._experiment("select_per_metric", partial(tuning.best_per_metric, **logistic)),
+        ]
+        return [first, second]
+
+    def _report(self, name: str, compute: Callable[[Prepared], DataFrame]) -> Step:
+        report = f"reports/{name}.csv"
+
+        def write(prepared: Prepared) -> None:
+            rows = materialize(compute(prepared).drop("setting"))
+            write_csv(rows, self._path(report), order_by=rows.columns)
+
+        return Step(name, report, write)
+
+    def _experiment(self, name: str, compute: Callable[[Development], DataFrame]) -> Step:
+        return self._report(name, lambda prepared: compute(prepared.development))
+
+    def _holdout(self, name: str, feature_set: str, filling: str) -> Step:
+        def write(prepared: Prepared) -> None:
+            scaled = scale_cohorts(prepared.raw_sets[feature_set], filling)
+            predict_holdout(scaled, self._path(name))
+
+        return Step(name, f"{name}/{PREDICTION_FILE}", write)
+
+    def _prepare(self) -> Prepared:
+        def list_records() -> DataFrame:
             split = development_records(self._outcomes, folds=FOLDS).drop("row_ord")
             return with_cohort(self._outcomes).join(split, "record_id", "left")
 
-        return write_once(self._spark, f"{self._folder}/data/records", build)
+        records = write_once(self._spark, self._path("data/records"), list_records)
 
-    @cached_property
-    def _features(self) -> dict[str, Matrix]:
-        def stored(name: str) -> Matrix:
+        def stored_features(name: str) -> Matrix:
             rows = write_once(
                 self._spark,
-                f"{self._folder}/data/{name}_features",
-                lambda: raw_features(self._lines, self._records, name, self._variables).rows,
+                self._path(f"data/{name}_features"),
+                lambda: raw_features(self._lines, records, name, self._variables).rows,
             )
-            return Matrix.keyed_by(rows, *self._records.columns, "has_log")
+            return Matrix.keyed_by(rows, *records.columns, "has_log")
+
+        names = reports.COMPARED_FEATURE_SETS
+        raw_sets = dict(zip(names, concurrently(stored_features, names)))
+        return Prepared(raw_sets, Development.from_raw(_with_target(raw_sets["max"])))
+
+    def _is_finished(self, step: Step) -> bool:
+        return FileSystem(self._spark, self._folder).has_content(self._path(step.report))
+
+    def _count_rows(self, step: Step) -> int:
+        return self._spark.read.text(escape_glob(self._path(step.report))).count() - 1
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+
+def _carry_out(prepared: Prepared, step: Step) -> None:
+    step.write(prepared)
+    logger.info("Finished %s", step.name)
 
-        return {name: stored(name) for name in ("max", "window")}
 
-    @cached_property
-    def _development(self) -> Development:
-        return Development(_with_target(self._features["max"]))
+def _compare_feature_sets(prepared: Prepared) -> DataFrame:
+    raw_sets = {name: _with_target(raw) for name, raw in prepared.raw_sets.items()}
+    return reports.feature_set_report(raw_sets)
 
 
 def _with_target(raw: Matrix) -> Matrix:

@@ -18,7 +18,9 @@ from stayrisk.operators.scaling import fit_scalers
 
 # The search grids. Where settings tie, the earlier one wins.
 LOGISTIC_GRID = tuple(
-    Logistic(penalty, c) for c in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0) for penalty in PENALTIES
+    Logistic(penalty, c)
+    for c in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+    for penalty in PENALTIES
 )
 RBF_GRID = tuple(
     RbfRidge(c, gamma) for c in (0.01, 0.1, 1.0, 10.0, 100.0) for gamma in (0.01, 0.1, 1.0, 10.0)
@@ -69,6 +71,13 @@ def winner_report(data: Development, grid: Sequence[Setting], results: DataFrame
     return report.withColumn("cv_auroc", F.lit(cv_auroc).cast("double"))
 
 
+def tuned_report(
+    data: Development, grid: Sequence[Setting], progress_dir: str | None = None
+) -> DataFrame:
+    """Search a grid by AUROC and give the `winner_report`."""
+    return winner_report(data, grid, search(data, grid, progress_dir=progress_dir))
+
+
 def death_weight_search(data: Development, weights: Sequence[int] = DEATH_WEIGHTS) -> DataFrame:
     """Mean F1, sensitivity and specificity for each weight of deaths; the best F1 is marked."""
     metrics = ["f1_score", "sensitivity", "specificity"]
@@ -85,20 +94,17 @@ def death_weight_search(data: Development, weights: Sequence[int] = DEATH_WEIGHT
 
 
 def leak_free_fold_report(
-    data: Development, setting: Setting = DENSE_MODEL, folds: int = FOLDS
+    data: Development, setting: Setting = DENSE_MODEL, filling: str = "mean"
 ) -> DataFrame:
     """Every metric per `fold`, with fill values and bounds learned without that fold."""
     train = data.raw.where(F.col("split") == TRAIN)
-    turns = Parts("held_out", tuple(range(folds)))
-    is_held_out = F.col("fold") == F.col("held_out")
-
-    repeated = train.with_rows(train.rows.withColumn("held_out", F.explode(F.lit(list(turns.values)))))
-    scalers = fit_scalers(repeated.where(~is_held_out), F.col("held_out"), turns.values, data.filling)
-    versions = train.with_rows(
-        union_all(
-            scaler.apply(train).rows.withColumn("held_out", F.lit(turn))
-            for turn, scaler in scalers.items()
-        )
-    )
-    models = fit(versions.where(~is_held_out), [setting], turns)
-    return metric_report(models.score(versions.where(is_held_out)), ["fold"])
+    turns, held_out = list(range(FOLDS)), F.col("held_out")
+    validates = F.col("fold") == held_out
+
+    repeated = train.with_column("held_out", F.explode(F.lit(turns)))
+    scalers = fit_scalers(repeated.where(~validates), held_out, turns, filling)
+    scaled = (scalers[turn].apply(train).with_column("held_out", F.lit(turn)) for turn in turns)
+    versions = train.with_rows(union_all(version.rows for version in scaled))
+
+    models = fit(versions.where(~validates), [setting], Parts("held_out", tuple(turns)))
+    return metric_report(models.score(versions.where(validates)), ["fold"])

@@ -21,9 +21,3 @@ def median_of_sorted(ascending: Column) -> Column:
     lower = F.get(ascending, F.shiftright(size - 1, 1))
     upper = F.get(ascending, F.shiftright(size, 1))
     return lower / 2 + upper / 2
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product, added up in element order so that equal rows give equal results."""
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -5,7 +5,8 @@ Expressions that repeat for each of a hundred features are written as SQL text,
 """
 
 import json
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,15 @@ def sql_string(value: str) -> str:
 
 def sql_double(value: float) -> str:
     """A double that keeps every bit."""
-    return f"DOUBLE('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
+
+
+def sql_sum(terms: Sequence[str]) -> str:
+    """A sum bracketed in halves, which keeps the expression tree shallow however long it is."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({sql_sum(terms[:middle])} + {sql_sum(terms[middle:])})"
 
 
 def is_one_of(expression: str, values: Iterable[str | int]) -> Column:

@@ -1,7 +1,6 @@
 """Scoring records against the stored points of RBF kernel models."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.models.sums import as_numpy
+from stayrisk.models.sums import Batches, as_numpy
 from stayrisk.operators.joins import fits_broadcast
-from stayrisk.runtime import shuffle_width
+from stayrisk.runtime import shuffle_width, spread
 
 SCORE_SCHEMA = "model_name string, record_id bigint, risk_score double"
 
@@ -46,11 +45,11 @@ def kernel_scores(records: DataFrame, support: DataFrame) -> DataFrame:
         return tiled_kernel_scores(records, records.count(), support, support.count())
     points = records.sparkSession.sparkContext.broadcast(support.toArrow())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for batch in batches:
             yield from _score_against(batch, points.value)
 
-    return records.select("record_id", "x").mapInArrow(score, SCORE_SCHEMA)
+    return spread(records.select("record_id", "x")).mapInArrow(score, SCORE_SCHEMA)
 
 
 def tiled_kernel_scores(
@@ -90,7 +89,7 @@ def _score_tile(records: pa.Table, support: pa.Table) -> pa.Table:
     return pa.Table.from_batches(scores) if scores else pa.table({})
 
 
-def _score_against(records: pa.RecordBatch, support: pa.Table) -> Iterator[pa.RecordBatch]:
+def _score_against(records: pa.RecordBatch, support: pa.Table) -> Batches:
     """One batch of scores for each model that has points in `support`."""
     if not len(records):
         return

@@ -6,7 +6,7 @@ than landmarks. Wide kernels are matched closely; narrow ones need more landmark
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +19,16 @@ from stayrisk.models.kernel import rbf_kernel
 from stayrisk.models.linear import ridge_moments, solve_ridge
 from stayrisk.models.parts import WHOLE, Parts
 from stayrisk.models.settings import RbfRidge
-from stayrisk.models.sums import FAN_IN, add_packed, as_numpy
+from stayrisk.models.sums import FAN_IN, Batches, add_packed, as_numpy
 from stayrisk.operators.matrix import Matrix
-from stayrisk.runtime import shuffle_width
+from stayrisk.runtime import shuffle_width, spread
 
 LANDMARKS = 1024
 MOMENTS_SCHEMA = "kernel int, part int, shard int, moments binary"
 
 # Added to the diagonal of the landmarks' own kernel matrix, which is singular for wide kernels.
 JITTER = 1e-9
+SOLVE_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class LandmarkModels:
             offsets = np.arange(len(scores) + 1) * len(gammas)
             return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-        rows = self.parts.vectors(Matrix(matrix.rows, self.features), *matrix.keys)
+        rows = spread(self.parts.vectors(Matrix(matrix.rows, self.features), *matrix.keys))
         scores = F.posexplode(all_scores("x", "part")).alias("setting", "risk_score")
         label = predicted_label("risk_score", RbfRidge.zero_is_positive)
         return rows.select(*matrix.keys, scores).withColumn("label", label)
@@ -103,6 +104,16 @@ def whitener(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.linalg.cholesky(kernel + JITTER * np.eye(len(landmarks)))
 
 
+def whiten(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`solve(factor, values)` by blocked forward substitution, at half the cost of NumPy's."""
+    solved = np.empty_like(values)
+    for start in range(0, len(factor), SOLVE_BLOCK):
+        block = slice(start, start + SOLVE_BLOCK)
+        remainder = values[block] - factor[block, :start] @ solved[:start]
+        solved[block] = np.linalg.solve(factor[block, block], remainder)
+    return solved
+
+
 def landmark_moments(
     rows: DataFrame, landmarks: np.ndarray, gammas: Sequence[float], n_parts: int
 ) -> DataFrame:
@@ -111,15 +122,15 @@ def landmark_moments(
     shards = math.ceil(shuffle_width(rows.sparkSession) / (len(gammas) * n_parts))
     units = (len(gammas), n_parts, shards)
 
-    def measure(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         kernel, part, shard = np.unravel_index(key[0].as_py(), units)
         factor, total = whitener(landmarks, gammas[kernel]), np.zeros(shape)
         for batch in batches:
             values = rbf_kernel(landmarks, as_numpy(batch["x"]), gammas[kernel])
-            total += ridge_moments(np.linalg.solve(factor, values).T, batch["y"].to_numpy())
+            total += ridge_moments(whiten(factor, values).T, batch["y"].to_numpy())
         yield _moments_row(kernel, part, shard, total)
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = sum(add_packed(batch["moments"], shape) for batch in batches)
         yield _moments_row(*(value.as_py() for value in key), total)
 

@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.functions.arrays import dot
 from stayrisk.functions.labels import predicted_label
-from stayrisk.functions.literals import constant, small_table
+from stayrisk.functions.literals import constant, small_table, sql_name, sql_sum
 from stayrisk.models.parts import WHOLE, Parts
 from stayrisk.models.settings import LinearRidge, Logistic
 from stayrisk.models.sums import as_numpy, sum_batches
@@ -30,9 +29,13 @@ class LinearModels:
     def score(self, matrix: Matrix) -> DataFrame:
         """Per row and `setting` (an index): the row's keys, `risk_score` and `label`."""
         by_part = constant(self.coefs.swapaxes(0, 1).tolist(), "array<array<array<double>>>")
-        rows = self.parts.vectors(Matrix(matrix.rows, self.features), *matrix.keys)
-        paired = rows.select("*", F.posexplode(F.get(by_part, "part")).alias("setting", "w"))
-        scored = paired.select(*matrix.keys, "setting", dot("x", "w").alias("risk_score"))
+        each_setting = F.posexplode(F.get(by_part, "part")).alias("setting", "_coefs")
+        terms = (f"{sql_name(name)} * get(_coefs, {at})" for at, name in enumerate(self.features))
+        scored = (
+            self.parts.numbered(matrix.rows)
+            .select("*", each_setting)
+            .select(*matrix.keys, "setting", F.expr(sql_sum(list(terms))).alias("risk_score"))
+        )
         label = predicted_label("risk_score", self.settings[0].zero_is_positive)
         return scored.withColumn("label", label)
 

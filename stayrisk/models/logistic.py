@@ -19,16 +19,22 @@ from stayrisk.models.parts import WHOLE, Parts
 from stayrisk.models.settings import BALANCED, Logistic, NotConverged
 from stayrisk.models.sums import as_numpy, sum_batches
 from stayrisk.operators.matrix import Matrix
-from stayrisk.runtime import cached
+from stayrisk.runtime import cached, spread
 
 MAX_PASSES = 200
 
+# With more models than this, a pass is bound by arithmetic and worth spreading over all cores.
+FEW_MODELS = 10
 
-def fit_logistic(matrix: Matrix, settings: Sequence[Logistic], parts: Parts = WHOLE) -> LinearModels:
+
+def fit_logistic(
+    matrix: Matrix, settings: Sequence[Logistic], parts: Parts = WHOLE
+) -> LinearModels:
     """Fit every setting for every part on filled rows with a class `y`."""
     width = len(matrix.features)
     descents = [NewtonDescent(width, each.penalty) for each in settings for _ in range(len(parts))]
-    with cached(parts.vectors(matrix, "y")) as rows:
+    vectors = parts.vectors(matrix, "y")
+    with cached(spread(vectors) if len(descents) > FEW_MODELS else vectors) as rows:
         costs = _row_costs(rows, settings, parts)
         for _ in range(MAX_PASSES):
             unfinished = [index for index, descent in enumerate(descents) if not descent.converged]

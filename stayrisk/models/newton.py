@@ -29,7 +29,8 @@ class NewtonDescent:
         objective = loss + self._l1 * np.abs(point).sum() + self._l2 * point @ point / 2
         if not np.isfinite(objective):
             raise ValueError("The loss is not finite; check the features for NaN and infinities")
-        if objective > self._objective * (1 + SUM_NOISE) - SUFFICIENT_DECREASE * self._expected_gain:
+        gain = self._objective * (1 + SUM_NOISE) - objective
+        if gain < SUFFICIENT_DECREASE * self._expected_gain:
             self.trial = (self._accepted + point) / 2
             self._expected_gain /= 2
             return

@@ -35,12 +35,15 @@ class Parts:
         own = np.eye(len(self))
         return 1 - own if self.leave_out else own
 
-    def vectors(self, matrix: Matrix, *keys: str) -> DataFrame:
-        """The given keys, the row's `part` counted from 0, and its features as the array `x`."""
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to a part, with its number from 0 as `part`."""
         values = constant(self.values, "array<bigint>")
         part = F.array_position(values, F.col(self.column) if self.column else F.lit(0)) - 1
-        rows = matrix.rows.select(*keys, part.cast("int").alias("part"), matrix.vector().alias("x"))
-        return rows.where(F.col("part") >= 0)
+        return rows.withColumn("part", part.cast("int")).where("part >= 0")
+
+    def vectors(self, matrix: Matrix, *keys: str) -> DataFrame:
+        """The given keys, the row's `part`, and its features as the array `x`."""
+        return self.numbered(matrix.rows).select(*keys, "part", matrix.vector().alias("x"))
 
 
 WHOLE = Parts()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrisk.functions.labels import predicted_label
@@ -11,21 +11,18 @@ from stayrisk.functions.readings import is_finite
 from stayrisk.models.kernel import kernel_scores
 from stayrisk.models.settings import RbfRidge
 from stayrisk.operators.features import max_feature_names
-from stayrisk.operators.joins import lookup_join, repeat_for_each
+from stayrisk.operators.joins import lookup_join
 from stayrisk.operators.matrix import Matrix
 from stayrisk.runtime import materialize
 
 LOGISTIC, RIDGE, RBF = "logistic", "ridge", "rbf"
 
-# Up to this many models become part of the plan; more are joined as a table.
-MAX_INLINED_MODELS = 500
-
 
 class SavedLinearModels:
     """Linear models whose terms carry their own fill values and bounds, applied to raw features.
 
-    Each model is packed into one row with at most one term per feature, so scoring a record is a
-    projection and needs no shuffle.
+    Each feature value is joined to the terms that use it. That needs no shuffle of rows that are
+    partitioned by record, unless the terms are too many to broadcast.
     """
 
     def __init__(
@@ -36,51 +33,40 @@ class SavedLinearModels:
         features: tuple[str, ...] = max_feature_names(),
     ) -> None:
         self._features = features
-        self._packed = _pack(models.where(F.col("family").isin(*families)), terms, features)
-        first = self._packed.take(MAX_INLINED_MODELS + 1)
-        is_small = len(first) <= MAX_INLINED_MODELS
-        self._inlined = [row.asDict(recursive=True) for row in first] if is_small else None
-
-    def score(self, matrix: Matrix) -> DataFrame:
-        """Per model and row: `model_name`, the row's keys, `risk_score` and `label`."""
-
-        def add_term(total: Column, term: Column) -> Column:
-            value = F.coalesce(F.get("x", term.slot), term.fill)
-            return total + term.coef * (value - term.lo) / term.span
+        self._terms = materialize(
+            _locate_terms(models.where(F.col("family").isin(*families)), terms, features)
+        )
 
-        score = F.aggregate("terms", F.col("offset"), add_term)
-        scored = self._with_each_model(matrix).withColumn("risk_score", score)
-        label = predicted_label("risk_score", F.col("family") == RIDGE)
-        return scored.select("model_name", *matrix.keys, "risk_score", label.alias("label"))
+    def score(self, matrix: Matrix, keys: Sequence[str] = ("record_id",)) -> DataFrame:
+        """Per model and row: `model_name`, the row's unique `keys`, `risk_score` and `label`."""
+        term = F.expr("coef * (coalesce(feature_value, fill) - lo) / span")
+        sums = (
+            self._with_terms(matrix, keys)
+            .groupBy("model_name", "is_ridge", *keys)
+            .agg(F.sum(term).alias("risk_score"))
+        )
+        label = predicted_label("risk_score", F.col("is_ridge"))
+        return sums.withColumn("label", label).drop("is_ridge")
 
     def top_contributions(self, matrix: Matrix, top: int = 3) -> DataFrame:
-        """Per model and row, the known values that raise the score most above a missing value's."""
-
-        def explain(term: Column) -> Column:
-            value = F.get("x", term.slot)
-            contribution = term.coef * (value - term.fill) / term.span
-            return F.struct(
-                (-contribution).alias("order"), term.feature.alias("feature"), value.alias("value")
-            )
-
-        raising = F.filter(F.transform("terms", explain), lambda entry: entry.order < 0)
-        largest = F.posexplode(F.slice(F.sort_array(raising), 1, top)).alias("index", "entry")
-        return self._with_each_model(matrix).select("model_name", *matrix.keys, largest).select(
-            "model_name",
-            *matrix.keys,
-            (F.col("index") + 1).alias("place"),
-            "entry.feature",
-            F.col("entry.value").alias("feature_value"),
-            (-F.col("entry.order")).alias("contribution"),
+        """Per model and record, the values that raise the score most above a missing value's."""
+        contribution = F.expr("coef * (feature_value - fill) / span")
+        largest_first = Window.partitionBy("model_name", "record_id").orderBy(
+            F.desc("contribution"), "feature"
+        )
+        return (
+            self._with_terms(matrix, ["record_id"])
+            .withColumn("contribution", contribution)
+            .where(F.col("contribution") > 0)
+            .withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") <= top)
+            .select("model_name", "record_id", "place", "feature", "feature_value", "contribution")
         )
 
-    def _with_each_model(self, matrix: Matrix) -> DataFrame:
-        vector = Matrix(matrix.rows, self._features).vector()
-        rows = matrix.rows.select(*matrix.keys, vector.alias("x"))
-        if self._inlined is None:
-            return repeat_for_each(rows, self._packed, "model_name")
-        packed_type = f"array<{self._packed.schema.simpleString()}>"
-        return rows.select("*", F.inline(constant(self._inlined, packed_type)))
+    def _with_terms(self, matrix: Matrix, keys: Sequence[str]) -> DataFrame:
+        values = F.array_prepend(Matrix(matrix.rows, self._features).vector(), None)
+        cells = matrix.rows.select(*keys, F.posexplode(values).alias("slot", "feature_value"))
+        return lookup_join(cells, self._terms, ["slot"])
 
 
 def score_saved_kernels(matrix: Matrix, models: DataFrame, support: DataFrame) -> DataFrame:
@@ -101,22 +87,16 @@ def score_saved_kernels(matrix: Matrix, models: DataFrame, support: DataFrame) -
     return scores.withColumn("label", predicted_label("risk_score", RbfRidge.zero_is_positive))
 
 
-def _pack(models: DataFrame, terms: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """One row per model. Terms on unknown features always take their fill and form an `offset`."""
-    slot = F.array_position(constant(features, "array<string>"), F.col("feature")) - 1
-    span = F.when(F.col("hi") != F.col("lo"), F.col("hi") - F.col("lo")).otherwise(1.0)
-    located = terms.where(F.col("coef") != 0).withColumns({"slot": slot.cast("int"), "span": span})
+def _locate_terms(models: DataFrame, terms: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Give each term the `slot` of its feature, from 1. Slot 0 is for values that are never known.
 
-    is_known = F.col("slot") >= 0
-    term = F.struct("feature", "slot", "fill", "lo", "span", "coef")
-    at_fill = F.col("coef") * (F.col("fill") - F.col("lo")) / F.col("span")
-    packed = located.groupBy("model_name").agg(
-        F.sort_array(F.collect_list(F.when(is_known, term))).alias("terms"),
-        F.sum(F.when(~is_known, at_fill)).alias("offset"),
-    )
-    return models.join(packed, "model_name", "left").select(
-        "model_name",
-        "family",
-        F.coalesce("terms", F.array()).alias("terms"),
-        F.zeroifnull("offset").alias("offset"),
+    Terms of weight 0 are left out, and every model gets one instead so that it scores all rows.
+    """
+    slot = F.array_position(constant(features, "array<string>"), F.col("feature")).cast("int")
+    span = F.expr("if(hi = lo, 1D, hi - lo)")
+    located = terms.where("coef != 0").withColumns({"slot": slot, "span": span}).drop("hi")
+    placeholders = models.selectExpr(
+        "model_name", "0 AS slot", "0D AS fill", "0D AS lo", "1D AS span", "0D AS coef"
     )
+    families = models.select("model_name", (F.col("family") == RIDGE).alias("is_ridge"))
+    return located.unionByName(placeholders, allowMissingColumns=True).join(families, "model_name")

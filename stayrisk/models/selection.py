@@ -42,7 +42,9 @@ def describe(spark: SparkSession, settings: Sequence[Setting]) -> DataFrame:
     return small_table(spark, rows, f"setting int, {_family(settings).reported_as}")
 
 
-def out_of_fold_scores(matrix: Matrix, settings: Sequence[Setting], folds: int = FOLDS) -> DataFrame:
+def out_of_fold_scores(
+    matrix: Matrix, settings: Sequence[Setting], folds: int = FOLDS
+) -> DataFrame:
     """Score every row, under each `setting`, by the model that was fitted without its fold."""
     return fit(matrix, settings, Parts.held_out_folds(folds)).score(matrix)
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 # No task, and no final result, receives more partial sums than this.
 FAN_IN = 32
 
+Batches = Iterator[pa.RecordBatch]
+Measure = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def as_numpy(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix."""
@@ -29,9 +32,7 @@ def add_packed(packed: pa.Array | pa.ChunkedArray, shape: tuple[int, ...]) -> np
     return total
 
 
-def sum_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
+def sum_batches(rows: DataFrame, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
     """Add up `measure` over all batches of rows, through a tree of tasks where there are many."""
     partials = rows.mapInArrow(partial(_add_up, measure, shape), "total binary")
     remaining = rows.rdd.getNumPartitions()
@@ -42,10 +43,6 @@ def sum_batches(
     return add_packed(pa.array([row.total for row in partials.collect()]), shape)
 
 
-def _add_up(
-    measure: Callable[[pa.RecordBatch], np.ndarray],
-    shape: tuple[int, ...],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+def _add_up(measure: Measure, shape: tuple[int, ...], batches: Batches) -> Batches:
     total = sum(map(measure, batches), np.zeros(shape))
     yield pa.record_batch({"total": [total.tobytes()]})

@@ -1,7 +1,6 @@
 """Ranking metrics from histograms of fixed size: quick estimates and bootstrap intervals."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from stayrisk.operators.metrics import (
     score_levels,
     sweep_thresholds,
 )
-from stayrisk.runtime import materialize
+from stayrisk.runtime import materialize, shuffle_width
 
 CUT_POINTS = 2000
 SKETCH_ACCURACY = 10_000
@@ -83,11 +82,11 @@ def bootstrap_auroc(
     )
     interval = StructType.fromDDL("n_cases bigint, auroc double, ci_low double, ci_high double")
     schema = StructType([*cases.select(*by).schema, *interval])
-    resample = partial(_bootstrap_interval, by=list(by), coverage=coverage, seed=seed)
-    return histogram.groupBy(*by).applyInArrow(lambda bins: resample(bins), schema)
+    groups = histogram.repartition(shuffle_width(cases.sparkSession), *by).groupBy(*by)
+    return groups.applyInArrow(lambda bins: _bootstrap_interval(bins, by, coverage, seed), schema)
 
 
-def _bootstrap_interval(bins: pa.Table, by: list[str], coverage: float, seed: int) -> pa.Table:
+def _bootstrap_interval(bins: pa.Table, by: Sequence[str], coverage: float, seed: int) -> pa.Table:
     bins = bins.sort_by("bin")
     positives, negatives, concordant = (
         bins[name].to_numpy().astype(float) for name in ("positives", "negatives", "concordant")

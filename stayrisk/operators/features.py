@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.literals import sql_name, sql_string
-from stayrisk.functions.readings import STATIC_LINES, is_static_line
+from stayrisk.functions.literals import constant, sql_name
+from stayrisk.functions.readings import is_static_line
 from stayrisk.operators.joins import lookup_join
 from stayrisk.operators.lines import mask_unknown, series_lines
 from stayrisk.operators.matrix import Matrix
@@ -37,11 +37,9 @@ def max_features(
     A static value is the last one in the static block. A maximum skips unknown readings. `extras`
     are further aggregates to compute in the same pass.
     """
-    extras = extras or {}
-    rows = mask_unknown(lines).groupBy("record_id").agg(
-        *(aggregate.alias(name) for name, aggregate in extras.items()),
-        *feature_aggregates(variables),
-    )
+    further = (aggregate.alias(name) for name, aggregate in (extras or {}).items())
+    by_record = with_slots(lines, variables).groupBy("record_id")
+    rows = by_record.agg(*further, *feature_aggregates(variables))
     return Matrix(rows, max_feature_names(variables))
 
 
@@ -105,26 +103,30 @@ def care_unit_name() -> Column:
     return F.try_element_at(names, care_unit_code())
 
 
-def feature_aggregates(variables: Variables) -> list[Column]:
-    """One aggregate per feature, over lines whose unknown readings are null."""
-    statics = [
-        f"max_by(reading, pos) {static_filter(name)} AS {sql_name(name)}"
-        for name in variables.static
-    ]
-    maxima = [
-        f"max(reading) {_series_filter(name)} AS {sql_name(MAX_PREFIX + name)}"
-        for name in variables.series
-    ]
-    return [F.expr(aggregate) for aggregate in statics + maxima]
+def with_slots(lines: DataFrame, variables: Variables) -> DataFrame:
+    """Mask unknown readings and add `slot`, the number of the line's variable from 1, else 0.
 
+    A name counts only in its own block of the log. Looking it up once lets each of the many
+    aggregates test an integer instead of a string.
+    """
 
-def static_filter(name: str) -> str:
-    """The SQL clause that limits an aggregate to one static variable's lines."""
-    return f"FILTER (WHERE pos < {STATIC_LINES} AND var_name = {sql_string(name)})"
+    def number_among(names: tuple[str, ...]) -> Column:
+        return F.nullifzero(F.array_position(constant(names, "array<string>"), F.col("var_name")))
+
+    slot = F.when(is_static_line(), number_among(variables.static)).otherwise(
+        number_among(variables.series) + len(variables.static)
+    )
+    return mask_unknown(lines).withColumn("slot", F.zeroifnull(slot))
 
 
-def _series_filter(name: str) -> str:
-    return f"FILTER (WHERE var_name = {sql_string(name)} AND pos >= {STATIC_LINES})"
+def feature_aggregates(variables: Variables) -> list[Column]:
+    """One aggregate per feature, over lines that went through `with_slots`."""
+    features = [("max_by(reading, pos)", name) for name in variables.static]
+    features += [("max(reading)", MAX_PREFIX + name) for name in variables.series]
+    return [
+        F.expr(f"{aggregate} FILTER (WHERE slot = {slot}) AS {sql_name(name)}")
+        for slot, (aggregate, name) in enumerate(features, 1)
+    ]
 
 
 def _with_reset_mark(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from stayrisk.functions.literals import is_one_of
 from stayrisk.operators.ordering import Ranges
-from stayrisk.runtime import materialize, shuffle_width
+from stayrisk.runtime import materialize, slice_count
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 250_000
@@ -41,12 +41,11 @@ def lookup_join(
     repeated rows without a second shuffle. The lookup is read twice.
     """
     if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), list(keys), how)
-    else:
-        salts = F.when(_is_hot(facts, keys), shuffle_width(facts.sparkSession)).otherwise(1)
-        salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(repeated, [*keys, _SALT], how)
+        return (facts.distinct() if distinct else facts).join(F.broadcast(lookup), list(keys), how)
+    salts = F.when(_is_hot(facts, keys), slice_count(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64("*"), salts).cast("int"))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.join(repeated, [*keys, _SALT], how)
     return (joined.distinct() if distinct else joined).drop(_SALT)
 
 

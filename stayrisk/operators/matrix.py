@@ -30,6 +30,9 @@ class Matrix:
     def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
 
+    def with_column(self, name: str, value: Column) -> Self:
+        return self.with_rows(self.rows.withColumn(name, value))
+
     def where(self, condition: Column) -> Self:
         return self.with_rows(self.rows.where(condition))
 

@@ -6,7 +6,7 @@ before. The range of a row depends on its key alone, so a recomputed task gives
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.arrays import count_at_most
 from stayrisk.functions.literals import constant
-from stayrisk.runtime import shuffle_width
-
-RANGES_PER_TASK = 4
-MAX_RANGES = 16_384
+from stayrisk.runtime import slice_count
 
 _KEY = "_sort_key"
 _CELL = "_group_range"
@@ -28,13 +25,13 @@ class Ranges:
     """Rows in ascending order of a key within groups, cut into ranges of that key."""
 
     _rows: DataFrame
-    _by: tuple[str, ...]
 
     @classmethod
     def given(cls, rows: DataFrame, key: Column, range_id: Column, by: Sequence[str] = ()) -> Self:
         """Order rows by `range_id` and then by `key`, where the data has natural ranges."""
-        cell = F.struct(*by, range_id.alias("range_id"))
-        return cls(rows.withColumns({_KEY: key, _CELL: cell}), tuple(by))
+        group = F.struct(*by) if by else F.lit(0)
+        cell = F.struct(group.alias("group"), range_id.alias("range_id"))
+        return cls(rows.withColumns({_KEY: key, _CELL: cell}))
 
     @classmethod
     def of_number(cls, rows: DataFrame, key: Column, by: Sequence[str] = ()) -> Self:
@@ -43,7 +40,7 @@ class Ranges:
         Equal keys share a range, so aggregate heavy ties first. `rows` is read several times,
         so materialize it if it is costly.
         """
-        count = _range_count(rows)
+        count = slice_count(rows.sparkSession)
         shares = [step / count for step in range(1, count)]
         keys = rows.select(key.cast("double").alias("key"))
         cuts = sorted(set(keys.approxQuantile("key", shares, 0.25 / count)))
@@ -54,7 +51,8 @@ class Ranges:
     def of_digest(cls, rows: DataFrame, digest: Column, by: Sequence[str] = ()) -> Self:
         """Cut a hexadecimal hash evenly, which needs no look at the data."""
         prefix = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-        return cls.given(rows, digest, F.shiftright(prefix * _range_count(rows), 32), by)
+        range_id = F.shiftright(prefix * slice_count(rows.sparkSession), 32)
+        return cls.given(rows, digest, range_id, by)
 
     def running_totals(
         self, amounts: Mapping[str, Column], firsts: Mapping[str, Column] | None = None
@@ -64,7 +62,7 @@ class Ranges:
         `firsts` adds values of the group's first row to all of its rows.
         """
         firsts = firsts or {}
-        so_far = self._across_ranges
+        so_far = _across_ranges()
         whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = (
             self._rows.groupBy(_CELL)
@@ -79,7 +77,7 @@ class Ranges:
                 *(F.first(name).over(so_far).alias(name) for name in firsts),
             )
         )
-        inside = self._inside_range
+        inside = _inside_range()
         local = {name: F.sum(amount.cast("long")).over(inside) for name, amount in amounts.items()}
         return (
             self._rows.withColumns(local)
@@ -97,26 +95,21 @@ class Ranges:
         following = (
             self._rows.groupBy(_CELL)
             .agg(F.min_by(value, _KEY).alias("opening"))
-            .select(_CELL, F.lead("opening").over(self._across_ranges).alias("_following"))
+            .select(_CELL, F.lead("opening").over(_across_ranges()).alias("_following"))
         )
         rows = (
-            self._rows.withColumn(name, F.lead(value).over(self._inside_range))
+            self._rows.withColumn(name, F.lead(value).over(_inside_range()))
             .join(following, _CELL)
             .withColumn(name, F.coalesce(name, "_following"))
             .drop("_following")
         )
-        return replace(self, _rows=rows)
+        return Ranges(rows)
 
-    @property
-    def _inside_range(self) -> WindowSpec:
-        return Window.partitionBy(_CELL).orderBy(_KEY)
 
-    @property
-    def _across_ranges(self) -> WindowSpec:
-        """A window over the summary, which has one row for each range of a group."""
-        group = [f"{_CELL}.{name}" for name in self._by]
-        return Window.partitionBy(*group).orderBy(f"{_CELL}.range_id")
+def _inside_range() -> WindowSpec:
+    return Window.partitionBy(_CELL).orderBy(_KEY)
 
 
-def _range_count(rows: DataFrame) -> int:
-    return min(RANGES_PER_TASK * shuffle_width(rows.sparkSession), MAX_RANGES)
+def _across_ranges() -> WindowSpec:
+    """A window over a summary, which has one row for each range of a group."""
+    return Window.partitionBy(f"{_CELL}.group").orderBy(f"{_CELL}.range_id")

@@ -12,17 +12,17 @@ from stayrisk.runtime import materialize
 def exact_summary(
     rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group with non-null values: `n_known`, `mean`, `lo`, `hi` and the named quantiles.
+    """Per group: `n_known`, and the `mean`, `lo`, `hi` and named quantiles of its non-null values.
 
     Quantiles are interpolated linearly between neighbours. Spark's `percentile` would hold all
     distinct values of a group in one buffer; this counts them and ranks the counts in parallel.
     """
-    value = F.col(column)
-    counts = materialize(rows.where(value.isNotNull()).groupBy(*by, column).count())
-    ranked = Ranges.of_number(counts, value, by).running_totals({"seen": F.col("count")})
+    value, count = F.col(column), F.col("count")
+    counts = materialize(rows.groupBy(*by, column).agg(F.count(value).alias("count")))
+    ranked = Ranges.of_number(counts, value, by).running_totals({"seen": count})
     return ranked.groupBy(*by).agg(
-        F.sum("count").alias("n_known"),
-        (F.sum(value * F.col("count")) / F.sum("count")).alias("mean"),
+        F.sum(count).alias("n_known"),
+        F.try_divide(F.sum(value * count), F.sum(count)).alias("mean"),
         F.min(value).alias("lo"),
         F.max(value).alias("hi"),
         *(_quantile(value, share).alias(name) for name, share in quantiles.items()),

@@ -15,9 +15,8 @@ from stayrisk.operators.features import (
     MAX_PREFIX,
     feature_aggregates,
     max_feature_names,
-    static_filter,
+    with_slots,
 )
-from stayrisk.operators.lines import mask_unknown
 from stayrisk.operators.matrix import Matrix
 from stayrisk.variables import STANDARD_VARIABLES, Variables
 
@@ -48,10 +47,10 @@ def features_at_horizons(
 def step_features(lines: DataFrame, step: str, variables: Variables) -> DataFrame:
     """The features of each record and `step` alone, with the positions of the static values."""
     positions = (
-        F.expr(f"max(pos) {static_filter(name)} AS {_position_column(name)}")
-        for name in variables.static
+        F.expr(f"max(pos) FILTER (WHERE slot = {slot}) AS {_position_column(name)}")
+        for slot, name in enumerate(variables.static, 1)
     )
-    grouped = mask_unknown(lines).groupBy("record_id", step)
+    grouped = with_slots(lines, variables).groupBy("record_id", step)
     return grouped.agg(*feature_aggregates(variables), *positions)
 
 

@@ -75,13 +75,12 @@ def fit_scalers(
     """Learn one scaler for each listed value of `group`, all in the same pass."""
     if filling not in FILLINGS:
         raise ValueError(f"Unknown filling {filling!r}; choose from {', '.join(FILLINGS)}")
-    grouped = matrix.with_rows(matrix.rows.withColumn("_group", group))
-    cells = grouped.where(F.col("_group").isin(*groups)).cells("_group")
-    by = ["_group", "feature"]
+    cells = matrix.with_column("_group", group).where(F.col("_group").isin(*groups)).cells("_group")
+    known, by = cells.where(F.col("value").isNotNull()), ["_group", "feature"]
     if filling == "median":
-        statistics = exact_summary(cells, by, "value", {"median": 0.5})
+        statistics = exact_summary(known, by, "value", {"median": 0.5})
     else:
-        statistics = cells.where(F.col("value").isNotNull()).groupBy(*by).agg(
+        statistics = known.groupBy(*by).agg(
             F.avg("value").alias("mean"), F.min("value").alias("lo"), F.max("value").alias("hi")
         )
     ranges = {key: {} for key in groups}
@@ -108,7 +107,7 @@ def scale_within(
 def with_missing_count(matrix: Matrix) -> Matrix:
     """Add `n_missing`, the number of null features of each row."""
     missing = len(matrix.features) - F.size(F.array_compact(matrix.vector()))
-    return matrix.with_rows(matrix.rows.withColumn("n_missing", missing))
+    return matrix.with_column("n_missing", missing)
 
 
 def _rewrite(matrix: Matrix, expressions: Mapping[str, str]) -> Matrix:

@@ -1,6 +1,6 @@
 """Medians and extremes over a stay's second day, or over its first if the second has no lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.arrays import median_of_sorted
@@ -79,13 +79,16 @@ def windowed_features(
 
 
 def _summarise_short(timed: DataFrame) -> DataFrame:
-    """Series of checked length: one shuffle drops the copies and gathers the readings."""
-    is_late, reading = F.col("is_late"), F.col("reading")
-    late_readings = F.collect_list(F.when(is_late, reading))
-    chosen = F.when(F.bool_or(is_late), late_readings).otherwise(F.collect_list(reading))
+    """Series of checked length: one shuffle gathers the readings, and a set drops the copies."""
+    is_late = F.col("is_late")
+
+    def readings(in_window: Column) -> Column:
+        line = F.when(in_window & F.col("reading").isNotNull(), F.struct("pos", "reading"))
+        return F.collect_set(line).getField("reading")
+
+    chosen = F.when(F.bool_or(is_late), readings(is_late)).otherwise(readings(~is_late))
     gathered = (
         timed.repartition(*SERIES_KEY)
-        .distinct()
         .groupBy(*SERIES_KEY)
         .agg(F.bool_or(is_late).alias("is_late"), F.sort_array(chosen).alias("readings"))
     )
@@ -101,14 +104,7 @@ def _summarise_short(timed: DataFrame) -> DataFrame:
 
 def _summarise_long(timed: DataFrame) -> DataFrame:
     """Series of any length: every step is spread over all tasks."""
-    once = materialize(timed.distinct())
-    window_key = [*SERIES_KEY, "is_late"]
-    chosen = once.groupBy(*SERIES_KEY).agg(F.bool_or("is_late").alias("is_late"))
-    windows = exact_summary(once, window_key, "reading", {"median": 0.5})
-    return chosen.join(windows, window_key, "left").select(
-        *window_key,
-        F.zeroifnull("n_known").alias("n_known"),
-        "median",
-        F.col("hi").alias("max"),
-        F.col("lo").alias("min"),
-    )
+    windows = exact_summary(timed.distinct(), [*SERIES_KEY, "is_late"], "reading", {"median": 0.5})
+    renamed = windows.withColumnsRenamed({"hi": "max", "lo": "min"})
+    latest = F.max_by(F.struct("is_late", "n_known", *STATISTICS), "is_late").alias("latest")
+    return renamed.groupBy(*SERIES_KEY).agg(latest).select(*SERIES_KEY, "latest.*")

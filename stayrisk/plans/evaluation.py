@@ -94,8 +94,8 @@ def metrics_by_icu_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every scorer within each care unit and over 'all' of them."""
     statics = static_features(read_table(spark, data_dir, "measurements"))
     units = F.array(F.coalesce(care_unit_name(), F.lit("unknown")), F.lit("all"))
-    cases = statics.for_records(load_cases(spark, data_dir)).rows.withColumn("unit", F.explode(units))
-    return metrics.evaluate(cases, ["scorer", "unit"]).select(
+    cases = statics.for_records(load_cases(spark, data_dir)).with_column("unit", F.explode(units))
+    return metrics.evaluate(cases.rows, ["scorer", "unit"]).select(
         "scorer", "unit", "n_cases", "n_positive", "auroc", "sensitivity", "specificity"
     )
 

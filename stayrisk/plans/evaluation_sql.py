@@ -22,7 +22,8 @@ AVERAGE_PRECISION = _per_scorer("n_cases, n_positive / n_cases AS prevalence, av
 _THRESHOLDS = f"""
 SELECT DISTINCT scorer, risk_score AS threshold,
     count(*) FILTER (y = -1) OVER flagged AS fp, count(*) FILTER (y = 1) OVER flagged AS tp,
-    count(*) FILTER (y = -1) OVER whole AS negatives, count(*) FILTER (y = 1) OVER whole AS positives
+    count(*) FILTER (y = -1) OVER whole AS negatives,
+    count(*) FILTER (y = 1) OVER whole AS positives
 FROM ({CASES})
 WINDOW whole AS (PARTITION BY scorer), flagged AS (PARTITION BY scorer ORDER BY risk_score DESC)
 """

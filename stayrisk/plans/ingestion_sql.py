@@ -2,7 +2,7 @@
 
 from stayrisk.plans.inputs_sql import SERIES_LINES
 
-JUDGED_FILES = r"""
+CLASSIFIED_FILES = r"""
 SELECT *, coalesce(fault, CASE
     WHEN row_number() OVER (PARTITION BY record_id, fault ORDER BY delivered_at DESC, file_id DESC)
         = 1 THEN 'current' ELSE 'superseded' END) AS status
@@ -25,7 +25,7 @@ FROM (
         unnest(filled) AS text_line, unnest(range(len(filled))) AS pos
     FROM (
         SELECT *, [part FOR part IN text_lines[2:] IF part <> ''] AS filled
-        FROM ({JUDGED_FILES}) WHERE fault IS NULL
+        FROM ({CLASSIFIED_FILES}) WHERE fault IS NULL
     )
 )
 """
@@ -54,7 +54,7 @@ SELECT file_id, record_id, status,
     CASE WHEN fault IS NULL THEN coalesce(good, 0) END AS n_good,
     CASE WHEN fault IS NULL THEN coalesce(bad, 0) END AS n_bad,
     row_ord IS NOT NULL AS is_listed
-FROM ({JUDGED_FILES}) LEFT JOIN ({READ_LABELS}) USING (record_id) LEFT JOIN (
+FROM ({CLASSIFIED_FILES}) LEFT JOIN ({READ_LABELS}) USING (record_id) LEFT JOIN (
     SELECT file_id, count(*) FILTER (is_good) AS good, count(*) FILTER (NOT is_good) AS bad
     FROM ({FILE_LINES}) GROUP BY file_id
 ) USING (file_id)
@@ -66,7 +66,7 @@ SELECT record_id, file_id, count(*) AS n_lines, max(pos) AS last_pos,
     avg(reading) FILTER (isfinite(reading) AND reading <> -1) AS reading_mean
 FROM (
     SELECT DISTINCT record_id, pos, reading, NULL::BIGINT AS file_id FROM measurements
-    WHERE record_id NOT IN (SELECT record_id FROM ({JUDGED_FILES}) WHERE status = 'current')
+    WHERE record_id NOT IN (SELECT record_id FROM ({CLASSIFIED_FILES}) WHERE status = 'current')
     UNION ALL
     SELECT record_id, pos, reading, file_id FROM ({READ_MEASUREMENTS})
 )

@@ -7,7 +7,6 @@ from stayrisk.experiments.holdout import cohort_features
 from stayrisk.models.saved import LOGISTIC, RIDGE, SavedLinearModels
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.predictions import as_cases, latest_scores
-from stayrisk.operators.sampling import FOLDS
 from stayrisk.sources.tables import read_table
 from stayrisk.variables import Variables
 
@@ -39,7 +38,7 @@ def load_development(spark: SparkSession, data_dir: str) -> Development:
 
 def load_folded_development(spark: SparkSession, data_dir: str) -> Development:
     """`load_development` with cross-validation folds."""
-    return Development.from_logs(*load_stays(spark, data_dir), folds=FOLDS)
+    return Development.from_logs(*load_stays(spark, data_dir), folded=True)
 
 
 def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:

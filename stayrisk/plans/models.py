@@ -12,7 +12,7 @@ from stayrisk.plans.inputs import (
     load_stays,
     load_variables,
 )
-from stayrisk.runtime import materialize
+from stayrisk.runtime import concurrently, materialize
 
 
 def logreg_l2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,11 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test maxima against windowed features, and mean against median filling, on one split."""
     lines, outcomes = load_stays(spark, data_dir)
     records, variables = materialize(development_records(outcomes)), load_variables(spark, data_dir)
-    raw_sets = {
-        name: raw_features(lines, records, name, variables).materialize()
-        for name in ("max", "window")
-    }
-    return reports.feature_set_report(raw_sets)
+    names = reports.COMPARED_FEATURE_SETS
+    raw_sets = concurrently(
+        lambda name: raw_features(lines, records, name, variables).materialize(), names
+    )
+    return reports.feature_set_report(dict(zip(names, raw_sets)))
 
 
 def per_icu_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.experiments.datasets import Development
 from stayrisk.experiments.holdout import report_missing_logs, scale_cohorts
+from stayrisk.experiments.reports import spread_report
 from stayrisk.functions.literals import is_one_of
 from stayrisk.operators import feature_profiles
 from stayrisk.operators.cohorts import TRAINING
@@ -12,10 +13,12 @@ from stayrisk.operators.sampling import debug_sample
 from stayrisk.operators.scaling import fit_scaler, with_missing_count
 from stayrisk.plans.inputs import load_cohort_features, load_development, load_features, load_stays
 from stayrisk.runtime import materialize, output_folder
+from stayrisk.sources.filesystem import escape_glob
 from stayrisk.sources.tables import write_table
 from stayrisk.sources.text_files import write_csv
 
 DEVELOPMENT_KEYS = ("record_id", "row_ord", "y", "split")
+SUMMARY_FILE = "feature_summary.csv"
 
 
 def prepare_features(
@@ -35,7 +38,7 @@ def train_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debug_train_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build that data set from a sample of 500 records, for quick trials on a large store."""
+    """Build the scaled data set from a sample of 500 records, for quick trials."""
     lines, outcomes = load_stays(spark, data_dir)
     drawn = materialize(debug_sample(outcomes))
     # As a filter, the few drawn ids reach the Parquet scan and let it skip other records' data.
@@ -63,12 +66,21 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def feature_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the mean and interquartile range of each scaled feature over the training records."""
-    summary = feature_profiles.summarise(load_development(spark, data_dir).train)
-    report = materialize(summary.select(F.col("feature").alias("name"), "mean", "inter"))
-    write_csv(report, f"{output_folder(spark, output_dir, 'summary')}/feature_summary.csv", ["name"])
+    report = materialize(spread_report(load_development(spark, data_dir)))
+    write_csv(report, f"{output_folder(spark, output_dir, 'summary')}/{SUMMARY_FILE}", ["name"])
     return report
 
 
+def write_feature_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the feature summary and give it as read back from its file, to verify the export."""
+    folder = output_folder(spark, output_dir, "summary")
+    schema = feature_summary(spark, data_dir, folder).schema
+    path = escape_glob(f"{folder}/{SUMMARY_FILE}")
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def approx_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each raw feature in one pass, for very large cohorts."""
     return feature_profiles.summarise_approximately(load_features(spark, data_dir))

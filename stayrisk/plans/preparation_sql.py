@@ -70,6 +70,8 @@ FROM {_FEATURE_LIST} LEFT JOIN ({as_cells(TRAIN_TEST_DATA)} WHERE split = 'train
 GROUP BY feature
 """
 
+WRITE_FEATURE_SUMMARY = FEATURE_SUMMARY
+
 COHORT_SHIFT = f"""
 WITH cells AS (
     SELECT feature, v, cohort = 'challenge' AS held_out,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.experiments.holdout import scale_cohorts
 from stayrisk.models.saved import LOGISTIC, score_saved_kernels
+from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.replay import features_at_horizons
 from stayrisk.plans.inputs import (
     load_cohort_features,
@@ -16,32 +17,34 @@ from stayrisk.sources.tables import read_table
 
 def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every listed record with every saved linear model."""
-    scored = load_linear_models(spark, data_dir).score(load_features(spark, data_dir))
-    return scored.select("model_name", "record_id", "risk_score", "label")
+    return load_linear_models(spark, data_dir).score(load_features(spark, data_dir))
 
 
 def kernel_decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every listed record with every saved RBF kernel model."""
-    models, support = (read_table(spark, data_dir, name) for name in ("risk_models", "model_support"))
-    return score_saved_kernels(scale_cohorts(load_cohort_features(spark, data_dir)), models, support)
+    return _kernel_scores(spark, data_dir, load_cohort_features(spark, data_dir))
 
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listed record's label under all saved models, linear and kernel alike."""
-    scored = decision_scores(spark, data_dir).unionByName(kernel_decision_scores(spark, data_dir))
-    return scored.drop("risk_score")
+    raw = load_cohort_features(spark, data_dir)
+    linear = load_linear_models(spark, data_dir).score(raw)
+    return linear.unionByName(_kernel_scores(spark, data_dir, raw)).drop("risk_score")
 
 
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every saved linear score by the three features that raise it most."""
-    models = load_linear_models(spark, data_dir)
-    return models.top_contributions(load_features(spark, data_dir)).select(
-        "model_name", "record_id", "place", "feature", "feature_value", "contribution"
-    )
+    return load_linear_models(spark, data_dir).top_contributions(load_features(spark, data_dir))
 
 
 def risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every stay to give its logistic scores after 6, 12, 24, 36 and 48 hours."""
     models = load_linear_models(spark, data_dir, (LOGISTIC,))
-    scored = models.score(features_at_horizons(*load_stays(spark, data_dir)))
-    return scored.select("model_name", "record_id", "horizon_hours", "risk_score")
+    replayed = features_at_horizons(*load_stays(spark, data_dir))
+    return models.score(replayed, ["record_id", "horizon_hours"]).drop("label")
+
+
+def _kernel_scores(spark: SparkSession, data_dir: str, raw: Matrix) -> DataFrame:
+    models = read_table(spark, data_dir, "risk_models")
+    support = read_table(spark, data_dir, "model_support")
+    return score_saved_kernels(scale_cohorts(raw), models, support)

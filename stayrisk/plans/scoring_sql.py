@@ -57,7 +57,7 @@ UNION ALL SELECT model_name, record_id, label FROM ({KERNEL_DECISION_SCORES})
 
 SCORE_CONTRIBUTIONS = f"""
 SELECT model_name, record_id,
-    (row_number() OVER (PARTITION BY model_name, record_id ORDER BY contribution DESC, feature))::INT
+    row_number() OVER (PARTITION BY model_name, record_id ORDER BY contribution DESC, feature)::INT
         AS place,
     feature, v AS feature_value, contribution
 FROM (

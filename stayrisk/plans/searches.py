@@ -70,9 +70,7 @@ def class_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_logreg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the logistic setting by AUROC, refit it and give its test metrics."""
-    data = load_folded_development(spark, data_dir)
-    results = tuning.search(data, tuning.LOGISTIC_GRID)
-    return tuning.winner_report(data, tuning.LOGISTIC_GRID, results)
+    return tuning.tuned_report(load_folded_development(spark, data_dir), tuning.LOGISTIC_GRID)
 
 
 def tuned_rbf_report(

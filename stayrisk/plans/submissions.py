@@ -13,7 +13,8 @@ def write_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export every scorer's hold-out predictions as a CSV file, and give the lines as written."""
-    scores, outcomes = (read_table(spark, data_dir, name) for name in ("outside_scores", "outcomes"))
+    scores = read_table(spark, data_dir, "outside_scores")
+    outcomes = read_table(spark, data_dir, "outcomes")
     return export_scorers(scores, outcomes, output_folder(spark, output_dir, "predictions"))
 
 

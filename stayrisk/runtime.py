@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SLICES_PER_TASK = 8
+MAX_SLICES = 16_384
+CONCURRENT_JOBS = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -63,3 +69,27 @@ def shuffle_width(spark: SparkSession) -> int:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
     )
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut one large group. Several per task even out hash collisions."""
+    return min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of stored rows that are few in bytes but costly to work on."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def concurrently[Item, Result](
+    work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark jobs of independent items side by side, and give their results in order."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

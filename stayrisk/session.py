@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Lets Spark drop the checkpoints of a long-running stream once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep one state row per stay for good, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Searches and streams repeat a few hundred plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stayrisk.functions.times import month_start
 from stayrisk.operators.features import MAX_PREFIX
 from stayrisk.operators.lines import line_bit, series_lines, stretch
-from stayrisk.runtime import materialize
 from stayrisk.sources.batches import UpsertTable
 from stayrisk.variables import STANDARD_VARIABLES, Variables
 
@@ -54,9 +53,8 @@ class MaximaStore:
         batch_no = 100 * month.year + month.month
         if batch_no < max(self._table.batches(), default=batch_no):
             return
-        loads = materialize(self._month_alone(measurements, F.lit(month)))
-        earlier = self._table.read(before=batch_no, keys=loads)
-        stored = earlier.select(*KEY, F.struct("*").alias("old"))
+        loads = self._month_alone(measurements, F.lit(month))
+        stored = self._table.read(before=batch_no).select(*KEY, F.struct("*").alias("old"))
         old = F.col("old")
         unchanged = old.max_value >= F.col("max_value")
         merged = loads.join(stored, list(KEY), "left").select(

@@ -65,12 +65,12 @@ class History:
         self._index = BatchTable(spark, f"{folder}/keys", key_field)
 
     def extend(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, and return everything known about the keys that it touches."""
+        """Store a batch, and return all rows of the keys it touches, each with its `batch_no`."""
         fresh = self._rows.write(batch_no, rows)
         self._index.compact(batch_no)
         touched = self._index.write(batch_no, fresh.select(self._key).distinct()).drop(BATCH)
         seen = self._index.read(before=batch_no).join(touched, self._key, "left_semi")
         if earlier := [row[BATCH] for row in seen.select(BATCH).distinct().collect()]:
             past = lookup_join(self._rows.read_batches(earlier), touched, [self._key], "left_semi")
-            return fresh.unionByName(past).drop(BATCH)
-        return fresh.drop(BATCH)
+            return fresh.unionByName(past)
+        return fresh

@@ -7,7 +7,7 @@ from stayrisk.models.saved import SavedLinearModels
 from stayrisk.operators.features import max_feature_names
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.replay import accumulate_steps, step_features, step_fields
-from stayrisk.sources.batches import UpsertTable
+from stayrisk.sources.batches import BATCH, UpsertTable
 from stayrisk.streaming.features import live_max_features
 from stayrisk.streaming.job import History, StreamJob
 from stayrisk.variables import STANDARD_VARIABLES, Variables
@@ -43,7 +43,7 @@ class LiveRiskScores(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         # Spark commits its state only if the whole batch is read, even when no model is saved.
         changed = Matrix(batch, max_feature_names(self._variables)).materialize()
-        self._table.upsert(batch_no, self._models.score(changed))
+        self._table.upsert(batch_no, self._models.score(changed, ["record_id", "last_loaded_at"]))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -75,7 +75,8 @@ class RiskAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         loads = self._history.extend(batch_no, step_features(batch, "loaded_at", self._variables))
-        scores = self._models.score(accumulate_steps(loads, "loaded_at", self._variables))
+        running = accumulate_steps(loads, "loaded_at", self._variables, keep=[BATCH])
+        scores = self._models.score(running, running.keys)
         positive_at = F.when(F.col("risk_score") > 0, F.col("loaded_at"))
         alerts = scores.groupBy(*SCORE_KEY).agg(
             F.min(positive_at).alias("alerted_at"),

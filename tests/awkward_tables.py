@@ -75,7 +75,7 @@ def _measurements(draw, frailty):
                 index if index < 20 else index * 7 + (2**40 if index > 80 else 0),
                 _sometimes(draw, 0.15, ODD_TIMES, f"{hour:02}:{draw.randint(0, 59):02}"),
                 _sometimes(draw, 0.06, (*ODD_NAMES, "HR"), name),
-                -1.0 if name == "Mg" and index % 3 == 0 else _odd_unless_constant(draw, name, reading),
+                _sometimes(draw, 0.1, (-1.0,) if name == "Mg" else ODD_READINGS, float(reading)),
                 _sometimes(draw, 0.01, (SKIPPED_HOUR,), loaded_at),
             )
             rows += [row] * _sometimes(draw, 0.08, (0, 2, 3), 1)
@@ -83,10 +83,6 @@ def _measurements(draw, frailty):
     return rows
 
 
-def _odd_unless_constant(draw, name, reading):
-    return float(reading) if name == "Mg" else _sometimes(draw, 0.1, ODD_READINGS, float(reading))
-
-
 def _outcomes(draw, frailty):
     def outcome(record_id):
         died = frailty[record_id] + draw.gauss(0, 1) > 0.7
@@ -116,7 +112,8 @@ def _log_files(draw):
     files += [(f"00{LONG_STAY}.csv", body()), ("1.csv", header), ("2.csv", f"{header}\nbad\n")]
     odd_names = ("5.CSV", "5.csv.tmp", "5.csv\n", ".csv", "-5.csv", "9" * 19 + ".csv", "5xcsv", "")
     files += [(name, body()) for name in odd_names]
-    odd_bodies = (None, "", BOM, "\n", f"\n{header}\n", header.lower(), f"{header},\n", f"{header} ")
+    odd_bodies = (None, "", BOM, "\n", f"\n{header}\n", header.lower())
+    odd_bodies += (f"{header},\n", f"{header} ")
     files += [(f"{140 + index}.csv", text) for index, text in enumerate(odd_bodies)]
     return [
         (file_id, name, START + timedelta(days=draw.randint(0, 2)), text)
@@ -131,8 +128,8 @@ def _label_lines(draw):
         for record_id in draw.choices(range(125, 195), k=110)
     ]
     header = "RecordID,In-hospital_death,30-day_mortality"
-    lines += [None, "", header, "7,1", "7,1,1,1", "7,0,1", "7,1.0,1", " 7,1,1", "7,1,1\r\r", "x,1,1"]
-    lines += ["007,1,-1", "7,-1,1", "9" * 19 + ",1,1", "8,1,1\n", f"{BOM}9,1,1"]
+    lines += [None, "", header, "7,1", "7,1,1,1", "7,0,1", "7,1.0,1", " 7,1,1", "7,1,1\r\r"]
+    lines += ["x,1,1", "007,1,-1", "7,-1,1", "9" * 19 + ",1,1", "8,1,1\n", f"{BOM}9,1,1"]
     draw.shuffle(lines)
     return [(3 * index, line) for index, line in enumerate([header, *lines])]
 
@@ -179,7 +176,11 @@ def _submission_lines(draw):
         "long.txt": [None, *data(HELD_OUT + 1)],
         "only_header.csv": [header],
     }
-    rows = [(name, 5 * i - 7, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    rows = [
+        (name, 5 * index - 7, line)
+        for name, lines in files.items()
+        for index, line in enumerate(lines)
+    ]
     draw.shuffle(rows)
     return rows
 

@@ -15,7 +15,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_writes_its_outputs_and_its_result(spark, awkward_dir, tmp_path):
     options = ["--data", awkward_dir, "--output", str(tmp_path), "--save", str(tmp_path / "labels")]
     assert main(["run", "read_labels", *options]) == 0
-    kept, set_aside = (spark.read.parquet(str(tmp_path / n)) for n in ("labels", "label_quarantine"))
+    kept = spark.read.parquet(str(tmp_path / "labels"))
+    set_aside = spark.read.parquet(str(tmp_path / "label_quarantine"))
     all_lines = spark.read.parquet(f"{awkward_dir}/label_lines.parquet")
     assert kept.count() + set_aside.count() == all_lines.count()
 

@@ -31,7 +31,9 @@ def lines(spark):
             ("47:30", "HR", 90),
         ),
         2: log((76, 1, 175, 2, 80), ("00:30", "HR", 100), ("01:00", "HR", -1), ("02:00", "HR", 60)),
-        3: log((65, 1, 165, -1, 80), ("03:00", "Temp", 39.5), ("5:00", "HR", 70), ("30:00", "HR", -1)),
+        3: log(
+            (65, 1, 165, -1, 80), ("03:00", "Temp", 39.5), ("05:00", "HR", 70), ("30:00", "HR", -1)
+        ),
         4: log((32, -1, 185, 3, 80), ("25:00", "Temp", 36.5), ("26:00", "Weight", 82)),
     }
     return log_lines(spark, logs)
@@ -111,7 +113,8 @@ def test_scaled_features_and_their_summary(lines):
 
 def test_a_stored_scaler_applies_unchanged_to_new_rows(spark):
     schema = "record_id int, constant double, spread double, unseen double"
-    training = Matrix.keyed_by(frame(spark, [(1, 5, 0.1, None), (2, 5, 0.3, None)], schema), "record_id")
+    rows = frame(spark, [(1, 5, 0.1, None), (2, 5, 0.3, None)], schema)
+    training = Matrix.keyed_by(rows, "record_id")
     scaler = fit_scaler(training)
     assert Scaler.from_table(scaler.to_table(training)) == scaler
 
@@ -125,15 +128,14 @@ def test_statistics_can_be_kept_to_the_training_records(spark):
     rows += [(3, "test", "challenge", 4), (4, "test", "challenge", 8)]
     table = frame(spark, rows, "record_id int, split string, cohort string, a double")
     raw = Matrix(table, ("a",))
-    assert column(Development(raw).scaled, "a") == [0, 0.25, 0.5, 1]
-    assert column(Development(raw, scale_on_train=True).scaled, "a") == [0, 1, 2, 4]
+    assert column(Development.from_raw(raw).scaled, "a") == [0, 0.25, 0.5, 1]
+    assert column(Development.from_raw(raw, scale_on_train=True).scaled, "a") == [0, 1, 2, 4]
     assert column(scale_cohorts(raw), "a") == [0, 1, 0, 1]
     assert column(scale_cohorts(raw, scale_on_training=True), "a") == [0, 1, 2, 4]
 
 
 def test_a_listed_record_without_a_log_can_be_refused(lines, tmp_path):
-    raw = extract(lines, last_record=5)
-    raw = raw.with_rows(raw.rows.withColumn("cohort", F.lit("challenge")))
+    raw = extract(lines, last_record=5).with_column("cohort", F.lit("challenge"))
     with pytest.raises(MissingLogs):
         report_missing_logs(raw, str(tmp_path), strict=True)
     assert (tmp_path / "missing_logs.csv").read_text() == "record_id,cohort\n5,challenge\n"

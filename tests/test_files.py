@@ -138,7 +138,11 @@ def test_a_folder_of_logs_parses_like_the_same_bodies(spark, tmp_path):
     for deliveries in (from_disk, Deliveries.from_bodies(frame(spark, rows, "log_files"))):
         assert_rows(
             deliveries.measurements().drop("file_id"),
-            [(1, 0, "00:00", "Age", 54.0), (1, 2, "02:00", None, -1.0), (2, 0, "00:00", "Age", None)],
+            [
+                (1, 0, "00:00", "Age", 54.0),
+                (1, 2, "02:00", None, -1.0),
+                (2, 0, "00:00", "Age", None),
+            ],
         )
         assert_rows(
             deliveries.quarantine().drop("file_id"),

@@ -4,7 +4,6 @@ from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
-import pytest
 from pytest import approx
 
 from stayrisk.plans import heldout, models, searches
@@ -166,7 +165,8 @@ def test_ridge_linear(spark, data_dir):
 def test_ridge_rbf(spark, data_dir):
     train, test = development(data_dir)
     duals = brute_force.rbf_duals(train.x, train.y)
-    train_scores, test_scores = (brute_force.kernel(s.x, train.x, 0.1) @ duals for s in (train, test))
+    train_scores = brute_force.kernel(train.x, train.x, 0.1) @ duals
+    test_scores = brute_force.kernel(test.x, train.x, 0.1) @ duals
     expected = [(key, "train", *row) for key, *row in zip(train.ids, duals, train_scores)]
     expected += [(key, "test", None, score) for key, score in zip(test.ids, test_scores)]
     assert_rows(models.ridge_rbf(spark, data_dir), expected, 5e-5)
@@ -348,7 +348,8 @@ def test_rbf_gamma_sweep(spark, data_dir):
     found = keyed(searches.rbf_gamma_sweep(spark, data_dir), "gamma")
     assert sorted(found) == [0.001, 0.01, 0.1, 1, 10, 100]
     for gamma, row in found.items():
-        assert_near_exact(row, rbf_auroc_summary(data_dir, 1.0, gamma), 0.05 if gamma > 0.1 else 0.005)
+        allowed = 0.05 if gamma > 0.1 else 0.005
+        assert_near_exact(row, rbf_auroc_summary(data_dir, 1.0, gamma), allowed)
     assert_first_highest_is_best([found[gamma] for gamma in sorted(found)])
 
 

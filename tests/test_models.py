@@ -101,7 +101,9 @@ def test_each_fold_is_left_out_of_its_own_model_and_class_weights(spark, monkeyp
         assert ridge[fold] == approx(brute_force.linear_ridge(x[used], y[used], c=10))
 
 
-@pytest.mark.parametrize(("setting", "label"), [(Logistic(), -1), (LinearRidge(), 1), (RbfRidge(), 1)])
+@pytest.mark.parametrize(
+    ("setting", "label"), [(Logistic(), -1), (LinearRidge(), 1), (RbfRidge(), 1)]
+)
 def test_a_model_fitted_on_nothing_scores_zero(spark, setting, label):
     matrix = as_matrix(spark, SIX_X, SIX_Y)
     scored = fit(matrix.where(F.col("y") == 0), [setting]).score(matrix)
@@ -155,7 +157,8 @@ def test_a_search_resumes_with_only_the_unfinished_settings(spark, tmp_path, mon
 def test_the_earliest_of_tied_settings_wins(spark):
     grid = [Logistic("l1", 0.002), Logistic("l1", 0.001)]
     results = grid_search(as_matrix(spark, *noisy_rows()), grid, ["auroc"], folds=3)
-    assert_rows(results.select("c", "cv_mean", "is_best"), [(0.002, 0.5, True), (0.001, 0.5, False)])
+    expected = [(0.002, 0.5, True), (0.001, 0.5, False)]
+    assert_rows(results.select("c", "cv_mean", "is_best"), expected)
 
 
 @pytest.mark.parametrize(

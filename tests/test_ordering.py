@@ -67,4 +67,5 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     expected = [
         (name, len(values), *np.quantile(values, [0.25, 0.5, 1])) for name, values in groups.items()
     ]
+    expected.append(("unknown", 0, None, None, None))
     assert_rows(summary.select("name", "n_known", "low", "mid", "top"), expected)

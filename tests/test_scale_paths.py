@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stayrisk.models import kernel, saved
+from stayrisk.models import kernel
 from stayrisk.operators import joins, windows
 from stayrisk.operators.ordering import Ranges
 from stayrisk.plans import features, preparation
+from stayrisk.sources import log_files
 from tests.support import assert_matches_sql, assert_rows, frame, sql_settings, tuples
 from tests.test_jobs_against_sql import stated_jobs
 
@@ -31,7 +32,7 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(windows, "LONG_SERIES_LINES", 3)
-    monkeypatch.setattr(saved, "MAX_INLINED_MODELS", 1)
+    monkeypatch.setattr(log_files, "LONG_FILE_BYTES", 1000)
     monkeypatch.setattr(kernel, "TILE_SIDE", 20)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -55,7 +55,8 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, tmp_path, monkeyp
 
 
 def test_write_once_builds_a_table_only_the_first_time(spark, tmp_path):
-    assert_rows(write_once(spark, str(tmp_path), lambda: frame(spark, [(1, "a")], SCHEMA)), [(1, "a")])
+    rows = frame(spark, [(1, "a")], SCHEMA)
+    assert_rows(write_once(spark, str(tmp_path), lambda: rows), [(1, "a")])
     assert_rows(write_once(spark, str(tmp_path), pytest.fail), [(1, "a")])
 
 
