@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.experiments.datasets import Development
-from stayrisk.functions.literals import constant
+from stayrisk.functions.literals import small_table
 from stayrisk.models.parts import Parts
 from stayrisk.models.selection import fit
 from stayrisk.models.settings import BALANCED, LinearRidge, Logistic, Setting
 from stayrisk.operators.curves import roc_points
 from stayrisk.operators.feature_profiles import summarise
 from stayrisk.operators.features import care_unit_code
-from stayrisk.operators.joins import union_all
+from stayrisk.operators.joins import complete, union_all
 from stayrisk.operators.matrix import Matrix
-from stayrisk.operators.metrics import metric_report, ranking_metrics
+from stayrisk.operators.metrics import (
+    METRICS,
+    as_metric_rows,
+    evaluate,
+    metric_report,
+    ranking_metrics,
+)
 from stayrisk.operators.sampling import TEST, TRAIN, undersample
 from stayrisk.operators.scaling import FILLINGS
 from stayrisk.runtime import concurrently, materialize
@@ -52,18 +58,15 @@ def model_report(data: Development, setting: Setting = SPARSE_MODEL) -> DataFram
 def weighting_report(data: Development, names: tuple[str, ...] = ("1:50", BALANCED)) -> DataFrame:
     """All test metrics under each named `weighting` of `WEIGHTED_MODELS`."""
     scored = fit(data.train, [WEIGHTED_MODELS[name] for name in names]).score(data.test)
-    named = scored.withColumn("weighting", F.get(constant(names, "array<string>"), "setting"))
-    return metric_report(named, ["weighting"])
+    by_name = {(name,): scored.where(F.col("setting") == at) for at, name in enumerate(names)}
+    return _side_by_side(by_name, "weighting")
 
 
 def family_report(data: Development) -> DataFrame:
     """All test metrics of L2 logistic regression beside those of linear ridge regression."""
     models = {"logistic": DENSE_MODEL, "ridge": LinearRidge()}
-    scored = (
-        scored_test_records(data, setting).withColumn("model", F.lit(name))
-        for name, setting in models.items()
-    )
-    return metric_report(union_all(scored), ["model"])
+    by_name = {(name,): scored_test_records(data, setting) for name, setting in models.items()}
+    return _side_by_side(by_name, "model")
 
 
 def roc_report(data: Development, setting: Setting = WEIGHTED_MODELS["1:5"]) -> DataFrame:
@@ -90,11 +93,11 @@ def feature_set_report(
     def score(combination: tuple[str, str]) -> DataFrame:
         name, filling = combination
         scored = scored_test_records(Development.from_raw(raw_sets[name], filling), setting)
-        marks = {"feature_set": F.lit(name), "filling": F.lit(filling)}
-        return materialize(scored.withColumns(marks))
+        return materialize(scored)
 
-    scored = concurrently(score, product(raw_sets, FILLINGS))
-    return metric_report(union_all(scored), ["feature_set", "filling"])
+    combinations = list(product(raw_sets, FILLINGS))
+    by_combination = dict(zip(combinations, concurrently(score, combinations)))
+    return _side_by_side(by_combination, "feature_set", "filling")
 
 
 def care_unit_report(data: Development, setting: Setting = DENSE_MODEL) -> DataFrame:
@@ -114,3 +117,16 @@ def care_unit_report(data: Development, setting: Setting = DENSE_MODEL) -> DataF
     )
     trained = sizes.where(F.col("icu_type").isNotNull() & (F.col("n_train") > 0))
     return trained.join(areas.pivot("model", list(models)).max("auroc"), "icu_type", "left")
+
+
+def _side_by_side(scored: Mapping[tuple[str, ...], DataFrame], *columns: str) -> DataFrame:
+    """One report on several scored tables, whose keys become the values of `columns`."""
+    names = [dict(zip(columns, key)) for key in scored]
+    cases = union_all(
+        rows.withColumns({column: F.lit(value) for column, value in name.items()})
+        for name, rows in zip(names, scored.values())
+    )
+    schema = ", ".join(f"{column} string" for column in columns)
+    expected = small_table(cases.sparkSession, names, schema)
+    zeros = [metric for metric in METRICS if metric != "auroc"]
+    return as_metric_rows(complete(evaluate(cases, columns), expected, zeros), columns)

@@ -62,18 +62,16 @@ class Study:
 
     def run(self, only: Collection[str] = ()) -> DataFrame:
         """Do all unfinished steps, or `only` the named ones, and give the status of each."""
-        stages = self._stages()
-        known = [step.name for stage in stages for step in stage]
+        chains = self._chains()
+        known = [step.name for chain in chains for step in chain]
         if unknown := sorted(set(only) - set(known)):
             raise ValueError(f"Unknown step {unknown[0]!r}; choose from {', '.join(known)}")
-        chosen = [step for stage in stages for step in stage if step.name in (only or known)]
+        chosen = [step for chain in chains for step in chain if step.name in (only or known)]
 
         unfinished = [step for step in chosen if not self._is_finished(step)]
         if unfinished:
-            prepared = self._prepare()
-            for stage in stages:
-                due = [step for step in stage if step in unfinished]
-                concurrently(partial(_carry_out, prepared), due)
+            due = ([step for step in chain if step in unfinished] for chain in chains)
+            concurrently(partial(_carry_out, self._prepare()), due)
 
         statuses = (
             {
@@ -86,15 +84,23 @@ class Study:
         )
         return small_table(self._spark, statuses, STATUS_SCHEMA)
 
-    def _stages(self) -> list[list[Step]]:
-        """Steps of a stage run side by side. The second stage reuses the first one's searches."""
+    def _chains(self) -> list[list[Step]]:
+        """Chains run side by side. The steps of one chain share a search, so they take turns."""
         logistic = {"grid": tuning.LOGISTIC_GRID, "progress_dir": self._path("searches/logistic")}
+        logistic_steps = [
+            self._experiment("select_logreg", partial(tuning.search, **logistic)),
+            self._experiment("select_per_metric", partial(tuning.best_per_metric, **logistic)),
+            self._experiment("tuned_logreg_report", partial(tuning.tuned_report, **logistic)),
+        ]
         rbf = {"grid": tuning.RBF_GRID, "progress_dir": self._path("searches/rbf")}
         sweep = rbf | {"grid": tuning.GAMMA_SWEEP}
-        first = [
-            self._experiment("holdout_report", reports.model_report),
+        rbf_steps = [
             self._experiment("select_rbf", partial(tuning.search, **rbf)),
-            self._experiment("select_logreg", partial(tuning.search, **logistic)),
+            self._experiment("rbf_gamma_sweep", partial(tuning.search, **sweep)),
+            self._experiment("tuned_rbf_report", partial(tuning.tuned_report, **rbf)),
+        ]
+        independent = [
+            self._experiment("holdout_report", reports.model_report),
             self._report("compare_feature_sets", _compare_feature_sets),
             self._holdout("score_heldout", "max", "mean"),
             self._holdout("score_heldout_windowed", "window", "median"),
@@ -111,13 +117,7 @@ class Study:
             self._experiment("top_coefficients", coefficients.extreme_coefficients),
             self._experiment("coefficient_stability", coefficients.stability),
         ]
-        second = [
-            self._experiment("rbf_gamma_sweep", partial(tuning.search, **sweep)),
-            self._experiment("tuned_rbf_report", partial(tuning.tuned_report, **rbf)),
-            self._experiment("tuned_logreg_report", partial(tuning.tuned_report, **logistic)),
-            self._experiment("select_per_metric", partial(tuning.best_per_metric, **logistic)),
-        ]
-        return [first, second]
+        return [rbf_steps, logistic_steps, *([step] for step in independent)]
 
     def _report(self, name: str, compute: Callable[[Prepared], DataFrame]) -> Step:
         report = f"reports/{name}.csv"
@@ -167,9 +167,10 @@ class Study:
         return f"{self._folder}/{name}"
 
 
-def _carry_out(prepared: Prepared, step: Step) -> None:
-    step.write(prepared)
-    logger.info("Finished %s", step.name)
+def _carry_out(prepared: Prepared, chain: list[Step]) -> None:
+    for step in chain:
+        step.write(prepared)
+        logger.info("Finished %s", step.name)
 
 
 def _compare_feature_sets(prepared: Prepared) -> DataFrame:

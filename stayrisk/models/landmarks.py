@@ -1,13 +1,14 @@
 """RBF kernel ridge regression in time linear in the rows (Williams and Seeger, 2001).
 
-The fitted function is a weighted sum of kernels around a fixed number of landmark rows, and every
-row's label takes part in choosing the weights. It is exact when there are no more distinct rows
-than landmarks. Wide kernels are matched closely; narrow ones need more landmarks.
+The fitted function is a weighted sum of kernels around a fixed number of landmark points, and every
+row's label takes part in choosing the weights. Small data sets are fitted exactly. On large ones
+wide kernels are matched closely, while narrow ones come out smoother than the exact fit.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.labels import predicted_label
-from stayrisk.models.kernel import rbf_kernel
+from stayrisk.models.kernel import rbf_kernel, squared_distances
 from stayrisk.models.linear import ridge_moments, solve_ridge
 from stayrisk.models.parts import WHOLE, Parts
 from stayrisk.models.settings import RbfRidge
-from stayrisk.models.sums import FAN_IN, Batches, add_packed, as_numpy
+from stayrisk.models.sums import FAN_IN, Batches, add_packed, as_numpy, sum_batches
 from stayrisk.operators.matrix import Matrix
 from stayrisk.runtime import shuffle_width, spread
 
@@ -66,7 +67,7 @@ def fit_rbf_ridge(
     One pass per gamma serves all values of C and all parts, and the executors solve the systems.
     """
     rows = parts.vectors(matrix, "record_id", "y")
-    landmarks = draw_landmarks(rows, size).reshape(-1, len(matrix.features))
+    landmarks = choose_landmarks(rows, size).reshape(-1, len(matrix.features))
     gammas = sorted({setting.gamma for setting in settings})
     tasks = [(gammas.index(setting.gamma), setting.alpha) for setting in settings]
     trained_on = parts.trained_on()
@@ -85,13 +86,26 @@ def fit_rbf_ridge(
     return LandmarkModels(settings, parts, matrix.features, landmarks, weights)
 
 
-def draw_landmarks(rows: DataFrame, size: int) -> np.ndarray:
-    """Up to `size` distinct vectors `x`, drawn by a hash of `record_id` so that reruns agree."""
+def choose_landmarks(rows: DataFrame, size: int) -> np.ndarray:
+    """About `size` points that stand for the vectors `x`, and never more than twice as many.
+
+    Rows are drawn by a hash of `record_id`, so that reruns agree. Each then moves to the mean of
+    the rows nearest to it, which suits narrow kernels much better (Zhang, Tsang and Kwok, 2008).
+    """
+    count = rows.count()
+    # With nearly as many landmarks as rows the fit is erratic, while with all of them it is exact.
+    takes_all = count <= 2 * size
     draw = F.xxhash64("record_id") / 2.0**64 + 0.5
     # Thinning the rows first keeps the final sort small however many tasks there are.
-    candidates = rows.where(draw <= 4 * size / max(rows.count(), 1))
-    drawn = candidates.groupBy("x").agg(F.min(draw).alias("draw")).orderBy("draw").take(size)
-    return np.array([row.x for row in drawn])
+    candidates = rows.where(draw <= 4 * size / max(count, 1))
+    in_order = candidates.groupBy("x").agg(F.min(draw).alias("draw")).orderBy("draw")
+    drawn = np.array([row.x for row in in_order.take(2 * size if takes_all else size)])
+    if takes_all:
+        return drawn
+    shape = (len(drawn), drawn.shape[1] + 1)
+    sums = sum_batches(rows.select("x"), partial(_sum_by_nearest, drawn), shape)
+    occupied = sums[sums[:, -1] > 0]
+    return occupied[:, :-1] / occupied[:, -1:]
 
 
 def whitener(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -150,6 +164,14 @@ def landmark_moments(
     return sums
 
 
+def _sum_by_nearest(points: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per point, the sum of the rows that lie nearest to it, followed by their number."""
+    x = as_numpy(batch["x"])
+    sums = np.zeros((len(points), x.shape[1] + 1))
+    np.add.at(sums, squared_distances(x, points).argmin(axis=1), np.c_[x, np.ones(len(x))])
+    return sums
+
+
 def _moments_row(kernel: int, part: int, shard: int, moments: np.ndarray) -> pa.RecordBatch:
     place = {"kernel": kernel, "part": part, "shard": shard}
     columns = {name: pa.array([value], pa.int32()) for name, value in place.items()}
