@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk import plans
 from stayrisk.plans.heldout import score_csv_files
+from stayrisk.plans.ingestion import import_csv_files
 from stayrisk.runtime import materialize
 from stayrisk.session import build_session
 from stayrisk.sources.prediction_files import check_prediction_files
@@ -58,10 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="the folder for what the job itself writes or keeps")
     run.add_argument("--save", help="also write the result as a new Parquet table at this path")
 
-    score = add_command("score-files", _score_files)
-    score.add_argument("--labels", required=True, help="the label CSV file")
-    score.add_argument("--logs", required=True, help="the folder of per-record CSV files")
-    score.add_argument("--output", required=True, help="the folder for predictions and reports")
+    for name, command in {"score-files": _score_files, "import-files": _import_files}.items():
+        from_files = add_command(name, command)
+        from_files.add_argument("--labels", required=True, help="the label CSV file")
+        from_files.add_argument("--logs", required=True, help="the folder of per-record CSV files")
+        from_files.add_argument("--output", required=True, help="the folder to write to")
 
     validate = add_command("validate", _validate)
     validate.add_argument("files", nargs="+", metavar="FILE")
@@ -95,6 +97,12 @@ def _score_files(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _import_files(arguments: argparse.Namespace) -> int:
+    """Convert a label file and a folder of per-record logs into a data folder for the jobs."""
+    import_csv_files(_session(arguments), arguments.labels, arguments.logs, arguments.output)
+    return 0
+
+
 def _validate(arguments: argparse.Namespace) -> int:
     """Check prediction files; the exit status is 1 if any has a fault."""
     findings = check_prediction_files(_session(arguments), arguments.files, arguments.rows)

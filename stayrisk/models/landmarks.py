@@ -31,6 +31,9 @@ MOMENTS_SCHEMA = "kernel int, part int, shard int, moments binary"
 JITTER = 1e-9
 SOLVE_BLOCK = 64
 
+# Each shard of rows yields megabytes of sums, which is not worth it for fewer rows than this.
+ROWS_WORTH_A_SHARD = 2500
+
 
 @dataclass(frozen=True)
 class LandmarkModels:
@@ -67,7 +70,8 @@ def fit_rbf_ridge(
     One pass per gamma serves all values of C and all parts, and the executors solve the systems.
     """
     rows = parts.vectors(matrix, "record_id", "y")
-    landmarks = choose_landmarks(rows, size).reshape(-1, len(matrix.features))
+    n_rows = rows.count()
+    landmarks = choose_landmarks(rows, n_rows, size).reshape(-1, len(matrix.features))
     gammas = sorted({setting.gamma for setting in settings})
     tasks = [(gammas.index(setting.gamma), setting.alpha) for setting in settings]
     trained_on = parts.trained_on()
@@ -78,7 +82,7 @@ def fit_rbf_ridge(
         solved = _solve_kernel(sums, whitener(landmarks, gammas[kernel]), trained_on, alphas)
         return pa.table({"setting": pa.array(list(alphas), pa.int32()), "weights": solved})
 
-    moments = landmark_moments(rows, landmarks, gammas, len(parts))
+    moments = landmark_moments(rows, n_rows, landmarks, gammas, len(parts))
     by_kernel = moments.repartitionById(len(gammas), "kernel").groupBy("kernel")
     weights = np.zeros((len(settings), len(parts), len(landmarks)))
     for setting, packed in by_kernel.applyInArrow(solve, "setting int, weights binary").collect():
@@ -86,18 +90,17 @@ def fit_rbf_ridge(
     return LandmarkModels(settings, parts, matrix.features, landmarks, weights)
 
 
-def choose_landmarks(rows: DataFrame, size: int) -> np.ndarray:
+def choose_landmarks(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
     """About `size` points that stand for the vectors `x`, and never more than twice as many.
 
     Rows are drawn by a hash of `record_id`, so that reruns agree. Each then moves to the mean of
     the rows nearest to it, which suits narrow kernels much better (Zhang, Tsang and Kwok, 2008).
     """
-    count = rows.count()
     # With nearly as many landmarks as rows the fit is erratic, while with all of them it is exact.
-    takes_all = count <= 2 * size
+    takes_all = n_rows <= 2 * size
     draw = F.xxhash64("record_id") / 2.0**64 + 0.5
     # Thinning the rows first keeps the final sort small however many tasks there are.
-    candidates = rows.where(draw <= 4 * size / max(count, 1))
+    candidates = rows.where(draw <= 4 * size / max(n_rows, 1))
     in_order = candidates.groupBy("x").agg(F.min(draw).alias("draw")).orderBy("draw")
     drawn = np.array([row.x for row in in_order.take(2 * size if takes_all else size)])
     if takes_all:
@@ -129,11 +132,12 @@ def whiten(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def landmark_moments(
-    rows: DataFrame, landmarks: np.ndarray, gammas: Sequence[float], n_parts: int
+    rows: DataFrame, n_rows: int, landmarks: np.ndarray, gammas: Sequence[float], n_parts: int
 ) -> DataFrame:
     """Per `kernel` (an index into `gammas`) and `part`, the `ridge_moments` of whitened rows."""
     shape = (len(landmarks), len(landmarks) + 1)
-    shards = math.ceil(shuffle_width(rows.sparkSession) / (len(gammas) * n_parts))
+    to_fill_cluster = math.ceil(shuffle_width(rows.sparkSession) / (len(gammas) * n_parts))
+    shards = min(to_fill_cluster, 1 + n_rows // (n_parts * ROWS_WORTH_A_SHARD))
     units = (len(gammas), n_parts, shards)
 
     def measure(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:

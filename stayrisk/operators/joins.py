@@ -34,18 +34,24 @@ def lookup_join(
     how: str = "inner",
     distinct: bool = False,
 ) -> DataFrame:
-    """Join skewed `facts` to a `lookup` with one row per key: inner, left, semi or anti.
+    """Join skewed `facts` to a `lookup` without hot keys: inner, left, semi or anti.
 
     A lookup that is measured to be small is broadcast. Otherwise the facts of the heaviest keys
     are salted over all tasks and only those keys' lookup rows are repeated. `distinct` drops
-    repeated rows without a second shuffle. The lookup is read twice.
+    repeated facts, for all but the hot keys within the join's own shuffle. Either side may be read
+    more than once.
     """
     if fits_broadcast(lookup):
         return (facts.distinct() if distinct else facts).join(F.broadcast(lookup), list(keys), how)
-    salts = F.when(_is_hot(facts, keys), slice_count(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64("*"), salts).cast("int"))
+
+    is_hot = _is_hot(facts, keys)
+    if distinct:
+        facts = facts.where(is_hot).distinct().union(facts.where(~is_hot))
+    salts = F.when(is_hot, slice_count(facts.sparkSession)).otherwise(1)
+    # The partition number tells apart even a mass of identical rows.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int")
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted.join(repeated, [*keys, _SALT], how)
+    joined = facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how)
     return (joined.distinct() if distinct else joined).drop(_SALT)
 
 

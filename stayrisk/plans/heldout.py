@@ -11,11 +11,9 @@ from stayrisk.experiments.holdout import (
 from stayrisk.experiments.study import Study
 from stayrisk.plans.inputs import load_cohort_features, load_stays, load_variables
 from stayrisk.runtime import materialize, output_folder, unique_name
-from stayrisk.sources.filesystem import escape_glob
-from stayrisk.sources.label_file import parse_labels, quarantine_labels
+from stayrisk.sources.label_file import parse_labels, quarantine_labels, read_label_lines
 from stayrisk.sources.log_files import Deliveries
 from stayrisk.sources.tables import read_table, write_table
-from stayrisk.sources.text_files import read_lines
 
 
 def score_heldout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +45,7 @@ def score_csv_files(
     spark: SparkSession, label_file: str, log_folder: str, output_dir: str
 ) -> DataFrame:
     """Predict the hold-out from a label CSV file and a folder of per-record CSV files."""
-    label_lines = materialize(read_lines(spark, escape_glob(label_file)))
+    label_lines = read_label_lines(spark, label_file)
     return _predict_from_text(label_lines, Deliveries.from_folder(spark, log_folder), output_dir)
 
 

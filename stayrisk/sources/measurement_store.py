@@ -47,7 +47,7 @@ class MeasurementStore:
         winners = materialize(newest.join(stored, list(FILE_KEY), "left_anti"))
 
         self._quarantine.write(batch_no, deliveries.quarantine())
-        self._lines.write(batch_no, deliveries.measurements(winners))
+        self._lines.write(batch_no, deliveries.measurements(winners.select(*FILE_KEY)))
         self._register.upsert(batch_no, winners)
 
     def lines(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk.functions.literals import small_table
 from stayrisk.functions.readings import is_static_line
 
 # Variables charted once, on admission.
@@ -49,6 +50,12 @@ class Variables:
     def names(self) -> tuple[str, ...]:
         return self.static + self.series
 
+    def to_catalog(self, spark: SparkSession) -> DataFrame:
+        """The table that `from_catalog` reads."""
+        kinds = {"static": self.static, "timeseries": self.series}
+        rows = ({"var_name": name, "kind": kind} for kind in kinds for name in kinds[kind])
+        return small_table(spark, rows, "var_name string, kind string")
+
     @classmethod
     def from_catalog(cls, catalog: DataFrame) -> Self:
         """Read a table of `var_name` and `kind`, which is 'static' or 'timeseries'."""

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from stayrisk.plans import heldout, submissions
+from stayrisk.plans import heldout, ingestion, submissions
+from stayrisk.plans.inputs import load_variables
 from stayrisk.sources.filesystem import FileSystem
 from stayrisk.sources.label_file import parse_labels, quarantine_labels
 from stayrisk.sources.log_files import Deliveries
@@ -14,6 +15,7 @@ from stayrisk.sources.prediction_files import (
 )
 from stayrisk.sources.tables import write_table
 from stayrisk.sources.text_files import read_lines, write_csv
+from stayrisk.variables import STANDARD_VARIABLES
 from tests.awkward_tables import BOM
 from tests.support import NEW_YEAR, Stopped, assert_rows, frame, sql_settings, tuples, write_tables
 
@@ -147,10 +149,10 @@ def test_a_folder_of_logs_parses_like_the_same_bodies(spark, tmp_path):
         assert_rows(
             deliveries.quarantine().drop("file_id"),
             [
-                ("3.csv", "bad_header", None, None),
-                ("notes.txt", "bad_name", None, None),
-                (None, "bad_value", 1, "01:00,HR,high"),
-                (None, "bad_field_count", 3, "03:00,HR"),
+                (3, "3.csv", "bad_header", None, None),
+                (None, "notes.txt", "bad_name", None, None),
+                (1, None, "bad_value", 1, "01:00,HR,high"),
+                (1, None, "bad_field_count", 3, "03:00,HR"),
             ],
         )
 
@@ -165,7 +167,7 @@ def test_every_label_line_is_either_parsed_or_quarantined(spark, tmp_path):
     )
 
 
-def test_scoring_csv_files_equals_scoring_the_same_tables(spark, tmp_path):
+def test_csv_files_score_like_the_same_tables_directly_and_once_imported(spark, tmp_path):
     ages = {100 - index: 20 + index * 37 % 70 for index in range(24)}
     labels = [(key, 1 if age > 60 else -1) for key, age in ages.items()]
     logs = {f"{key}.csv": f"{LOG_HEADER}00:00,Age,{age}\n" for key, age in ages.items()}
@@ -174,11 +176,15 @@ def test_scoring_csv_files_equals_scoring_the_same_tables(spark, tmp_path):
         "outcomes": [(key, index, None, y) for index, (key, y) in enumerate(labels)],
         "measurements": [(key, 0, "00:00", "Age", age, NEW_YEAR) for key, age in ages.items()],
     }
-    from_files = heldout.score_csv_files(
-        spark, str(tmp_path / "labels.csv"), write_files(tmp_path / "logs", logs), str(tmp_path)
-    )
-    assert from_files.count() == 4
-    assert_rows(from_files, tuples(heldout.score_heldout(spark, write_tables(tmp_path, tables))))
+    expected = tuples(heldout.score_heldout(spark, write_tables(tmp_path, tables)))
+    assert len(expected) == 4
+
+    sources = str(tmp_path / "labels.csv"), write_files(tmp_path / "logs", logs)
+    assert_rows(heldout.score_csv_files(spark, *sources, str(tmp_path)), expected)
+    imported = str(tmp_path / "imported")
+    ingestion.import_csv_files(spark, *sources, imported)
+    assert_rows(heldout.score_heldout(spark, imported), expected)
+    assert load_variables(spark, imported) == STANDARD_VARIABLES
 
 
 def test_exporting_again_replaces_each_scorers_file(spark, tmp_path):

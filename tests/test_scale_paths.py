@@ -69,8 +69,9 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    facts = spark.range(40_000).selectExpr("if(id < 36000, 0, id) AS key", "id")
+@pytest.mark.parametrize("payload", ["id", "'the same in every row'"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, payload):
+    facts = spark.range(0, 40_000, 1, 100).selectExpr("if(id < 36000, 0, id) AS key", payload)
     lookup = spark.range(40_000).selectExpr("id AS key", "-id AS value")
     assert largest_task_share(joins.lookup_join(facts, lookup, ["key"])) < 0.3
 
