@@ -57,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(find_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the folder for what the job itself writes or keeps")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
+    )
     run.add_argument("--save", help="also write the result as a new Parquet table at this path")
 
     for name, command in {"score-files": _score_files, "import-files": _import_files}.items():
@@ -72,18 +75,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> int:
-    """List the jobs."""
+    """List the jobs and their options."""
     for name, job in sorted(find_jobs().items()):
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        options = (f"[{option}]" for option in _text_options(job))
+        print(f"{name:27}", inspect.getdoc(job).splitlines()[0], *options)
     return 0
 
 
 def _run(arguments: argparse.Namespace) -> int:
     """Run a job on a folder of input tables and show the head of its result."""
     job = find_jobs()[arguments.job]
-    options = {"output_dir": arguments.output} if arguments.output else {}
-    if options and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} writes nothing itself; use --save to keep its result")
+    options = {name: value for name, _, value in (item.partition("=") for item in arguments.set)}
+    if unknown := sorted(set(options) - set(_text_options(job))):
+        raise SystemExit(f"{arguments.job} has no option {unknown[0]!r}")
+    if arguments.output:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{arguments.job} writes nothing itself; use --save for its result")
+        options["output_dir"] = arguments.output
     result = job(_session(arguments), arguments.data, **options)
     if arguments.save:
         result = write_table(result, arguments.save)
@@ -112,5 +120,14 @@ def _validate(arguments: argparse.Namespace) -> int:
     return 0 if faults.isEmpty() else 1
 
 
+def _text_options(job: Callable[..., DataFrame]) -> list[str]:
+    """The job's parameters, other than its folders, that take a single word."""
+    return [
+        name
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in (str, str | None) and not name.endswith("_dir")
+    ]
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from stayrisk.experiments.datasets import raw_features
 from stayrisk.functions.labels import MORTALITY_30D
-from stayrisk.functions.literals import small_table
 from stayrisk.models.selection import fit
-from stayrisk.models.settings import BALANCED, Logistic, Setting
+from stayrisk.models.settings import BALANCED, LinearRidge, Logistic, Setting
 from stayrisk.operators.cohorts import HOLDOUT, TRAINING, labelled, with_cohort
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.metrics import confusion_matrix
@@ -57,22 +56,37 @@ def report_missing_logs(raw: Matrix, folder: str, strict: bool = False) -> None:
         logger.warning(message)
 
 
+def training_records(matrix: Matrix) -> Matrix:
+    """The training cohort's records whose 30-day mortality is known, with it as `y`."""
+    training = matrix.where(F.col("cohort") == TRAINING)
+    return training.with_rows(labelled(training.rows, MORTALITY_30D))
+
+
 def predict_holdout(scaled: Matrix, folder: str, setting: Setting = MORTALITY_MODEL) -> DataFrame:
     """Fit on the training cohort and return the hold-out's `label` and `risk_score`.
 
     Leaves `training_confusion.csv` and, last, the validated `predictions.csv` in `folder`.
     """
-    training = scaled.where(F.col("cohort") == TRAINING)
-    training = training.with_rows(labelled(training.rows, MORTALITY_30D))
+    training, held_out = training_records(scaled), scaled.where(F.col("cohort") == HOLDOUT)
     model = fit(training, [setting])
 
-    confusion = confusion_matrix(model.score(training))
-    counts = confusion.first().asDict()
-    logger.info("Confusion matrix of the training records: %s", counts)
-    report = small_table(confusion.sparkSession, [counts], confusion.schema.toNullable().toDDL())
-    write_csv(report, f"{folder}/training_confusion.csv", order_by=[])
+    confusion = materialize(confusion_matrix(model.score(training)))
+    logger.info("Confusion matrix of the training records: %s", confusion.first().asDict())
+    write_csv(confusion, f"{folder}/training_confusion.csv", order_by=[])
 
-    scored = model.score(scaled.where(F.col("cohort") == HOLDOUT))
+    scored = model.score(held_out)
     predictions = materialize(scored.select("record_id", "row_ord", "label", "risk_score"))
-    write_prediction_file(predictions, f"{folder}/{PREDICTION_FILE}", predictions.count())
+    write_prediction_file(predictions, f"{folder}/{PREDICTION_FILE}", held_out.rows.count())
     return predictions
+
+
+def deployable_terms(
+    raw: Matrix, model_name: str, setting: Logistic | LinearRidge = MORTALITY_MODEL
+) -> DataFrame:
+    """Fit on the training cohort and give the model as `model_terms` rows, scaler included."""
+    scaler = fit_scaler(raw.where(F.col("cohort") == TRAINING))
+    model = fit(training_records(scaler.apply(raw)), [setting])
+    terms = scaler.to_table(raw).join(model.coefficients(raw.rows.sparkSession), "feature")
+    return terms.where(F.col("coef") != 0).select(
+        F.lit(model_name).alias("model_name"), "feature", "fill", "lo", "hi", "coef"
+    )

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.experiments import coefficients, reports, tuning
 from stayrisk.experiments.datasets import Development, development_records, raw_features
 from stayrisk.experiments.holdout import PREDICTION_FILE, predict_holdout, scale_cohorts
 from stayrisk.functions.literals import small_table
-from stayrisk.operators.cohorts import with_cohort
+from stayrisk.operators.cohorts import cohort_members, with_cohort
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.sampling import FOLDS
 from stayrisk.runtime import concurrently, materialize
@@ -41,24 +42,20 @@ class Step(NamedTuple):
     write: Callable[[Prepared], None]
 
 
+@dataclass(frozen=True)
 class Study:
     """Prepares the data once, runs every experiment and leaves one CSV report for each.
 
     Prepared tables, finished search settings and reports all stay in `folder`. A report appears
     only when it is complete, so a second run does just what the first left undone. A folder
-    belongs to one set of inputs.
+    belongs to one set of inputs. `cohort` limits the experiments, but not the hold-out scoring.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        outcomes: DataFrame,
-        folder: str,
-        variables: Variables = STANDARD_VARIABLES,
-    ) -> None:
-        self._spark = lines.sparkSession
-        self._lines, self._outcomes = lines, outcomes
-        self._folder, self._variables = folder, variables
+    lines: DataFrame
+    outcomes: DataFrame
+    folder: str
+    variables: Variables = STANDARD_VARIABLES
+    cohort: str | None = None
 
     def run(self, only: Collection[str] = ()) -> DataFrame:
         """Do all unfinished steps, or `only` the named ones, and give the status of each."""
@@ -139,17 +136,13 @@ class Study:
         return Step(name, f"{name}/{PREDICTION_FILE}", write)
 
     def _prepare(self) -> Prepared:
-        def list_records() -> DataFrame:
-            split = development_records(self._outcomes, folds=FOLDS).drop("row_ord")
-            return with_cohort(self._outcomes).join(split, "record_id", "left")
-
-        records = write_once(self._spark, self._path("data/records"), list_records)
+        records = write_once(self._spark, self._path("data/records"), self._list_records)
 
         def stored_features(name: str) -> Matrix:
             rows = write_once(
                 self._spark,
                 self._path(f"data/{name}_features"),
-                lambda: raw_features(self._lines, records, name, self._variables).rows,
+                lambda: raw_features(self.lines, records, name, self.variables).rows,
             )
             return Matrix.keyed_by(rows, *records.columns, "has_log")
 
@@ -157,14 +150,24 @@ class Study:
         raw_sets = dict(zip(names, concurrently(stored_features, names)))
         return Prepared(raw_sets, Development.from_raw(_with_target(raw_sets["max"])))
 
+    def _list_records(self) -> DataFrame:
+        """Every record with its cohort and, if the experiments use it, `y`, `split` and `fold`."""
+        studied = cohort_members(self.outcomes, [self.cohort]) if self.cohort else self.outcomes
+        split = development_records(studied, folds=FOLDS).select("record_id", "y", "split", "fold")
+        return with_cohort(self.outcomes).join(split, "record_id", "left")
+
     def _is_finished(self, step: Step) -> bool:
-        return FileSystem(self._spark, self._folder).has_content(self._path(step.report))
+        return FileSystem(self._spark, self.folder).has_content(self._path(step.report))
 
     def _count_rows(self, step: Step) -> int:
         return self._spark.read.text(escape_glob(self._path(step.report))).count() - 1
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        return f"{self.folder}/{name}"
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.lines.sparkSession
 
 
 def _carry_out(prepared: Prepared, chain: list[Step]) -> None:

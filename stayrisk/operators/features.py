@@ -80,8 +80,8 @@ def discover_features(lines: DataFrame) -> DataFrame:
         )
     )
     feature_key = ["is_static", "feature"]
-    spread = materialize(values.groupBy(*feature_key).agg(F.count("*").alias("n_records")))
-    return lookup_join(values, spread, feature_key).select(*values.columns, "n_records")
+    counts = materialize(values.groupBy(*feature_key).agg(F.count("*").alias("n_records")))
+    return lookup_join(values, counts, feature_key).select(*values.columns, "n_records")
 
 
 def one_hot(rows: DataFrame, column: str, flags: Mapping[int, str]) -> DataFrame:

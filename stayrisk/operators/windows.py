@@ -42,8 +42,7 @@ def summarise_windows(timed: DataFrame, counted_on: DataFrame | None = None) ->
     A first pass finds the long series. `counted_on` may give it a superset of the readings that is
     cheaper to scan.
     """
-    lengths = (timed if counted_on is None else counted_on).groupBy(*SERIES_KEY).count()
-    long_series = materialize(lengths.where(F.col("count") > LONG_SERIES_LINES).drop("count"))
+    long_series = _find_long_series(timed if counted_on is None else counted_on)
     if long_series.isEmpty():
         summary = _summarise_short(timed)
     else:
@@ -78,6 +77,17 @@ def windowed_features(
     return Matrix.keyed_by(one_hot(listed.rows, CARE_UNIT_VARIABLE, CARE_UNIT_FLAGS), *listed.keys)
 
 
+def _find_long_series(lines: DataFrame) -> DataFrame:
+    """Only a long log can hold a long series, and logs are much cheaper to count."""
+
+    def long_groups(rows: DataFrame, *keys: str) -> DataFrame:
+        lengths = rows.groupBy(*keys).count()
+        return materialize(lengths.where(F.col("count") > LONG_SERIES_LINES).drop("count"))
+
+    long_logs = long_groups(lines, "record_id")
+    return long_groups(lookup_join(lines, long_logs, ["record_id"], "left_semi"), *SERIES_KEY)
+
+
 def _summarise_short(timed: DataFrame) -> DataFrame:
     """Series of checked length: one shuffle gathers the readings, and a set drops the copies."""
     is_late = F.col("is_late")

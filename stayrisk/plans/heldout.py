@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.experiments.holdout import (
     cohort_features,
+    deployable_terms,
     predict_holdout,
     report_missing_logs,
     scale_cohorts,
 )
 from stayrisk.experiments.study import Study
+from stayrisk.functions.literals import small_table
+from stayrisk.models.saved import LOGISTIC
 from stayrisk.plans.inputs import load_cohort_features, load_stays, load_variables
 from stayrisk.runtime import materialize, output_folder, unique_name
 from stayrisk.sources.label_file import parse_labels, quarantine_labels, read_label_lines
 from stayrisk.sources.log_files import Deliveries
-from stayrisk.sources.tables import read_table, write_table
+from stayrisk.sources.tables import SCHEMAS, read_table, write_table
 
 
-def score_heldout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_heldout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: str = "max"
+) -> DataFrame:
     """Fit the class-balanced 30-day mortality model and write the hold-out's prediction file."""
-    scaled = scale_cohorts(load_cohort_features(spark, data_dir))
+    scaled = scale_cohorts(cohort_features(*load_stays(spark, data_dir), feature_set))
     return predict_holdout(scaled, output_folder(spark, output_dir, "score_heldout"))
 
 
@@ -49,10 +54,26 @@ def score_csv_files(
     return _predict_from_text(label_lines, Deliveries.from_folder(spark, log_folder), output_dir)
 
 
-def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every experiment and the hold-out scoring, skipping what an earlier run finished."""
-    folder = output_folder(spark, output_dir, "study")
-    return Study(*load_stays(spark, data_dir), folder, load_variables(spark, data_dir)).run()
+def export_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "mortality"
+) -> DataFrame:
+    """Fit the 30-day mortality model and save it in the tables that the scoring jobs read."""
+    terms = deployable_terms(load_cohort_features(spark, data_dir), name)
+    model = small_table(spark, [{"model_name": name, "family": LOGISTIC}], SCHEMAS["risk_models"])
+    folder = output_folder(spark, output_dir, "model")
+    write_table(model, f"{folder}/risk_models.parquet")
+    return write_table(terms, f"{folder}/model_terms.parquet")
+
+
+def run_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: str | None = None
+) -> DataFrame:
+    """Run every experiment and the hold-out scoring, skipping what an earlier run finished.
+
+    The experiments use all listed records, or only those of the named `cohort`.
+    """
+    folder, variables = output_folder(spark, output_dir, "study"), load_variables(spark, data_dir)
+    return Study(*load_stays(spark, data_dir), folder, variables, cohort).run()
 
 
 def _predict_from_text(label_lines: DataFrame, deliveries: Deliveries, folder: str) -> DataFrame:

@@ -39,8 +39,8 @@ class BatchTable:
         self._system = FileSystem(spark, path)
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return list(self._finished("batch"))
+        """The numbers of the finished batches, ascending. A snapshot stands for its last one."""
+        return sorted(self._finished("batch") | self._finished("snapshot"))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -66,8 +66,8 @@ class BatchTable:
     def compact(self, before: int, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Once enough batches have piled up, fold them into one snapshot of the rows to `keep`."""
         if self.fragments(before) > COMPACT_AFTER_BATCHES:
-            rows = self.read(before)
-            self._save("snapshot", before - 1, keep(rows) if keep else rows)
+            rows, last = self.read(before), max(self._finished("batch", before))
+            self._save("snapshot", last, keep(rows) if keep else rows)
 
     def _save(self, kind: str, number: int, rows: DataFrame) -> str:
         stem = f"{kind}-{number:012d}"

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrisk.runtime import shuffle_width
 from stayrisk.sources.filesystem import escape_glob
 
+STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
+
 SCHEMAS = {
     "measurements": (
         "record_id bigint, pos bigint, elapsed string, var_name string, reading double, "
@@ -30,13 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of the files that are added to it.
+
+    A backlog is worked off in bounded micro-batches, so that a stop loses only the current one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=STREAM_BYTES_PER_TASK * shuffle_width(spark),
+        # By default Spark ignores a new file whose timestamp is a week behind the newest.
+        maxFileAge="36500d",
+    )
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

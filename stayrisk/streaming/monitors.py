@@ -10,7 +10,7 @@ from stayrisk.operators.lines import count_bitmaps, line_bitmaps
 from stayrisk.operators.metrics import CONFUSION_CELLS, confusion_cells
 from stayrisk.operators.predictions import SCORE_KEY, as_cases, latest_scores
 from stayrisk.runtime import materialize
-from stayrisk.sources.batches import BATCH, BatchTable, UpsertTable
+from stayrisk.sources.batches import UpsertTable
 from stayrisk.sources.tables import SCHEMAS
 from stayrisk.streaming.job import History, StreamJob
 from stayrisk.variables import STANDARD_VARIABLES, Variables
@@ -71,7 +71,7 @@ class ScorerMonitor(StreamJob):
         super().__init__(folder)
         self._outcomes = outcomes
         self._latest = UpsertTable(spark, f"{folder}/latest", SCHEMAS["outside_scores"], SCORE_KEY)
-        self._changes = BatchTable(spark, f"{folder}/weeks", WEEK_SCHEMA)
+        self._weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_SCHEMA, WEEK_KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(latest_scores(batch))
@@ -87,14 +87,9 @@ class ScorerMonitor(StreamJob):
         )
         week = week_start("scored_at").alias("week_start")
         changes = as_cases(signed, self._outcomes).groupBy("scorer", week).agg(*cells)
-        self._changes.compact(batch_no, _add_up_weeks)
-        self._changes.write(batch_no, changes)
+        totals = (F.sum(cell).alias(cell) for cell in CONFUSION_CELLS)
+        weeks = self._weeks.read(before=batch_no).unionByName(changes)
+        self._weeks.upsert(batch_no, weeks.groupBy(*WEEK_KEY).agg(*totals))
 
     def read(self) -> DataFrame:
-        has_cases = F.greatest(*CONFUSION_CELLS) > 0
-        return _add_up_weeks(self._changes.read()).where(has_cases).drop(BATCH)
-
-
-def _add_up_weeks(changes: DataFrame) -> DataFrame:
-    totals = (F.sum(cell).alias(cell) for cell in CONFUSION_CELLS)
-    return changes.groupBy(*WEEK_KEY).agg(*totals, F.max(BATCH).alias(BATCH))
+        return self._weeks.read().where(F.greatest(*CONFUSION_CELLS) > 0)

@@ -26,6 +26,15 @@ def test_an_output_folder_is_refused_where_it_would_stay_empty(awkward_dir, tmp_
         main(["run", "auroc", "--data", awkward_dir, "--output", str(tmp_path)])
 
 
+@pytest.mark.usefixtures("spark")
+def test_options_reach_the_job(awkward_dir):
+    command = ["run", "select_logreg", "--data", awkward_dir, "--set"]
+    with pytest.raises(ValueError, match="Unknown metric 'recall'"):
+        main([*command, "metric=recall"])
+    with pytest.raises(SystemExit, match="no option 'folds'"):
+        main([*command, "folds=3"])
+
+
 @pytest.mark.usefixtures("spark")
 def test_validation_fails_only_for_faulty_files(tmp_path, capsys):
     path = tmp_path / "predictions.csv"

@@ -9,6 +9,7 @@ from pytest import approx
 from stayrisk.plans import heldout, models, searches
 from stayrisk.plans.features_sql import FEATURE_MATRIX, ONE_HOT, WINDOW_FEATURES
 from stayrisk.plans.ingestion_sql import READ_LABELS, READ_MEASUREMENTS
+from stayrisk.plans.inputs import load_features, load_linear_models
 from stayrisk.plans.inputs_sql import FEATURES, RANKED_OUTCOMES, with_folds
 from stayrisk.plans.preparation_sql import TRAIN_TEST_DATA
 from tests import brute_force
@@ -137,6 +138,18 @@ def test_score_heldout_from_files(spark, data_dir, tmp_path):
     assert [int(line.split(",")[0]) for line in reported] == sorted(without_log)
 
 
+def test_an_exported_model_scores_raw_features_like_the_fitted_one(spark, data_dir, tmp_path):
+    raw, listed = raw_features(data_dir), by_record(data_dir, RANKED_OUTCOMES)
+    y = listed.mortality_30d[listed.cohort != "challenge"]
+    known = y.isin([1, -1]).to_numpy()
+    w = logistic(brute_force.scale(raw.loc[y.index])[known], y.values[known], weights="balanced")
+    expected = zip(raw.index, brute_force.scale(raw, learn_from=raw.loc[y.index]) @ w)
+
+    heldout.export_model(spark, data_dir, str(tmp_path))
+    scored = load_linear_models(spark, str(tmp_path)).score(load_features(spark, data_dir))
+    assert_rows(scored.select("record_id", "risk_score"), expected, TIGHT)
+
+
 def test_logreg_l2(spark, data_dir):
     assert_rows(models.logreg_l2(spark, data_dir), zip(FEATURES, fitted(data_dir)), TIGHT)
 

@@ -1,5 +1,6 @@
 """Kept tables survive stops and replays, and never lose or double a row."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -54,6 +55,18 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, tmp_path, monkeyp
     assert_rows(table.read(before=1), changes[0])
 
 
+def test_batches_that_a_snapshot_covers_can_be_retired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 1)
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    for batch_no in (3, 5):
+        table.write(batch_no, frame(spark, [(batch_no, "a")], SCHEMA))
+    table.compact(before=9)
+    for marker in tmp_path.glob("batch-*/_SUCCESS"):
+        marker.unlink()
+    assert table.next_batch() == 6
+    assert_rows(table.read(), [(3, "a", 3), (5, "a", 5)])
+
+
 def test_write_once_builds_a_table_only_the_first_time(spark, tmp_path):
     rows = frame(spark, [(1, "a")], SCHEMA)
     assert_rows(write_once(spark, str(tmp_path), lambda: rows), [(1, "a")])
@@ -76,6 +89,16 @@ def test_only_a_newer_accepted_file_replaces_a_stored_log(spark, tmp_path):
     assert_rows(reasons, [(11, "bad_field_count"), (13, "bad_header")])
 
 
+def test_a_file_corrected_in_place_replaces_its_stored_log(spark, tmp_path):
+    store, log = MeasurementStore(spark, str(tmp_path / "store")), tmp_path / "logs" / "1.csv"
+    log.parent.mkdir()
+    for changed_at, age in [(1000, 61), (2000, 62)]:
+        log.write_text(f"{HEADER}00:00,Age,{age}")
+        os.utime(log, (changed_at, changed_at))
+        store.merge(Deliveries.from_folder(spark, str(log.parent)))
+    assert_rows(store.lines().select("record_id", "reading"), [(1, 62.0)])
+
+
 def test_a_stopped_merge_changes_nothing_and_reruns_agree(spark, awkward_dir, tmp_path):
     store = MeasurementStore(spark, str(tmp_path / "log_store"))
     store.start_from(spark.read.parquet(f"{awkward_dir}/measurements.parquet"))

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and stops."""
 
+import os
 import time
 from datetime import timedelta
 
@@ -61,6 +62,23 @@ def test_the_rest_of_a_load_withdraws_an_alert_but_a_later_load_does_not(spark,
     assert_rows(alerts, [("model", 2, NEW_YEAR, 80.0)])
 
 
+def test_a_backlog_takes_several_batches_and_no_file_is_too_old(spark, tmp_path, monkeypatch):
+    def deliver(pos):
+        write_tables(tmp_path, {"measurements": [(1, pos, "01:00", "HR", pos, NEW_YEAR)]})
+
+    def highest():
+        return streams.stream_max_features(spark, str(tmp_path), str(output)).first().max_HR
+
+    monkeypatch.setattr("stayrisk.sources.tables.STREAM_BYTES_PER_TASK", 1)
+    output = tmp_path / "output"
+    deliver(5)
+    deliver(6)
+    assert highest() == 6 and len(list(output.glob("features/batch-*"))) == 2
+    deliver(7)
+    os.utime(max(tmp_path.glob("measurements.parquet/*")), (10**9, 10**9))
+    assert highest() == 7
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     def deliver(pos, reading):
         write_tables(tmp_path, {"measurements": [(1, pos, "01:00", "HR", reading, NEW_YEAR)]})

@@ -33,6 +33,14 @@ def test_a_stopped_study_goes_on_where_it_was(spark, awkward_dir, tmp_path, monk
     assert_rows(models.holdout_report(spark, awkward_dir), stored)
 
 
+def test_experiments_can_be_limited_to_a_cohort(spark, awkward_dir, tmp_path):
+    limited = Study(*load_stays(spark, awkward_dir), str(tmp_path), cohort="training_subset")
+    assert_rows(limited.run(only=["holdout_report"]).select("n_rows"), [(7,)])
+    records = spark.read.parquet(f"{tmp_path}/data/records/*").orderBy("row_ord").collect()
+    studied = [place for place, record in enumerate(records) if record.split]
+    assert 15 < len(studied) and max(studied) < len(records) // 6
+
+
 def test_an_unknown_step_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown step"):
         Study(*load_stays(spark, awkward_dir), str(tmp_path)).run(only=["plots"])
