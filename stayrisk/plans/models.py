@@ -1,11 +1,13 @@
 """Jobs that fit models for in-hospital death and report on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayrisk.experiments import coefficients, reports
 from stayrisk.experiments.datasets import development_records, raw_features
 from stayrisk.models.exact_kernel import fit_exact_rbf_ridge
 from stayrisk.models.settings import LinearRidge, RbfRidge
+from stayrisk.operators.sampling import TRAIN
 from stayrisk.plans.inputs import (
     load_development,
     load_folded_development,
@@ -39,7 +41,8 @@ def ridge_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve RBF kernel ridge regression exactly, giving all duals and every record's score."""
     data = load_development(spark, data_dir)
     model = fit_exact_rbf_ridge(data.train, RbfRidge())
-    scored = model.score(data.scaled).join(model.duals, "record_id", "left")
+    trained = model.fitted().withColumn("split", F.lit(TRAIN))
+    scored = trained.unionByName(model.score(data.test), allowMissingColumns=True)
     return scored.select("record_id", "split", "dual_coef", "risk_score")
 
 

@@ -49,10 +49,13 @@ class MaximaStore:
             self.apply_month(measurements, month)
 
     def apply_month(self, measurements: DataFrame, month: date) -> None:
-        """Upsert one month's loads. A month before the newest applied one is left as it is."""
-        batch_no = 100 * month.year + month.month
-        if batch_no < max(self._table.batches(), default=batch_no):
+        """Upsert one month's loads. A month that later ones have built on is left as it is."""
+        applied = self.applied_months()
+        if applied and month < applied[-1]:
+            if month not in applied:
+                raise ValueError(f"{month:%Y-%m} cannot be applied after {applied[-1]:%Y-%m}")
             return
+        batch_no = 100 * month.year + month.month
         loads = self._month_alone(measurements, F.lit(month))
         stored = self._table.read(before=batch_no).select(*KEY, F.struct("*").alias("old"))
         old = F.col("old")

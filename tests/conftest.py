@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stayrisk.runtime import materialize
 from stayrisk.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -30,6 +32,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Havana",
@@ -50,3 +53,26 @@ def data_dir(request):
     if request.param == AWKWARD:
         return request.getfixturevalue("awkward_dir")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, data_dir):
+    """Runs the jobs of a module's selected tests side by side; on small tables they mostly wait."""
+    jobs = dict.fromkeys(
+        test.callspec.params["job"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+
+    def run(job):
+        return materialize(job(spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job, started_jobs):
+    """What the test's `job` returned for `data_dir`."""
+    return started_jobs[job].result()

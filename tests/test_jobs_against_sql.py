@@ -23,5 +23,5 @@ def stated_jobs():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+def test_job_matches_sql(result, data_dir, sql):
+    assert_matches_sql(result, data_dir, sql)

@@ -4,6 +4,7 @@ from functools import cache
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from stayrisk.plans import heldout, models, searches
@@ -24,6 +25,11 @@ RBF_GRID = [(c, gamma) for c in (0.01, 0.1, 1.0, 10.0, 100.0) for gamma in (0.01
 WEIGHTINGS = {"1:5": (1, 5), "1:50": (1, 50), "balanced": "balanced"}
 
 
+def checks(job):
+    """Names the job whose `result` a test receives."""
+    return pytest.mark.parametrize("job", [job], ids=[job.__name__])
+
+
 def by_record(data_dir, sql):
     return run_sql(data_dir, sql).to_pandas().set_index("record_id")
 
@@ -119,9 +125,10 @@ def test_score_heldout(spark, data_dir, tmp_path):
     assert (cells, tn + fp, fn + tp) == ("tn,fp,fn,tp", (listed == -1).sum(), (listed == 1).sum())
 
 
-def test_score_heldout_windowed(spark, data_dir):
+@checks(heldout.score_heldout_windowed)
+def test_score_heldout_windowed(result, data_dir):
     expected = expected_predictions(data_dir, "window", "median")
-    assert_rows(heldout.score_heldout_windowed(spark, data_dir), expected, TIGHT)
+    assert_rows(result, expected, TIGHT)
 
 
 def test_score_heldout_from_files(spark, data_dir, tmp_path):
@@ -150,87 +157,99 @@ def test_an_exported_model_scores_raw_features_like_the_fitted_one(spark, data_d
     assert_rows(scored.select("record_id", "risk_score"), expected, TIGHT)
 
 
-def test_logreg_l2(spark, data_dir):
-    assert_rows(models.logreg_l2(spark, data_dir), zip(FEATURES, fitted(data_dir)), TIGHT)
+@checks(models.logreg_l2)
+def test_logreg_l2(result, data_dir):
+    assert_rows(result, zip(FEATURES, fitted(data_dir)), TIGHT)
 
 
-def test_logreg_l1(spark, data_dir):
-    result, w = models.logreg_l1(spark, data_dir), fitted(data_dir, "l1")
+@checks(models.logreg_l1)
+def test_logreg_l1(result, data_dir):
+    w = fitted(data_dir, "l1")
     assert_rows(result, zip(FEATURES, w), TIGHT)
     assert result.where("coef = 0").count() == (w == 0).sum()
 
 
-def test_logreg_weighted(spark, data_dir):
+@checks(models.logreg_weighted)
+def test_logreg_weighted(result, data_dir):
     expected = [
         (name, *term)
         for name, weights in WEIGHTINGS.items()
         for term in zip(FEATURES, fitted(data_dir, weights=weights))
     ]
-    assert_rows(models.logreg_weighted(spark, data_dir), expected, TIGHT)
+    assert_rows(result, expected, TIGHT)
 
 
-def test_ridge_linear(spark, data_dir):
+@checks(models.ridge_linear)
+def test_ridge_linear(result, data_dir):
     train, _ = development(data_dir)
     w = brute_force.linear_ridge(train.x, train.y)
-    assert_rows(models.ridge_linear(spark, data_dir), zip(FEATURES, w))
+    assert_rows(result, zip(FEATURES, w))
 
 
-def test_ridge_rbf(spark, data_dir):
+@checks(models.ridge_rbf)
+def test_ridge_rbf(result, data_dir):
     train, test = development(data_dir)
     duals = brute_force.rbf_duals(train.x, train.y)
     train_scores = brute_force.kernel(train.x, train.x, 0.1) @ duals
     test_scores = brute_force.kernel(test.x, train.x, 0.1) @ duals
     expected = [(key, "train", *row) for key, *row in zip(train.ids, duals, train_scores)]
     expected += [(key, "test", None, score) for key, score in zip(test.ids, test_scores)]
-    assert_rows(models.ridge_rbf(spark, data_dir), expected, 5e-5)
+    assert_rows(result, expected, 5e-5)
 
 
-def test_ridge_rbf_approx(spark, data_dir):
+@checks(models.ridge_rbf_approx)
+def test_ridge_rbf_approx(result, data_dir):
     train, test = development(data_dir)
     exact = brute_force.kernel(test.x, train.x, 0.1) @ brute_force.rbf_duals(train.x, train.y)
-    found = keyed(models.ridge_rbf_approx(spark, data_dir), "record_id")
+    found = keyed(result, "record_id")
     assert {key: row.y for key, row in found.items()} == dict(zip(test.ids, test.y))
     errors = np.array([found[key].risk_score for key in test.ids]) - exact
     assert np.sqrt(np.mean(errors**2)) < 0.02 and np.abs(errors).max() < 0.25
     assert all(row.label == (1 if row.risk_score >= 0 else -1) for row in found.values())
 
 
-def test_top_coefficients(spark, data_dir):
+@checks(models.top_coefficients)
+def test_top_coefficients(result, data_dir):
     ascending = sorted(zip(fitted(data_dir, "l1"), FEATURES))
     expected = [
         (side, place, feature, coef)
         for side, terms in {"smallest": ascending[:4], "largest": ascending[-4:]}.items()
         for place, (coef, feature) in enumerate(terms, 1)
     ]
-    assert_rows(models.top_coefficients(spark, data_dir), expected, TIGHT)
+    assert_rows(result, expected, TIGHT)
 
 
-def test_sparsity_path(spark, data_dir):
+@checks(models.sparsity_path)
+def test_sparsity_path(result, data_dir):
     expected = [(*key, np.count_nonzero(fitted(data_dir, *key))) for key in LOGISTIC_GRID]
-    assert_rows(models.sparsity_path(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_coefficient_stability(spark, data_dir):
+@checks(models.coefficient_stability)
+def test_coefficient_stability(result, data_dir):
     fits = np.array([fitted(data_dir, "l1", 1.0, (1, 1), fold) for fold in range(5)])
     columns = (fits.mean(0), fits.min(0), fits.max(0), (fits > 0).sum(0), (fits < 0).sum(0))
-    assert_rows(models.coefficient_stability(spark, data_dir), zip(FEATURES, *columns), TIGHT)
+    assert_rows(result, zip(FEATURES, *columns), TIGHT)
 
 
-def test_holdout_report(spark, data_dir):
+@checks(models.holdout_report)
+def test_holdout_report(result, data_dir):
     expected = held_out_metrics(data_dir, fitted(data_dir, "l1"))
-    assert_rows(models.holdout_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_class_weight_report(spark, data_dir):
+@checks(models.class_weight_report)
+def test_class_weight_report(result, data_dir):
     expected = [
         (name, *metric)
         for name in ("1:50", "balanced")
         for metric in held_out_metrics(data_dir, fitted(data_dir, weights=WEIGHTINGS[name]))
     ]
-    assert_rows(models.class_weight_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_weighted_roc_report(spark, data_dir):
+@checks(models.weighted_roc_report)
+def test_weighted_roc_report(result, data_dir):
     _, test = development(data_dir)
     scores = margins(test.x, fitted(data_dir, weights=(1, 5)))
     thresholds = np.unique(scores)[::-1]
@@ -239,10 +258,11 @@ def test_weighted_roc_report(spark, data_dir):
     points = [(None, 0.0, 0.0), *zip(thresholds[kept], *(counts / counts[-1])[kept].T)]
     area = brute_force.auroc(test.y, scores)
     expected = [(number, *point, area) for number, point in enumerate(points)]
-    assert_rows(models.weighted_roc_report(spark, data_dir), expected, TIGHT)
+    assert_rows(result, expected, TIGHT)
 
 
-def test_undersampled_report(spark, data_dir):
+@checks(models.undersampled_report)
+def test_undersampled_report(result, data_dir):
     train, _ = development(data_dir)
     smaller = min((train.y == 1).sum(), (train.y == -1).sum())
     kept = by_record(
@@ -252,18 +272,20 @@ def test_undersampled_report(spark, data_dir):
     )
     w = logistic(kept[FEATURES].to_numpy(), kept.y.to_numpy())
     expected = [(*metric, 2 * smaller) for metric in held_out_metrics(data_dir, w)]
-    assert_rows(models.undersampled_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_compare_models(spark, data_dir):
+@checks(models.compare_models)
+def test_compare_models(result, data_dir):
     train, _ = development(data_dir)
     ridge = brute_force.linear_ridge(train.x, train.y)
     expected = [("logistic", *metric) for metric in held_out_metrics(data_dir, fitted(data_dir))]
     expected += [("ridge", *metric) for metric in held_out_metrics(data_dir, ridge, True)]
-    assert_rows(models.compare_models(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_compare_feature_sets(spark, data_dir):
+@checks(models.compare_feature_sets)
+def test_compare_feature_sets(result, data_dir):
     train, test = development(data_dir)
     expected = []
     for feature_set in ("max", "window"):
@@ -273,10 +295,11 @@ def test_compare_feature_sets(spark, data_dir):
             scores = margins(x_test, logistic(x_train, train.y, weights="balanced"))
             found = brute_force.metrics(test.y, scores)
             expected += [(feature_set, filling, *metric) for metric in found.items()]
-    assert_rows(models.compare_feature_sets(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_per_icu_models(spark, data_dir):
+@checks(models.per_icu_models)
+def test_per_icu_models(result, data_dir):
     train, test = development(data_dir)
     units = raw_features(data_dir).ICUType
     expected = []
@@ -285,16 +308,18 @@ def test_per_icu_models(spark, data_dir):
         fits = (logistic(train.x[trains], train.y[trains]), fitted(data_dir))
         areas = [brute_force.auroc(test.y[tests], margins(test.x[tests], w)) for w in fits]
         expected.append((unit, trains.sum(), tests.sum(), *areas))
-    assert_rows(models.per_icu_models(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_cross_validate(spark, data_dir):
+@checks(searches.cross_validate)
+def test_cross_validate(result, data_dir):
     per_fold = logistic_folds(data_dir)
     expected = [(metric, *fold_summary(per_fold, metric), 5) for metric in per_fold[0]]
-    assert_rows(searches.cross_validate(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_leak_free_cross_validate(spark, data_dir):
+@checks(searches.leak_free_cross_validate)
+def test_leak_free_cross_validate(result, data_dir):
     train, _ = development(data_dir)
     raw, expected = raw_features(data_dir).loc[train.ids], []
     for fold in range(5):
@@ -302,39 +327,44 @@ def test_leak_free_cross_validate(spark, data_dir):
         x = brute_force.scale(raw, learn_from=raw[used])
         scores = margins(x[~used], logistic(x[used], train.y[used]))
         expected += [(fold, *item) for item in brute_force.metrics(train.y[~used], scores).items()]
-    assert_rows(searches.leak_free_cross_validate(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_out_of_fold_scores(spark, data_dir):
+@checks(searches.out_of_fold_scores)
+def test_out_of_fold_scores(result, data_dir):
     train, _ = development(data_dir)
     scores = np.array([x @ fitted(data_dir, without_fold=k) for x, k in zip(train.x, train.fold)])
     expected = zip(train.ids, train.fold, train.y, scores, np.where(scores > 0, 1, -1))
-    assert_rows(searches.out_of_fold_scores(spark, data_dir), expected, TIGHT)
+    assert_rows(result, expected, TIGHT)
 
 
-def test_select_logreg(spark, data_dir):
+@checks(searches.select_logreg)
+def test_select_logreg(result, data_dir):
     winner, _ = best_logistic(data_dir, "auroc")
     expected = [
         (*key, *fold_summary(logistic_folds(data_dir, *key), "auroc"), key == winner)
         for key in LOGISTIC_GRID
     ]
-    assert_rows(searches.select_logreg(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_select_per_metric(spark, data_dir):
+@checks(searches.select_per_metric)
+def test_select_per_metric(result, data_dir):
     winners = {metric: best_logistic(data_dir, metric) for metric in logistic_folds(data_dir)[0]}
     expected = [(metric, c, penalty, *cv) for metric, ((penalty, c), cv) in winners.items()]
-    assert_rows(searches.select_per_metric(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_tuned_logreg_report(spark, data_dir):
+@checks(searches.tuned_logreg_report)
+def test_tuned_logreg_report(result, data_dir):
     (penalty, c), (cv_auroc, _, _) = best_logistic(data_dir, "auroc")
     found = held_out_metrics(data_dir, fitted(data_dir, penalty, c))
     expected = [(*metric, c, penalty, cv_auroc) for metric in found]
-    assert_rows(searches.tuned_logreg_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_class_weight_search(spark, data_dir):
+@checks(searches.class_weight_search)
+def test_class_weight_search(result, data_dir):
     means = {
         weight: [
             fold_summary(logistic_folds(data_dir, weights=(1, weight)), metric)[0]
@@ -344,7 +374,7 @@ def test_class_weight_search(spark, data_dir):
     }
     winner = max(means, key=lambda weight: round(means[weight][0], 12))
     expected = [(weight, *values, weight == winner) for weight, values in means.items()]
-    assert_rows(searches.class_weight_search(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def assert_near_exact(row, exact, allowed):
@@ -357,8 +387,9 @@ def assert_first_highest_is_best(rows):
     assert [row for row in rows if row.is_best] == [winner]
 
 
-def test_rbf_gamma_sweep(spark, data_dir):
-    found = keyed(searches.rbf_gamma_sweep(spark, data_dir), "gamma")
+@checks(searches.rbf_gamma_sweep)
+def test_rbf_gamma_sweep(result, data_dir):
+    found = keyed(result, "gamma")
     assert sorted(found) == [0.001, 0.01, 0.1, 1, 10, 100]
     for gamma, row in found.items():
         allowed = 0.05 if gamma > 0.1 else 0.005
@@ -366,8 +397,9 @@ def test_rbf_gamma_sweep(spark, data_dir):
     assert_first_highest_is_best([found[gamma] for gamma in sorted(found)])
 
 
-def test_select_rbf(spark, data_dir):
-    found = keyed(searches.select_rbf(spark, data_dir), "c", "gamma")
+@checks(searches.select_rbf)
+def test_select_rbf(result, data_dir):
+    found = keyed(result, "c", "gamma")
     assert sorted(found) == RBF_GRID
     exact = {key: rbf_auroc_summary(data_dir, *key) for key in RBF_GRID}
     best = max(summary[0] for summary in exact.values())

@@ -1,5 +1,7 @@
 """The paths that only large or skewed data takes give the same results as the ordinary ones."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stayrisk.operators import joins, windows
 from stayrisk.operators.ordering import Ranges
 from stayrisk.plans import features, preparation
 from stayrisk.sources import log_files
+from stayrisk.sources.text_files import read_lines
 from tests.support import assert_matches_sql, assert_rows, frame, sql_settings, tuples
 from tests.test_jobs_against_sql import stated_jobs
 
@@ -82,6 +85,23 @@ def test_a_single_group_is_ranked_by_many_tasks(spark):
     assert largest_task_share(Ranges.of_number(rows, F.col("key")).numbered("place")) < 0.3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_results_survive_the_loss_of_shuffle_output(spark, tmp_path):
+    """Half of the shuffle files vanish, as they would with an executor."""
+    local_disk = Path(spark.conf.get("spark.local.dir"))
+    (tmp_path / "lines.txt").write_text("".join(f"{number % 3}\n" for number in range(3000)))
+    names = frame(spark, zip("012", ["none", "one", "two"]), "raw_line string, name string")
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = joins.lookup_join(read_lines(spark, str(tmp_path)), names, ["raw_line"])
+        earlier = set(local_disk.rglob("shuffle_*.index"))
+        undisturbed = tuples(rows)
+        lost = sorted(set(local_disk.rglob("shuffle_*.index")) - earlier)[::2]
+        for file in lost:
+            file.unlink()
+        assert tuples(rows) == undisturbed and len(undisturbed) == 3000
+    assert len(set(local_disk.rglob("shuffle_*.index")) - earlier) > len(lost) > 4
+
+
 def test_feature_extraction_reads_only_the_columns_it_needs(spark, awkward_dir, capsys):
     plan = plan_of(features.feature_matrix(spark, awkward_dir), capsys)
     assert "ReadSchema: struct<record_id:bigint,pos:bigint,var_name:string,reading:double>" in plan

@@ -122,6 +122,8 @@ def test_the_monthly_refresh_resumes_and_ignores_repeats(spark, awkward_dir, tmp
     for month in (store.applied_months()[0], store.applied_months()[-1]):
         store.apply_month(spark.read.parquet(f"{awkward_dir}/measurements.parquet"), month)
     assert_matches_sql(store.read(), awkward_dir, ingestion_sql.INCREMENTAL_FEATURE_REFRESH)
+    with pytest.raises(ValueError, match="2023-12 cannot be applied"):
+        store.apply_month(frame(spark, [], "measurements"), date(2023, 12, 1))
 
 
 def test_a_refresh_picks_up_the_rest_of_an_open_month(spark, tmp_path):
