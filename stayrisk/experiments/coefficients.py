@@ -13,7 +13,6 @@ from stayrisk.models.parts import Parts
 from stayrisk.models.selection import describe, fit
 from stayrisk.models.settings import LinearRidge, Logistic
 from stayrisk.operators.joins import union_all
-from stayrisk.operators.sampling import FOLDS
 
 
 def coefficients(data: Development, setting: Logistic | LinearRidge) -> DataFrame:
@@ -49,11 +48,9 @@ def sparsity(data: Development, grid: Sequence[Logistic] = LOGISTIC_GRID) -> Dat
     return describe(counts.sparkSession, grid).join(counts, "setting").drop("setting")
 
 
-def stability(
-    data: Development, setting: Logistic | LinearRidge = SPARSE_MODEL, folds: int = FOLDS
-) -> DataFrame:
+def stability(data: Development, setting: Logistic | LinearRidge = SPARSE_MODEL) -> DataFrame:
     """Per feature, the range and signs of its coefficient over fits that each leave out a fold."""
-    models = fit(data.train, [setting], Parts.held_out_folds(folds))
+    models = fit(data.train, [setting], Parts.held_out_folds(data.folds))
     coef = F.col("coef")
     return models.coefficients(data.raw.rows.sparkSession).groupBy("feature").agg(
         F.avg(coef).alias("coef_mean"),

@@ -47,16 +47,19 @@ def development_records(
 
 @dataclass(frozen=True)
 class Development:
-    """The raw features of `development_records`, with the scaler that makes them fit for models."""
+    """The raw features of `development_records`, with their scaler and their number of folds."""
 
     raw: Matrix
     scaler: Scaler
+    folds: int = FOLDS
 
     @classmethod
-    def from_raw(cls, raw: Matrix, filling: str = "mean", scale_on_train: bool = False) -> Self:
+    def from_raw(
+        cls, raw: Matrix, filling: str = "mean", scale_on_train: bool = False, folds: int = FOLDS
+    ) -> Self:
         """Scale by the statistics of all records, or only by those of the training records."""
         source = raw.where(F.col("split") == TRAIN) if scale_on_train else raw
-        return cls(raw, fit_scaler(source, filling))
+        return cls(raw, fit_scaler(source, filling), folds)
 
     @classmethod
     def from_logs(cls, lines: DataFrame, outcomes: DataFrame, folded: bool = False) -> Self:

@@ -13,7 +13,7 @@ from stayrisk.models.selection import best_setting, fit, grid_search
 from stayrisk.models.settings import PENALTIES, Logistic, RbfRidge, Setting
 from stayrisk.operators.joins import union_all
 from stayrisk.operators.metrics import metric_report
-from stayrisk.operators.sampling import FOLDS, TRAIN
+from stayrisk.operators.sampling import TRAIN
 from stayrisk.operators.scaling import fit_scalers
 
 # The search grids. Where settings tie, the earlier one wins.
@@ -33,7 +33,8 @@ CV_COLUMNS = ("cv_mean", "cv_min", "cv_max")
 
 def cross_validation(data: Development, setting: Setting = DENSE_MODEL) -> DataFrame:
     """The mean, worst and best fold of every metric for one model."""
-    return grid_search(data.train, [setting]).select("metric", *CV_COLUMNS, "n_folds")
+    results = grid_search(data.train, [setting], folds=data.folds)
+    return results.select("metric", *CV_COLUMNS, "n_folds")
 
 
 def search(
@@ -43,7 +44,7 @@ def search(
     progress_dir: str | None = None,
 ) -> DataFrame:
     """The whole grid by one metric: `setting`, its parameters, fold statistics and `is_best`."""
-    results = grid_search(data.train, grid, [metric], progress_dir=progress_dir)
+    results = grid_search(data.train, grid, [metric], data.folds, progress_dir)
     return results.drop("metric", "n_folds")
 
 
@@ -53,7 +54,7 @@ def best_per_metric(
     """For every metric the winning setting, or nulls if no fold gave it a value."""
     winner = F.struct("c", "penalty", *CV_COLUMNS)
     return (
-        grid_search(data.train, grid, progress_dir=progress_dir)
+        grid_search(data.train, grid, folds=data.folds, progress_dir=progress_dir)
         .groupBy("metric")
         .agg(F.max(F.when(F.col("is_best"), winner)).alias("winner"))
         .select("metric", "winner.*")
@@ -84,7 +85,7 @@ def death_weight_search(data: Development, weights: Sequence[int] = DEATH_WEIGHT
     grid = [Logistic(class_weight=(1, weight)) for weight in weights]
     metric = F.col("metric")
     return (
-        grid_search(data.train, grid, metrics)
+        grid_search(data.train, grid, metrics, data.folds)
         .groupBy(F.get(F.lit(list(weights)), "setting").alias("positive_weight"))
         .agg(
             *(F.max(F.when(metric == name, F.col("cv_mean"))).alias(name) for name in metrics),
@@ -98,7 +99,7 @@ def leak_free_fold_report(
 ) -> DataFrame:
     """Every metric per `fold`, with fill values and bounds learned without that fold."""
     train = data.raw.where(F.col("split") == TRAIN)
-    turns, held_out = list(range(FOLDS)), F.col("held_out")
+    turns, held_out = list(range(data.folds)), F.col("held_out")
     validates = F.col("fold") == held_out
 
     repeated = train.with_column("held_out", F.explode(F.lit(turns)))

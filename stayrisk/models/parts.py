@@ -16,7 +16,7 @@ class Parts:
     """A division of the rows by the `values` of an integer column; each part gets its own model.
 
     That model scores the part's rows. It is trained on the part itself or, with `leave_out`, on
-    all other parts. Rows with any other value are neither trained on nor scored.
+    all other parts. Rows with any other value are skipped, except that `leave_out` refuses them.
     """
 
     column: str | None = None
@@ -39,6 +39,9 @@ class Parts:
         """The rows that belong to a part, with its number from 0 as `part`."""
         values = constant(self.values, "array<bigint>")
         part = F.array_position(values, F.col(self.column) if self.column else F.lit(0)) - 1
+        if self.leave_out:
+            stray = F.raise_error(f"{self.column} must be one of {self.values}")
+            part = F.when(part >= 0, part).otherwise(stray)
         return rows.withColumn("part", part.cast("int")).where("part >= 0")
 
     def vectors(self, matrix: Matrix, *keys: str) -> DataFrame:

@@ -26,6 +26,6 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start or join a session. `settings` override `SETTINGS`, and both override spark-submit's."""
     builder = SparkSession.builder.appName("stayrisk").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -110,6 +110,11 @@ def test_a_model_fitted_on_nothing_scores_zero(spark, setting, label):
     assert_rows(scored.select("risk_score", "label"), [(0.0, label)] * 6)
 
 
+def test_rows_of_an_unexpected_fold_are_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="fold must be one of"):
+        fit(as_matrix(spark, SIX_X, SIX_Y), [LinearRidge()], Parts.held_out_folds(2))
+
+
 def test_unfilled_features_are_refused(spark):
     matrix = Matrix(frame(spark, [(1, None)], "y int, a double"), ("a",))
     with pytest.raises(PythonException, match="must be filled"):
