@@ -14,6 +14,8 @@ from stayrisk.functions.literals import is_one_of
 from stayrisk.functions.readings import elapsed_hours, is_static_line, known_reading
 from stayrisk.variables import Variables
 
+BUNDLE_POSITIONS = 1024
+
 
 def mask_unknown(lines: DataFrame) -> DataFrame:
     """Turn every reading that is not known into null."""
@@ -30,10 +32,20 @@ def listed_lines(lines: DataFrame, variables: Variables) -> DataFrame:
     return mask_unknown(lines.where(is_one_of("var_name", variables.names)))
 
 
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Each line once, as `record_id`, `pos` and the given columns.
+
+    A plain `distinct` would scatter a stay over all partitions, so that nothing downstream could
+    reduce it before a shuffle. Here its lines travel in ordered bundles of bounded size.
+    """
+    bundle = F.sort_array(F.collect_set(F.struct("pos", *columns))).alias("bundle")
+    bundles = lines.groupBy("record_id", F.expr(f"pos DIV {BUNDLE_POSITIONS}")).agg(bundle)
+    return bundles.select("record_id", F.inline("bundle"))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Each line once, with unknown readings null, time in hours and the static block marked."""
-    once = mask_unknown(lines).select("record_id", "pos", "elapsed", "var_name", "reading")
-    return once.distinct().select(
+    return distinct_lines(mask_unknown(lines), "elapsed", "var_name", "reading").select(
         "record_id",
         "pos",
         "var_name",

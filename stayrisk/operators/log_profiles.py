@@ -9,7 +9,7 @@ from stayrisk.functions.labels import TARGETS, valid_class
 from stayrisk.functions.literals import is_one_of
 from stayrisk.functions.readings import elapsed_hours, is_static_line
 from stayrisk.functions.times import week_start
-from stayrisk.operators.lines import count_lines, listed_lines, mask_unknown
+from stayrisk.operators.lines import count_lines, distinct_lines, listed_lines, mask_unknown
 from stayrisk.variables import Variables
 
 OBSERVED_HOURS = 48
@@ -129,5 +129,4 @@ def weekly_coverage(lines: DataFrame, variables: Variables) -> DataFrame:
 
 
 def _distinct_readings(lines: DataFrame, variables: Variables) -> DataFrame:
-    listed = listed_lines(lines, variables)
-    return listed.select("record_id", "pos", "var_name", "reading").distinct()
+    return distinct_lines(listed_lines(lines, variables), "var_name", "reading")

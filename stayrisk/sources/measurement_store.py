@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.readings import known_reading
 from stayrisk.operators.joins import lookup_join
+from stayrisk.operators.lines import distinct_lines
 from stayrisk.runtime import materialize
 from stayrisk.sources.batches import BATCH, BatchTable, UpsertTable
 from stayrisk.sources.log_files import FILE_KEY, QUARANTINE_SCHEMA, Deliveries, newest_files
 
-LINE_COLUMNS = ("record_id", "pos", "elapsed", "var_name", "reading")
 LINES_SCHEMA = (
     "record_id bigint, pos bigint, elapsed string, var_name string, reading double, file_id bigint"
 )
@@ -32,7 +32,7 @@ class MeasurementStore:
     def start_from(self, measurements: DataFrame) -> None:
         """Fill an empty store with loaded lines, each once. A store in use is left as it is."""
         if self._next_batch() == 0:
-            lines = measurements.select(*LINE_COLUMNS).distinct()
+            lines = distinct_lines(measurements, "elapsed", "var_name", "reading")
             self._lines.write(0, lines.withColumn("file_id", F.lit(None).cast("long")))
             self._register.upsert(0, self._register.read())
 

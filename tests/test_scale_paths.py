@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.models import kernel
 from stayrisk.operators import joins, windows
+from stayrisk.operators.lines import distinct_lines
 from stayrisk.operators.ordering import Ranges
 from stayrisk.plans import features, preparation
 from stayrisk.sources import log_files
@@ -85,6 +86,19 @@ def test_a_single_group_is_ranked_by_many_tasks(spark):
     assert largest_task_share(Ranges.of_number(rows, F.col("key")).numbered("place")) < 0.3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_dropping_copies_splits_a_long_stay_and_keeps_short_ones_whole(spark):
+    lines = spark.range(60_000).selectExpr(
+        "if(id < 50000, 0, id DIV 100) AS record_id",
+        "if(id < 50000, id, id % 100) AS pos",
+        "if(id % 2 = 0, DOUBLE('NaN'), NULL) AS reading",
+    )
+    once = distinct_lines(lines.union(lines).repartition(3), "reading")
+    assert once.count() == 60_000 and largest_task_share(once) < 0.3
+    places = once.where("record_id > 0").select("record_id", F.spark_partition_id())
+    assert places.distinct().count() == 100
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_results_survive_the_loss_of_shuffle_output(spark, tmp_path):
     """Half of the shuffle files vanish, as they would with an executor."""
