@@ -90,6 +90,22 @@ class Ranges:
         """Number the rows of each group from 1 as NAME, with the group's size as NAME_total."""
         return self.running_totals({name: F.lit(1)})
 
+    def laid_end_to_end(self, name: str, size: Column, then_by: Sequence[Column] = ()) -> DataFrame:
+        """Add as NAME the total `size` of the group's earlier rows. Ties follow `then_by`."""
+        size = size.cast("long")
+        carried = (
+            self._rows.groupBy(_CELL)
+            .agg(F.sum(size).alias(name))
+            .select(_CELL, (F.sum(name).over(_across_ranges()) - F.col(name)).alias("_carried"))
+        )
+        inside = _inside_range().orderBy(_KEY, *then_by).rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            self._rows.withColumn(name, F.sum(size).over(inside) - size)
+            .join(carried, _CELL)
+            .withColumn(name, F.col(name) + F.col("_carried"))
+            .drop(_KEY, _CELL, "_carried")
+        )
+
     def with_next(self, name: str, value: Column) -> Self:
         """Add a never-null `value` of the group's next row, or null on its last row."""
         following = (

@@ -27,6 +27,10 @@ class FileSystem:
         is_local = system.getUri().getScheme() == "file"
         self._system = system.getRawFileSystem() if is_local else system
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and root, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def has_content(self, path: str) -> bool:
         """Whether there is a file, or a folder of files, with at least one byte."""
         found = self._path(path)

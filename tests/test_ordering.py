@@ -69,3 +69,12 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     ]
     expected.append(("unknown", 0, None, None, None))
     assert_rows(summary.select("name", "n_known", "low", "mid", "top"), expected)
+
+
+def test_rows_laid_end_to_end_leave_no_gap_even_in_ties(spark):
+    rows = [(n % 7, n % 3, n % 3 + 1) for n in range(60)]
+    table = frame(spark, rows, "key int, tie int, size int")
+    ranges = Ranges.of_number(table, F.col("key"))
+    rows.sort()
+    expected = [(*row, sum(size for *_, size in rows[:at])) for at, row in enumerate(rows)]
+    assert_rows(ranges.laid_end_to_end("start", F.col("size"), [F.col("tie")]), expected)
