@@ -40,12 +40,7 @@ class Ranges:
         Equal keys share a range, so aggregate heavy ties first. `rows` is read several times,
         so materialize it if it is costly.
         """
-        count = slice_count(rows.sparkSession)
-        shares = [step / count for step in range(1, count)]
-        keys = rows.select(key.cast("double").alias("key"))
-        cuts = sorted(set(keys.approxQuantile("key", shares, 0.25 / count)))
-        range_id = count_at_most(constant(cuts, "array<double>"), key.cast("double"), len(cuts))
-        return cls.given(rows, key, range_id, by)
+        return cls.given(rows, key, range_of(rows, key), by)
 
     @classmethod
     def of_digest(cls, rows: DataFrame, digest: Column, by: Sequence[str] = ()) -> Self:
@@ -122,6 +117,15 @@ class Ranges:
         return Ranges(rows)
 
 
+def range_of(rows: DataFrame, key: Column) -> Column:
+    """The number of a numeric key's range, where ranges hold about equally many of the rows."""
+    count = slice_count(rows.sparkSession)
+    shares = [step / count for step in range(1, count)]
+    keys = rows.select(key.cast("double").alias("key"))
+    cuts = sorted(set(keys.approxQuantile("key", shares, 0.25 / count)))
+    return count_at_most(constant(cuts, "array<double>"), key.cast("double"), len(cuts))
+
+
 def _inside_range() -> WindowSpec:
     return Window.partitionBy(_CELL).orderBy(_KEY)
 
