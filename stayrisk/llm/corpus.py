@@ -44,3 +44,21 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = output_folder(rows.sparkSession, path, "table")
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def bounded_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> DataFrame:
+    """One row each for the values of a text column that come first by their hash, within bounds.
+
+    Only hashes and sizes are shuffled to choose them, and every run chooses the same.
+    """
+    draw, size = F.xxhash64(column).alias("draw"), F.octet_length(column).alias("bytes")
+    sizes = rows.where(size <= max_bytes).select(draw, size).distinct()
+    chosen = first_within(sizes, max_rows, max_bytes)
+    return boxed(rows, draw).join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).select("row.*")
+
+
+def first_within(sizes: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The first rows by `draw` whose number and whose total `bytes` stay within bounds."""
+    first = sizes.orderBy("draw").limit(max_rows).toArrow()
+    fitting = first.filter(first["bytes"].to_numpy().cumsum() <= max_bytes)
+    return sizes.sparkSession.createDataFrame(fitting.drop_columns("bytes"))

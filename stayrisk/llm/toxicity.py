@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import id_and_text, text_key, without
+from stayrisk.llm.corpus import first_within, id_and_text, text_key, without
 from stayrisk.llm.ragged import Batches, Ragged, bounds_of, small_batches
 from stayrisk.llm.text_cnn import Design, TextCnn
 from stayrisk.operators.joins import lookup_join
@@ -93,18 +93,14 @@ def _classified(docs: DataFrame, labels: DataFrame, training: Training) -> DataF
 def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The `draw` and label of the distinct texts to learn from. No text is shuffled for this."""
     sizes = materialize(texts.select("doc_id", _draw(), F.octet_length("text").alias("bytes")))
-    first = (
+    eligible = (
         lookup_join(sizes, labels, ["doc_id"])
         .where(F.pmod("draw", F.lit(training.calibration_part)) != 0)
         .where(F.col("bytes") <= training.max_bytes)
         .groupBy("draw")
         .agg(F.max("toxic").alias("toxic"), F.max("bytes").alias("bytes"))
-        .orderBy("draw")
-        .limit(training.max_rows)
-        .toArrow()
     )
-    fitting = first.filter(np.cumsum(first["bytes"].to_numpy()) <= training.max_bytes)
-    return texts.sparkSession.createDataFrame(fitting.select(["draw", "toxic"]))
+    return first_within(eligible, training.max_rows, training.max_bytes)
 
 
 def _fit(texts: DataFrame, sample: DataFrame, design: Design) -> TextCnn:
