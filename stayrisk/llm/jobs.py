@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.llm import secret_scan
+from stayrisk.llm import pii, secret_scan
 from stayrisk.llm.corpus import read_corpus_table
+from stayrisk.llm.decontamination import find_contamination
 from stayrisk.llm.jaccard_join import similarity_classes
 from stayrisk.llm.packing import cut_pieces, pack_pieces
 from stayrisk.llm.token_counts import SENTENCE, tokens_by_match
@@ -56,6 +57,25 @@ def token_file_audit(
     return read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document, and the words that reveal it."""
+    return _span_report(pii.find_personal_data(_documents(spark, data_dir)), list(pii.ENTITIES))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document is made of 13-word passages of the benchmark."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_documents(spark, data_dir), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def sentence_token_counts(
     spark: SparkSession, data_dir: str, rule: str = "majority", tokenizer_file: str | None = None
 ) -> DataFrame:
