@@ -54,7 +54,8 @@ def bounded_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int)
     draw, size = F.xxhash64(column).alias("draw"), F.octet_length(column).alias("bytes")
     sizes = rows.where(size <= max_bytes).select(draw, size).distinct()
     chosen = first_within(sizes, max_rows, max_bytes)
-    return boxed(rows, draw).join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).select("row.*")
+    drawn = boxed(rows, draw).join(F.broadcast(chosen), "draw")
+    return drawn.dropDuplicates(["draw"]).select("row.*")
 
 
 def first_within(sizes: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

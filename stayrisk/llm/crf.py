@@ -19,7 +19,7 @@ Chains = Sequence[Sequence[Sequence[str]]]
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """`weights[feature, label]` and `transitions[label, next label]`. Row 0 is any unknown feature."""
+    """`weights[feature, label]` and `transitions[label, next]`. Unknown features are row 0."""
 
     features: dict[str, int]
     weights: np.ndarray
@@ -53,7 +53,7 @@ class ChainCrf:
         return model
 
     def decode(self, chains: Chains) -> np.ndarray:
-        """The likeliest labels of every chain, by Viterbi's algorithm, one chain after the other."""
+        """The likeliest labels of one chain after the other, by Viterbi's algorithm."""
         items, positions = self._encode(chains)
         best = self._emissions(items)
         came_from = np.zeros(best.shape, int)
@@ -89,7 +89,8 @@ class ChainCrf:
         for at in positions[1:]:
             forward[at] += add(forward[at - 1, :, None] + self.transitions, axis=1)
         for at in reversed(positions[1:]):
-            backward[at - 1] = add(self.transitions + (emissions[at] + backward[at])[:, None], axis=2)
+            onward = emissions[at] + backward[at]
+            backward[at - 1] = add(self.transitions + onward[:, None], axis=2)
         backward -= add(forward + backward, axis=1, keepdims=True)
 
         truth = np.eye(len(self.transitions))[labels]
@@ -99,5 +100,6 @@ class ChainCrf:
         to_weights[0] = 0
 
         at = np.concatenate([np.empty(0, int), *positions[1:]])
-        pairs = forward[at - 1, :, None] + self.transitions + (emissions[at] + backward[at])[:, None]
+        onward = emissions[at] + backward[at]
+        pairs = forward[at - 1, :, None] + self.transitions + onward[:, None]
         return to_weights, np.exp(pairs).sum(axis=0) - truth[at - 1].T @ truth[at]

@@ -40,7 +40,9 @@ class Overlap:
         return (hit > 0) & (hit * self.share.denominator >= words * self.share.numerator)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `n_hit`, sorted `item_ids` and whether it is `contaminated`.
 
     `items` has `item_id` and `text`. A null text has no words, in either table. Repeated documents
@@ -61,8 +63,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, overlap: Overlap = Ove
     rows = spread(id_and_text(docs)).select("doc_id", n_words, text_key())
     return (
         lookup_join(rows, hits, ["text_key"], "left")
-        .withColumns({"n_hit": F.zeroifnull("n_hit"), "item_ids": F.coalesce("item_ids", F.array())})
-        .select("doc_id", "n_words", "n_hit", "item_ids", overlap.is_reached().alias("contaminated"))
+        .withColumn("n_hit", F.zeroifnull("n_hit"))
+        .withColumn("item_ids", F.coalesce("item_ids", F.array()))
+        .withColumn("contaminated", overlap.is_reached())
+        .drop("text_key")
     )
 
 

@@ -68,6 +68,7 @@ def likeness(one: Column, other: Column) -> Column:
 def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per distinct word, from the runs of the sorted hashes, or one without a weight."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
     terms, ends = F.col("terms"), F.col("ends")
     run_ends = F.filter(
         F.transform(terms, lambda _, at: at),
@@ -79,7 +80,7 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.struct(F.get(terms, end).alias("term"), weight.alias("weight"))
 
     return (
-        texts.select(*keys, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("terms"))
+        texts.select(*keys, F.sort_array(hashes).alias("terms"))
         .withColumns({"ends": run_ends, "total": F.size(terms)})
         .select(*keys, "total", F.inline_outer(F.transform(ends, run)))
         .select(

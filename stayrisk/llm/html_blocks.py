@@ -12,7 +12,9 @@ INLINE = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base col embed hr input link meta param track".split())
-UNSHOWN = frozenset("iframe noscript object script select style svg template textarea title".split())
+UNSHOWN = frozenset(
+    "iframe noscript object script select style svg template textarea title".split()
+)
 
 # The open elements that a start tag ends. Any block also ends a paragraph and the head.
 ENDS = {

@@ -22,7 +22,7 @@ FILE_END_ID = 0
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more."""
+    """Group the documents whose sets of 5-word shingles reach a Jaccard similarity of 0.75."""
     return similarity_classes(_documents(spark, data_dir))
 
 
@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and give each piece's place and checksum."""
+    """Pack all documents into 1,024-token sequences, and give each piece's place and checksum."""
     pieces = checksummed_pieces(_documents(spark, data_dir), tokenizer_file)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
@@ -50,7 +50,7 @@ def token_file_audit(
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Write all documents as Arrow token files, and give each one's place and checksum as stored."""
+    """Write all documents as Arrow token files, and read back each one's place and checksum."""
     folder = output_folder(spark, output_dir, "token_files")
     layout = Layout(FILE_END_ID, SEQUENCE_TOKENS)
     write_token_files(_documents(spark, data_dir), Vocabulary.load(tokenizer_file), folder, layout)

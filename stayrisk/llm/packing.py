@@ -82,7 +82,8 @@ def pack_pieces(
     by_length = Ranges.of_number(boxed(pieces, length), F.col("length") + fraction)
     ranked = by_length.laid_end_to_end("rank", F.lit(1), [F.xxhash64("row")])
     # Each length splits a few runs of bins at most, so the capacity bounds the number of slots.
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    offered = ranked.join(F.broadcast(slots), "length")
+    placed = offered.where("rank >= first_rank AND rank < end_rank")
     row = (
         F.col("row")
         .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV repeats"))
@@ -120,7 +121,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -132,7 +132,10 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
     patterns = {kind: F.lit(entity.pattern) for kind, entity in ENTITIES.items()}
-    passes = (F.when(F.col("kind") == kind, e.check(F.col("value"))) for kind, e in ENTITIES.items())
+    passes = (
+        F.when(F.col("kind") == kind, entity.check(F.col("value")))
+        for kind, entity in ENTITIES.items()
+    )
     mentions = materialize(_locate(carriers, patterns).where(F.coalesce(*passes)))
 
     def any_of(words: str) -> Column:
@@ -143,7 +146,8 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     terms = _locate(exposed, {kind: any_of(kind) for kind in (GENERALISED, REMOVED)})
 
     order = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")))
-    earlier = Window.partitionBy("text_key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("text_key").orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     span = F.struct("kind", "start", "end", "covered_to").alias("span")
     return materialize(
         mentions.unionByName(terms)

@@ -64,7 +64,7 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """A binary column with the bytes of each row."""
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        buffers = [None, *map(pa.py_buffer, (self.bounds * self.values.itemsize, self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def __len__(self) -> int:

@@ -39,8 +39,10 @@ class WeightedSets:
     @classmethod
     def from_batch(cls, batch: pa.RecordBatch) -> Self:
         """From the columns `size` and `tokens`, a list of structs with `token` and `weight`."""
-        bounds, flat = bounds_of(batch["tokens"].value_lengths().to_numpy()), batch["tokens"].flatten()
-        hashes, weights = flat.field("token").to_numpy(), Ragged(flat.field("weight").to_numpy(), bounds)
+        bounds = bounds_of(batch["tokens"].value_lengths().to_numpy())
+        flat = batch["tokens"].flatten()
+        hashes = flat.field("token").to_numpy()
+        weights = Ragged(flat.field("weight").to_numpy(), bounds)
         points = np.zeros((len(batch), GROUPS), np.int32)
         np.add.at(points, (weights.row_numbers(), hashes % GROUPS), weights.values.astype(np.int32))
         tokens = Ragged(np.unique(hashes, return_inverse=True)[1], bounds)
@@ -63,7 +65,8 @@ class RTree:
         corners, sizes = sets.points[self._rows], sets.sizes[self._rows]
         while len(corners) > 1:
             firsts = np.arange(0, len(corners), FAN_OUT)
-            corners, sizes = np.maximum.reduceat(corners, firsts), np.minimum.reduceat(sizes, firsts)
+            corners = np.maximum.reduceat(corners, firsts)
+            sizes = np.minimum.reduceat(sizes, firsts)
             self._levels.insert(0, (corners, sizes))
 
     def similar_to(self, row: int, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -121,7 +121,9 @@ class _Scanner:
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         searched_to = [0] * len(self._rules)
         for start, number in sorted(self._hits(text)):
-            if start >= searched_to[number] and (match := self._patterns[number].match(text, start)):
+            if start < searched_to[number]:
+                continue
+            if match := self._patterns[number].match(text, start):
                 searched_to[number] = match.end()
                 if self._rules[number].check(match):
                     yield self._rules[number].kind, start, match.end()

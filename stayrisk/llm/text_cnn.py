@@ -65,13 +65,13 @@ class TextCnn:
         moments = [(np.zeros_like(array), np.zeros_like(array)) for array in weights]
         for step in range(1, design.steps + 1 if 0 < labels.sum() < len(labels) else 0):
             rows = random.integers(len(labels), size=design.batch_rows)
-            gradients, (table_rows, table_gradient) = model.gradients(texts.take(rows), labels[rows])
+            gradients, (used, to_table) = model.gradients(texts.take(rows), labels[rows])
             for array, gradient, (mean, square) in zip(weights, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
                 array -= design.learning_rate * change
-            np.subtract.at(model.table, table_rows, design.embedding_rate * table_gradient[:, None])
+            np.subtract.at(model.table, used, design.embedding_rate * to_table[:, None])
         return model
 
     @classmethod
@@ -98,7 +98,7 @@ class TextCnn:
         return _logistic(self._pool(*self._laid_out(texts))[0] @ self.output + self.intercept)
 
     def gradients(self, texts: Ragged, labels: np.ndarray) -> tuple[list, tuple]:
-        """The gradients of the mean log loss: of the dense weights, and (rows, values) of the table."""
+        """The mean log loss's gradients by the dense weights, and by (some rows of) the table."""
         rows, owners, count = self._laid_out(texts)
         pooled, places = self._pool(rows, owners, count, with_places=True)
         errors = (_logistic(pooled @ self.output + self.intercept) - labels) / count
@@ -108,7 +108,8 @@ class TextCnn:
         to_kernels = np.einsum("tf,tfpd->pdf", upstream, self._vectors(windows))
         to_vectors = np.einsum("tf,pdf->tfpd", upstream, self.kernels)
         is_word = windows[..., 0] >= 0
-        dense = [to_kernels * _used_places(self.design), upstream.sum(0), errors @ pooled, errors.sum()]
+        to_kernels *= _used_places(self.design)
+        dense = [to_kernels, upstream.sum(axis=0), errors @ pooled, errors.sum()]
         return dense, (windows[is_word], to_vectors[is_word])
 
     def _laid_out(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, int]:

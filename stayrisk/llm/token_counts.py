@@ -76,7 +76,8 @@ def tokens_by_field(
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        name = F.lit(field).alias("name")
+        sections.append(F.struct(name, start.alias("start"), end.alias("end")))
         start = end + len(separator)
     joined = docs.select(
         "doc_id", F.concat_ws(separator, *values).alias("text"), F.array(sections).alias("sections")

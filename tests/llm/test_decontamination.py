@@ -81,9 +81,9 @@ def test_empty_tables(spark, rows, items):
 def test_the_job_reports_every_document(spark):
     rows = stored_rows("documents", "doc_id", "text", tables="sf0.01")
     items = stored_rows("benchmark", "item_id", "text", tables="sf0.01")
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
-        for *counts, ids, bad in brute_force(rows, items)
-    ]
+    expected = []
+    for *counts, ids, contaminated in brute_force(rows, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((*counts, len(ids), digest, contaminated))
     assert any(row[-1] for row in expected)
     assert_rows(jobs.contamination_report(spark, tables_dir("sf0.01")), expected)

@@ -42,7 +42,8 @@ def test_skipping_far_draws_changes_no_sample(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    rows = odd_rows() + [(1, "a row that comes three times over"), (2, "one id with two different texts")]
+    rows = [(1, "a row that comes three times over"), (2, "one id with two different texts")]
+    rows += odd_rows()
     result = fingerprints(documents(spark, rows))
     prints = {doc_id: row.fingerprint for doc_id, row in keyed(result, "doc_id").items()}
     assert prints.keys() == {doc_id for doc_id, _ in rows}

@@ -104,4 +104,5 @@ def test_odd_rows(spark, model):
 def test_no_pages(spark):
     untrained = train_extractor(spark.createDataFrame([], LABELLED))
     assert extract_main_text(documents(spark, [], PAGES), untrained).count() == 0
-    assert_rows(extract_main_text(documents(spark, [(1, "u", "a")], PAGES), untrained), [(1, "u", "")])
+    one_page = documents(spark, [(1, "u", "a")], PAGES)
+    assert_rows(extract_main_text(one_page, untrained), [(1, "u", "")])

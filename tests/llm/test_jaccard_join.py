@@ -27,7 +27,8 @@ from tests.support import assert_rows, frame
 
 def shingles(text, width=5):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in starts)
 
 
 def brute_force_links(rows, width=5, percent=75):
@@ -99,7 +100,7 @@ def test_the_tree_verifies_few_sets_and_misses_none(monkeypatch):
     )
     tree = RTree(weighted, np.arange(600), Fraction(3, 4))
     for row, one in enumerate(sets):
-        expected = [n for n, other in enumerate(sets) if 4 * len(one & other) >= 3 * len(one | other)]
+        expected = [n for n, two in enumerate(sets) if 4 * len(one & two) >= 3 * len(one | two)]
         assert sorted(tree.similar_to(row, np.ones(600, bool))[0]) == expected
     assert sum(verified) < 0.1 * 600**2
 

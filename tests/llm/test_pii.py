@@ -47,7 +47,8 @@ def letters():
     """One address that always stands near a rare surname and a rare street, and much other text."""
     signed = "{} Write to Qzarnik at q@example.org in Harbourgate today. {} qzarnik"
     rows = [(n, signed.format(prose(n, 5, 50), prose(-n, 40, 50))) for n in range(1, 5)]
-    rows += [(n, f"Write to us at the harbour in time today. {prose(n, 30, 50)}") for n in range(5, 99)]
+    common = "Write to us at the harbour in time today."
+    rows += [(n, f"{common} {prose(n, 30, 50)}") for n in range(5, 99)]
     return rows + [(100, "Only Xylander is near x@example.org")] * 5
 
 

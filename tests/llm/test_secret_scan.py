@@ -13,8 +13,9 @@ from stayrisk.llm.secret_scan import BASE58, BASE62, find_secrets
 from tests.llm.support import documents, odd_rows, stored_rows, tables_dir
 from tests.support import assert_rows, keyed
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -31,7 +32,8 @@ def brute_force(text):
 
 
 def spelt(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** p % len(alphabet)] for p in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(width)))
 
 
 def test_random_mixtures_and_odd_rows(spark):

@@ -37,7 +37,8 @@ def brute_force(rows, name, pattern, rule):
 
 @pytest.mark.parametrize("rule", RULES)
 def test_sections_that_cut_through_words(spark, vocabulary, rule):
-    rows, pattern = odd_rows(3000) + [(1, "International understanding flourishes.")], "[^aeiou]{1,3}"
+    rows = odd_rows(3000) + [(1, "International understanding flourishes.")]
+    pattern = "[^aeiou]{1,3}"
     counts = tokens_by_match(documents(spark, rows), vocabulary, "run", pattern, rule)
     assert_rows(counts, brute_force(rows, "run", pattern, rule))
 
@@ -80,6 +81,8 @@ def test_no_documents_and_unknown_rules(spark, vocabulary):
 
 
 def test_the_job_counts_every_sentence(spark):
-    expected = brute_force(stored_rows("documents", "doc_id", "text"), "sentence", SENTENCE, "majority")
+    rows = stored_rows("documents", "doc_id", "text")
+    expected = brute_force(rows, "sentence", SENTENCE, "majority")
     assert_rows(jobs.sentence_token_counts(spark, tables_dir()), expected)
-    assert re.findall(SENTENCE, "Pi is 3.14. Yes?!  No\nEnd.") == ["Pi is 3.14. ", "Yes?!  ", "No", "End."]
+    sentences = re.findall(SENTENCE, "Pi is 3.14. Yes?!  No\nEnd.")
+    assert sentences == ["Pi is 3.14. ", "Yes?!  ", "No", "End."]

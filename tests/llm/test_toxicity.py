@@ -49,10 +49,12 @@ def test_gradients_equal_finite_differences():
 def test_wide_filters_learn_word_order():
     rng = random.Random(0)
     labels = [rng.randrange(2) for _ in range(900)]
-    texts = [f"{prose(n, 4, 9)} {['lost get', 'get lost'][y]} {prose(-n, 4, 9)}" for n, y in enumerate(labels)]
+    phrases = "lost get", "get lost"
+    texts = [f"{prose(n, 4, 9)} {phrases[y]} {prose(-n, 4, 9)}" for n, y in enumerate(labels)]
     design = replace(SMALL, steps=1500, embedding_rate=1.0)
     model, _ = fitted(texts[:700], labels[:700], design)
-    assert ((model.scores(design.encode(pa.array(texts[700:]))) >= 0.5) == labels[700:]).mean() > 0.95
+    predicted = model.scores(design.encode(pa.array(texts[700:]))) >= 0.5
+    assert (predicted == labels[700:]).mean() > 0.95
 
 
 def test_scores_ignore_blocks_and_neighbours(monkeypatch):
