@@ -37,7 +37,10 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Havana",
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as environment:
+        # This variable, where it is set, overrides the setting.
+        environment.setenv("SPARK_LOCAL_DIRS", settings["spark.local.dir"])
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

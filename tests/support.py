@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayrisk.sources.batches import BatchTable
 from stayrisk.sources.tables import SCHEMAS
@@ -124,7 +125,7 @@ def assert_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(actual, data_dir, sql):
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     assert_rows(actual, zip(*expected.to_pydict().values()))
 
 
