@@ -8,6 +8,17 @@ from pyspark.sql import SparkSession
 
 from stayrisk.runtime import unique_name
 
+OWN_FOLDER_MARK = "_STAYRISK"
+
+# Spark's readers pass over files whose names begin with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
+
+def split_path(path: str) -> tuple[str, str]:
+    """The folder and the name."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return folder or slash or ".", name
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path."""
@@ -33,8 +44,11 @@ class FileSystem:
 
     def has_content(self, path: str) -> bool:
         """Whether there is a file, or a folder of files, with at least one byte."""
-        found = self._path(path)
-        return self._system.exists(found) and self._system.getContentSummary(found).getLength() > 0
+        return self._system.exists(self._path(path)) and self.size(path) > 0
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match a glob pattern, in name order."""
@@ -62,10 +76,27 @@ class FileSystem:
         self.write_text(path, "")
         self._system.concat(self._path(path), sources)
 
+    def check_replaceable(self, path: str) -> None:
+        """Refuse a folder that `publish` did not put there."""
+        if self._system.isDirectory(self._path(path)) and not self.find(path, OWN_FOLDER_MARK):
+            raise FileExistsError(f"{path} is a folder; move it away or choose another name")
+
     def publish(self, source: str, path: str) -> None:
-        """Rename in one step. This replaces a file at `path`, but never a folder."""
+        """Rename a finished file or folder into place.
+
+        An earlier file is replaced in one step. An earlier folder that was published in this way
+        is kept under `_replaced` beside it. Any other folder is refused.
+        """
+        self.check_replaceable(path)
+        if self._system.isDirectory(self._path(source)):
+            self.write_text(f"{source}/{OWN_FOLDER_MARK}", "")
         if self._system.isDirectory(self._path(path)):
-            raise FileExistsError(f"{path} is a folder; move it away or choose another name")
+            folder, name = split_path(path)
+            self._system.mkdirs(self._path(f"{folder}/_replaced"))
+            self._rename(path, f"{folder}/_replaced/{unique_name(name)}")
+        self._rename(source, path)
+
+    def _rename(self, source: str, path: str) -> None:
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -15,7 +15,7 @@ from stayrisk.operators.predictions import (
     validate_files,
 )
 from stayrisk.runtime import materialize
-from stayrisk.sources.filesystem import FileSystem, escape_glob
+from stayrisk.sources.filesystem import HIDDEN_PREFIXES, FileSystem, escape_glob, split_path
 from stayrisk.sources.tables import SCHEMAS
 from stayrisk.sources.text_files import read_lines, write_csv, write_csv_files
 
@@ -39,20 +39,24 @@ def check_prediction_files(
 ) -> DataFrame:
     """Validate the named files, carrying on past faulty ones.
 
-    A missing file counts as empty. So does one whose name starts with '_' or '.', as Spark's
-    readers pass over those.
+    A missing file counts as empty. One with a hidden name cannot be read, and has the single
+    finding `unreadable`.
     """
-    present, blank = [], []
+    present, blank, hidden = [], [], []
     for path in dict.fromkeys(paths):
-        is_hidden = path.rpartition("/")[2].startswith(("_", "."))
-        is_readable = not is_hidden and FileSystem(spark, path).has_content(path)
-        (present if is_readable else blank).append(path)
+        if split_path(path)[1].startswith(HIDDEN_PREFIXES):
+            hidden.append(path)
+        else:
+            (present if FileSystem(spark, path).has_content(path) else blank).append(path)
     stand_ins = ({"file_name": path, "line_no": 1} for path in blank)
     lines = small_table(spark, stand_ins, SCHEMAS["submission_lines"])
     if present:
         read = read_lines(spark, [escape_glob(path) for path in present])
         lines = read.withColumnRenamed("path", "file_name").select(lines.columns).union(lines)
-    return validate_files(lines, expected_rows)
+    findings = validate_files(lines, expected_rows)
+    fault = {"rule": "unreadable", "violations": 1, "passed": False}
+    faults = ({"file_name": path, **fault} for path in hidden)
+    return findings.union(small_table(spark, faults, findings.schema.toNullable().toDDL()))
 
 
 def export_scorers(scores: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.runtime import shuffle_width
-from stayrisk.sources.filesystem import escape_glob
+from stayrisk.sources.filesystem import FileSystem, escape_glob, split_path
 
 STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -48,7 +48,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table and return it as read back.
+
+    It appears only once complete, and takes the place of a table that was written in this way.
+    """
+    folder, _ = split_path(path)
+    system = FileSystem(rows.sparkSession, folder)
+    system.check_replaceable(path)
+    with system.staging_folder() as staging:
+        rows.write.partitionBy(*partition_by).parquet(f"{staging}/table")
+        system.publish(f"{staging}/table", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return stored.select(rows.columns) if partition_by else stored

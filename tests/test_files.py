@@ -1,7 +1,6 @@
 """Real files on disk. All of their contents, faults included, are made up for the tests."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from stayrisk.plans import heldout, ingestion, submissions
 from stayrisk.plans.inputs import load_variables
@@ -80,9 +79,42 @@ def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, tmp_path, mon
     assert_rows(read.select("line_no", "raw_line"), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("job", [heldout.score_heldout, submissions.write_predictions])
+def test_jobs_rerun_on_a_store_that_cannot_join_files(spark, tmp_path, monkeypatch, job):
+    def publish_then_stop(*arguments):
+        publish(*arguments)
+        raise Stopped
+
+    tables = {
+        "outcomes": [(key, key, 1, key % 2 * 2 - 1) for key in range(12)],
+        "measurements": [(key, 0, "00:00", "Age", 50 + key, NEW_YEAR) for key in range(12)],
+        "outside_scores": [("a", 10, NEW_YEAR, 1, 0.5)],
+    }
+    arguments = spark, write_tables(tmp_path, tables), str(tmp_path / "output")
+    publish = FileSystem.publish
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda _: False)
+    first = tuples(job(*arguments))
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(FileSystem, "publish", publish_then_stop)
+        job(*arguments)
+    assert_rows(job(*arguments), first)
+    assert len(first) == 2
+
+
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept_aside(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(spark.range(1).selectExpr("INT(raise_error('made-up failure'))"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert write_table(spark.range(5), path).count() == 5
+    (kept,) = tmp_path.glob("_replaced/table-*")
+    assert spark.read.parquet(str(kept)).count() == 3
+
+
 def test_existing_folders_are_never_removed(spark, tmp_path):
     folder = write_files(tmp_path / "taken.csv", {"precious.txt": "keep"})
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         write_table(predictions(spark, 1), folder)
     with pytest.raises(FileExistsError):
         write_csv(predictions(spark, 1), folder, ["row_ord"])
@@ -110,7 +142,7 @@ def test_all_faults_of_all_files_are_reported(spark, tmp_path):
     write_files(tmp_path, texts)
     paths = [str(tmp_path / name) for name in [*texts, "absent.csv"]]
     findings = check_prediction_files(spark, paths, expected_rows=3)
-    assert findings.count() == 4 * len(paths)
+    assert findings.count() == 4 * (len(paths) - 1) + 1
     faults = findings.where("NOT passed").selectExpr(
         "substring_index(file_name, '/', -1)", "rule", "violations"
     )
@@ -122,8 +154,9 @@ def test_all_faults_of_all_files_are_reported(spark, tmp_path):
             ("renamed.csv", "header", 1),
             ("labels.csv", "label_domain", 3),
             ("long.csv", "row_count", 1),
-            *((name, "header", 1) for name in ("empty.csv", "absent.csv", "_hidden.csv")),
-            *((name, "row_count", 3) for name in ("empty.csv", "absent.csv", "_hidden.csv")),
+            ("_hidden.csv", "unreadable", 1),
+            *((name, "header", 1) for name in ("empty.csv", "absent.csv")),
+            *((name, "row_count", 3) for name in ("empty.csv", "absent.csv")),
         ],
     )
 
@@ -133,7 +166,9 @@ def test_a_folder_of_logs_parses_like_the_same_bodies(spark, tmp_path):
         "1.csv": LOG_HEADER + "00:00,Age,54\n\n01:00,HR,high\n02:00,,-1\n03:00,HR",
         "2.csv": BOM + LOG_HEADER.replace("\n", "\r\n") + "\r\n00:00,Age,\r\n",
         "3.csv": "00:00,Age,54\n",
-        "notes.txt": LOG_HEADER,
+        "my notes+%é.txt": LOG_HEADER,
+        "4.csv": "",
+        "_5.csv": LOG_HEADER,
     }
     from_disk = Deliveries.from_folder(spark, write_files(tmp_path, texts))
     rows = [(index, name, NEW_YEAR, text) for index, (name, text) in enumerate(texts.items())]
@@ -150,7 +185,9 @@ def test_a_folder_of_logs_parses_like_the_same_bodies(spark, tmp_path):
             deliveries.quarantine().drop("file_id"),
             [
                 (3, "3.csv", "bad_header", None, None),
-                (None, "notes.txt", "bad_name", None, None),
+                (None, "my notes+%é.txt", "bad_name", None, None),
+                (4, "4.csv", "empty", None, None),
+                (None, "_5.csv", "bad_name", None, None),
                 (1, None, "bad_value", 1, "01:00,HR,high"),
                 (1, None, "bad_field_count", 3, "03:00,HR"),
             ],
