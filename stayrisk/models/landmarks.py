@@ -1,8 +1,12 @@
 """RBF kernel ridge regression in time linear in the rows (Williams and Seeger, 2001).
 
-The fitted function is a weighted sum of kernels around a fixed number of landmark points, and every
-row's label takes part in choosing the weights. Small data sets are fitted exactly. On large ones
-wide kernels are matched closely, while narrow ones come out smoother than the exact fit.
+The fitted function is a weighted sum of kernels around `RbfRidge.landmarks` points, and every row's
+label takes part in choosing the weights. What the landmarks fail to explain of a row's own kernel
+value counts as further noise on its label (Snelson and Ghahramani, 2006). Without that, rows
+between landmarks would outweigh those on them, and the fit would be erratic for large C.
+
+The method is the same at every size. It reproduces the exact fit while each distinct row has a
+landmark. Beyond that, wide kernels are matched closely and narrow ones come out smoother.
 """
 
 import math
@@ -12,28 +16,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.labels import predicted_label
 from stayrisk.models.kernel import rbf_kernel, squared_distances
-from stayrisk.models.linear import ridge_moments, solve_ridge
+from stayrisk.models.linear import solve_ridge
 from stayrisk.models.parts import WHOLE, Parts
 from stayrisk.models.settings import RbfRidge
 from stayrisk.models.sums import FAN_IN, Batches, add_packed, as_numpy, sum_batches
 from stayrisk.operators.matrix import Matrix
-from stayrisk.runtime import shuffle_width, spread
+from stayrisk.runtime import spread
 
-LANDMARKS = 1024
-MOMENTS_SCHEMA = "kernel int, part int, shard int, moments binary"
+MOMENTS_SCHEMA = "setting int, part int, shard int, moments binary"
 
 # Added to the diagonal of the landmarks' own kernel matrix, which is singular for wide kernels.
 JITTER = 1e-9
 SOLVE_BLOCK = 64
 
-# Each shard of rows yields megabytes of sums, which is not worth it for fewer rows than this.
-ROWS_WORTH_A_SHARD = 2500
-
 
 @dataclass(frozen=True)
 class LandmarkModels:
@@ -63,47 +64,43 @@ class LandmarkModels:
 
 
 def fit_rbf_ridge(
-    matrix: Matrix, settings: Sequence[RbfRidge], parts: Parts = WHOLE, size: int = LANDMARKS
+    matrix: Matrix, settings: Sequence[RbfRidge], parts: Parts = WHOLE
 ) -> LandmarkModels:
-    """Fit every setting for every part with `size` landmarks.
-
-    One pass per gamma serves all values of C and all parts, and the executors solve the systems.
-    """
+    """Fit every setting for every part from one pass. The executors solve the systems."""
+    size, *other_sizes = {setting.landmarks for setting in settings}
+    if other_sizes:
+        raise ValueError("Settings that are fitted together need the same number of landmarks")
     rows = parts.vectors(matrix, "record_id", "y")
     n_rows = rows.count()
     landmarks = choose_landmarks(rows, n_rows, size).reshape(-1, len(matrix.features))
-    gammas = sorted({setting.gamma for setting in settings})
-    tasks = [(gammas.index(setting.gamma), setting.alpha) for setting in settings]
     trained_on = parts.trained_on()
 
     def solve(sums: pa.Table) -> pa.Table:
-        kernel = sums["kernel"][0].as_py()
-        alphas = {index: alpha for index, (own, alpha) in enumerate(tasks) if own == kernel}
-        solved = _solve_kernel(sums, whitener(landmarks, gammas[kernel]), trained_on, alphas)
-        return pa.table({"setting": pa.array(list(alphas), pa.int32()), "weights": solved})
+        factor = whitener(landmarks, settings[sums["setting"][0].as_py()].gamma)
+        solved = _solve_setting(sums, factor, trained_on)
+        return pa.table({"setting": sums["setting"][:1], "weights": [solved.tobytes()]})
 
-    moments = landmark_moments(rows, n_rows, landmarks, gammas, len(parts))
-    by_kernel = moments.repartitionById(len(gammas), "kernel").groupBy("kernel")
+    moments = _landmark_moments(rows.drop("record_id"), n_rows, landmarks, settings, len(parts))
+    tasks = min(len(settings), rows.sparkSession.sparkContext.defaultParallelism)
+    by_setting = moments.repartitionById(tasks, "setting").groupBy("setting")
     weights = np.zeros((len(settings), len(parts), len(landmarks)))
-    for setting, packed in by_kernel.applyInArrow(solve, "setting int, weights binary").collect():
+    for setting, packed in by_setting.applyInArrow(solve, "setting int, weights binary").collect():
         weights[setting] = np.frombuffer(packed).reshape(weights.shape[1:])
     return LandmarkModels(settings, parts, matrix.features, landmarks, weights)
 
 
 def choose_landmarks(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """About `size` points that stand for the vectors `x`, and never more than twice as many.
+    """At most `size` points that stand for the vectors `x`.
 
     Rows are drawn by a hash of `record_id`, so that reruns agree. Each then moves to the mean of
     the rows nearest to it, which suits narrow kernels much better (Zhang, Tsang and Kwok, 2008).
     """
-    # With nearly as many landmarks as rows the fit is erratic, while with all of them it is exact.
-    takes_all = n_rows <= 2 * size
     draw = F.xxhash64("record_id") / 2.0**64 + 0.5
     # Thinning the rows first keeps the final sort small however many tasks there are.
-    candidates = rows.where(draw <= 4 * size / max(n_rows, 1))
+    candidates = rows.where(draw <= (4 * size + 40) / max(n_rows, 1))
     in_order = candidates.groupBy("x").agg(F.min(draw).alias("draw")).orderBy("draw")
-    drawn = np.array([row.x for row in in_order.take(2 * size if takes_all else size)])
-    if takes_all:
+    drawn = np.array([row.x for row in in_order.take(size)])
+    if not len(drawn):
         return drawn
     shape = (len(drawn), drawn.shape[1] + 1)
     sums = sum_batches(rows.select("x"), partial(_sum_by_nearest, drawn), shape)
@@ -131,43 +128,57 @@ def whiten(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
     return solved
 
 
-def landmark_moments(
-    rows: DataFrame, n_rows: int, landmarks: np.ndarray, gammas: Sequence[float], n_parts: int
+def _landmark_moments(
+    rows: DataFrame, n_rows: int, landmarks: np.ndarray, settings: Sequence[RbfRidge], n_parts: int
 ) -> DataFrame:
-    """Per `kernel` (an index into `gammas`) and `part`, the `ridge_moments` of whitened rows."""
-    shape = (len(landmarks), len(landmarks) + 1)
-    to_fill_cluster = math.ceil(shuffle_width(rows.sparkSession) / (len(gammas) * n_parts))
-    shards = min(to_fill_cluster, 1 + n_rows // (n_parts * ROWS_WORTH_A_SHARD))
-    units = (len(gammas), n_parts, shards)
-
-    def measure(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        kernel, part, shard = np.unravel_index(key[0].as_py(), units)
-        factor, total = whitener(landmarks, gammas[kernel]), np.zeros(shape)
-        for batch in batches:
-            values = rbf_kernel(landmarks, as_numpy(batch["x"]), gammas[kernel])
-            total += ridge_moments(whiten(factor, values).T, batch["y"].to_numpy())
-        yield _moments_row(kernel, part, shard, total)
+    """At most `FAN_IN` partial sums for each `setting` and `part`, taken where the rows lie.
+
+    Only rows that are fewer bytes than their sums would be are first brought together by part.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    shape = (math.comb(len(landmarks) + 2, 2),)
+    if n_rows * landmarks.shape[1] < len(settings) * n_parts * shape[0]:
+        rows, tasks = rows.repartitionById(n_parts, "part"), n_parts
 
     def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = sum(add_packed(batch["moments"], shape) for batch in batches)
         yield _moments_row(*(value.as_py() for value in key), total)
 
-    own_unit = F.col("part") * shards + F.pmod(F.hash("record_id"), F.lit(shards))
-    last_unit, next_kernel = F.lit(math.prod(units) - 1), F.lit(n_parts * shards)
-    sums = (
-        rows.select("y", "x", F.explode(F.sequence(own_unit, last_unit, next_kernel)).alias("unit"))
-        .repartitionById(math.prod(units), "unit")
-        .groupBy("unit")
-        .applyInArrow(measure, MOMENTS_SCHEMA)
-    )
-    remaining = shards
-    while remaining > 1:
-        remaining = math.ceil(remaining / FAN_IN)
-        merged = sums.withColumn("shard", F.col("shard") % remaining)
-        sums = merged.groupBy("kernel", "part", "shard").applyInArrow(merge, MOMENTS_SCHEMA)
+    sums = rows.coalesce(tasks).mapInArrow(partial(_measure, landmarks, settings), MOMENTS_SCHEMA)
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        sharded = sums.withColumn("shard", F.col("shard") % tasks)
+        sums = sharded.groupBy("setting", "part", "shard").applyInArrow(merge, MOMENTS_SCHEMA)
     return sums
 
 
+def _measure(landmarks: np.ndarray, settings: Sequence[RbfRidge], batches: Batches) -> Batches:
+    """The upper triangle of Z'Z, where a row of Z is (whitened features, y) over its noise.
+
+    All settings share the distances, and those with the same gamma the whitening too.
+    """
+    factors = {gamma: whitener(landmarks, gamma) for gamma in {each.gamma for each in settings}}
+    upper, totals = _upper_triangle(len(landmarks) + 1), {}
+    for batch in batches:
+        x, y, parts = as_numpy(batch["x"]), batch["y"].to_numpy(), batch["part"].to_numpy()
+        for part in np.unique(parts).tolist():
+            distances = squared_distances(landmarks, x[parts == part])
+            for gamma, factor in factors.items():
+                features = whiten(factor, np.exp(-gamma * distances))
+                unexplained = np.maximum(1 - np.einsum("lr,lr->r", features, features), 0)
+                labelled = np.vstack([features, y[parts == part]])
+                for index, setting in enumerate(settings):
+                    if setting.gamma == gamma:
+                        z = labelled / np.sqrt(setting.alpha + unexplained)
+                        totals[index, part] = totals.get((index, part), 0) + (z @ z.T)[upper]
+    for (index, part), total in totals.items():
+        yield _moments_row(index, part, TaskContext.get().partitionId(), total)
+
+
+def _upper_triangle(side: int) -> np.ndarray:
+    return ~np.tri(side, k=-1, dtype=bool)
+
+
 def _sum_by_nearest(points: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Per point, the sum of the rows that lie nearest to it, followed by their number."""
     x = as_numpy(batch["x"])
@@ -176,23 +187,22 @@ def _sum_by_nearest(points: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return sums
 
 
-def _moments_row(kernel: int, part: int, shard: int, moments: np.ndarray) -> pa.RecordBatch:
-    place = {"kernel": kernel, "part": part, "shard": shard}
-    columns = {name: pa.array([value], pa.int32()) for name, value in place.items()}
-    return pa.record_batch({**columns, "moments": [moments.tobytes()]})
+def _moments_row(setting: int, part: int, shard: int, moments: np.ndarray) -> pa.RecordBatch:
+    place = {"setting": np.int32([setting]), "part": np.int32([part]), "shard": np.int32([shard])}
+    return pa.record_batch({**place, "moments": [moments.tobytes()]})
 
 
-def _solve_kernel(
-    sums: pa.Table, factor: np.ndarray, trained_on: np.ndarray, alphas: dict[int, float]
-) -> list[bytes]:
-    """For each alpha, the packed landmark weights of all parts."""
-    per_part = np.zeros((len(trained_on), len(factor), len(factor) + 1))
+def _solve_setting(sums: pa.Table, factor: np.ndarray, trained_on: np.ndarray) -> np.ndarray:
+    """`weights[part, landmark]`."""
+    upper = _upper_triangle(len(factor) + 1)
+    per_part = np.zeros((len(trained_on), upper.sum()))
     for part, packed in zip(sums["part"].to_pylist(), sums["moments"]):
-        per_part[part] = add_packed([packed], per_part.shape[1:])
-    pooled = np.tensordot(trained_on, per_part, axes=1)
-    whitened = [solve_ridge(moments, alpha) for alpha in alphas.values() for moments in pooled]
-    weights = np.linalg.solve(factor.T, np.transpose(whitened)).T
-    return [block.tobytes() for block in np.split(weights, len(alphas))]
+        per_part[part] += np.frombuffer(packed.as_buffer())
+    square, whitened = np.empty(upper.shape), []
+    for pooled in trained_on @ per_part:
+        square[upper] = square.T[upper] = pooled
+        whitened.append(solve_ridge(square[:-1], alpha=1))
+    return np.linalg.solve(factor.T, np.transpose(whitened)).T
 
 
 def _score_rows(

@@ -72,13 +72,18 @@ def _derivatives(coefs: np.ndarray, costs: np.ndarray, batch: pa.RecordBatch) ->
     """Per model, one square: the loss in its corner, the gradient beside it, the Hessian below."""
     y = batch["y"].to_numpy()
     signed = as_numpy(batch["x"]) * y[:, None]
-    row_costs = costs[:, batch["part"].to_numpy(), (y > 0).astype(int)]
+    part, died = batch["part"].to_numpy(), (y > 0).astype(int)
     totals = np.zeros((len(coefs), coefs.shape[1] + 1, coefs.shape[1] + 1))
-    for total, cost, margin in zip(totals, row_costs, coefs @ signed.T):
-        loss = np.logaddexp(0, -margin)
-        right, wrong = np.exp(-loss), np.exp(-loss - margin)
-        weighted = signed * np.sqrt(cost * right * wrong)[:, None]
-        total[0, 0] = cost @ loss
-        total[0, 1:] = -(cost * wrong) @ signed
-        total[1:, 1:] = weighted.T @ weighted
+    # Models that train on the same parts share one selection of the rows.
+    selections, selection_of = np.unique(costs.any(axis=2), axis=0, return_inverse=True)
+    for selection, trains in enumerate(selections):
+        used, models = trains[part], np.flatnonzero(selection_of == selection)
+        rows, row_costs = signed[used], costs[models][:, part[used], died[used]]
+        for model, cost, margin in zip(models, row_costs, coefs[models] @ rows.T):
+            loss = np.logaddexp(0, -margin)
+            right, wrong = np.exp(-loss), np.exp(-loss - margin)
+            weighted = rows * np.sqrt(cost * right * wrong)[:, None]
+            totals[model, 0, 0] = cost @ loss
+            totals[model, 0, 1:] = -(cost * wrong) @ rows
+            totals[model, 1:, 1:] = weighted.T @ weighted
     return totals

@@ -2,11 +2,14 @@
 
 import numpy as np
 
+from stayrisk.models.settings import NotConverged
+
 # Newton's method squares the error, so the step after one this small would be about 1e-10.
 STEP_TOLERANCE = 1e-5
 NEGLIGIBLE_GAIN = 1e-12
 SUFFICIENT_DECREASE = 1e-4
 SUM_NOISE = 1e-11
+ROUNDS_PER_FEATURE = 20
 
 
 class NewtonDescent:
@@ -60,7 +63,7 @@ def _lasso_step(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) ->
     that would cross zero, and otherwise admit the zero coefficient that is pulled hardest.
     """
     point, signs = start.copy(), np.sign(start)
-    for _ in range(20 * len(start)):
+    for _ in range(ROUNDS_PER_FEATURE * len(start)):
         active = np.flatnonzero(signs)
         pull = -gradient - hessian @ (point - start)
         move = np.linalg.solve(hessian[np.ix_(active, active)], (pull - signs)[active])
@@ -75,6 +78,6 @@ def _lasso_step(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) ->
         pull = np.where(signs == 0, -gradient - hessian @ (point - start), 0)
         hardest = np.abs(pull).argmax()
         if abs(pull[hardest]) <= 1 + 1e-9:
-            break
+            return point
         signs[hardest] = np.sign(pull[hardest])
-    return point
+    raise NotConverged("The set of non-zero coefficients did not settle")

@@ -5,6 +5,7 @@ from typing import ClassVar, Literal
 
 BALANCED = "balanced"
 PENALTIES = ("l1", "l2")
+MODELS = ("logistic", "ridge", "rbf")
 
 # The weights of survivors and deaths, or the rule that gives both classes the same total.
 ClassWeight = tuple[float, float] | Literal["balanced"]
@@ -60,20 +61,54 @@ class LinearRidge(_Ridge):
 
 @dataclass(frozen=True)
 class RbfRidge(_Ridge):
-    """Ridge regression on the signed label with the kernel `exp(-gamma * squared distance)`."""
+    """Ridge regression on the signed label with the kernel `exp(-gamma * squared distance)`.
+
+    More `landmarks` come closer to the exact fit, above all for a large gamma, in time and memory
+    that grow with their square.
+    """
 
     gamma: float = 0.1
+    landmarks: int = 768
 
     reported_as: ClassVar[str] = "c double, gamma double"
 
     def __post_init__(self) -> None:
         super().__post_init__()
         _require_positive("Gamma", self.gamma)
+        _require_positive("The number of landmarks", self.landmarks)
 
 
 Setting = Logistic | LinearRidge | RbfRidge
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The settings of one of `MODELS` to search. Each model uses only the fields that it has."""
+
+    model: str = "logistic"
+    c_values: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+    penalties: tuple[str, ...] = PENALTIES
+    class_weight: ClassWeight = Logistic.class_weight
+    gammas: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0)
+    landmarks: int = RbfRidge.landmarks
+
+    def __post_init__(self) -> None:
+        if not self.settings():
+            raise ValueError("A grid needs at least one setting")
+
+    def settings(self) -> tuple[Setting, ...]:
+        """By ascending C, and then by ascending gamma or in the order of the penalties."""
+        cs, gammas = (sorted(map(float, values)) for values in (self.c_values, self.gammas))
+        match self.model:
+            case "logistic":
+                return tuple(Logistic(p, c, self.class_weight) for c in cs for p in self.penalties)
+            case "ridge":
+                return tuple(map(LinearRidge, cs))
+            case "rbf":
+                return tuple(RbfRidge(c, gamma, self.landmarks) for c in cs for gamma in gammas)
+        raise ValueError(f"Unknown model {self.model!r}; choose from {', '.join(MODELS)}")
+
+
 class NotConverged(RuntimeError):
     """An iterative fit ran out of passes before reaching its tolerance."""
 

@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
-from stayrisk.models import landmarks, selection, sums
+from stayrisk.models import landmarks, newton, selection, sums
 from stayrisk.models.exact_kernel import fit_exact_rbf_ridge
 from stayrisk.models.landmarks import fit_rbf_ridge
 from stayrisk.models.parts import Parts
 from stayrisk.models.selection import fit, grid_search
-from stayrisk.models.settings import LinearRidge, Logistic, RbfRidge
+from stayrisk.models.settings import LinearRidge, Logistic, NotConverged, RbfRidge
 from stayrisk.operators.matrix import Matrix
 from tests import brute_force
 from tests.support import Stopped, assert_rows, frame, stop_after_write, tuples
@@ -124,8 +124,8 @@ def test_unfilled_features_are_refused(spark):
 def test_the_exact_kernel_fit_converges_with_few_landmarks_and_twin_rows(spark):
     x, y = noisy_rows(120, width=3)
     x[80:] = x[0]
-    matrix, setting = as_matrix(spark, x, y), RbfRidge(c=1.0, gamma=0.5)
-    model = fit_exact_rbf_ridge(matrix, setting, landmarks=20)
+    matrix, setting = as_matrix(spark, x, y), RbfRidge(c=1.0, gamma=0.5, landmarks=20)
+    model = fit_exact_rbf_ridge(matrix, setting)
     duals = brute_force.rbf_duals(x, y, setting.c, setting.gamma)
     assert_rows(model.duals.select("record_id", "dual_coef"), enumerate(duals), 5e-5)
     assert scores_of(model, matrix) == approx(y - setting.alpha * duals, abs=5e-5)
@@ -136,11 +136,26 @@ def test_landmarks_approximate_the_exact_fit_and_keep_ties(spark, monkeypatch):
     x, y = noisy_rows(900)
     x[::3] = x[0]
     matrix = as_matrix(spark, x, y)
-    scores = scores_of(fit_rbf_ridge(matrix, [RbfRidge()], size=80), matrix)
+    scores = scores_of(fit_rbf_ridge(matrix, [RbfRidge(landmarks=80)]), matrix)
     assert scores == approx(brute_force.kernel(x, x, 0.1) @ brute_force.rbf_duals(x, y), abs=0.01)
     assert len(set(scores[::3])) == 1
 
 
+def test_many_rows_are_summed_where_they_lie(spark, capsys):
+    x, y = noisy_rows()
+    rows = Parts.held_out_folds(3).vectors(as_matrix(spark, x, y), "y")
+    settings = [RbfRidge(gamma=gamma) for gamma in (0.1, 1.0)]
+    landmarks._landmark_moments(rows, len(y), x[:4], settings, 3).explain()
+    plan = capsys.readouterr().out.rpartition("MapInArrow")[2]
+    assert "Exchange" not in plan and "Generate" not in plan
+
+
+def test_an_l1_step_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(newton, "ROUNDS_PER_FEATURE", 0)
+    with pytest.raises(NotConverged):
+        fit(as_matrix(spark, SIX_X, SIX_Y), [Logistic("l1")])
+
+
 def test_a_search_resumes_with_only_the_unfinished_settings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(selection, "SETTINGS_PER_SAVE", 2)
     matrix = as_matrix(spark, *noisy_rows())
@@ -176,6 +191,7 @@ def test_the_earliest_of_tied_settings_wins(spark):
         lambda _: Logistic(c=0),
         lambda _: Logistic(class_weight="even"),
         lambda _: RbfRidge(gamma=-1),
+        lambda matrix: fit(matrix, [RbfRidge(landmarks=5), RbfRidge(landmarks=6)]),
     ],
 )
 def test_unusable_choices_are_refused(spark, unusable):
