@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.labels import predicted_label
@@ -11,7 +11,7 @@ from stayrisk.functions.readings import is_finite
 from stayrisk.models.kernel import kernel_scores
 from stayrisk.models.settings import RbfRidge
 from stayrisk.operators.features import max_feature_names
-from stayrisk.operators.joins import lookup_join
+from stayrisk.operators.joins import Items, lookup_join
 from stayrisk.operators.matrix import Matrix
 from stayrisk.runtime import materialize
 
@@ -21,8 +21,8 @@ LOGISTIC, RIDGE, RBF = "logistic", "ridge", "rbf"
 class SavedLinearModels:
     """Linear models whose terms carry their own fill values and bounds, applied to raw features.
 
-    Each feature value is joined to the terms that use it. That needs no shuffle of rows that are
-    partitioned by record, unless the terms are too many to broadcast.
+    Each row meets one array of terms per model and is summed in place. That needs no shuffle,
+    unless the terms are too many to broadcast.
     """
 
     def __init__(
@@ -33,40 +33,47 @@ class SavedLinearModels:
         features: tuple[str, ...] = max_feature_names(),
     ) -> None:
         self._features = features
-        self._terms = materialize(
-            _locate_terms(models.where(F.col("family").isin(*families)), terms, features)
-        )
+        chosen = models.where(F.col("family").isin(*families))
+        self._models = Items.of(materialize(_with_terms(chosen, terms, features)), "model_name")
 
     def score(self, matrix: Matrix, keys: Sequence[str] = ("record_id",)) -> DataFrame:
-        """Per model and row: `model_name`, the row's unique `keys`, `risk_score` and `label`."""
-        term = F.expr("coef * (coalesce(feature_value, fill) - lo) / span")
-        sums = (
-            self._with_terms(matrix, keys)
-            .groupBy("model_name", "is_ridge", *keys)
-            .agg(F.sum(term).alias("risk_score"))
-        )
+        """Per model and row: `model_name`, the row's `keys`, `risk_score` and `label`."""
+        term = "t.coef * (nvl(get(x, t.slot), t.fill) - t.lo) / t.span"
+        total = F.expr(f"aggregate(terms, 0D, (total, t) -> total + {term})").alias("risk_score")
+        sums = self._with_models(matrix, keys).select("model_name", *keys, total, "is_ridge")
         label = predicted_label("risk_score", F.col("is_ridge"))
         return sums.withColumn("label", label).drop("is_ridge")
 
     def top_contributions(self, matrix: Matrix, top: int = 3) -> DataFrame:
         """Per model and record, the values that raise the score most above a missing value's."""
-        contribution = F.expr("coef * (feature_value - fill) / span")
-        largest_first = Window.partitionBy("model_name", "record_id").orderBy(
-            F.desc("contribution"), "feature"
-        )
+        effects = """transform(terms, t -> named_struct(
+            'drop', -(t.coef * (get(x, t.slot) - t.fill) / t.span),
+            'feature', t.feature,
+            'feature_value', get(x, t.slot)))"""
+        largest = f"slice(sort_array(filter({effects}, effect -> effect.drop < 0)), 1, {top:d})"
         return (
-            self._with_terms(matrix, ["record_id"])
-            .withColumn("contribution", contribution)
-            .where(F.col("contribution") > 0)
-            .withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") <= top)
-            .select("model_name", "record_id", "place", "feature", "feature_value", "contribution")
+            self._with_models(matrix, ["record_id"])
+            .selectExpr("model_name", "record_id", f"posexplode({largest}) AS (pos, effect)")
+            .selectExpr(
+                "model_name",
+                "record_id",
+                "pos + 1 AS place",
+                "effect.feature",
+                "effect.feature_value",
+                "-effect.drop AS contribution",
+            )
         )
 
-    def _with_terms(self, matrix: Matrix, keys: Sequence[str]) -> DataFrame:
-        values = F.array_prepend(Matrix(matrix.rows, self._features).vector(), None)
-        cells = matrix.rows.select(*keys, F.posexplode(values).alias("slot", "feature_value"))
-        return lookup_join(cells, self._terms, ["slot"])
+    def _with_models(self, matrix: Matrix, keys: Sequence[str]) -> DataFrame:
+        x = Matrix(matrix.rows, self._features).vector().alias("x")
+        return self._models.for_each_of(matrix.rows.select(*keys, x))
+
+
+def usable_models(models: DataFrame) -> DataFrame:
+    """The linear models, and the kernel models whose gamma is finite and not negative."""
+    family, gamma = F.col("family"), F.col("gamma")
+    is_usable_kernel = (family == RBF) & is_finite(gamma) & (gamma >= 0)
+    return models.where(family.isin(LOGISTIC, RIDGE) | is_usable_kernel)
 
 
 def score_saved_kernels(matrix: Matrix, models: DataFrame, support: DataFrame) -> DataFrame:
@@ -74,8 +81,8 @@ def score_saved_kernels(matrix: Matrix, models: DataFrame, support: DataFrame) -
 
     Stored points that lack a value for some feature are ignored.
     """
-    gamma, width = F.col("gamma"), len(matrix.features)
-    usable = models.where((F.col("family") == RBF) & is_finite(gamma) & (gamma >= 0)).drop("family")
+    width = len(matrix.features)
+    usable = usable_models(models).where(F.col("family") == RBF).drop("family")
     is_complete = (F.array_size("coords") == width) & ~F.exists("coords", F.isnull)
     points = lookup_join(support.where(is_complete), usable, ["model_name"])
     # A point of weight 0 for every model makes one without any stored point score 0.
@@ -87,16 +94,14 @@ def score_saved_kernels(matrix: Matrix, models: DataFrame, support: DataFrame) -
     return scores.withColumn("label", predicted_label("risk_score", RbfRidge.zero_is_positive))
 
 
-def _locate_terms(models: DataFrame, terms: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Give each term the `slot` of its feature, from 1. Slot 0 is for values that are never known.
-
-    Terms of weight 0 are left out, and every model gets one instead so that it scores all rows.
-    """
-    slot = F.array_position(constant(features, "array<string>"), F.col("feature")).cast("int")
+def _with_terms(models: DataFrame, terms: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Each model's `terms` of non-zero weight, with the `slot` of their feature or else -1."""
+    slot = F.array_position(constant(features, "array<string>"), F.col("feature")).cast("int") - 1
     span = F.expr("if(hi = lo, 1D, hi - lo)")
-    located = terms.where("coef != 0").withColumns({"slot": slot, "span": span}).drop("hi")
-    placeholders = models.selectExpr(
-        "model_name", "0 AS slot", "0D AS fill", "0D AS lo", "1D AS span", "0D AS coef"
+    term = F.struct(slot.alias("slot"), "feature", "fill", "lo", span.alias("span"), "coef")
+    arrays = terms.where("coef != 0").groupBy("model_name").agg(F.collect_list(term).alias("terms"))
+    return models.join(arrays, "model_name", "left").select(
+        "model_name",
+        (F.col("family") == RIDGE).alias("is_ridge"),
+        F.sort_array(F.coalesce("terms", F.array())).alias("terms"),
     )
-    families = models.select("model_name", (F.col("family") == RIDGE).alias("is_ridge"))
-    return located.unionByName(placeholders, allowMissingColumns=True).join(families, "model_name")

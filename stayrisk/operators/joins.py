@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from stayrisk.runtime import materialize, slice_count
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 2_000
+PUSHED_RECORDS = 5_000
 
 _SALT = "_salt"
 
@@ -68,17 +71,42 @@ def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
     return is_one_of(hashed, [row.key for row in heaviest])
 
 
-def repeat_for_each(rows: DataFrame, items: DataFrame, name: str) -> DataFrame:
-    """Give every row once per item, for results such as "each record under each model".
+@dataclass(frozen=True)
+class Items:
+    """A numbered table, for results such as "each record under each model"."""
 
-    The items, which are unique in the string column `name`, are numbered. Each row then looks up
-    every number, so neither side has to be small and no task sees more than its share.
+    _numbered: DataFrame
+    _count: int
+
+    @classmethod
+    def of(cls, items: DataFrame, name: str) -> Self:
+        """Number items that are unique in the string column `name`."""
+        numbered = Ranges.of_digest(items, F.sha2(name, 256)).numbered("_item")
+        numbered = materialize(numbered.drop("_item_total"))
+        return cls(numbered, numbered.count())
+
+    def for_each_of(self, rows: DataFrame) -> DataFrame:
+        """Give every row once per item.
+
+        Each row looks up every number, so neither side has to be small and no task sees more than
+        its share.
+        """
+        numbers = F.sequence(F.lit(1), F.lit(max(self._count, 1)).cast("long"))
+        repeated = rows.withColumn("_item", F.explode(numbers))
+        return lookup_join(repeated, self._numbered, ["_item"]).drop("_item")
+
+
+def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in `wanted`, which must be cheap to read twice.
+
+    If few records are wanted, their ids also reach the scan. In files that are sorted by record,
+    Parquet then skips the pages of all others.
     """
-    numbered = Ranges.of_digest(items, F.sha2(name, 256)).numbered("_item")
-    numbered = materialize(numbered.drop("_item_total"))
-    last_item = F.lit(max(numbered.count(), 1)).cast("long")
-    repeated = rows.withColumn("_item", F.explode(F.sequence(F.lit(1), last_item)))
-    return lookup_join(repeated, numbered, ["_item"]).drop("_item")
+    if "record_id" in keys:
+        ids = wanted.select("record_id").distinct().take(PUSHED_RECORDS + 1)
+        if len(ids) <= PUSHED_RECORDS:
+            stored = stored.where(is_one_of("record_id", [record_id for (record_id,) in ids]))
+    return lookup_join(stored, wanted.select(*keys), keys, "left_semi")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,14 +1,13 @@
 """Filling gaps and min-max scaling, with learning kept apart from applying."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.literals import small_table, sql_double, sql_name
-from stayrisk.operators.joins import union_all
+from stayrisk.functions.literals import constant, small_table, sql_double, sql_name
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.quantiles import exact_summary
 
@@ -43,6 +42,11 @@ class Scaler:
         scaled = {name: self._scaled(name, shift_constants) for name in matrix.features}
         return _rewrite(matrix, scaled)
 
+    def parameters(self, name: str) -> tuple[float, float, float | None]:
+        """A feature's fill, lower bound and span. It has no span if it scales to 0."""
+        fill, lo, hi = self.ranges.get(name, (0.0, 0.0, 0.0))
+        return fill, lo, hi - lo or None
+
     def to_table(self, matrix: Matrix) -> DataFrame:
         """One row per feature of the matrix, for storing."""
         learned = {name: bounds._asdict() for name, bounds in self.ranges.items()}
@@ -75,16 +79,9 @@ def fit_scalers(
     """Learn one scaler for each listed value of `group`, all in the same pass."""
     if filling not in FILLINGS:
         raise ValueError(f"Unknown filling {filling!r}; choose from {', '.join(FILLINGS)}")
-    cells = matrix.with_column("_group", group).where(F.col("_group").isin(*groups)).cells("_group")
-    known, by = cells.where(F.col("value").isNotNull()), ["_group", "feature"]
-    if filling == "median":
-        statistics = exact_summary(known, by, "value", {"median": 0.5})
-    else:
-        statistics = known.groupBy(*by).agg(
-            F.avg("value").alias("mean"), F.min("value").alias("lo"), F.max("value").alias("hi")
-        )
+    grouped = matrix.with_column("_group", group).where(F.col("_group").isin(*groups))
     ranges = {key: {} for key in groups}
-    for key, feature, fill, lo, hi in statistics.select(*by, filling, "lo", "hi").collect():
+    for key, feature, fill, lo, hi in _medians(grouped) if filling == "median" else _means(grouped):
         # A floating-point mean of equal values can fall just outside their range.
         ranges[key][feature] = FeatureRange(min(max(fill, lo), hi), lo, hi)
     return {key: Scaler(learned) for key, learned in ranges.items()}
@@ -99,9 +96,23 @@ def scale_within(
     matrix: Matrix, column: str, groups: Sequence[Hashable], filling: str = "mean"
 ) -> Matrix:
     """Fill and scale each listed group of rows by its own statistics."""
-    scalers = fit_scalers(matrix, F.col(column), groups, filling)
-    parts = (scaler.apply(matrix.where(F.col(column) == key)) for key, scaler in scalers.items())
-    return matrix.with_rows(union_all(part.rows for part in parts))
+    return scale_each(matrix, column, fit_scalers(matrix, F.col(column), groups, filling))
+
+
+def scale_each(matrix: Matrix, column: str, scalers: Mapping[Hashable, Scaler]) -> Matrix:
+    """Apply to each row the scaler of its value in `column`. Rows without a scaler are left out."""
+    parameters = [
+        [value for name in matrix.features for value in scaler.parameters(name)]
+        for scaler in scalers.values()
+    ]
+    place = F.array_position(F.lit(list(scalers)), F.col(column)).cast("int")
+    own = F.get(constant(parameters, "array<array<double>>"), place - 1)
+    scaled = {}
+    for at, name in enumerate(matrix.features):
+        fill, lo, span = (f"_own[{3 * at + part}]" for part in range(3))
+        scaled[name] = f"coalesce((coalesce({sql_name(name)}, {fill}) - {lo}) / {span}, 0D)"
+    rewritten = _rewrite(matrix.where(place > 0).with_column("_own", own), scaled)
+    return rewritten.with_rows(rewritten.rows.drop("_own"))
 
 
 def with_missing_count(matrix: Matrix) -> Matrix:
@@ -110,6 +121,23 @@ def with_missing_count(matrix: Matrix) -> Matrix:
     return matrix.with_column("n_missing", missing)
 
 
+def _means(matrix: Matrix) -> Iterator[tuple]:
+    """(group, feature, mean, minimum, maximum) of the features with values, in one aggregate."""
+    columns = map(sql_name, matrix.features)
+    wide = ", ".join(f"array(avg({name}), min({name}), max({name}))" for name in columns)
+    for key, statistics in matrix.rows.groupBy("_group").agg(F.expr(f"array({wide})")).collect():
+        for feature, (mean, lo, hi) in zip(matrix.features, statistics):
+            if mean is not None:
+                yield key, feature, mean, lo, hi
+
+
+def _medians(matrix: Matrix) -> Iterable[tuple]:
+    """Like `_means`, with exact medians. Each feature is ranked, which takes the long form."""
+    known, by = matrix.cells("_group").where(F.col("value").isNotNull()), ["_group", "feature"]
+    statistics = exact_summary(known, by, "value", {"median": 0.5})
+    return statistics.select(*by, "median", "lo", "hi").collect()
+
+
 def _rewrite(matrix: Matrix, expressions: Mapping[str, str]) -> Matrix:
     features = (f"{expression} AS {sql_name(name)}" for name, expression in expressions.items())
     return matrix.with_rows(matrix.rows.selectExpr(*map(sql_name, matrix.keys), *features))

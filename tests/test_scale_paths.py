@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayrisk.experiments.holdout import scale_cohorts
 from stayrisk.models import kernel
 from stayrisk.operators import joins, windows
 from stayrisk.operators.lines import distinct_lines
 from stayrisk.operators.ordering import Ranges
 from stayrisk.plans import features, preparation
+from stayrisk.plans.inputs import load_cohort_features, load_linear_models
 from stayrisk.sources import log_files
 from stayrisk.sources.text_files import read_lines
 from tests.support import assert_matches_sql, assert_rows, frame, sql_settings, tuples
@@ -128,3 +130,11 @@ def test_the_static_block_is_selected_in_the_scan(spark, awkward_dir, capsys):
 
 def test_later_steps_do_not_read_the_logs_again(spark, awkward_dir, capsys):
     assert "measurements" not in plan_of(preparation.train_test_data(spark, awkward_dir), capsys)
+
+
+def test_scaling_and_scoring_scan_the_features_once_and_shuffle_nothing(spark, awkward_dir, capsys):
+    raw = load_cohort_features(spark, awkward_dir)
+    scaling = plan_of(scale_cohorts(raw).rows, capsys)
+    assert not any(step in scaling for step in ("Union", "Generate", "Exchange"))
+    scoring = plan_of(load_linear_models(spark, awkward_dir).score(raw), capsys)
+    assert "hashpartitioning" not in scoring
