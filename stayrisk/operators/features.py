@@ -24,7 +24,8 @@ CARE_UNIT_FLAGS = {code: name.lower().replace(" ", "_") for code, name in CARE_U
 
 def max_feature_names(variables: Variables = STANDARD_VARIABLES) -> tuple[str, ...]:
     """The columns that `max_features` makes, in code-point order."""
-    return tuple(sorted([*variables.static, *(MAX_PREFIX + name for name in variables.series)]))
+    maxima = (MAX_PREFIX + stem for stem in variables.series_stems)
+    return tuple(sorted([*variables.static_columns, *maxima]))
 
 
 def max_features(
@@ -45,7 +46,8 @@ def max_features(
 
 def static_features(lines: DataFrame, variables: Variables = STANDARD_VARIABLES) -> Matrix:
     """The admission values alone, reading only the static block of each log."""
-    return max_features(lines.where(is_static_line()), Variables(variables.static, ()))
+    rows = max_features(lines.where(is_static_line()), Variables(variables.static, ())).rows
+    return Matrix.keyed_by(rows.toDF("record_id", *variables.static_columns), "record_id")
 
 
 def reset_max_features(lines: DataFrame, variables: Variables = STANDARD_VARIABLES) -> Matrix:
@@ -121,8 +123,8 @@ def with_slots(lines: DataFrame, variables: Variables) -> DataFrame:
 
 def feature_aggregates(variables: Variables) -> list[Column]:
     """One aggregate per feature, over lines that went through `with_slots`."""
-    features = [("max_by(reading, pos)", name) for name in variables.static]
-    features += [("max(reading)", MAX_PREFIX + name) for name in variables.series]
+    features = [("max_by(reading, pos)", name) for name in variables.static_columns]
+    features += [("max(reading)", MAX_PREFIX + stem) for stem in variables.series_stems]
     return [
         F.expr(f"{aggregate} FILTER (WHERE slot = {slot}) AS {sql_name(name)}")
         for slot, (aggregate, name) in enumerate(features, 1)

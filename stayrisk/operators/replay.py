@@ -6,7 +6,7 @@ the lines themselves.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import sql_name
@@ -48,7 +48,7 @@ def step_features(lines: DataFrame, step: str, variables: Variables) -> DataFram
     """The features of each record and `step` alone, with the positions of the static values."""
     positions = (
         F.expr(f"max(pos) FILTER (WHERE slot = {slot}) AS {_position_column(name)}")
-        for slot, name in enumerate(variables.static, 1)
+        for slot, name in enumerate(variables.static_columns, 1)
     )
     grouped = with_slots(lines, variables).groupBy("record_id", step)
     return grouped.agg(*feature_aggregates(variables), *positions)
@@ -57,10 +57,23 @@ def step_features(lines: DataFrame, step: str, variables: Variables) -> DataFram
 def step_fields(variables: Variables) -> str:
     """The schema text for the columns that `step_features` adds to its keys."""
     values = (f"{sql_name(name)} double" for name in max_feature_names(variables))
-    positions = (f"{_position_column(name)} bigint" for name in variables.static)
+    positions = (f"{_position_column(name)} bigint" for name in variables.static_columns)
     return ", ".join([*values, *positions])
 
 
+def settle_steps(steps: DataFrame, step: str, variables: Variables) -> DataFrame:
+    """Fold each record's `step_features` into two rows: its last step, and the `settled` rest."""
+    last = F.max(step).over(Window.partitionBy("record_id"))
+    statics = (
+        f"max_by({sql_name(name)}, {_position_column(name)}) AS {sql_name(name)}"
+        for name in variables.static_columns
+    )
+    largest = [step, *map(_position_column, variables.static_columns), *_maxima_columns(variables)]
+    return steps.withColumn("settled", F.col(step) < last).groupBy("record_id", "settled").agg(
+        *map(F.expr, statics), *(F.expr(f"max({column}) AS {column}") for column in largest)
+    )
+
+
 def accumulate_steps(
     steps: DataFrame, step: str, variables: Variables, keep: Sequence[str] = ()
 ) -> Matrix:
@@ -71,15 +84,16 @@ def accumulate_steps(
     so_far = f"OVER (PARTITION BY record_id ORDER BY {step} NULLS LAST)"
     statics = (
         f"max_by({sql_name(name)}, {_position_column(name)}) {so_far} AS {sql_name(name)}"
-        for name in variables.static
-    )
-    maxima = (
-        f"max({column}) {so_far} AS {column}"
-        for column in (sql_name(MAX_PREFIX + name) for name in variables.series)
+        for name in variables.static_columns
     )
+    maxima = (f"max({column}) {so_far} AS {column}" for column in _maxima_columns(variables))
     rows = steps.selectExpr("record_id", step, *keep, *statics, *maxima)
     return Matrix(rows, max_feature_names(variables))
 
 
+def _maxima_columns(variables: Variables) -> list[str]:
+    return [sql_name(MAX_PREFIX + stem) for stem in variables.series_stems]
+
+
 def _position_column(name: str) -> str:
     return sql_name(f"pos_of_{name}")

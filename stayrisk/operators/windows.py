@@ -12,10 +12,9 @@ from stayrisk.operators.lines import series_lines
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.quantiles import exact_summary
 from stayrisk.runtime import materialize
-from stayrisk.variables import CARE_UNIT_VARIABLE, STANDARD_VARIABLES, Variables
+from stayrisk.variables import CARE_UNIT_VARIABLE, STANDARD_VARIABLES, STATISTICS, Variables
 
 LATE_FROM_HOUR = 24
-STATISTICS = ("median", "max", "min")
 
 # A series with more lines than this is never gathered in one task.
 LONG_SERIES_LINES = 200_000
@@ -36,6 +35,14 @@ def timed_readings(lines: DataFrame, variables: Variables) -> DataFrame:
     return timed.select(*SERIES_KEY, "pos", is_late.alias("is_late"), "reading")
 
 
+def in_chosen_window(timed: DataFrame) -> DataFrame:
+    """Drop from `timed_readings` the first day of every series that has a second."""
+    late = timed.where("is_late")
+    reached = materialize(late.select(*SERIES_KEY).distinct())
+    still_early = lookup_join(timed.where("NOT is_late"), reached, SERIES_KEY, "left_anti")
+    return late.unionByName(still_early)
+
+
 def summarise_windows(timed: DataFrame, counted_on: DataFrame | None = None) -> DataFrame:
     """Reduce `timed_readings` to `window_statistics`.
 
@@ -65,12 +72,12 @@ def windowed_features(
     by_name = F.map_from_entries(F.collect_list(F.struct("var_name", statistics)))
     series = window_statistics(lines, variables).groupBy("record_id").agg(by_name.alias("series"))
     columns = (
-        f"series[{sql_string(name)}].{statistic} AS {sql_name(f'{statistic}_{name}')}"
-        for name in variables.series
+        f"series[{sql_string(name)}].{statistic} AS {sql_name(f'{statistic}_{stem}')}"
+        for name, stem in zip(variables.series, variables.series_stems)
         for statistic in STATISTICS
     )
     joined = static_features(lines, variables).rows.join(series, "record_id", "full")
-    wide = joined.selectExpr("record_id", *map(sql_name, variables.static), *columns)
+    wide = joined.selectExpr("record_id", *map(sql_name, variables.static_columns), *columns)
     listed = Matrix.keyed_by(wide, "record_id").for_records(records)
     if CARE_UNIT_VARIABLE not in variables.static:
         return listed

@@ -1,5 +1,6 @@
 """The variables that a stay's log may hold."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -31,6 +32,13 @@ CARE_UNITS = {
 
 MAX_VARIABLES = 1000
 
+# The statistics that name a series' columns, and the columns that may stand beside features.
+STATISTICS = ("median", "max", "min")
+KEY_COLUMNS = (
+    "record_id", "row_ord", "in_hospital_death", "mortality_30d", "has_log", "cohort", "y",
+    "split", "fold", "part", "setting",
+)
+
 
 @dataclass(frozen=True)
 class Variables:
@@ -42,14 +50,22 @@ class Variables:
     def __post_init__(self) -> None:
         if len(self.names) > MAX_VARIABLES:
             raise ValueError(f"More than {MAX_VARIABLES} variables do not fit a wide table")
-        for names in (self.static, self.series):
-            if len({name.lower() for name in names}) < len(names):
-                raise ValueError("Variables become columns, so they must differ in more than case")
 
     @property
     def names(self) -> tuple[str, ...]:
         return self.static + self.series
 
+    @property
+    def series_stems(self) -> tuple[str, ...]:
+        """What follows 'max_' and the like in each series' columns."""
+        return _distinct_columns(self.series, ())
+
+    @property
+    def static_columns(self) -> tuple[str, ...]:
+        """Each static variable's column."""
+        of_series = (f"{name}_{stem}" for name in STATISTICS for stem in self.series_stems)
+        return _distinct_columns(self.static, (*KEY_COLUMNS, *of_series))
+
     def to_catalog(self, spark: SparkSession) -> DataFrame:
         """The table that `from_catalog` reads."""
         kinds = {"static": self.static, "timeseries": self.series}
@@ -73,4 +89,15 @@ class Variables:
         return cls.from_catalog(named.select("var_name", kind.alias("kind")).distinct())
 
 
+def _distinct_columns(names: Iterable[str], taken: Iterable[str]) -> tuple[str, ...]:
+    """Column names ignore case, so a name gets primes until it differs from all before it."""
+    columns, taken = [], {name.casefold() for name in taken}
+    for name in names:
+        while name.casefold() in taken:
+            name += "'"
+        taken.add(name.casefold())
+        columns.append(name)
+    return tuple(columns)
+
+
 STANDARD_VARIABLES = Variables()
