@@ -6,17 +6,22 @@ readers of an older state stay valid, and retention is left to the table's owner
 writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Sequence
+from itertools import compress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import small_table, sql_name
-from stayrisk.sources.filesystem import FileSystem, escape_glob
+from stayrisk.operators.joins import matching
+from stayrisk.sources.filesystem import FileSystem, escape_glob, split_path
 
 BATCH = "batch_no"
 FINISHED = "_SUCCESS"
-COMPACT_AFTER_BATCHES = 48
+COMPACT_AFTER_BATCHES = 24
+SIZE_RATIO = 2
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -29,6 +34,14 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return stored.drop(BATCH)
 
 
+class Fragment(NamedTuple):
+    """A folder with the batches `first` to `last`: a single batch, or a snapshot of several."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class BatchTable:
     """The rows of all finished batches, each marked with its `batch_no`."""
 
@@ -40,7 +53,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending. A snapshot stands for its last one."""
-        return sorted(self._finished("batch") | self._finished("snapshot"))
+        return sorted(self._finished())
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -48,54 +61,75 @@ class BatchTable:
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return it as read back."""
         marked = rows.withColumn(BATCH, F.lit(batch_no).cast("long"))
-        return self._load([self._save("batch", batch_no, marked)])
+        folder = self._save(f"batch-{batch_no:012d}", marked)
+        return self._load([Fragment(batch_no, batch_no, folder)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a batch that is now being written or replayed."""
-        return self._load(self._live_folders(before))
-
-    def read_batches(self, batch_nos: Iterable[int]) -> DataFrame:
-        """Just the given batches, as they were written."""
-        folders = self._finished("batch")
-        return self._load([folders[batch_no] for batch_no in batch_nos])
-
-    def fragments(self, before: int | None = None) -> int:
-        """The number of separate writes that `read` has to combine."""
-        return len(self._live_folders(before))
+        return self._load(self.fragments(before))
+
+    def read_holding(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Just the fragments that hold a `batch_no` of the table `wanted`."""
+        fragments = self.fragments(before)
+        tests = (F.bool_or(F.col(BATCH).between(first, last)) for first, last, _ in fragments)
+        return self._load(list(compress(fragments, wanted.agg(F.array(*tests)).first()[0])))
+
+    def fragments(self, before: int | None = None) -> list[Fragment]:
+        """The separate writes that `read` has to combine, oldest first."""
+        live, bound = [], math.inf if before is None else before
+        for last, fragment in sorted(self._finished().items(), reverse=True):
+            if last < bound:
+                live.append(fragment)
+                bound = fragment.first
+        return live[::-1]
 
     def compact(self, before: int, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once enough batches have piled up, fold them into one snapshot of the rows to `keep`."""
-        if self.fragments(before) > COMPACT_AFTER_BATCHES:
-            rows, last = self.read(before), max(self._finished("batch", before))
-            self._save("snapshot", last, keep(rows) if keep else rows)
-
-    def _save(self, kind: str, number: int, rows: DataFrame) -> str:
-        stem = f"{kind}-{number:012d}"
+        """Once enough fragments have piled up, fold the newer ones into a snapshot.
+
+        The snapshot takes the newer half, and older fragments only while they are not much larger
+        than what it already has. A row is thus rewritten about once each time the table doubles,
+        and a large first load is left alone. `keep` may drop outdated rows from what is folded.
+        """
+        older = self.fragments(before)
+        if len(older) <= COMPACT_AFTER_BATCHES:
+            return
+        folded, size, at_least = [], 0, max(len(older) // 2, 2)
+        for fragment in reversed(older):
+            own_size = self._system.size(fragment.folder)
+            if len(folded) >= at_least and own_size > SIZE_RATIO * size:
+                break
+            folded.append(fragment)
+            size += own_size
+        rows = self._load(folded)
+        stem = f"snapshot-{folded[-1].first:012d}-{folded[0].last:012d}"
+        self._save(stem, keep(rows) if keep else rows)
+
+    def _save(self, stem: str, rows: DataFrame) -> str:
         folder = f"{self.path}/{stem}-{len(self._system.find(self.path, f'{stem}-*')):06d}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return folder
 
-    def _finished(self, kind: str, before: int | None = None) -> dict[int, str]:
-        """The folder of the last finished try for each number, in ascending order."""
-        markers = self._system.find(self.path, f"{kind}-*/{FINISHED}")
-        folders = (marker.removesuffix(f"/{FINISHED}") for marker in markers)
-        numbered = {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
-        return {no: folder for no, folder in numbered.items() if before is None or no < before}
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        snapshots = self._finished("snapshot", before)
-        covered = max(snapshots, default=-1)
-        later = [folder for no, folder in self._finished("batch", before).items() if no > covered]
-        return [snapshots[covered], *later] if snapshots else later
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _finished(self) -> dict[int, Fragment]:
+        """By its last batch, the latest finished try, with a snapshot before a single batch."""
+        finished = {}
+        for marker in self._system.find(self.path, f"{{batch,snapshot}}-*/{FINISHED}"):
+            folder, _ = split_path(marker)
+            _, *numbers, _ = split_path(folder)[1].split("-")
+            finished[int(numbers[-1])] = Fragment(int(numbers[0]), int(numbers[-1]), folder)
+        return finished
+
+    def _load(self, fragments: Sequence[Fragment]) -> DataFrame:
+        if not fragments:
             return small_table(self._spark, [], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(escape_glob, folders))
+        folders = (escape_glob(fragment.folder) for fragment in fragments)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class UpsertTable:
-    """A table with one row per key. A batch writes only the rows it changes; the latest wins."""
+    """A table with one row per key. A batch writes only the rows it changes; the latest wins.
+
+    Snapshots are sorted by the keys, in the order given, so that looking up a few reads little.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self._table = BatchTable(spark, path, schema)
@@ -105,17 +139,25 @@ class UpsertTable:
         """The numbers of the applied batches, ascending."""
         return self._table.batches()
 
-    def upsert(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, which must be unique by key, and return them as stored."""
-        self._table.compact(batch_no, self._latest)
+    def upsert(self, batch_no: int, rows: DataFrame, compact: bool = True) -> DataFrame:
+        """Insert or replace rows, which must be unique by key, and return them as stored.
+
+        A table whose earlier batches may have to be written again must never `compact`.
+        """
+        if compact:
+            self._table.compact(batch_no, lambda folded: self._latest(folded).orderBy(self._keys))
         return self._table.write(batch_no, rows).drop(BATCH)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally as of `before` a batch or only those that match `keys`."""
-        rows = self._table.read(before)
-        if keys is not None:
-            rows = rows.join(keys, self._keys, "left_semi")
-        return (self._latest(rows) if self._table.fragments(before) > 1 else rows).drop(BATCH)
+        """The current rows, optionally as of `before` a batch.
+
+        `keys` selects rows by those of the table's keys that it has as columns.
+        """
+        rows, fragments = self._table.read(before), len(self._table.fragments(before))
+        columns = [sql_name(name) for name in rows.columns if name != BATCH]
+        if keys is not None and fragments:
+            rows = matching(rows, keys, [name for name in self._keys if name in keys.columns])
+        return (self._latest(rows) if fragments > 1 else rows).selectExpr(*columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (sql_name(name) for name in rows.columns if name not in self._keys)

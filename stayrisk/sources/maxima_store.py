@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk.functions.literals import small_table
 from stayrisk.functions.times import month_start
 from stayrisk.operators.features import MAX_PREFIX
 from stayrisk.operators.lines import line_bit, series_lines, stretch
-from stayrisk.sources.batches import UpsertTable
+from stayrisk.sources.batches import BATCH, BatchTable, UpsertTable
 from stayrisk.variables import STANDARD_VARIABLES, Variables
 
 KEY = ("record_id", "feature")
@@ -16,6 +17,7 @@ SCHEMA = (
     "record_id bigint, feature string, max_value double, n_readings bigint, first_month date, "
     "changed_month date"
 )
+LEDGER_SCHEMA = "month date, rows_so_far bigint"
 
 
 class MaximaStore:
@@ -28,6 +30,7 @@ class MaximaStore:
         self, spark: SparkSession, folder: str, variables: Variables = STANDARD_VARIABLES
     ) -> None:
         self._table = UpsertTable(spark, folder, SCHEMA, KEY)
+        self._ledger = BatchTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
         self._variables = variables
 
     def read(self) -> DataFrame:
@@ -37,16 +40,22 @@ class MaximaStore:
         return [date(*divmod(batch_no, 100), 1) for batch_no in self._table.batches()]
 
     def refresh(self, measurements: DataFrame) -> None:
-        """Apply the outstanding months in order.
+        """Apply, in order, every month from the first whose loads have changed.
 
-        The newest applied month is done again, since it may have been unfinished at the time.
-        Earlier months are not even read.
+        The ledger holds how many rows had been loaded up to the end of each month when it was
+        applied. A late file changes that number for its own month and for all that build on it,
+        so a stop half way loses nothing. Of unchanged months only `loaded_at` is read.
         """
-        if applied := self.applied_months():
-            measurements = measurements.where(F.col("loaded_at") >= _midnight(F.lit(applied[-1])))
-        months = measurements.select(month_start("loaded_at")).distinct().collect()
-        for (month,) in sorted(months):
-            self.apply_month(measurements, month)
+        counts = measurements.groupBy(month_start("loaded_at")).count().collect()
+        loaded = dict.fromkeys(self.applied_months(), 0) | dict(counts)
+        recorded, so_far = dict(self._ledger.read().drop(BATCH).collect()), 0
+        for month, count in sorted(loaded.items()):
+            so_far += count
+            if recorded.get(month) != so_far:
+                self._upsert(measurements, month)
+                entry = {"month": month.isoformat(), "rows_so_far": so_far}
+                rows = small_table(measurements.sparkSession, [entry], LEDGER_SCHEMA)
+                self._ledger.write(_batch_no(month), rows)
 
     def apply_month(self, measurements: DataFrame, month: date) -> None:
         """Upsert one month's loads. A month that later ones have built on is left as it is."""
@@ -54,8 +63,11 @@ class MaximaStore:
         if applied and month < applied[-1]:
             if month not in applied:
                 raise ValueError(f"{month:%Y-%m} cannot be applied after {applied[-1]:%Y-%m}")
-            return
-        batch_no = 100 * month.year + month.month
+        else:
+            self._upsert(measurements, month)
+
+    def _upsert(self, measurements: DataFrame, month: date) -> None:
+        batch_no = _batch_no(month)
         loads = self._month_alone(measurements, F.lit(month))
         stored = self._table.read(before=batch_no).select(*KEY, F.struct("*").alias("old"))
         old = F.col("old")
@@ -67,7 +79,7 @@ class MaximaStore:
             F.coalesce(old.first_month, F.lit(month)).alias("first_month"),
             F.when(unchanged, old.changed_month).otherwise(F.lit(month)).alias("changed_month"),
         )
-        self._table.upsert(batch_no, merged)
+        self._table.upsert(batch_no, merged, compact=False)
 
     def _month_alone(self, measurements: DataFrame, month: Column) -> DataFrame:
         loaded_at = F.col("loaded_at")
@@ -85,5 +97,9 @@ class MaximaStore:
         )
 
 
+def _batch_no(month: date) -> int:
+    return 100 * month.year + month.month
+
+
 def _midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import sql_name
 from stayrisk.operators.features import SERIES_KEY, max_feature_names, max_features
-from stayrisk.operators.windows import summarise_windows, timed_readings
+from stayrisk.operators.windows import in_chosen_window, summarise_windows, timed_readings
 from stayrisk.sources.batches import UpsertTable
 from stayrisk.streaming.job import History, StreamJob
 from stayrisk.variables import STANDARD_VARIABLES, Variables
@@ -46,15 +46,19 @@ class LiveMaxFeatures(StreamJob):
 
 
 class LiveWindowFeatures(StreamJob):
-    """Keeps exact window medians and extremes, recomputing them for the stays a batch touches."""
+    """Keeps exact window medians and extremes, recomputing just the series that a batch touches.
+
+    First-day readings are retired from the history once their series has reached the second day.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, variables: Variables = STANDARD_VARIABLES
     ) -> None:
         super().__init__(folder)
         self._variables = variables
-        fields = "var_name string, pos bigint, is_late boolean, reading double"
-        self._history = History(spark, f"{folder}/readings", "record_id bigint", fields)
+        keys = ["record_id bigint", "var_name string"]
+        fields = "pos bigint, is_late boolean, reading double"
+        self._history = History(spark, f"{folder}/readings", keys, fields, in_chosen_window)
         self._table = UpsertTable(spark, f"{folder}/features", WINDOW_SCHEMA, SERIES_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

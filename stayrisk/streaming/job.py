@@ -1,11 +1,15 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayrisk.operators.joins import lookup_join
+from stayrisk.functions.literals import sql_name
+from stayrisk.operators.joins import matching
+from stayrisk.runtime import materialize
 from stayrisk.sources.batches import BATCH, BatchTable
 
 
@@ -56,21 +60,45 @@ class History:
     """All rows that have arrived, for results that must be recomputed from a key's whole past.
 
     Streaming state would keep that past in one row, which a long log would overflow. Here it stays
-    in Parquet, and an index of keys tells which earlier batches are worth opening.
+    in a bounded number of Parquet folders. An index of the first key tells which of them are worth
+    opening, and compacted ones are sorted by key. `retire` may drop rows that can never matter
+    again from any part of the history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key_field: str, other_fields: str) -> None:
-        self._key = key_field.split()[0]
-        self._rows = BatchTable(spark, f"{folder}/rows", f"{key_field}, {other_fields}")
-        self._index = BatchTable(spark, f"{folder}/keys", key_field)
-
-    def extend(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, and return all rows of the keys it touches, each with its `batch_no`."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key_fields: Sequence[str],
+        other_fields: str,
+        retire: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self._keys = [field.split()[0] for field in key_fields]
+        self._rows = BatchTable(spark, f"{folder}/rows", ", ".join([*key_fields, other_fields]))
+        self._index = BatchTable(spark, f"{folder}/keys", key_fields[0])
+        self._retire = retire
+
+    def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store a batch and return it as read back, with its `batch_no`."""
+        self._rows.compact(batch_no, self._compacted)
+        self._index.compact(batch_no, lambda folded: folded.orderBy(self._keys[0], BATCH))
         fresh = self._rows.write(batch_no, rows)
-        self._index.compact(batch_no)
-        touched = self._index.write(batch_no, fresh.select(self._key).distinct()).drop(BATCH)
-        seen = self._index.read(before=batch_no).join(touched, self._key, "left_semi")
-        if earlier := [row[BATCH] for row in seen.select(BATCH).distinct().collect()]:
-            past = lookup_join(self._rows.read_batches(earlier), touched, [self._key], "left_semi")
-            return fresh.unionByName(past)
+        self._index.write(batch_no, fresh.select(self._keys[0]).distinct())
         return fresh
+
+    def earlier(self, batch_no: int, keys: DataFrame) -> DataFrame:
+        """The rows of some keys that arrived before a batch."""
+        if not self._rows.fragments(batch_no):
+            return self._rows.read(batch_no)
+        keys = materialize(keys.select(self._keys).distinct())
+        seen = matching(self._index.read(batch_no), keys, self._keys[:1])
+        return matching(self._rows.read_holding(seen, batch_no), keys, self._keys)
+
+    def extend(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Store a batch, and return all rows of the keys it touches."""
+        fresh = self.append(batch_no, rows)
+        return fresh.unionByName(self.earlier(batch_no, fresh))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """The hash lets the rows of one large key be sorted by several tasks."""
+        return self._retire(rows).orderBy(*self._keys, F.xxhash64(*map(sql_name, rows.columns)))

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk.functions.labels import MORTALITY_30D
 from stayrisk.functions.literals import is_one_of
-from stayrisk.functions.readings import known_reading
+from stayrisk.functions.readings import is_finite, known_reading
 from stayrisk.functions.times import calendar_day, week_start
+from stayrisk.operators.cohorts import labelled
+from stayrisk.operators.joins import matching
 from stayrisk.operators.lines import count_bitmaps, line_bitmaps
 from stayrisk.operators.metrics import CONFUSION_CELLS, confusion_cells
-from stayrisk.operators.predictions import SCORE_KEY, as_cases, latest_scores
+from stayrisk.operators.predictions import latest_scores
 from stayrisk.runtime import materialize
 from stayrisk.sources.batches import UpsertTable
-from stayrisk.sources.tables import SCHEMAS
 from stayrisk.streaming.job import History, StreamJob
 from stayrisk.variables import STANDARD_VARIABLES, Variables
 
 LINE_COUNTS = ("n_lines", "n_unknown", "n_unlisted")
 COUNT_FIELDS = "n_rows bigint, n_lines bigint, n_unknown bigint, n_unlisted bigint"
 
+LATEST_KEY = ["record_id", "scorer"]
+LATEST_SCHEMA = "record_id bigint, scorer string, scored_at timestamp_ntz, label int, y int"
 WEEK_KEY = ("scorer", "week_start")
 WEEK_SCHEMA = "scorer string, week_start date, tn bigint, fp bigint, fn bigint, tp bigint"
 
@@ -34,7 +38,7 @@ class LoadMonitor(StreamJob):
         super().__init__(folder)
         self._variables = variables
         fields = f"record_id bigint, stretch bigint, {COUNT_FIELDS}"
-        self._history = History(spark, f"{folder}/lines", "load_day date", fields)
+        self._history = History(spark, f"{folder}/lines", ["load_day date"], fields)
         schema = f"load_day date, {COUNT_FIELDS}, n_records bigint"
         self._table = UpsertTable(spark, f"{folder}/days", schema, ["load_day"])
 
@@ -63,20 +67,27 @@ class LoadMonitor(StreamJob):
 class ScorerMonitor(StreamJob):
     """Keeps a confusion matrix per scorer and week, in which only the latest scores count.
 
-    A batch adds its own cases and subtracts those it replaces. `outcomes` must therefore stay the
-    same for the life of the folder.
+    A batch adds its own cases and subtracts those it replaces, and touches no other key or week.
+    Each stored score keeps the outcome `y` with which it was counted, or null if it was no case.
     """
 
     def __init__(self, spark: SparkSession, folder: str, outcomes: DataFrame) -> None:
         super().__init__(folder)
         self._outcomes = outcomes
-        self._latest = UpsertTable(spark, f"{folder}/latest", SCHEMAS["outside_scores"], SCORE_KEY)
+        self._latest = UpsertTable(spark, f"{folder}/latest", LATEST_SCHEMA, LATEST_KEY)
         self._weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_SCHEMA, WEEK_KEY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(latest_scores(batch))
-        replaced = materialize(self._latest.read(before=batch_no, keys=arrived))
-        current = self._latest.upsert(batch_no, latest_scores(replaced.unionByName(arrived)))
+        stored = materialize(self._latest.read(before=batch_no, keys=arrived))
+        newer = arrived.join(
+            stored.select(*LATEST_KEY, F.col("scored_at").alias("stored_at")), LATEST_KEY, "left"
+        ).where("stored_at IS NULL OR scored_at > stored_at")
+        truth = labelled(matching(self._outcomes, arrived, ["record_id"]), MORTALITY_30D)
+        y = F.when(is_finite("risk_score"), F.col("y")).alias("y")
+        judged = newer.join(truth, "record_id", "left").select(*LATEST_KEY, "scored_at", "label", y)
+        current = self._latest.upsert(batch_no, judged)
+        replaced = stored.join(current, LATEST_KEY, "left_semi")
 
         signed = current.withColumn("sign", F.lit(1)).unionByName(
             replaced.withColumn("sign", F.lit(-1))
@@ -86,9 +97,9 @@ class ScorerMonitor(StreamJob):
             for cell, falls_in in confusion_cells().items()
         )
         week = week_start("scored_at").alias("week_start")
-        changes = as_cases(signed, self._outcomes).groupBy("scorer", week).agg(*cells)
+        changes = materialize(signed.where("y IS NOT NULL").groupBy("scorer", week).agg(*cells))
         totals = (F.sum(cell).alias(cell) for cell in CONFUSION_CELLS)
-        weeks = self._weeks.read(before=batch_no).unionByName(changes)
+        weeks = self._weeks.read(before=batch_no, keys=changes).unionByName(changes)
         self._weeks.upsert(batch_no, weeks.groupBy(*WEEK_KEY).agg(*totals))
 
     def read(self) -> DataFrame:

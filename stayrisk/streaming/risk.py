@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from stayrisk.models.saved import SavedLinearModels
 from stayrisk.operators.features import max_feature_names
 from stayrisk.operators.matrix import Matrix
-from stayrisk.operators.replay import accumulate_steps, step_features, step_fields
+from stayrisk.operators.replay import accumulate_steps, settle_steps, step_features, step_fields
+from stayrisk.runtime import materialize
 from stayrisk.sources.batches import BATCH, UpsertTable
 from stayrisk.streaming.features import live_max_features
 from stayrisk.streaming.job import History, StreamJob
 from stayrisk.variables import STANDARD_VARIABLES, Variables
 
-SCORE_KEY = ("model_name", "record_id")
+SCORE_KEY = ("record_id", "model_name")
 SCORE_SCHEMA = (
     "model_name string, record_id bigint, risk_score double, label int, "
     "last_loaded_at timestamp_ntz"
@@ -52,8 +53,10 @@ class LiveRiskScores(StreamJob):
 class RiskAlerts(StreamJob):
     """Records the first load after which a stay's score was above 0, for every model.
 
-    The features of each load are kept, and a stay's loads are replayed whenever it gets new lines.
-    So a load that arrives in pieces or out of order corrects, or withdraws, an earlier alert.
+    A stay is carried as two rows: its last load, which may still grow, and all loads before it.
+    New loads are folded onto those, so a batch costs the same however long its stays have lasted.
+    Only a stay that gets a load from before its last one is replayed from the history of loads,
+    which may correct or withdraw its alert.
     """
 
     def __init__(
@@ -67,22 +70,41 @@ class RiskAlerts(StreamJob):
         self._models = models
         self._variables = variables
         fields = f"loaded_at timestamp_ntz, {step_fields(variables)}"
-        self._history = History(spark, f"{folder}/loads", "record_id bigint", fields)
+        self._history = History(spark, f"{folder}/loads", ["record_id bigint"], fields)
+        schema = f"record_id bigint, settled boolean, {fields}"
+        self._stays = UpsertTable(spark, f"{folder}/stays", schema, ["record_id", "settled"])
         self._table = UpsertTable(spark, f"{folder}/alerts", ALERT_SCHEMA, SCORE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("elapsed")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        loads = self._history.extend(batch_no, step_features(batch, "loaded_at", self._variables))
-        running = accumulate_steps(loads, "loaded_at", self._variables, keep=[BATCH])
-        scores = self._models.score(running, running.keys)
-        positive_at = F.when(F.col("risk_score") > 0, F.col("loaded_at"))
-        alerts = scores.groupBy(*SCORE_KEY).agg(
-            F.min(positive_at).alias("alerted_at"),
-            F.min_by("risk_score", positive_at).alias("alert_score"),
+        fresh = self._history.append(batch_no, step_features(batch, "loaded_at", self._variables))
+        touched = materialize(fresh.groupBy("record_id").agg(F.min("loaded_at").alias("new_from")))
+        loads = fresh.drop(BATCH).unionByName(self._earlier_loads(batch_no, touched))
+        self._stays.upsert(batch_no, settle_steps(loads, "loaded_at", self._variables))
+
+        running = accumulate_steps(loads, "loaded_at", self._variables)
+        raised = self._models.score(running, running.keys).selectExpr(
+            *SCORE_KEY,
+            "IF(risk_score > 0, loaded_at, NULL) AS alerted_at",
+            "risk_score AS alert_score",
+        )
+        earlier = self._table.read(before=batch_no, keys=touched).join(touched, "record_id")
+        standing = earlier.where("alerted_at < new_from").drop("new_from")
+        alerts = raised.unionByName(standing).groupBy(*SCORE_KEY).agg(
+            F.min("alerted_at").alias("alerted_at"),
+            F.min_by("alert_score", "alerted_at").alias("alert_score"),
         )
         self._table.upsert(batch_no, alerts)
 
+    def _earlier_loads(self, batch_no: int, touched: DataFrame) -> DataFrame:
+        carried = materialize(self._stays.read(before=batch_no, keys=touched))
+        out_of_order = carried.join(touched, "record_id").where("new_from < loaded_at")
+        if out_of_order.isEmpty():
+            return carried.drop("settled")
+        in_order = carried.join(out_of_order, "record_id", "left_anti").drop("settled")
+        return in_order.unionByName(self._history.earlier(batch_no, out_of_order).drop(BATCH))
+
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("alerted_at").isNotNull())

@@ -8,11 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayrisk.plans import streams, streams_sql
+from stayrisk.plans.inputs import load_linear_models
 from stayrisk.sources import batches
-from stayrisk.sources.tables import stream_table
-from stayrisk.streaming.features import LiveMaxFeatures
+from stayrisk.sources.tables import stream_table, write_table
+from stayrisk.streaming.features import LiveMaxFeatures, LiveWindowFeatures
+from stayrisk.streaming.job import History
+from stayrisk.streaming.monitors import ScorerMonitor
+from stayrisk.streaming.risk import RiskAlerts
+from stayrisk.variables import STANDARD_VARIABLES
 from tests.awkward_tables import awkward_tables
-from tests.support import NEW_YEAR, assert_matches_sql, assert_rows, stop_after_write, write_tables
+from tests.support import (
+    NEW_YEAR,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    stop_after_write,
+    write_tables,
+)
 
 # Each job's input, and the table after whose write the test stops it.
 STREAMS = {
@@ -96,3 +108,59 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
             assert time.monotonic() < deadline
     finally:
         query.stop()
+
+
+def hourly_loads(count):
+    """One stay lasts through all loads, and another begins and ends with each."""
+    for hour in range(count):
+        at, elapsed = NEW_YEAR + timedelta(hours=hour), f"{2 * hour:02}:00"
+        readings = [(1, ["HR", "GCS"][hour % 2], hour * 37 % 23), (100 + hour, "HR", hour)]
+        yield [(key, 5 + hour, elapsed, name, reading, at) for key, name, reading in readings]
+
+
+def test_alerts_read_no_old_loads_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 6)
+    monkeypatch.setattr(History, "earlier", pytest.fail)
+    loads = list(hourly_loads(20))
+    tables = {
+        "risk_models": [("model", "logistic", None)],
+        "model_terms": [("model", "max_HR", 0, 9, 10, 1), ("model", "max_GCS", 0, 0, 2, -1)],
+        "measurements": sum(loads, []),
+    }
+    data_dir = write_tables(tmp_path, tables)
+    job = RiskAlerts(spark, str(tmp_path / "output"), load_linear_models(spark, data_dir))
+    for batch_no, load in enumerate(loads):
+        job.apply(job.prepare(frame(spark, load, "measurements")), batch_no)
+    assert_matches_sql(job.read(), data_dir, streams_sql.STREAM_RISK_ALERTS)
+    assert job.read().where("record_id = 1").first().alerted_at > NEW_YEAR
+
+
+def test_medians_read_only_touched_series_from_few_folders(spark, tmp_path, monkeypatch):
+    def watched(history, batch_no, keys):
+        read.append(earlier(history, batch_no, keys))
+        return read[-1]
+
+    read, earlier, loads = [], History.earlier, list(hourly_loads(20))
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 6)
+    monkeypatch.setattr(History, "earlier", watched)
+    job = LiveWindowFeatures(spark, str(tmp_path / "output"))
+    for batch_no, load in enumerate(loads):
+        job.apply(job.prepare(frame(spark, load, "measurements")), batch_no)
+    data_dir = write_tables(tmp_path, {"measurements": sum(loads, [])})
+    write_table(STANDARD_VARIABLES.to_catalog(spark), f"{data_dir}/variable_catalog.parquet")
+    assert_matches_sql(job.read(), data_dir, streams_sql.STREAM_WINDOW_FEATURES)
+    assert max(len(set(map(os.path.dirname, rows.inputFiles()))) for rows in read) <= 6
+    assert_rows(read[-1].select("record_id", "var_name", "is_late").distinct(), [(1, "GCS", True)])
+
+
+def test_the_scorer_monitor_writes_only_changed_keys_and_weeks(spark, tmp_path):
+    weeks = [NEW_YEAR + timedelta(weeks=number) for number in range(6)]
+    outcomes = frame(spark, [(key, key, 1, 1) for key in range(6)], "outcomes")
+    job = ScorerMonitor(spark, str(tmp_path), outcomes)
+    first = [("a", key, week, 1, 0.5) for key, week in enumerate(weeks)]
+    second = [("a", 0, weeks[1], -1, 0.5), ("a", 5, weeks[3], -1, 0.5), first[2]]
+    for batch_no, scores in enumerate([first, second]):
+        job.apply(frame(spark, scores, "outside_scores"), batch_no)
+    written = (spark.read.parquet(f"{tmp_path}/{name}/batch-*1-*") for name in ("latest", "weeks"))
+    assert [rows.count() for rows in written] == [1, 2]
+    assert_rows(job.read().select("fn", "tp"), [(1, 1)] + [(0, 1)] * 4)
