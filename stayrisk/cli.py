@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk import plans
+from stayrisk.options import arguments_for, options_of
 from stayrisk.plans.heldout import score_csv_files
 from stayrisk.plans.ingestion import import_csv_files
 from stayrisk.runtime import materialize
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
-    run.add_argument("--save", help="also write the result as a new Parquet table at this path")
+    run.add_argument("--save", help="also write the result as a Parquet table at this path")
 
     for name, command in {"score-files": _score_files, "import-files": _import_files}.items():
         from_files = add_command(name, command)
@@ -77,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 def _list(_: argparse.Namespace) -> int:
     """List the jobs and their options."""
     for name, job in sorted(find_jobs().items()):
-        options = (f"[{option}]" for option in _text_options(job))
+        options = (f"[{option}]" for option in options_of(job))
         print(f"{name:27}", inspect.getdoc(job).splitlines()[0], *options)
     return 0
 
@@ -85,9 +86,10 @@ def _list(_: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     """Run a job on a folder of input tables and show the head of its result."""
     job = find_jobs()[arguments.job]
-    options = {name: value for name, _, value in (item.partition("=") for item in arguments.set)}
-    if unknown := sorted(set(options) - set(_text_options(job))):
+    texts = {name: value for name, _, value in (item.partition("=") for item in arguments.set)}
+    if unknown := sorted(set(texts) - set(options_of(job))):
         raise SystemExit(f"{arguments.job} has no option {unknown[0]!r}")
+    options = arguments_for(job, texts)
     if arguments.output:
         if "output_dir" not in inspect.signature(job).parameters:
             raise SystemExit(f"{arguments.job} writes nothing itself; use --save for its result")
@@ -120,14 +122,5 @@ def _validate(arguments: argparse.Namespace) -> int:
     return 0 if faults.isEmpty() else 1
 
 
-def _text_options(job: Callable[..., DataFrame]) -> list[str]:
-    """The job's parameters, other than its folders, that take a single word."""
-    return [
-        name
-        for name, parameter in inspect.signature(job).parameters.items()
-        if parameter.annotation in (str, str | None) and not name.endswith("_dir")
-    ]
-
-
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(arguments.master)

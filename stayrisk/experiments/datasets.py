@@ -7,11 +7,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.labels import IN_HOSPITAL_DEATH
-from stayrisk.operators.cohorts import labelled
+from stayrisk.functions.labels import IN_HOSPITAL_DEATH, TARGETS
+from stayrisk.operators.cohorts import COHORTS, cohort_members, labelled
 from stayrisk.operators.features import max_features, reset_max_features
+from stayrisk.operators.joins import lookup_join
 from stayrisk.operators.matrix import Matrix
-from stayrisk.operators.sampling import FOLDS, TEST, TRAIN, with_folds, with_split
+from stayrisk.operators.sampling import FOLDS, TEST, TRAIN, debug_sample, with_folds, with_split
 from stayrisk.operators.scaling import Scaler, fit_scaler
 from stayrisk.operators.windows import windowed_features
 from stayrisk.runtime import materialize
@@ -45,6 +46,40 @@ def development_records(
     return with_folds(materialize(records), folds, by=["split"]) if folds else records
 
 
+def variables_of(lines: DataFrame, records: DataFrame) -> Variables:
+    """Every name in the logs of some records, and all configured series."""
+    listed = materialize(records.select("record_id"))
+    found = Variables.from_logs(lookup_join(lines, listed, ["record_id"], "left_semi"))
+    return Variables(found.static, tuple(sorted({*found.series, *STANDARD_VARIABLES.series})))
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The `cohort` and `target` of an experiment, and its number of `folds`.
+
+    With `discover`, every name in the logs becomes a feature, and not only the configured ones.
+    """
+
+    cohort: str = "all"
+    target: str = IN_HOSPITAL_DEATH
+    folds: int = FOLDS
+    discover: bool = False
+
+    def __post_init__(self) -> None:
+        for name, known in {"cohort": ("all", "debug", *COHORTS), "target": TARGETS}.items():
+            if (value := getattr(self, name)) not in known:
+                raise ValueError(f"Unknown {name} {value!r}; choose from {', '.join(known)}")
+
+    def members(self, outcomes: DataFrame) -> DataFrame:
+        """The rows of the label list that belong to the cohort."""
+        match self.cohort:
+            case "all":
+                return outcomes
+            case "debug":
+                return materialize(debug_sample(outcomes))
+        return materialize(cohort_members(outcomes, [self.cohort]).select(outcomes.columns))
+
+
 @dataclass(frozen=True)
 class Development:
     """The raw features of `development_records`, with their scaler and their number of folds."""
@@ -62,10 +97,17 @@ class Development:
         return cls(raw, fit_scaler(source, filling), folds)
 
     @classmethod
-    def from_logs(cls, lines: DataFrame, outcomes: DataFrame, folded: bool = False) -> Self:
-        """The standard data set: admission values and maxima against in-hospital death."""
-        records = development_records(outcomes, folds=FOLDS if folded else None)
-        return cls.from_raw(raw_features(lines, records).materialize())
+    def from_logs(
+        cls, lines: DataFrame, outcomes: DataFrame, scope: Scope = Scope(), folded: bool = False
+    ) -> Self:
+        """The standard data set: admission values and maxima against the scope's target."""
+        members = scope.members(outcomes)
+        records = development_records(members, scope.target, scope.folds if folded else None)
+        variables = STANDARD_VARIABLES
+        if scope.discover:
+            variables = variables_of(lines, labelled(members, scope.target))
+        raw = raw_features(lines, records, "max", variables).materialize()
+        return cls.from_raw(raw, folds=scope.folds)
 
     @cached_property
     def scaled(self) -> Matrix:

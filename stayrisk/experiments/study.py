@@ -48,7 +48,8 @@ class Study:
 
     Prepared tables, finished search settings and reports all stay in `folder`. A report appears
     only when it is complete, so a second run does just what the first left undone. A folder
-    belongs to one set of inputs. `cohort` limits the experiments, but not the hold-out scoring.
+    belongs to one set of inputs and options, and is refused for any other. `cohort` limits the
+    experiments, but not the hold-out scoring.
     """
 
     lines: DataFrame
@@ -65,6 +66,7 @@ class Study:
             raise ValueError(f"Unknown step {unknown[0]!r}; choose from {', '.join(known)}")
         chosen = [step for chain in chains for step in chain if step.name in (only or known)]
 
+        self._claim_folder()
         unfinished = [step for step in chosen if not self._is_finished(step)]
         if unfinished:
             due = ([step for step in chain if step in unfinished] for chain in chains)
@@ -81,6 +83,20 @@ class Study:
         )
         return small_table(self._spark, statuses, STATUS_SCHEMA)
 
+    def _claim_folder(self) -> None:
+        """Record the options and a digest of the inputs, or compare them with those on record."""
+        current = {
+            "measurements": _digest(self.lines),
+            "outcomes": _digest(self.outcomes),
+            "variables": repr(self.variables),
+            "cohort": self.cohort,
+        }
+        schema = ", ".join(f"{name} string" for name in current)
+        build = partial(small_table, self._spark, [current], schema)
+        recorded = write_once(self._spark, self._path("data/inputs"), build).first()
+        if changed := [name for name, value in current.items() if recorded[name] != value]:
+            raise ValueError(f"{self.folder} holds a study with different {' and '.join(changed)}")
+
     def _chains(self) -> list[list[Step]]:
         """Chains run side by side. The steps of one chain share a search, so they take turns."""
         logistic = {"grid": tuning.LOGISTIC_GRID, "progress_dir": self._path("searches/logistic")}
@@ -89,8 +105,8 @@ class Study:
             self._experiment("select_per_metric", partial(tuning.best_per_metric, **logistic)),
             self._experiment("tuned_logreg_report", partial(tuning.tuned_report, **logistic)),
         ]
-        rbf = {"grid": tuning.RBF_GRID, "progress_dir": self._path("searches/rbf")}
-        sweep = rbf | {"grid": tuning.GAMMA_SWEEP}
+        rbf = {"grid": tuning.RBF_SEARCH.settings(), "progress_dir": self._path("searches/rbf")}
+        sweep = rbf | {"grid": tuning.GAMMA_SEARCH.settings()}
         rbf_steps = [
             self._experiment("select_rbf", partial(tuning.search, **rbf)),
             self._experiment("rbf_gamma_sweep", partial(tuning.search, **sweep)),
@@ -170,6 +186,12 @@ class Study:
         return self.lines.sparkSession
 
 
+def _digest(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
+    return "{}:{}".format(*rows.agg(F.count("*"), total).first())
+
+
 def _carry_out(prepared: Prepared, chain: list[Step]) -> None:
     for step in chain:
         step.write(prepared)

@@ -10,22 +10,17 @@ from stayrisk.experiments.datasets import Development
 from stayrisk.experiments.reports import DENSE_MODEL, model_report
 from stayrisk.models.parts import Parts
 from stayrisk.models.selection import best_setting, fit, grid_search
-from stayrisk.models.settings import PENALTIES, Logistic, RbfRidge, Setting
+from stayrisk.models.settings import Grid, Logistic, Setting
 from stayrisk.operators.joins import union_all
 from stayrisk.operators.metrics import metric_report
 from stayrisk.operators.sampling import TRAIN
 from stayrisk.operators.scaling import fit_scalers
 
 # The search grids. Where settings tie, the earlier one wins.
-LOGISTIC_GRID = tuple(
-    Logistic(penalty, c)
-    for c in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
-    for penalty in PENALTIES
-)
-RBF_GRID = tuple(
-    RbfRidge(c, gamma) for c in (0.01, 0.1, 1.0, 10.0, 100.0) for gamma in (0.01, 0.1, 1.0, 10.0)
-)
-GAMMA_SWEEP = tuple(RbfRidge(1.0, gamma) for gamma in (0.001, 0.01, 0.1, 1.0, 10.0, 100.0))
+LOGISTIC_SEARCH = Grid("logistic")
+RBF_SEARCH = Grid("rbf", c_values=(0.01, 0.1, 1.0, 10.0, 100.0))
+GAMMA_SEARCH = Grid("rbf", c_values=(1.0,), gammas=(0.001, 0.01, 0.1, 1.0, 10.0, 100.0))
+LOGISTIC_GRID = LOGISTIC_SEARCH.settings()
 DEATH_WEIGHTS = (1, 2, 5, 10, 20, 50)
 
 CV_COLUMNS = ("cv_mean", "cv_min", "cv_max")

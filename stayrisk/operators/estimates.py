@@ -26,8 +26,8 @@ CUT_POINTS = 2000
 SKETCH_ACCURACY = 10_000
 
 RANK_BINS = 1024
-DRAWS_PER_BATCH = 500_000
-DRAW_BATCHES = 8
+RESAMPLES = 4000
+RESAMPLES_AT_ONCE = 250
 BOOTSTRAP_SEED = 42
 
 
@@ -57,17 +57,25 @@ def approx_ranking_metrics(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def bootstrap_auroc(
-    cases: DataFrame, by: Sequence[str], coverage: float = 0.95, seed: int = BOOTSTRAP_SEED
+    cases: DataFrame,
+    by: Sequence[str],
+    coverage: float = 0.95,
+    seed: int = BOOTSTRAP_SEED,
+    resamples: int = RESAMPLES,
+    bins: int = RANK_BINS,
 ) -> DataFrame:
     """Per group with both classes: `n_cases`, the exact `auroc`, `ci_low` and `ci_high`.
 
     Resampling cases equals drawing multinomial counts for the cells of their histogram. Spark
-    reduces each group to at most 2 * RANK_BINS bins of neighbouring ranks, so the cost of the
-    resamples does not grow with the data. A tie that crosses a bin edge gets a bin to itself.
+    reduces each group to `bins` bins of neighbouring ranks, so the cost of the `resamples` does
+    not grow with the data. A tie that crosses a bin edge gets a further bin to itself. Only the
+    order inside a bin is not resampled, which concerns about one pair in `bins`.
     """
+    if min(resamples, bins) < 1:
+        raise ValueError("The numbers of resamples and bins must be positive")
 
     def bin_of(rank: str) -> str:
-        return f"{RANK_BINS} * ({rank}) DIV (tp_total + fp_total)"
+        return f"{bins:d} * ({rank}) DIV (tp_total + fp_total)"
 
     rank_bin = F.expr(f"{bin_of('tp + fp - positives - negatives')} + {bin_of('tp + fp - 1')}")
     histogram = (
@@ -83,10 +91,14 @@ def bootstrap_auroc(
     interval = StructType.fromDDL("n_cases bigint, auroc double, ci_low double, ci_high double")
     schema = StructType([*cases.select(*by).schema, *interval])
     groups = histogram.repartition(shuffle_width(cases.sparkSession), *by).groupBy(*by)
-    return groups.applyInArrow(lambda bins: _bootstrap_interval(bins, by, coverage, seed), schema)
+    return groups.applyInArrow(
+        lambda group: _bootstrap_interval(group, by, coverage, seed, resamples), schema
+    )
 
 
-def _bootstrap_interval(bins: pa.Table, by: Sequence[str], coverage: float, seed: int) -> pa.Table:
+def _bootstrap_interval(
+    bins: pa.Table, by: Sequence[str], coverage: float, seed: int, resamples: int
+) -> pa.Table:
     bins = bins.sort_by("bin")
     positives, negatives, concordant = (
         bins[name].to_numpy().astype(float) for name in ("positives", "negatives", "concordant")
@@ -99,8 +111,8 @@ def _bootstrap_interval(bins: pa.Table, by: Sequence[str], coverage: float, seed
     n_cases = int(counts.sum())
     random = np.random.default_rng(seed)
     areas = []
-    for _ in range(DRAW_BATCHES):
-        drawn = random.multinomial(n_cases, counts / n_cases, DRAWS_PER_BATCH // len(counts))
+    while missing := resamples - sum(map(len, areas)):
+        drawn = random.multinomial(n_cases, counts / n_cases, min(missing, RESAMPLES_AT_ONCE))
         areas.append(_areas(*np.hsplit(drawn.astype(float), 2), win_rate))
     tail = (1 - coverage) / 2
     low, high = np.quantile(np.concatenate(areas), [tail, 1 - tail]).clip(0, 1)

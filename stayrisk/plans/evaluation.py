@@ -6,12 +6,17 @@ A scorer's latest row for a record counts if its score is finite and the outcome
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk.functions.labels import MORTALITY_30D
+from stayrisk.functions.readings import is_finite
 from stayrisk.operators import curves, estimates, metrics
+from stayrisk.operators.calibration import fit_isotonic, with_probability
+from stayrisk.operators.cohorts import HOLDOUT, TRAINING, labelled, with_cohort
 from stayrisk.operators.features import care_unit_name, static_features
+from stayrisk.operators.predictions import latest_scores
 from stayrisk.operators.sampling import with_folds
 from stayrisk.plans.inputs import load_cases
-from stayrisk.runtime import materialize
-from stayrisk.sources.tables import read_table
+from stayrisk.runtime import materialize, output_folder
+from stayrisk.sources.tables import read_table, write_table
 
 BY_SCORER = ("scorer",)
 
@@ -105,6 +110,26 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_ranking_metrics(load_cases(spark, data_dir), BY_SCORER)
 
 
-def auroc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def auroc_confidence_interval(
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = estimates.RESAMPLES,
+    bins: int = estimates.RANK_BINS,
+) -> DataFrame:
     """Put a 95% bootstrap interval around every scorer's AUROC."""
-    return estimates.bootstrap_auroc(load_cases(spark, data_dir), BY_SCORER)
+    cases = load_cases(spark, data_dir)
+    return estimates.bootstrap_auroc(cases, BY_SCORER, resamples=resamples, bins=bins)
+
+
+def calibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn and store each scorer's mapping to death rates, and apply it to the hold-out."""
+    latest = latest_scores(read_table(spark, data_dir, "outside_scores"))
+    cohorts = with_cohort(read_table(spark, data_dir, "outcomes"))
+    scores = materialize(latest.where(is_finite("risk_score")).join(cohorts, "record_id"))
+    learning = labelled(scores.where(F.col("cohort") == TRAINING), MORTALITY_30D)
+    path = f"{output_folder(spark, output_dir, 'calibration')}/score_mapping"
+    mapping = write_table(fit_isotonic(learning, BY_SCORER), path)
+    held_out = scores.where(F.col("cohort") == HOLDOUT).select("scorer", "record_id", "risk_score")
+    return with_probability(held_out, mapping, BY_SCORER)

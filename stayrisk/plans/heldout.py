@@ -2,29 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrisk.experiments.backtest import backtest
 from stayrisk.experiments.holdout import (
+    MORTALITY_MODEL,
     cohort_features,
     deployable_terms,
     predict_holdout,
     report_missing_logs,
     scale_cohorts,
 )
+from stayrisk.experiments.promotion import challenge
 from stayrisk.experiments.study import Study
 from stayrisk.functions.literals import small_table
-from stayrisk.models.saved import LOGISTIC
+from stayrisk.models.saved import LOGISTIC, SavedLinearModels
+from stayrisk.models.settings import Logistic
 from stayrisk.plans.inputs import load_cohort_features, load_stays, load_variables
 from stayrisk.runtime import materialize, output_folder, unique_name
 from stayrisk.sources.label_file import parse_labels, quarantine_labels, read_label_lines
 from stayrisk.sources.log_files import Deliveries
 from stayrisk.sources.tables import SCHEMAS, read_table, write_table
 
+SAVED_MODEL_TABLES = ("risk_models", "model_terms", "model_support")
+
 
 def score_heldout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: str = "max"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_set: str = "max",
+    model: Logistic = MORTALITY_MODEL,
 ) -> DataFrame:
     """Fit the class-balanced 30-day mortality model and write the hold-out's prediction file."""
     scaled = scale_cohorts(cohort_features(*load_stays(spark, data_dir), feature_set))
-    return predict_holdout(scaled, output_folder(spark, output_dir, "score_heldout"))
+    return predict_holdout(scaled, output_folder(spark, output_dir, "score_heldout"), model)
 
 
 def score_heldout_windowed(
@@ -59,10 +69,30 @@ def export_model(
 ) -> DataFrame:
     """Fit the 30-day mortality model and save it in the tables that the scoring jobs read."""
     terms = deployable_terms(load_cohort_features(spark, data_dir), name)
-    model = small_table(spark, [{"model_name": name, "family": LOGISTIC}], SCHEMAS["risk_models"])
-    folder = output_folder(spark, output_dir, "model")
-    write_table(model, f"{folder}/risk_models.parquet")
-    return write_table(terms, f"{folder}/model_terms.parquet")
+    return _save_model(_model_row(spark, name), terms, output_folder(spark, output_dir, "model"))
+
+
+def promote_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "mortality"
+) -> DataFrame:
+    """Retrain the mortality model, and save it only if it beats every saved one beyond noise.
+
+    It is saved as by `export_model`, in the folder `promoted`. The given models stay as they are.
+    """
+    raw = load_cohort_features(spark, data_dir)
+    model, terms = _model_row(spark, name), materialize(deployable_terms(raw, name))
+    saved = (read_table(spark, data_dir, table) for table in SAVED_MODEL_TABLES)
+    comparison = materialize(challenge(raw, SavedLinearModels(model, terms), *saved))
+    if comparison.where("NOT is_beaten").isEmpty():
+        _save_model(model, terms, f"{output_folder(spark, output_dir, 'model')}/promoted")
+    return comparison
+
+
+def weekly_backtest(
+    spark: SparkSession, data_dir: str, model: Logistic = MORTALITY_MODEL
+) -> DataFrame:
+    """Retrain the mortality model as of every Monday, and test it on the stays of that week."""
+    return backtest(*load_stays(spark, data_dir), model)
 
 
 def run_study(
@@ -76,6 +106,15 @@ def run_study(
     return Study(*load_stays(spark, data_dir), folder, variables, cohort).run()
 
 
+def _model_row(spark: SparkSession, name: str) -> DataFrame:
+    return small_table(spark, [{"model_name": name, "family": LOGISTIC}], SCHEMAS["risk_models"])
+
+
+def _save_model(model: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
+    write_table(model, f"{folder}/risk_models.parquet")
+    return write_table(terms, f"{folder}/model_terms.parquet")
+
+
 def _predict_from_text(label_lines: DataFrame, deliveries: Deliveries, folder: str) -> DataFrame:
     quarantine = f"{folder}/quarantine/{unique_name('run')}"
     write_table(quarantine_labels(label_lines), f"{quarantine}/labels")

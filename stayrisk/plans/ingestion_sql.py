@@ -1,6 +1,7 @@
 """DuckDB SQL that states the results of the jobs in `ingestion`."""
 
-from stayrisk.plans.inputs_sql import SERIES_LINES
+from stayrisk.plans.inputs_sql import LINES, MAX_AGGREGATES, SERIES_LINES, STATIC_AGGREGATES
+from stayrisk.plans.scoring_sql import linear_scores
 
 CLASSIFIED_FILES = r"""
 SELECT *, coalesce(fault, CASE
@@ -80,3 +81,27 @@ SELECT record_id, 'max_' || var_name AS feature, max(reading) AS max_value, coun
 FROM ({SERIES_LINES}) WHERE reading IS NOT NULL
 GROUP BY record_id, var_name
 """
+
+_LOADED_FEATURES = f"""
+SELECT record_id, {STATIC_AGGREGATES}, {MAX_AGGREGATES} FROM ({LINES}) GROUP BY record_id
+"""
+
+_DELIVERED_FEATURES = f"""
+SELECT record_id, file_id, {STATIC_AGGREGATES}, {MAX_AGGREGATES}
+FROM ({CLASSIFIED_FILES}) LEFT JOIN (
+    SELECT * REPLACE (if(isfinite(reading) AND reading <> -1, reading, NULL) AS reading)
+    FROM ({READ_MEASUREMENTS})
+) USING (record_id, file_id)
+WHERE status = 'current' GROUP BY record_id, file_id
+"""
+
+RESCORE_CORRECTED_LOGS = f"""
+SELECT model_name, record_id, file_id, loaded.risk_score AS old_score,
+    coalesce(delivered.risk_score, loaded.risk_score) AS risk_score,
+    coalesce(delivered.label, loaded.label) AS label,
+    CASE WHEN loaded.label IS NULL THEN 'new' WHEN delivered.label > loaded.label THEN 'raised'
+        WHEN delivered.label < loaded.label THEN 'cleared' ELSE 'same' END AS change
+FROM ({linear_scores(_LOADED_FEATURES, "record_id")}) loaded
+FULL JOIN ({linear_scores(_DELIVERED_FEATURES, "record_id, file_id")}) delivered
+    USING (model_name, record_id)
+"""

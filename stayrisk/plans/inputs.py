@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.experiments.datasets import Development, raw_features
+from stayrisk.experiments.datasets import Development, Scope, raw_features
 from stayrisk.experiments.holdout import cohort_features
 from stayrisk.models.saved import LOGISTIC, RIDGE, SavedLinearModels
 from stayrisk.operators.matrix import Matrix
@@ -31,14 +31,16 @@ def load_cohort_features(spark: SparkSession, data_dir: str) -> Matrix:
     return cohort_features(*load_stays(spark, data_dir))
 
 
-def load_development(spark: SparkSession, data_dir: str) -> Development:
-    """The data set for in-hospital death, split 80/20."""
-    return Development.from_logs(*load_stays(spark, data_dir))
+def load_development(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> Development:
+    """The data set of a cohort and target, split 80/20."""
+    return Development.from_logs(*load_stays(spark, data_dir), scope)
 
 
-def load_folded_development(spark: SparkSession, data_dir: str) -> Development:
+def load_folded_development(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+) -> Development:
     """`load_development` with cross-validation folds."""
-    return Development.from_logs(*load_stays(spark, data_dir), folded=True)
+    return Development.from_logs(*load_stays(spark, data_dir), scope, folded=True)
 
 
 def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:

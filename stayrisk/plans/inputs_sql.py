@@ -35,7 +35,7 @@ def with_split(records: str) -> str:
     """
 
 
-def with_folds(records: str, group: str = "''") -> str:
+def with_folds(records: str, group: str = "''", folds: int = 5) -> str:
     """Adds `fold`. Dealing the class-sorted rows out in turn gives the size of each block."""
     return f"""
     WITH marked AS (
@@ -44,7 +44,7 @@ def with_folds(records: str, group: str = "''") -> str:
     ),
     dealt AS (
         SELECT *,
-            (row_number() OVER (PARTITION BY {group} ORDER BY goes_second) - 1) % 5 AS card,
+            (row_number() OVER (PARTITION BY {group} ORDER BY goes_second) - 1) % {folds} AS card,
             row_number() OVER (PARTITION BY {group}, y ORDER BY row_ord) AS place
         FROM marked
     )

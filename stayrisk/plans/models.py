@@ -1,12 +1,18 @@
-"""Jobs that fit models for in-hospital death and report on them."""
+"""Jobs that fit models and report on them.
+
+By default they study in-hospital death among all listed records; `scope` chooses otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.experiments import coefficients, reports
-from stayrisk.experiments.datasets import development_records, raw_features
+from stayrisk.experiments.datasets import Scope, development_records, raw_features, variables_of
+from stayrisk.experiments.discovery import discovered_model
+from stayrisk.experiments.reports import DENSE_MODEL, SPARSE_MODEL, WEIGHTED_MODELS
+from stayrisk.experiments.tuning import LOGISTIC_SEARCH
 from stayrisk.models.exact_kernel import fit_exact_rbf_ridge
-from stayrisk.models.settings import LinearRidge, RbfRidge
+from stayrisk.models.settings import Grid, LinearRidge, Logistic, RbfRidge
 from stayrisk.operators.sampling import TRAIN
 from stayrisk.plans.inputs import (
     load_development,
@@ -17,85 +23,111 @@ from stayrisk.plans.inputs import (
 from stayrisk.runtime import concurrently, materialize
 
 
-def logreg_l2(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_l2(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
     """Give the coefficients of L2 logistic regression at C = 1."""
-    return coefficients.coefficients(load_development(spark, data_dir), reports.DENSE_MODEL)
+    return coefficients.coefficients(load_development(spark, data_dir, scope), model)
 
 
-def logreg_l1(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_l1(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = SPARSE_MODEL
+) -> DataFrame:
     """Give the coefficients of sparse L1 logistic regression at C = 1."""
-    return coefficients.coefficients(load_development(spark, data_dir), reports.SPARSE_MODEL)
+    return coefficients.coefficients(load_development(spark, data_dir, scope), model)
 
 
-def logreg_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_weighted(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Give the logistic coefficients with deaths weighted 5 to 1, 50 to 1 and balanced."""
-    return coefficients.weighted_coefficients(load_development(spark, data_dir))
+    return coefficients.weighted_coefficients(load_development(spark, data_dir, scope))
 
 
-def ridge_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_linear(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: LinearRidge = LinearRidge()
+) -> DataFrame:
     """Give the coefficients of ridge regression on the signed outcome at C = 1."""
-    return coefficients.coefficients(load_development(spark, data_dir), LinearRidge())
+    return coefficients.coefficients(load_development(spark, data_dir, scope), model)
 
 
-def ridge_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_rbf(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: RbfRidge = RbfRidge()
+) -> DataFrame:
     """Solve RBF kernel ridge regression exactly, giving all duals and every record's score."""
-    data = load_development(spark, data_dir)
-    model = fit_exact_rbf_ridge(data.train, RbfRidge())
+    data = load_development(spark, data_dir, scope)
+    model = fit_exact_rbf_ridge(data.train, model)
     trained = model.fitted().withColumn("split", F.lit(TRAIN))
     scored = trained.unionByName(model.score(data.test), allowMissingColumns=True)
     return scored.select("record_id", "split", "dual_coef", "risk_score")
 
 
-def ridge_rbf_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_rbf_approx(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: RbfRidge = RbfRidge()
+) -> DataFrame:
     """Score the test records by RBF kernel ridge regression on landmarks, in linear time."""
-    scored = reports.scored_test_records(load_development(spark, data_dir), RbfRidge())
+    scored = reports.scored_test_records(load_development(spark, data_dir, scope), model)
     return scored.select("record_id", "y", "risk_score", "label")
 
 
-def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_coefficients(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = SPARSE_MODEL
+) -> DataFrame:
     """Name the four features that lower and the four that raise the sparse model's risk most."""
-    return coefficients.extreme_coefficients(load_development(spark, data_dir))
+    return coefficients.extreme_coefficients(load_development(spark, data_dir, scope), model)
 
 
-def sparsity_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparsity_path(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), grid: Grid = LOGISTIC_SEARCH
+) -> DataFrame:
     """Count the features that each penalty keeps as regularisation weakens."""
-    return coefficients.sparsity(load_development(spark, data_dir))
+    return coefficients.sparsity(load_development(spark, data_dir, scope), grid.settings())
 
 
-def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_stability(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = SPARSE_MODEL
+) -> DataFrame:
     """Show which of the sparse model's coefficients keep their sign and size across folds."""
-    return coefficients.stability(load_folded_development(spark, data_dir))
+    return coefficients.stability(load_folded_development(spark, data_dir, scope), model)
 
 
-def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_report(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = SPARSE_MODEL
+) -> DataFrame:
     """Give all seven test metrics of the sparse logistic model."""
-    return reports.model_report(load_development(spark, data_dir))
+    return reports.model_report(load_development(spark, data_dir, scope), model)
 
 
-def class_weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weight_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Give the test metrics with deaths weighted 50 to 1, and with balanced weights."""
-    return reports.weighting_report(load_development(spark, data_dir))
+    return reports.weighting_report(load_development(spark, data_dir, scope))
 
 
-def weighted_roc_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_roc_report(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    model: Logistic = WEIGHTED_MODELS["1:5"],
+) -> DataFrame:
     """Give the test ROC curve and its area with deaths weighted 5 to 1."""
-    return reports.roc_report(load_development(spark, data_dir))
+    return reports.roc_report(load_development(spark, data_dir, scope), model)
 
 
-def undersampled_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def undersampled_report(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
     """Give the test metrics of a logistic model fitted on equally many deaths and survivors."""
-    return reports.undersampling_report(load_development(spark, data_dir))
+    return reports.undersampling_report(load_development(spark, data_dir, scope), model)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Compare L2 logistic regression with linear ridge regression on all test metrics."""
-    return reports.family_report(load_development(spark, data_dir))
+    return reports.family_report(load_development(spark, data_dir, scope))
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Test maxima against windowed features, and mean against median filling, on one split."""
     lines, outcomes = load_stays(spark, data_dir)
-    records, variables = materialize(development_records(outcomes)), load_variables(spark, data_dir)
+    records = materialize(development_records(scope.members(outcomes), scope.target))
+    variables = variables_of(lines, records) if scope.discover else load_variables(spark, data_dir)
     names = reports.COMPARED_FEATURE_SETS
     raw_sets = concurrently(
         lambda name: raw_features(lines, records, name, variables).materialize(), names
@@ -103,6 +135,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_set_report(dict(zip(names, raw_sets)))
 
 
-def per_icu_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_icu_models(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
     """Test in each care unit whether a model of its own beats the pooled one."""
-    return reports.care_unit_report(load_development(spark, data_dir))
+    return reports.care_unit_report(load_development(spark, data_dir, scope), model)
+
+
+def discovered_feature_model(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
+    """Fit and test a model on every variable found in the logs, and show what each one weighs."""
+    lines, outcomes = load_stays(spark, data_dir)
+    records = materialize(development_records(scope.members(outcomes), scope.target))
+    return discovered_model(lines, records, model)

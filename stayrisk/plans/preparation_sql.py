@@ -17,10 +17,11 @@ _SCALED_AMONG_PEERS = each_feature(
 _FEATURE_LIST = f"(SELECT unnest({FEATURES}) AS feature)"
 
 
-def _development_set(listed: str) -> str:
+def development_set(listed: str, target: str = "in_hospital_death") -> str:
+    """The scaled and split data set of the records that a query lists."""
     records = f"""
-    SELECT *, in_hospital_death AS y FROM ({RAW_FEATURES}) SEMI JOIN ({listed}) USING (record_id)
-    WHERE in_hospital_death IN (1, -1)
+    SELECT *, {target} AS y FROM ({RAW_FEATURES}) SEMI JOIN ({listed}) USING (record_id)
+    WHERE {target} IN (1, -1)
     """
     return f"""
     SELECT record_id, row_ord, y, split, {_SCALED_AMONG_PEERS}
@@ -41,9 +42,9 @@ SELECT record_id, cohort, row_ord, {_SCALED_AMONG_PEERS}
 FROM ({RAW_FEATURES}) WINDOW peers AS (PARTITION BY cohort)
 """
 
-TRAIN_TEST_DATA = _development_set("FROM outcomes")
+TRAIN_TEST_DATA = development_set("FROM outcomes")
 
-DEBUG_TRAIN_TEST_DATA = _development_set(SAMPLE_COHORT)
+DEBUG_TRAIN_TEST_DATA = development_set(SAMPLE_COHORT)
 
 IMPUTE_MEAN = _filled("avg")
 

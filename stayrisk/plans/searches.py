@@ -1,84 +1,140 @@
 """Jobs that cross-validate models and choose their settings."""
 
+import json
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.experiments import tuning
+from stayrisk.experiments.datasets import Scope
+from stayrisk.experiments.plan import DEFAULT_PLAN, Experiment, run_plan
 from stayrisk.experiments.reports import DENSE_MODEL
+from stayrisk.experiments.tuning import GAMMA_SEARCH, LOGISTIC_SEARCH, RBF_SEARCH
 from stayrisk.models import selection
+from stayrisk.models.settings import Grid, Logistic
 from stayrisk.operators.metrics import check_metric
-from stayrisk.plans.inputs import load_folded_development
+from stayrisk.plans.inputs import load_folded_development, load_stays
 from stayrisk.runtime import materialize, output_folder
 from stayrisk.sources.tables import write_table
 from stayrisk.sources.text_files import write_csv
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
     """Give the mean, worst and best of five folds for the L2 logistic model, for every metric."""
-    return tuning.cross_validation(load_folded_development(spark, data_dir))
+    return tuning.cross_validation(load_folded_development(spark, data_dir, scope), model)
 
 
-def leak_free_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_cross_validate(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model: Logistic = DENSE_MODEL
+) -> DataFrame:
     """Cross-validate with filling and scaling learned anew without each validation fold."""
-    return tuning.leak_free_fold_report(load_folded_development(spark, data_dir))
+    return tuning.leak_free_fold_report(load_folded_development(spark, data_dir, scope), model)
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = Scope(),
+    model: Logistic = DENSE_MODEL,
 ) -> DataFrame:
     """Store each training record's score from a model that never saw its label."""
-    data = load_folded_development(spark, data_dir)
-    scored = selection.out_of_fold_scores(data.train, [DENSE_MODEL])
+    data = load_folded_development(spark, data_dir, scope)
+    scored = selection.out_of_fold_scores(data.train, [model])
     rows = scored.select("record_id", "fold", "y", "risk_score", "label")
     return write_table(rows, f"{output_folder(spark, output_dir, 'scores')}/out_of_fold_scores")
 
 
 def select_logreg(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str = "auroc"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metric: str = "auroc",
+    scope: Scope = Scope(),
+    grid: Grid = LOGISTIC_SEARCH,
 ) -> DataFrame:
     """Search penalty and C, resuming an earlier search, and give the grid with its winner."""
     check_metric(metric)
     progress_dir = f"{output_folder(spark, output_dir, 'search')}/logistic_search"
-    data = load_folded_development(spark, data_dir)
-    return tuning.search(data, tuning.LOGISTIC_GRID, metric, progress_dir).drop("setting")
+    data = load_folded_development(spark, data_dir, scope)
+    return tuning.search(data, grid.settings(), metric, progress_dir).drop("setting")
 
 
 def select_rbf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str = "auroc"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metric: str = "auroc",
+    scope: Scope = Scope(),
+    grid: Grid = RBF_SEARCH,
 ) -> DataFrame:
     """Search the kernel model's C and gamma, resuming an earlier search, and give the grid."""
     check_metric(metric)
     progress_dir = f"{output_folder(spark, output_dir, 'search')}/rbf_search"
-    data = load_folded_development(spark, data_dir)
-    return tuning.search(data, tuning.RBF_GRID, metric, progress_dir).drop("setting")
+    data = load_folded_development(spark, data_dir, scope)
+    return tuning.search(data, grid.settings(), metric, progress_dir).drop("setting")
 
 
-def select_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_per_metric(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), grid: Grid = LOGISTIC_SEARCH
+) -> DataFrame:
     """Find the best logistic penalty and C for each of the seven metrics."""
-    return tuning.best_per_metric(load_folded_development(spark, data_dir))
+    return tuning.best_per_metric(load_folded_development(spark, data_dir, scope), grid.settings())
 
 
-def rbf_gamma_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def rbf_gamma_sweep(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), grid: Grid = GAMMA_SEARCH
+) -> DataFrame:
     """Cross-validate the kernel model over six kernel widths at C = 1."""
-    data = load_folded_development(spark, data_dir)
-    return tuning.search(data, tuning.GAMMA_SWEEP).drop("setting", "c")
+    data = load_folded_development(spark, data_dir, scope)
+    return tuning.search(data, grid.settings()).drop("setting", "c")
 
 
-def class_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weight_search(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    weights: tuple[int, ...] = tuning.DEATH_WEIGHTS,
+) -> DataFrame:
     """Choose the weight of deaths by F1, showing what each weight costs in specificity."""
-    return tuning.death_weight_search(load_folded_development(spark, data_dir))
+    return tuning.death_weight_search(load_folded_development(spark, data_dir, scope), weights)
 
 
-def tuned_logreg_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_logreg_report(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), grid: Grid = LOGISTIC_SEARCH
+) -> DataFrame:
     """Choose the logistic setting by AUROC, refit it and give its test metrics."""
-    return tuning.tuned_report(load_folded_development(spark, data_dir), tuning.LOGISTIC_GRID)
+    return tuning.tuned_report(load_folded_development(spark, data_dir, scope), grid.settings())
 
 
 def tuned_rbf_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = Scope(),
+    grid: Grid = RBF_SEARCH,
 ) -> DataFrame:
     """Choose the kernel setting by AUROC, write the grid, refit and give the test metrics."""
-    data = load_folded_development(spark, data_dir)
-    results = materialize(tuning.search(data, tuning.RBF_GRID))
+    data = load_folded_development(spark, data_dir, scope)
+    results = materialize(tuning.search(data, grid.settings()))
     folder = output_folder(spark, output_dir, "tuned_rbf")
     write_csv(results.drop("setting"), f"{folder}/rbf_grid.csv", ["c", "gamma"])
-    return tuning.winner_report(data, tuning.RBF_GRID, results)
+    return tuning.winner_report(data, grid.settings(), results)
+
+
+def run_experiment_plan(
+    spark: SparkSession,
+    data_dir: str,
+    experiments: Sequence[Experiment] = DEFAULT_PLAN,
+    plan_file: str | None = None,
+) -> DataFrame:
+    """Tune, refit and test each experiment of a list, with its own cohort, target, grid and metric.
+
+    `plan_file` may give the list as a JSON array of objects for `Experiment.from_options`.
+    """
+    if plan_file:
+        experiments = list(map(Experiment.from_options, json.loads(Path(plan_file).read_text())))
+    return run_plan(*load_stays(spark, data_dir), experiments)

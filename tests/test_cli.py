@@ -3,6 +3,9 @@
 import pytest
 
 from stayrisk.cli import find_jobs, main
+from stayrisk.experiments.datasets import Scope
+from stayrisk.models.settings import Grid, Logistic
+from stayrisk.options import arguments_for
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -31,8 +34,21 @@ def test_options_reach_the_job(awkward_dir):
     command = ["run", "select_logreg", "--data", awkward_dir, "--set"]
     with pytest.raises(ValueError, match="Unknown metric 'recall'"):
         main([*command, "metric=recall"])
-    with pytest.raises(SystemExit, match="no option 'folds'"):
-        main([*command, "folds=3"])
+    with pytest.raises(SystemExit, match="no option 'solver'"):
+        main([*command, "solver=newton"])
+
+
+def test_options_have_the_types_of_what_they_set():
+    jobs = find_jobs()
+    texts = {"cohort": "debug", "folds": "3", "discover": "true"}
+    texts |= {"c_values": "10", "gammas": "1,0.5", "landmarks": "64"}
+    assert arguments_for(jobs["select_rbf"], texts) == {
+        "scope": Scope("debug", folds=3, discover=True),
+        "grid": Grid("rbf", (10,), gammas=(1, 0.5), landmarks=64),
+    }
+    for text, weights in {"1,5": (1, 5), "balanced": "balanced"}.items():
+        arguments = arguments_for(jobs["holdout_report"], {"c": "0.1", "class_weight": text})
+        assert arguments == {"model": Logistic("l1", 0.1, weights)}
 
 
 @pytest.mark.usefixtures("spark")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from stayrisk.models.settings import Grid
 from stayrisk.plans import heldout, models, searches
 from stayrisk.plans.features_sql import FEATURE_MATRIX, ONE_HOT, WINDOW_FEATURES
 from stayrisk.plans.ingestion_sql import READ_LABELS, READ_MEASUREMENTS
@@ -421,3 +422,12 @@ def test_tuned_rbf_report(spark, data_dir, tmp_path):
     values = {metric: row.metric_value for metric, row in found.items()}
     assert values == approx(brute_force.metrics(test.y, scores, True), abs=0.01)
     assert len((tmp_path / "rbf_grid.csv").read_text().split()) == 1 + len(RBF_GRID)
+
+
+@pytest.mark.parametrize("landmarks", [930, 240])
+def test_kernel_bounds_hold_with_more_rows_than_landmarks(spark, data_dir, landmarks):
+    assert len(development(data_dir)[0].y) > landmarks
+    grid = Grid("rbf", (1, 100), gammas=(0.1, 10, 100), landmarks=landmarks)
+    for row in searches.select_rbf(spark, data_dir, grid=grid).collect():
+        allowed = 0.15 if row.c > 1 else 0.05 if row.gamma > 0.1 else 0.005
+        assert_near_exact(row, rbf_auroc_summary(data_dir, row.c, row.gamma), allowed)

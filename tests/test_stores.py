@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     log_lines,
     stop_after_write,
+    write_tables,
 )
 
 SCHEMA = "key int, value string"
@@ -132,3 +133,47 @@ def test_a_refresh_picks_up_the_rest_of_an_open_month(spark, tmp_path):
     store.refresh(frame(spark, lines[:1], "measurements"))
     store.refresh(frame(spark, lines, "measurements"))
     assert_rows(store.read(), [(1, "max_HR", 90.0, 2, date(2024, 1, 1), date(2024, 1, 1))])
+
+
+def test_a_late_file_of_an_earlier_month_counts_even_after_a_stop(spark, tmp_path):
+    months = [datetime(2024, number, 15) for number in (1, 2, 3)]
+    lines = [(1, 5 + at, None, "HR", 70, month) for at, month in enumerate(months)]
+    store = MaximaStore(spark, str(tmp_path))
+    store.refresh(frame(spark, lines, "measurements"))
+    with_late = frame(spark, [*lines, (1, 9, None, "HR", 150, months[1])], "measurements")
+    with stop_after_write("ledger"), pytest.raises(Stopped):
+        store.refresh(with_late)
+    store.refresh(with_late)
+    assert_rows(store.read(), [(1, "max_HR", 150.0, 4, date(2024, 1, 1), date(2024, 2, 1))])
+    assert len(list(tmp_path.glob("batch-*202401-*"))) == 1
+
+
+def test_compaction_leaves_the_large_starting_table_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
+    store = MeasurementStore(spark, str(tmp_path))
+    columns = ["id DIV 100 record_id", "id pos", "sqrt(id) reading"]
+    columns += ["'01:00' elapsed", "'HR' var_name"]
+    store.start_from(spark.range(50_000).selectExpr(*columns))
+    for file_id in range(4):
+        file = file_id, f"{file_id % 2}.csv", NEW_YEAR, f"{HEADER}00:00,Age,{file_id}"
+        store.merge(Deliveries.from_bodies(frame(spark, [file], "log_files")))
+    assert 0 < spark.read.parquet(f"{tmp_path}/lines/snapshot-*").count() < 10
+    assert store.lines().count() == 50_000 - 200 + 2
+    assert_rows(store.lines().where("record_id < 2").select("reading"), [(2.0,), (3.0,)])
+
+
+def test_rescoring_again_or_with_older_files_changes_nothing(spark, tmp_path):
+    tables = {
+        "risk_models": [("model", "logistic", None)],
+        "model_terms": [("model", "Age", 0, 60, 61, 1)],
+        "measurements": [(key, 0, "00:00", "Age", 50, NEW_YEAR) for key in (1, 2)],
+    }
+    newer = (7, "1.csv", datetime(2024, 2, 1), HEADER + "00:00,Age,70")
+    expected = [
+        ("model", 1, 7, -10.0, 10.0, 1, "raised"),
+        ("model", 2, None, -10.0, -10.0, -1, "same"),
+    ]
+    for run, file in enumerate([newer, newer, (8, "1.csv", NEW_YEAR, HEADER)]):
+        data_dir = write_tables(tmp_path / str(run), tables | {"log_files": [file]})
+        assert_rows(ingestion.rescore_corrected_logs(spark, data_dir, str(tmp_path)), expected)
+    assert spark.read.parquet(f"{tmp_path}/risk_table/*").count() == 3

@@ -1,6 +1,7 @@
 """The study writes every report and repeats nothing after a stop."""
 
 import csv
+from dataclasses import replace
 
 import pytest
 
@@ -40,6 +41,11 @@ def test_experiments_can_be_limited_to_a_cohort(spark, awkward_dir, tmp_path):
     studied = [place for place, record in enumerate(records) if record.split]
     assert 15 < len(studied) and max(studied) < len(records) // 6
 
+    with pytest.raises(ValueError, match="different cohort"):
+        replace(limited, cohort=None).run()
+    with pytest.raises(ValueError, match="different measurements"):
+        replace(limited, lines=limited.lines.where("pos > 0")).run()
+
 
 def test_an_unknown_step_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown step"):
