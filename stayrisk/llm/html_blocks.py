@@ -29,6 +29,14 @@ ENDS = {
 # A block is described by this many tags and class words at most, those of the nearest ancestors.
 PATH_FEATURES = 48
 
+# The stems of words with which sites commonly name boilerplate. They share one more feature, so
+# that what is learnt about the frequent ones carries over to the rare ones.
+BOILERPLATE_STEMS = frozenset(
+    "ad ads adver alert banne bread comme conse cooki copyr discu foote gdpr login masth menu "
+    "modal nav navba navig newsl notic pagin popul popup promo recom relat repli reply share "
+    "sideb signu socia spons subsc widge".split()
+)
+
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -166,7 +174,11 @@ class _BlockParser(HTMLParser):
 def _classes(attrs: list) -> tuple[str, ...]:
     """The stems of the words in an element's class, id and role."""
     names = [value for name, value in attrs if value and name in ("class", "id", "role")]
-    return tuple(f"class:{word[:5].lower()}" for word in _CLASS_WORD.findall(" ".join(names)))
+    if not names:
+        return ()
+    stems = [word[:5].lower() for word in _CLASS_WORD.findall(" ".join(names))]
+    shared = () if BOILERPLATE_STEMS.isdisjoint(stems) else ("named_as_boilerplate",)
+    return (*shared, *(f"class:{stem}" for stem in stems))
 
 
 def _is_hidden(attrs: list) -> bool:
