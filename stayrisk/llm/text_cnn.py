@@ -17,7 +17,7 @@ from stayrisk.llm.ragged import Ragged, bounds_of, ranges, run_starts
 from stayrisk.llm.words import Words, mix
 
 SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
-PREFIX_BYTES = (4, 6)
+PREFIX_BYTES = (4, 5)
 
 # Filters run over this many words at a time, however long a text is.
 BLOCK_WORDS = 32_768
