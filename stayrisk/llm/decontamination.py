@@ -10,6 +10,7 @@ Words are runs of ASCII letters and digits and of non-ASCII characters, and A-Z
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +21,9 @@ from stayrisk.llm.corpus import id_and_text, text_key, whole_text, without
 from stayrisk.operators.joins import lookup_join
 from stayrisk.runtime import materialize, spread
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters with one table lookup, but ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,17 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
-def _shingles(width: Column) -> Column:
-    """A row with `pos` and `shingle` for each of the `words`; the last few are cut short."""
-    hashes = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, width)))
-    return F.posexplode(hashes).alias("pos", "shingle")
+def _shingles(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """In place of `words`, a row with the `shingle` of each `width` that starts at each `pos`."""
+    words, others = F.col("words"), rows.drop("words").columns
+    shifted = (F.slice(words, at + 1, F.size(words)).alias(f"w{at}") for at in range(max(widths)))
+    runs = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "run"))
+    hashes = (
+        F.when(F.col("width") == width, F.xxhash64(*(f"run.w{at}" for at in range(width))))
+        for width in widths
+    )
+    each_width = runs.withColumn("width", F.explode(F.lit(list(widths))))
+    return each_width.select(*others, "pos", "width", F.coalesce(*hashes).alias("shingle"))
 
 
 def _windows(items: DataFrame, overlap: Overlap) -> DataFrame:
@@ -102,22 +112,22 @@ def _windows(items: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Every `window` in every distinct text, with its `start` and `length` in words."""
-    distinct = windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    distinct = materialize(
+        windows.select("window")
+        .distinct()
+        .withColumn("words", F.split("window", " "))
+        .withColumn("length", F.size("words"))
+    )
+    own_width = F.least("length", F.lit(overlap.shingle))
+    widths = [width for (width,) in distinct.select(own_width).distinct().collect()] or [1]
     wanted = materialize(
-        distinct.withColumn("length", F.size("words"))
-        .withColumn("width", F.least("length", F.lit(overlap.shingle)))
-        .select("window", "length", "width", _shingles(F.col("width")))
-        .where("pos + width <= length")
+        _shingles(distinct, widths)
+        .where((F.col("width") == own_width) & F.expr("pos + width <= length"))
         .withColumnRenamed("pos", "offset")
     )
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
     texts = spread(docs.select(whole_text().alias("text"))).select(text_key(), "text")
-    shingles = (
-        texts.select("text_key", _words())
-        .withColumn("n_words", F.size("words"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .select("text_key", "n_words", _shingles(F.col("width")))
-    )
+    words = texts.select("text_key", _words()).withColumn("n_words", F.size("words"))
+    shingles = _shingles(words, widths).drop("width")
     candidates = materialize(
         lookup_join(shingles, _prefixes(wanted, shingles), ["shingle"])
         .select("text_key", "n_words", "pos", F.inline("places"))
