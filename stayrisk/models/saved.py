@@ -11,9 +11,8 @@ from stayrisk.functions.readings import is_finite
 from stayrisk.models.kernel import kernel_scores
 from stayrisk.models.settings import RbfRidge
 from stayrisk.operators.features import max_feature_names
-from stayrisk.operators.joins import Items, lookup_join
+from stayrisk.operators.joins import lookup_join, repeater
 from stayrisk.operators.matrix import Matrix
-from stayrisk.runtime import materialize
 
 LOGISTIC, RIDGE, RBF = "logistic", "ridge", "rbf"
 
@@ -34,7 +33,7 @@ class SavedLinearModels:
     ) -> None:
         self._features = features
         chosen = models.where(F.col("family").isin(*families))
-        self._models = Items.of(materialize(_with_terms(chosen, terms, features)), "model_name")
+        self._under_each_model = repeater(_with_terms(chosen, terms, features), "model_name")
 
     def score(self, matrix: Matrix, keys: Sequence[str] = ("record_id",)) -> DataFrame:
         """Per model and row: `model_name`, the row's `keys`, `risk_score` and `label`."""
@@ -66,7 +65,7 @@ class SavedLinearModels:
 
     def _with_models(self, matrix: Matrix, keys: Sequence[str]) -> DataFrame:
         x = Matrix(matrix.rows, self._features).vector().alias("x")
-        return self._models.for_each_of(matrix.rows.select(*keys, x))
+        return self._under_each_model(matrix.rows.select(*keys, x))
 
 
 def usable_models(models: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from stayrisk.operators.ordering import Ranges
 from stayrisk.runtime import materialize, slice_count
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+LITERAL_SHARE = 1 / 64
 HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 2_000
 PUSHED_RECORDS = 5_000
@@ -21,13 +20,13 @@ PUSHED_RECORDS = 5_000
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table is small enough to send to every executor."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Measure whether a table is within a `share` of what may be sent to every executor."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | ArrayType | StructType):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= share * BROADCAST_BYTES
 
 
 def lookup_join(
@@ -71,29 +70,26 @@ def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
     return is_one_of(hashed, [row.key for row in heaviest])
 
 
-@dataclass(frozen=True)
-class Items:
-    """A numbered table, for results such as "each record under each model"."""
+def repeater(items: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives every row once per item, as for "each record under each model".
 
-    _numbered: DataFrame
-    _count: int
+    Items that are measured to be tiny become a literal. Otherwise they are numbered by the unique
+    string column `name` and each row looks up every number, so no task sees more than its share.
+    """
+    items = materialize(items)
+    if fits_broadcast(items, LITERAL_SHARE):
+        listed = items.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
+        literal = F.from_json(F.lit(listed), ArrayType(items.schema))
+        return lambda rows: rows.select("*", F.inline(literal))
 
-    @classmethod
-    def of(cls, items: DataFrame, name: str) -> Self:
-        """Number items that are unique in the string column `name`."""
-        numbered = Ranges.of_digest(items, F.sha2(name, 256)).numbered("_item")
-        numbered = materialize(numbered.drop("_item_total"))
-        return cls(numbered, numbered.count())
+    numbered = Ranges.of_digest(items, F.sha2(name, 256)).numbered("_item")
+    numbered = materialize(numbered.drop("_item_total"))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(max(numbered.count(), 1)).cast("long")))
 
-    def for_each_of(self, rows: DataFrame) -> DataFrame:
-        """Give every row once per item.
+    def repeat(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.withColumn("_item", numbers), numbered, ["_item"]).drop("_item")
 
-        Each row looks up every number, so neither side has to be small and no task sees more than
-        its share.
-        """
-        numbers = F.sequence(F.lit(1), F.lit(max(self._count, 1)).cast("long"))
-        repeated = rows.withColumn("_item", F.explode(numbers))
-        return lookup_join(repeated, self._numbered, ["_item"]).drop("_item")
+    return repeat
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from stayrisk.functions.labels import MORTALITY_30D
 from stayrisk.functions.readings import is_finite
 from stayrisk.functions.text import matches, unquoted_field, without_trailing_cr
 from stayrisk.operators.cohorts import HOLDOUT, cohort_members, holdout_size, labelled
-from stayrisk.operators.joins import Items, complete, lookup_join
+from stayrisk.operators.joins import complete, lookup_join, repeater
 from stayrisk.operators.metrics import TIE_DECIMALS, evaluate
 from stayrisk.operators.ordering import Ranges
 from stayrisk.runtime import materialize
@@ -43,7 +43,7 @@ def holdout_lines(scores: DataFrame, scorers: DataFrame, outcomes: DataFrame) ->
     """Per scorer, one `line_no` for every held-out record; what is not predicted stays null."""
     holdout = cohort_members(outcomes, [HOLDOUT])
     places = holdout.select("record_id", (F.col("cohort_pos") + 1).alias("line_no"))
-    slots = Items.of(scorers, "scorer").for_each_of(places)
+    slots = places.transform(repeater(scorers, "scorer"))
     lines = slots.join(latest_scores(scores), list(SCORE_KEY), "left")
     return lines.withColumn("risk_score", F.when(is_finite("risk_score"), F.col("risk_score")))
 

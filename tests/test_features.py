@@ -85,9 +85,18 @@ def test_names_may_hold_any_character(spark, feature_set):
     assert column(fit_scaler(raw).apply(raw), f"max_{name}") == [0, 0.5, 1, 0.5]
 
 
+@pytest.mark.parametrize("feature_set", ["max", "window"])
+def test_names_that_would_share_a_column_stay_apart(spark, feature_set):
+    names = ["y", "max_HR", "", "", "", "HR", "hr"]
+    lines = log_lines(spark, {1: [("01:00", name, pos) for pos, name in enumerate(names)]})
+    records = frame(spark, [(1, -1)], "record_id bigint, y int")
+    row = raw_features(lines, records, feature_set, Variables.from_logs(lines)).rows.first()
+    assert [row[name] for name in ("y", "y'", "max_HR''", "max_HR", "max_hr'")] == [-1, 0, 1, 5, 6]
+
+
 def test_unusable_choices_are_refused(lines):
-    with pytest.raises(ValueError, match="case"):
-        Variables(series=("HR", "hr"))
+    with pytest.raises(ValueError, match="do not fit"):
+        Variables(series=tuple(map(str, range(1000))))
     with pytest.raises(ValueError, match="feature set"):
         extract(lines, "sum")
     with pytest.raises(ValueError, match="filling"):
