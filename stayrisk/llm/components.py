@@ -10,6 +10,9 @@ from stayrisk.operators.joins import lookup_join
 from stayrisk.runtime import materialize, shared_folder
 from stayrisk.sources.filesystem import FileSystem
 
+# The graph is usually far smaller than the corpus for which the session's shuffles are sized.
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (`a`, `b`), every `node` that can reach a smaller one, and the least as `root`.
@@ -21,17 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS hi", "least(a, b) AS lo")
     edges = materialize(edges)
+    tasks = 1 + edges.count() // EDGES_PER_TASK
     # Rounds are written as tables: through checkpoints, size estimates would square every round.
     with FileSystem(spark, shared_folder(spark)).staging_folder() as rounds:
         for number in count():
-            parents = materialize(edges.groupBy("hi").agg(F.min("lo"), F.count("*").alias("n")))
+            edges = edges.coalesce(tasks)
+            parents = edges.groupBy("hi").agg(F.min("lo"), F.count("*").alias("n"))
+            parents = materialize(parents.coalesce(tasks))
             joined = lookup_join(edges, parents.toDF("hi", "above_hi", "n"), ["hi"])
             joined = lookup_join(joined, parents.drop("n").toDF("lo", "above_lo"), ["lo"], "left")
             if not joined.where("n > 1 OR above_lo IS NOT NULL").count():
                 return parents.drop("n").toDF("node", "root")
             a, b = F.expr("IF(lo = above_hi, hi, above_hi)"), F.coalesce("above_lo", "lo")
             moved = joined.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-            edges = store(moved.where("hi != lo").distinct(), f"{rounds}/{number}")
+            edges = store(moved.where("hi != lo").distinct().coalesce(tasks), f"{rounds}/{number}")
 
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

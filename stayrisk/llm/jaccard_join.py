@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.components import connected_components, with_root
 from stayrisk.llm.corpus import boxed, whole_text
-from stayrisk.llm.ragged import Batches
+from stayrisk.llm.ragged import Batches, run_starts
 from stayrisk.llm.rtree import RTree, WeightedSets, reaches
 from stayrisk.llm.shingle_sets import describe_sets, shared_tokens
 from stayrisk.operators.joins import lookup_join
@@ -292,15 +292,17 @@ def _paged(sets: DataFrame, pages: DataFrame, keys: list[str]) -> DataFrame:
 def _bounding_boxes(sets: DataFrame) -> DataFrame:
     """Each branch's upper `corner`, smallest `size` and number of `pages`."""
 
-    def with_points(batches: Batches) -> Batches:
+    def partial_corners(batches: Batches) -> Batches:
         for batch in batches:
-            points = pa.array(list(WeightedSets.from_batch(batch).points), pa.list_(pa.int32()))
-            yield pa.record_batch({"branch": batch["branch"], "point": points})
+            starts = run_starts(*map(np.asarray, batch["branch"].flatten()))
+            corners = np.maximum.reduceat(WeightedSets.from_batch(batch).points, starts)
+            yield pa.record_batch({"branch": batch["branch"].take(starts), "corner": list(corners)})
 
-    schema = sets.select("branch", F.lit(None).cast("array<int>").alias("point")).schema
+    schema = sets.select("branch", F.lit(None).cast("array<int>").alias("corner")).schema
     corners = (
-        sets.mapInArrow(with_points, schema)
-        .select("branch", F.posexplode("point"))
+        sets.sortWithinPartitions("branch")
+        .mapInArrow(partial_corners, schema)
+        .select("branch", F.posexplode("corner"))
         .groupBy("branch", "pos")
         .agg(F.max("col").alias("count"))
         .groupBy("branch")

@@ -31,7 +31,7 @@ COMMON_IN_BATCH = 12
 MAX_COMMON = 200_000
 
 BUCKETS = "bucket bigint, shingles binary, set_ids binary"
-TOKENS = "set_id bigint, n_sets bigint, token bigint, weight bigint"
+TOKEN = "n_sets bigint, token bigint, weight bigint"
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -53,22 +53,25 @@ def shared_tokens(
     entries = described.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_width(docs.sparkSession), entries // BUCKET_ENTRIES)
 
-    rare = (
+    lists = (
         texts.mapInArrow(partial(_deal, width, common, buckets), BUCKETS)
         .groupBy("bucket")
-        .applyInArrow(_tokens_of_bucket, TOKENS)
-    )
-    tokens = rare.unionByName(_common_tokens(texts, width, common)) if len(common) else rare
-    return materialize(
-        tokens.repartition("set_id")
+        .applyInArrow(_tokens_of_bucket, f"set_id bigint, {TOKEN}")
+        .repartition("set_id")
         .groupBy("set_id", "n_sets", "token")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("set_id")
-        .agg(
-            F.sum("weight").alias("shared"),
-            F.sort_array(F.collect_list(F.struct("n_sets", "token", "weight"))).alias("tokens"),
-        )
-        .join(described.groupBy("set_id").agg(F.max("size").alias("size")), "set_id")
+        .agg(F.collect_list(F.struct("n_sets", "token", "weight")).alias("tokens"))
+    )
+    if len(common):
+        both = F.flatten(F.array_compact(F.array("tokens", "common")))
+        lists = lists.join(_common_tokens(texts, width, common), "set_id", "full")
+        lists = lists.select("set_id", both.alias("tokens"))
+
+    shared = F.aggregate("tokens.weight", F.lit(0).cast("long"), lambda total, n: total + n)
+    return materialize(
+        lists.join(described.groupBy("set_id").agg(F.max("size").alias("size")), "set_id")
+        .select("set_id", "size", shared.alias("shared"), F.sort_array("tokens").alias("tokens"))
         .where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
     )
 
@@ -109,7 +112,7 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Array:
 
 
 def _common_tokens(texts: DataFrame, width: int, common: pa.Array) -> DataFrame:
-    """The tokens of the common shingles, whose sets are aggregated but never gathered."""
+    """Each set's `common` tokens. The sets of such a shingle are aggregated but never gathered."""
 
     def find(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -120,16 +123,36 @@ def _common_tokens(texts: DataFrame, width: int, common: pa.Array) -> DataFrame:
             lists = pa.ListArray.from_arrays(np.append(starts, len(shingles)), shingles)
             yield pa.record_batch({"set_id": set_ids[starts], "shingles": lists})
 
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            lists = batch["shingles"]
+            shingles, which = np.unique(lists.flatten(), return_inverse=True)
+            names = np.zeros_like(shingles)
+            np.bitwise_xor.at(names, which, batch["set_id"].take(lists.value_parent_indices()))
+            yield pa.record_batch({"shingle": shingles, "n": np.bincount(which), "name": names})
+
     found = materialize(texts.mapInArrow(find, "set_id bigint, shingles array<bigint>").distinct())
-    entries = found.select("set_id", F.explode("shingles").alias("shingle"))
-    # One shingle stands for each token, so this has MAX_COMMON rows at most.
-    tokens = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("n_sets"), F.bit_xor("set_id").alias("token"))
+    # One shingle stands for each token, so there are MAX_COMMON of them at most.
+    known = (
+        found.mapInArrow(count, "shingle bigint, n bigint, name bigint")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n_sets"), F.bit_xor("name").alias("token"))
         .groupBy("n_sets", "token")
-        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight"), F.min("shingle").alias("shingle"))
+        .toArrow()
     )
-    return entries.join(F.broadcast(tokens), "shingle").drop("shingle")
+    *fields, stand_ins = (column.combine_chunks() for column in known.columns)
+    tokens = pa.StructArray.from_arrays(fields, known.column_names[:-1])
+
+    def translate(batches: Batches) -> Batches:
+        for batch in batches:
+            which = pc.index_in(batch["shingles"].flatten(), stand_ins)
+            rows = batch["shingles"].value_parent_indices().filter(which.is_valid())
+            bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(bounds, tokens.take(which.drop_null()))
+            yield pa.record_batch({"set_id": batch["set_id"], "common": lists})
+
+    return found.mapInArrow(translate, f"set_id bigint, common array<struct<{TOKEN}>>")
 
 
 def _deal(width: int, common: pa.Array, buckets: int, batches: Batches) -> Batches:
