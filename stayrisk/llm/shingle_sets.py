@@ -22,15 +22,15 @@ from stayrisk.llm.ragged import Batches, Ragged, run_starts, small_batches
 from stayrisk.llm.words import mix, shingle_sets
 from stayrisk.runtime import materialize, shuffle_width, spread
 
-# One task holds about this many (shingle, set) pairs at a time.
-BUCKET_ENTRIES = 1_000_000
+# One task holds up to about this many (shingle, set) pairs at a time.
+BUCKET_ENTRIES = 1_500_000
 
 # A shingle is common if this many sets of one batch hold it. The commonest are counted by partial
 # aggregates instead of meeting in a bucket. Which way a shingle goes changes no result.
 COMMON_IN_BATCH = 12
 MAX_COMMON = 200_000
 
-BUCKETS = "bucket bigint, shingles binary, set_ids binary"
+BUCKETS = "bucket int, shingles binary, set_ids binary"
 TOKEN = "n_sets bigint, token bigint, weight bigint"
 
 
@@ -51,10 +51,12 @@ def shared_tokens(
     texts = spread(id_and_text(docs).select("text"))
     common = _common_shingles(texts, width)
     entries = described.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_width(docs.sparkSession), entries // BUCKET_ENTRIES)
+    tasks = shuffle_width(docs.sparkSession)
+    buckets = tasks * (1 + entries // (tasks * BUCKET_ENTRIES))
 
     lists = (
         texts.mapInArrow(partial(_deal, width, common, buckets), BUCKETS)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_tokens_of_bucket, f"set_id bigint, {TOKEN}")
         .repartition("set_id")
@@ -166,7 +168,7 @@ def _deal(width: int, common: pa.Array, buckets: int, batches: Batches) -> Batch
         bounds = np.append(starts, len(order))
         yield pa.record_batch(
             {
-                "bucket": bucket[order[starts]].astype(np.int64),
+                "bucket": bucket[order[starts]].astype(np.int32),
                 "shingles": Ragged(shingles[rare[order]], bounds).to_binary(),
                 "set_ids": Ragged(set_ids[rare[order]], bounds).to_binary(),
             }
