@@ -1,42 +1,21 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Links are found by count-vector R-trees (`rtree`) and verified exactly. One tree over a whole corpus
-would prune too little, so the sets are first divided, without losing a link:
-
-1. Similar sets share one of their rarest tokens. Sets connected in that way form a *region*, and
-   no link leaves its region.
-2. A region that fits a *page* is joined by one task. The upper level of the tree of a larger region
-   is a table of *branches* with their bounding boxes, which Spark joins and prunes by the same bound
-   as the tasks do. Each task then joins one page of a branch with one page of another.
-3. When only components are wanted, the sets of a large region are first joined with a few central
-   ones. A mass of near copies thereby becomes one branch, within which nothing more is compared.
-
-Work is linear in the corpus, except for sets of one region that are neither connected nor told
-apart by their boxes: those are compared page by page, in parallel.
+`shingle_sets` reduces the corpus to its distinct sets. Count-vector R-trees (`rtree`), spread over
+the cluster by `tree_join`, find and verify the links among them.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.llm.components import connected_components, with_root
 from stayrisk.llm.corpus import boxed, whole_text
-from stayrisk.llm.ragged import Batches, run_starts
-from stayrisk.llm.rtree import RTree, WeightedSets, reaches
 from stayrisk.llm.shingle_sets import describe_sets, shared_tokens
+from stayrisk.llm.tree_join import TreeJoin
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize, shuffle_width
-
-# The size of a page, in tokens. A set counts for at least SET_TOKENS, which covers its point.
-PAGE_TOKENS = 250_000
-SET_TOKENS = 128
-
-# The sizes in a branch of unconnected sets differ by at most this factor.
-BAND_RATIO = 1.15
+from stayrisk.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +23,7 @@ class Similarity:
     """When two texts link: their sets of `width`-word shingles reach the Jaccard `threshold`.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text with fewer words has them
-    all as its one shingle. A null text, or one without words, has no shingle and links with nothing.
+    all as its one shingle. A null text, or one without words, has none and links with nothing.
     """
 
     width: int = 5
@@ -69,7 +48,7 @@ def similar_pairs(
     """
     described = describe_sets(docs, similarity.width)
     members = described.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
-    return _Join(similarity, all_links=True).links(docs, described), members
+    return _links(docs, described, similarity, all_links=True), members
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -125,188 +104,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     described = describe_sets(docs, similarity.width)
-    links = _Join(similarity, all_links=False).links(docs, described)
+    links = _links(docs, described, similarity, all_links=False)
     return materialize(with_root(described, connected_components(links), "set_id", "class"))
 
 
-def _cost() -> Column:
-    return F.greatest(F.size("tokens"), F.lit(SET_TOKENS))
-
-
-@dataclass(frozen=True)
-class _Join:
-    """Finds all links between sets, or just enough of them to give the same components."""
-
-    similarity: Similarity
-    all_links: bool
-
-    def links(self, docs: DataFrame, described: DataFrame) -> DataFrame:
-        sets = shared_tokens(docs, described, self.similarity.width, self.similarity.ratio)
-        centres = self._centres(sets)
-        regions = connected_components(centres.selectExpr("set_id AS a", "centre AS b"))
-        sets = with_root(sets, regions, "set_id", "region")
-        costs = sets.groupBy("region").agg(F.sum(_cost()).alias("cost"))
-        large = materialize(costs.where(F.col("cost") > PAGE_TOKENS).select("region"))
-
-        small = lookup_join(sets, large, ["region"], "left_anti")
-        links = self._join_tiles(small.withColumn("side", F.lit("both")), ["region"])
-        if large.isEmpty():
-            return links
-        sets = lookup_join(sets, large, ["region"], "left_semi")
-        if self.all_links:
-            sets = sets.withColumn("label", F.col("set_id"))
-        else:
-            first_links = materialize(self._links_to_centres(sets, centres))
-            sets = with_root(sets, connected_components(first_links), "set_id", "label")
-            links = links.unionByName(first_links)
-        return links.unionByName(self._links_across_branches(sets))
-
-    def _centres(self, sets: DataFrame) -> DataFrame:
-        """Tie each set to the central set of every token in its prefix.
-
-        The prefix ends where the remaining tokens alone could not reach the threshold. The central
-        set of a token is the one in which most remains from that token on.
-        """
-        ratio = self.similarity.ratio
-
-        def prefixes(batches: Batches) -> Batches:
-            for batch in batches:
-                tokens = batch["tokens"].flatten()
-                row = batch["tokens"].value_parent_indices().to_numpy()
-                weights, sizes = tokens.field("weight").to_numpy(), batch["size"].to_numpy()[row]
-                rest = np.cumsum(batch["shared"].to_numpy())[row] - np.cumsum(weights) + weights
-                columns = [batch["set_id"].take(row), *tokens.flatten()[:2], rest / sizes]
-                entries = pa.record_batch(columns, ["set_id", "n_sets", "token", "rest"])
-                yield entries.filter(rest * ratio.denominator >= sizes * ratio.numerator)
-
-        schema = "set_id bigint, n_sets bigint, token bigint, rest double"
-        entries = materialize(sets.mapInArrow(prefixes, schema))
-        central = entries.groupBy("token").agg(
-            F.max(F.struct("rest", "set_id"))["set_id"].alias("centre"), F.count("*").alias("n")
-        )
-        return materialize(
-            lookup_join(entries, materialize(central.where("n > 1")), ["token"])
-            .where("set_id != centre")
-            .groupBy("set_id", "centre")
-            .agg(F.sum("n").alias("pull"))
-        )
-
-    def _links_to_centres(self, sets: DataFrame, centres: DataFrame) -> DataFrame:
-        """Join each centre with the sets that it pulls most, a page of them at a time."""
-        nearest = centres.groupBy("set_id").agg(
-            F.max(F.struct("pull", "centre"))["centre"].alias("centre")
-        )
-        followers = sets.join(nearest, "set_id")
-        pages = materialize(followers.groupBy("centre").agg(_page_count()))
-        followers = _paged(followers, pages, ["centre"]).withColumn("side", F.lit("right"))
-        leaders = (
-            sets.withColumn("centre", F.col("set_id"))
-            .join(pages, "centre")
-            .withColumns({"page": _each_page("pages"), "side": F.lit("left")})
-        )
-        return self._join_tiles(followers.unionByName(leaders), ["centre", "page"])
-
-    def _links_across_branches(self, sets: DataFrame) -> DataFrame:
-        """Connected sets that fill half a page are a branch; the others are branched by size."""
-        costs = sets.groupBy("label").agg(F.sum(_cost()).alias("connected"))
-        connected = materialize(costs.where(F.col("connected") > PAGE_TOKENS // 2))
-        is_connected = F.col("connected").isNotNull()
-        name = F.when(is_connected, F.col("label")).otherwise(F.floor(F.log(BAND_RATIO, "size")))
-        branch = F.struct("region", is_connected.alias("is_connected"), name.alias("name"))
-        sets = lookup_join(sets, connected, ["label"], "left")
-        sets = materialize(sets.select(branch.alias("branch"), "set_id", "label", "size", "tokens"))
-
-        branches = _bounding_boxes(sets)
-        tiles = (
-            self._branch_pairs(branches)
-            .withColumn("left_page", _each_page("left.pages"))
-            .repartition("left.branch", "right.branch", "left_page")
-            .withColumn("right_page", _each_page("right.pages"))
-            .where("left.branch != right.branch OR left_page <= right_page")
-            .selectExpr(
-                "struct(left.branch AS branch, left_page AS page) AS left",
-                "struct(right.branch AS branch, right_page AS page) AS right",
-            )
-        )
-        wanted = tiles.select("*", F.inline(F.array_distinct(F.array("left", "right"))))
-        side = "CASE WHEN left = right THEN 'both' WHEN left = (branch, page) THEN 'left' ELSE 'right' END"
-        members = _paged(sets, branches.select("branch", "pages"), ["branch"])
-        members = members.join(wanted, ["branch", "page"]).withColumn("side", F.expr(side))
-        return self._join_tiles(members, ["left", "right"])
-
-    def _branch_pairs(self, branches: DataFrame) -> DataFrame:
-        """The `left` and `right` branches of a region whose boxes leave room for a new link."""
-        left, right = (
-            branches.select("branch.region", F.struct("*").alias(side)) for side in ("left", "right")
-        )
-        minima = F.zip_with("left.corner", "right.corner", lambda one, other: F.least(one, other))
-        at_most = F.aggregate(minima, F.lit(0).cast("long"), lambda total, count: total + count)
-        return (
-            left.join(right, "region")
-            .where("left.branch < right.branch OR left.branch = right.branch AND NOT left.branch.is_connected")
-            .where(reaches(at_most, F.col("left.size"), F.col("right.size"), self.similarity.ratio))
-        )
-
-    def _join_tiles(self, members: DataFrame, tile: list[str]) -> DataFrame:
-        """In each tile, search a tree of the sets of the right `side` for those of the left."""
-        label = F.col("label" if "label" in members.columns else "set_id").alias("label")
-        return (
-            members.select(*tile, "side", "set_id", label, "size", "tokens")
-            .repartition(shuffle_width(members.sparkSession), *tile)
-            .groupBy(*tile)
-            .applyInArrow(lambda table: self._join_tile(table), "a bigint, b bigint, jaccard double")
-        )
-
-    def _join_tile(self, table: pa.Table) -> pa.Table:
-        batch = table.sort_by("set_id").combine_chunks().to_batches()[0]
-        sets, side = WeightedSets.from_batch(batch), batch["side"].to_numpy(zero_copy_only=False)
-        set_ids, labels = batch["set_id"].to_numpy(), batch["label"].to_numpy().copy()
-        is_open, links = side != "left", []
-        if is_open.any():
-            tree = RTree(sets, np.flatnonzero(is_open), self.similarity.ratio)
-            for row in np.flatnonzero(side != "right"):
-                is_open[row] = False
-                others, jaccard = tree.similar_to(row, is_open & (labels != labels[row]))
-                if not self.all_links and len(others):
-                    merged, one_each = np.unique(labels[others], return_index=True)
-                    others, jaccard = others[one_each], jaccard[one_each]
-                    labels[np.isin(labels, merged)] = labels[row]
-                if len(others):
-                    links.append([np.full(len(others), set_ids[row]), set_ids[others], jaccard])
-        schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
-        return pa.table(list(map(np.concatenate, zip(*links))) or [[], [], []], schema=schema)
-
-
-def _page_count() -> Column:
-    return F.ceil(F.sum(_cost()) / PAGE_TOKENS).alias("pages")
-
-
-def _each_page(pages: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(pages) - 1))
-
-
-def _paged(sets: DataFrame, pages: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup_join(sets, pages, keys).withColumn("page", F.pmod("set_id", "pages"))
-
-
-def _bounding_boxes(sets: DataFrame) -> DataFrame:
-    """Each branch's upper `corner`, smallest `size` and number of `pages`."""
-
-    def partial_corners(batches: Batches) -> Batches:
-        for batch in batches:
-            starts = run_starts(*map(np.asarray, batch["branch"].flatten()))
-            corners = np.maximum.reduceat(WeightedSets.from_batch(batch).points, starts)
-            yield pa.record_batch({"branch": batch["branch"].take(starts), "corner": list(corners)})
-
-    schema = sets.select("branch", F.lit(None).cast("array<int>").alias("corner")).schema
-    corners = (
-        sets.sortWithinPartitions("branch")
-        .mapInArrow(partial_corners, schema)
-        .select("branch", F.posexplode("corner"))
-        .groupBy("branch", "pos")
-        .agg(F.max("col").alias("count"))
-        .groupBy("branch")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "count")))["count"].alias("corner"))
-    )
-    sizes = sets.groupBy("branch").agg(F.min("size").alias("size"), _page_count())
-    return materialize(sizes.join(corners, "branch"))
+def _links(
+    docs: DataFrame, described: DataFrame, similarity: Similarity, all_links: bool
+) -> DataFrame:
+    sets = shared_tokens(docs, described, similarity.width, similarity.ratio)
+    return TreeJoin(similarity.ratio, all_links).links(sets)

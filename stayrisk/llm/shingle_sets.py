@@ -25,9 +25,11 @@ from stayrisk.runtime import materialize, shuffle_width, spread
 # One task holds up to about this many (shingle, set) pairs at a time.
 BUCKET_ENTRIES = 1_500_000
 
-# A shingle is common if this many sets of one batch hold it. The commonest are counted by partial
-# aggregates instead of meeting in a bucket. Which way a shingle goes changes no result.
-COMMON_IN_BATCH = 12
+# A shingle is common if it is sighted this often, in one batch or among every SIGHTING_STRIDE-th
+# entry of the corpus. The commonest are counted by partial aggregates instead of meeting in a
+# bucket. Which way a shingle goes changes no result.
+COMMON_SIGHTINGS = 12
+SIGHTING_STRIDE = 2048
 MAX_COMMON = 200_000
 
 BUCKETS = "bucket int, shingles binary, set_ids binary"
@@ -102,14 +104,22 @@ def _is_among(shingles: np.ndarray, common: pa.Array) -> np.ndarray:
 
 
 def _common_shingles(texts: DataFrame, width: int) -> pa.Array:
-    def count(batches: Batches) -> Batches:
+    def sight(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            shingles, counts = np.unique(_entries(batch, width)[0], return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pa.record_batch({"shingle": shingles[often].view(np.int64), "n": counts[often]})
-
-    counts = texts.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle")
-    commonest = counts.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MAX_COMMON)
+            entries = shingle_sets(batch["text"], width).values.view(np.int64)
+            shingles, counts = np.unique(entries, return_counts=True)
+            often, strided = counts >= COMMON_SIGHTINGS, entries[::SIGHTING_STRIDE]
+            yield pa.record_batch({"shingle": shingles[often], "n": counts[often]})
+            yield pa.record_batch({"shingle": strided, "n": np.ones_like(strided)})
+
+    commonest = (
+        texts.mapInArrow(sight, "shingle bigint, n bigint")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= COMMON_SIGHTINGS)
+        .orderBy(F.desc("n"), "shingle")
+        .limit(MAX_COMMON)
+    )
     return commonest.toArrow()["shingle"].combine_chunks()
 
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayrisk.llm import jaccard_join, jobs, shingle_sets
+from stayrisk.llm import jobs, shingle_sets, tree_join
 from stayrisk.llm.components import connected_components
 from stayrisk.llm.jaccard_join import (
     Similarity,
@@ -74,8 +74,8 @@ def tangled_corpus():
 
 @pytest.fixture
 def small_pages(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PAGE_TOKENS", 12 * jaccard_join.SET_TOKENS)
-    monkeypatch.setattr(shingle_sets, "COMMON_IN_BATCH", 5)
+    monkeypatch.setattr(tree_join, "PAGE_TOKENS", 12 * tree_join.SET_TOKENS)
+    monkeypatch.setattr(shingle_sets, "COMMON_SIGHTINGS", 5)
     monkeypatch.setattr(shingle_sets, "MAX_COMMON", 70)
 
 
