@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.corpus import id_and_text, text_key, whole_text, without
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize, spread
+from stayrisk.runtime import materialize
 
 # Java tests listed characters with one table lookup, but ranges one after the other.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -54,16 +54,16 @@ def find_contamination(
     """
     windows = _windows(items, overlap)
     found = _occurrences(docs, windows, overlap)
-    # Either side may have a hot window; adaptive execution splits such a join.
+    owners = materialize(windows.groupBy("window").agg(F.collect_list("item_id").alias("owners")))
     item_ids = (
-        found.select("text_key", "window")
-        .join(windows, "window")
+        lookup_join(found, owners, ["window"])
+        .select("text_key", F.explode_outer("owners").alias("item_id"))
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     hits = materialize(_coverage(found).drop("n_words").join(item_ids, "text_key"))
     n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
-    rows = spread(id_and_text(docs)).select("doc_id", n_words, text_key())
+    rows = id_and_text(docs).select("doc_id", n_words, text_key())
     return (
         lookup_join(rows, hits, ["text_key"], "left")
         .withColumn("n_hit", F.zeroifnull("n_hit"))
@@ -125,7 +125,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataF
         .where((F.col("width") == own_width) & F.expr("pos + width <= length"))
         .withColumnRenamed("pos", "offset")
     )
-    texts = spread(docs.select(whole_text().alias("text"))).select(text_key(), "text")
+    texts = docs.select(text_key(), "text")
     words = texts.select("text_key", _words()).withColumn("n_words", F.size("words"))
     shingles = _shingles(words, widths).drop("width")
     candidates = materialize(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stayrisk.functions.literals import sql_name
 from stayrisk.llm.corpus import boxed, id_and_text, store, text_key, whole_text
 from stayrisk.operators.joins import fits_broadcast, lookup_join
-from stayrisk.runtime import materialize, spread
+from stayrisk.runtime import materialize
 
 
 class Entity(NamedTuple):
@@ -125,7 +125,7 @@ def sanitise(
 
 def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     """The ordered spans of each text that has any. `covered_to` is how far earlier ones reach."""
-    texts = spread(docs.select(whole_text().alias("text")))
+    texts = docs.select(whole_text().alias("text"))
     carriers = store(
         texts.where(_has_entity())
         .groupBy(text_key())
