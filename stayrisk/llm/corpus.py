@@ -1,12 +1,17 @@
 """Reading corpus tables, and carrying results per text back to the rows that hold the text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import output_folder
+from stayrisk.runtime import output_folder, spread
 from stayrisk.sources.filesystem import escape_glob
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `documents`, `labels`, `benchmark` or `pages` of a data folder."""
@@ -24,6 +29,18 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(doc_id, whole_text().alias("text"), *others)
 
 
+def map_texts(texts: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over all cores.
+
+    Unless the session has its own limit, it gets a low one for Arrow batches: each is copied
+    several times outside the heap, which at Spark's default costs hundreds of megabytes per core.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, "4m")
+    return spread(texts).mapInArrow(work, schema)
+
+
 def text_key() -> Column:
     """A 128-bit name for a text. Results are keyed by it, so copies are worked on once."""
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("text_key")

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import sql_name
-from stayrisk.llm.corpus import bounded_sample, whole_text
+from stayrisk.llm.corpus import bounded_sample, map_texts, whole_text
 from stayrisk.llm.crf import ChainCrf
 from stayrisk.llm.html_blocks import leaf_blocks
 from stayrisk.llm.ragged import Batches, small_batches
-from stayrisk.runtime import spread
 
 
 def train_extractor(
@@ -49,7 +48,7 @@ def extract_main_text(
     """
     own_names = [f"kept_{number}" for number in range(len(keep))]
     rows = pages.select(*map(sql_name, keep), whole_text("html")).toDF(*own_names, "text")
-    return spread(rows).mapInArrow(partial(_extract, model), rows.schema).toDF(*keep, "text")
+    return map_texts(rows, partial(_extract, model), rows.schema).toDF(*keep, "text")
 
 
 def _extract(model: ChainCrf, batches: Batches) -> Batches:

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import small_table
-from stayrisk.llm.corpus import boxed, id_and_text, store
+from stayrisk.llm.corpus import boxed, id_and_text, map_texts, store
 from stayrisk.llm.packing_plan import Bins, plan_bins
 from stayrisk.llm.ragged import Batches, Ragged, bounds_of, ranges, small_batches
 from stayrisk.llm.tokenizer import Vocabulary
 from stayrisk.operators.ordering import Ranges
-from stayrisk.runtime import spread
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 SLOTS = (
@@ -37,7 +36,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     text is one piece with just the end id, and every repeated row gives its own pieces.
     """
     cut = partial(_cut_pieces, vocabulary, end_id, capacity)
-    return spread(id_and_text(docs)).mapInArrow(cut, PIECES)
+    return map_texts(id_and_text(docs), cut, PIECES)
 
 
 def _cut_pieces(vocabulary: Vocabulary, end_id: int, capacity: int, batches: Batches) -> Batches:

@@ -18,8 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches of about `BATCH_BYTES` of text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = [*run_starts(ends // BATCH_BYTES), len(batch)]
+        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        cuts = [*run_starts(starts // BATCH_BYTES), len(batch)]
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
 

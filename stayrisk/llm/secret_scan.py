@@ -17,9 +17,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayrisk.llm.corpus import id_and_text
+from stayrisk.llm.corpus import id_and_text, map_texts
 from stayrisk.llm.ragged import Batches, small_batches
-from stayrisk.runtime import spread
 
 # The digits of the two encodings, in order of value.
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -96,7 +95,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     searched again. Spans are ordered by start, and in a tie by rule. A null or empty text has none,
     and repeated rows are each reported. Nothing is shuffled, and no secret is copied to the result.
     """
-    return spread(id_and_text(docs)).mapInArrow(partial(_scan, tuple(rules)), FINDINGS)
+    return map_texts(id_and_text(docs), partial(_scan, tuple(rules)), FINDINGS)
 
 
 def _scan(rules: Sequence[Rule], batches: Batches) -> Batches:

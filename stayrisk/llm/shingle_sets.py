@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import id_and_text
+from stayrisk.llm.corpus import id_and_text, map_texts
 from stayrisk.llm.ragged import Batches, Ragged, run_starts, small_batches
 from stayrisk.llm.words import mix, shingle_sets
-from stayrisk.runtime import materialize, shuffle_width, spread
+from stayrisk.runtime import materialize, shuffle_width
 
 # One task holds up to about this many (shingle, set) pairs at a time.
 BUCKET_ENTRIES = 1_500_000
@@ -38,9 +38,9 @@ TOKEN = "n_sets bigint, token bigint, weight bigint"
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """Each row's `doc_id`, `text_hash`, `size` and `set_id`, which is the same for equal sets."""
-    texts = spread(id_and_text(docs)).withColumn("text_hash", F.xxhash64("text"))
+    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     schema = "doc_id bigint, text_hash bigint, size bigint, set_id bigint"
-    return materialize(texts.mapInArrow(partial(_describe, width), schema))
+    return materialize(map_texts(texts, partial(_describe, width), schema))
 
 
 def shared_tokens(
@@ -50,14 +50,14 @@ def shared_tokens(
 
     No set can be more similar to another than the share of its shingles that others hold too.
     """
-    texts = spread(id_and_text(docs).select("text"))
+    texts = id_and_text(docs).select("text")
     common = _common_shingles(texts, width)
     entries = described.agg(F.sum("size")).first()[0] or 0
     tasks = shuffle_width(docs.sparkSession)
     buckets = tasks * (1 + entries // (tasks * BUCKET_ENTRIES))
 
     lists = (
-        texts.mapInArrow(partial(_deal, width, common, buckets), BUCKETS)
+        map_texts(texts, partial(_deal, width, common, buckets), BUCKETS)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_tokens_of_bucket, f"set_id bigint, {TOKEN}")
@@ -113,7 +113,7 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Array:
             yield pa.record_batch({"shingle": strided, "n": np.ones_like(strided)})
 
     commonest = (
-        texts.mapInArrow(sight, "shingle bigint, n bigint")
+        map_texts(texts, sight, "shingle bigint, n bigint")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= COMMON_SIGHTINGS)
@@ -143,7 +143,7 @@ def _common_tokens(texts: DataFrame, width: int, common: pa.Array) -> DataFrame:
             np.bitwise_xor.at(names, which, batch["set_id"].take(lists.value_parent_indices()))
             yield pa.record_batch({"shingle": shingles, "n": np.bincount(which), "name": names})
 
-    found = materialize(texts.mapInArrow(find, "set_id bigint, shingles array<bigint>").distinct())
+    found = materialize(map_texts(texts, find, "set_id bigint, shingles array<bigint>").distinct())
     # One shingle stands for each token, so there are MAX_COMMON of them at most.
     known = (
         found.mapInArrow(count, "shingle bigint, n bigint, name bigint")

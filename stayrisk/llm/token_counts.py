@@ -28,10 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import sql_name
-from stayrisk.llm.corpus import id_and_text, whole_text
+from stayrisk.llm.corpus import id_and_text, map_texts, whole_text
 from stayrisk.llm.ragged import Batches, Ragged, bounds_of, ranges, run_starts, small_batches
 from stayrisk.llm.tokenizer import Vocabulary
-from stayrisk.runtime import spread
 
 RULES = ("first", "last", "majority")
 COUNTS = (
@@ -110,7 +109,7 @@ def _matched_sections(
 def _count(docs: DataFrame, vocabulary: Vocabulary, find: FindSections, rule: str) -> DataFrame:
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {RULES}")
-    return spread(docs).mapInArrow(partial(_count_batches, vocabulary, find, rule), COUNTS)
+    return map_texts(docs, partial(_count_batches, vocabulary, find, rule), COUNTS)
 
 
 def _count_batches(

@@ -9,12 +9,13 @@ of tokenizer is given whole texts.
 import json
 import os
 from dataclasses import dataclass, field
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -126,18 +127,20 @@ class WordEncoder(Encoder):
         return Ragged(spans.T, ids.bounds)
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._known = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
 
     def _places_of(self, words: pa.Array) -> np.ndarray:
         """The rows of `_known` for some distinct words, of which the new ones are encoded first."""
-        if len(self._places) > REMEMBERED_WORDS:
+        if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        spelt = words.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, spelt, repeat(-1)), np.int64, len(spelt))
+        # Hashing the few words of the batch and probing with the many known ones is the faster way.
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._places.update(zip(spelt[new], places[new].tolist()))
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         learnt = self._encode_words(Ragged.from_binary(words.take(new)))
         self._known = Ragged(
             np.concatenate([self._known.values, learnt.values]),

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import first_within, id_and_text, text_key, without
+from stayrisk.llm.corpus import first_within, id_and_text, map_texts, text_key, without
 from stayrisk.llm.ragged import Batches, Ragged, bounds_of, small_batches
 from stayrisk.llm.text_cnn import Design, TextCnn
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize, spread
+from stayrisk.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
@@ -122,8 +122,8 @@ def _scores(texts: DataFrame, model: TextCnn) -> DataFrame:
             scores = model.scores(model.design.encode(batch["text"]))
             yield batch.drop_columns("text").append_column("score", pa.array(scores.round(6)))
 
-    keyed = spread(texts).select("*", text_key(), _draw())
-    return keyed.mapInArrow(score, keyed.drop("text").schema.add("score", "double"))
+    keyed = texts.select("*", text_key(), _draw())
+    return map_texts(keyed, score, keyed.drop("text").schema.add("score", "double"))
 
 
 def calibrate(examples: DataFrame, by: str, min_examples: int) -> DataFrame:
