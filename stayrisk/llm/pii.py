@@ -8,6 +8,9 @@ share PMI(c; t) / IC(c) of the information in an entity c, where, counted over a
 A word that discloses too much of an entity is sanitised throughout the texts in which it stands
 near that entity. It is generalised to its first letters if those are safe by the same measure, and
 removed otherwise. A text without an entity is never changed.
+
+Every entity is protected, even one that a single document mentions. Counts cannot tell a surname
+from another word that only this document uses, so both are sanitised.
 """
 
 from collections.abc import Callable, Mapping
@@ -69,12 +72,11 @@ class Policy:
     """When a word is sanitised.
 
     It must disclose at least `threshold` of an entity's information, and stand within `reach`
-    characters of it in at least `min_texts` different texts. Generalising keeps `stem` characters.
+    characters of it. Generalising keeps `stem` characters.
     """
 
     threshold: float = 0.9
     reach: int = 120
-    min_texts: int = 3
     stem: int = 3
 
     def generalised(self, word: Column) -> Column:
@@ -85,7 +87,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's `doc_id` and `spans` of (kind, start, end), in code points with the end exclusive.
 
     Spans are ordered by start and then as in `KINDS`; entities of different kinds may overlap. A
-    null or empty text has none. Repeated rows are each reported, but are one text for `min_texts`.
+    null or empty text has none. Repeated rows are each reported, and each counts as a document.
     """
     rows = id_and_text(docs).select("doc_id", text_key())
     spans = F.transform("spans", lambda span: span.dropFields("covered_to"))
@@ -195,13 +197,13 @@ def _revealing_words(
     """Per `text_key`, the lists of words to be `generalised` and to be `removed`."""
     mentions = mentions.withColumn("entity", F.xxhash64("kind", F.lower("value")))
     entities = materialize(
-        _count_documents(mentions.join(carriers, "text_key"), "entity")
-        .where(F.col("n_texts") >= policy.min_texts)
-        .selectExpr("entity", "n_documents AS with_entity")
+        _count_documents(mentions.join(carriers, "text_key"), "entity").selectExpr(
+            "entity", "n_documents AS with_entity"
+        )
     )
-    recurring = lookup_join(mentions, entities, ["entity"]).join(carriers, "text_key")
+    counted = lookup_join(mentions, entities, ["entity"]).join(carriers, "text_key")
     nearby = materialize(
-        recurring.select(
+        counted.select(
             "text_key", "copies", "entity", "with_entity", F.explode(_context(policy)).alias("word")
         )
     )
@@ -234,19 +236,18 @@ def _context(policy: Policy) -> Column:
 
 
 def _count_documents(rows: DataFrame, *keys: str) -> DataFrame:
-    """In how many different texts, and in how many documents, each key occurs."""
+    """In how many documents each key occurs."""
     return (
         rows.select(*keys, "text_key", "copies")
         .distinct()
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_documents"))
+        .agg(F.sum("copies").alias("n_documents"))
     )
 
 
 def _disclosures(texts: DataFrame, nearby: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of `entity` and `term` whose disclosure reaches the threshold."""
-    together = _count_documents(nearby, "entity", "with_entity", "term")
-    together = materialize(together.where(F.col("n_texts") >= policy.min_texts))
+    together = materialize(_count_documents(nearby, "entity", "with_entity", "term"))
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
     terms = texts.select(F.array_distinct(words).alias("words")).select(

@@ -59,7 +59,8 @@ def test_random_mixtures_and_odd_rows(spark):
     rows = [(n, "".join(rng.choices(parts, k=25))) for n in range(500)] + odd_rows()
     expected = [(doc_id, brute_force(text)) for doc_id, text in rows]
     assert {span[0] for _, spans in expected for span in spans} == set(PLAIN)
-    assert_rows(find_personal_data(documents(spark, rows), Policy(min_texts=1000)), expected)
+    # No word discloses more than 1, so only the entities are left.
+    assert_rows(find_personal_data(documents(spark, rows), Policy(threshold=2)), expected)
 
 
 def test_long_runs_neither_overflow_nor_stall(spark):
@@ -76,11 +77,23 @@ def test_revealing_words_are_generalised_or_removed(spark, request, fixture):
     cleaned = sanitise(docs)
     assert cleaned.dtypes == docs.dtypes
     marks = {"[Qq]zarnik": "[REMOVED]", "Harbourgate": "Har*", r"\w@example.org": "[EMAIL]"}
+    marks["Only Xylander is near"] = "[REMOVED] [REMOVED] [REMOVED] [REMOVED]"
     for pattern, mark in (marks | {r"\+36 \d+": "[PHONE]", "10.0.0.1": "[IP]"}).items():
         rows = [(doc_id, text and re.sub(pattern, mark, text)) for doc_id, text in rows]
     assert_rows(cleaned.select("doc_id", "text"), rows)
 
 
+def test_people_in_one_or_two_texts_are_protected(spark):
+    note = "Write to {} at {} {}"
+    people = [("Vorquist", "v@example.org", "today")]
+    people += [("Yzmerel", "y@example.org", when) for when in ("today", "in time")]
+    people += [("Jundrake", "j@example.org", "today")] * 20
+    rows = [(200 + n, note.format(*person)) for n, person in enumerate(people)]
+    cleaned = sanitise(documents(spark, letters() + rows)).where("doc_id >= 200")
+    expected = [(note.format("[REMOVED]", "[EMAIL]", when),) for *_, when in people]
+    assert_rows(cleaned.select("text"), expected)
+
+
 def test_a_word_that_is_also_used_elsewhere_discloses_less(spark):
     # It is in 8 of 107 documents and the address in 4, so it discloses 1 - ln 2 / ln 26.75 = 0.789.
     docs = documents(spark, letters() + [(200 + n, f"Harbourgate {n}") for n in range(4)])

@@ -31,7 +31,9 @@ def test_planted_cases_among_odd_rows(spark, tmp_path):
     toxic = [(n, prose(n, 60, 300) + " grumblewart") for n in range(150, 200)]
     copies = [(300, clean[0][1]), (301, clean[1][1] + " more"), *odd_rows()[6:8]]
     leaked = [(400, f"{prose(400, 60)} {question}")]
-    private, masked = (500, "Mail nobody@example.org now"), (500, "Mail [EMAIL] now")
+    clean += [(600 + n, f"Mail {prose(600 + n, 60, 300)} now") for n in range(3)]
+    private = (500, "Mail Xylander nobody@example.org now")
+    masked = (500, "Mail [REMOVED] [EMAIL] now")
     labels = [(n, int(n >= 150)) for n in range(190)]
     rows = [*clean, private, *leaked, *copies, *toxic]
     kept, packed = run(spark, tmp_path, rows, labels, [(1, question)])
