@@ -3,11 +3,11 @@
 Patterns find the protected entities. Following Sanchez and Batet (2016), a term t discloses the
 share PMI(c; t) / IC(c) of the information in an entity c, where, counted over all documents,
 
-    IC(c) = -ln P(c)        PMI(c; t) = ln(P(t stands near c) / (P(c) P(t)))
+    IC(c) = -ln P(c)        PMI(c; t) = ln(P(c and t) / (P(c) P(t)))
 
-A word that discloses too much of an entity is sanitised throughout the texts in which it stands
-near that entity. It is generalised to its first letters if those are safe by the same measure, and
-removed otherwise. A text without an entity is never changed.
+A word that discloses too much of an entity is sanitised throughout the texts that mention that
+entity. It is generalised to its first letters if those are safe by the same measure, and removed
+otherwise. A text without an entity is never changed.
 
 Every entity is protected, even one that a single document mentions. Counts cannot tell a surname
 from another word that only this document uses, so both are sanitised.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stayrisk.functions.literals import sql_name
 from stayrisk.llm.corpus import boxed, id_and_text, store, text_key, whole_text
 from stayrisk.operators.joins import fits_broadcast, lookup_join
-from stayrisk.runtime import materialize
+from stayrisk.runtime import materialize, shuffle_width
 
 
 class Entity(NamedTuple):
@@ -64,19 +64,18 @@ ENTITIES = {
 GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*ENTITIES, REMOVED, GENERALISED)
 
-WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
 @dataclass(frozen=True)
 class Policy:
     """When a word is sanitised.
 
-    It must disclose at least `threshold` of an entity's information, and stand within `reach`
-    characters of it. Generalising keeps `stem` characters.
+    It must disclose at least `threshold` of the information in an entity anywhere in its text.
+    Generalising keeps `stem` characters.
     """
 
     threshold: float = 0.9
-    reach: int = 120
     stem: int = 3
 
     def generalised(self, word: Column) -> Column:
@@ -132,7 +131,7 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         texts.where(_has_entity())
         .groupBy(text_key())
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    )
+    ).repartition(shuffle_width(docs.sparkSession), "text_key")
     patterns = {kind: F.lit(entity.pattern) for kind, entity in ENTITIES.items()}
     passes = (
         F.when(F.col("kind") == kind, entity.check(F.col("value")))
@@ -140,20 +139,24 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     )
     mentions = materialize(_locate(carriers, patterns).where(F.coalesce(*passes)))
 
-    def any_of(words: str) -> Column:
-        whole_word = f"(?iu)(?<![{WORD_CHARACTERS}])(?:%s)(?![{WORD_CHARACTERS}])"
-        return F.format_string(whole_word, F.array_join(F.array_append(words, "(?!)"), "|"))
-
-    exposed = carriers.join(_revealing_words(texts, carriers, mentions, policy), "text_key")
-    terms = _locate(exposed, {kind: any_of(kind) for kind in (GENERALISED, REMOVED)})
+    revealing = _revealing_words(texts, carriers, mentions, policy)
+    terms = (
+        _locate(carriers, {"word": F.lit(WORD)})
+        .select("text_key", F.lower("value").alias("value"), "start", "end")
+        .join(revealing, ["text_key", "value"])
+    )
 
     order = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")))
     in_order = Window.partitionBy("text_key").orderBy(order)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    span = F.struct("kind", "start", "end", "covered_to").alias("span")
+    # The stem of a word that runs into an entity would show a part of that entity.
+    overlaps = (F.col("start") < F.col("covered_to")) | (F.col("next_start") < F.col("end"))
+    kind = F.when((F.col("kind") == GENERALISED) & overlaps, REMOVED).otherwise(F.col("kind"))
+    span = F.struct(kind.alias("kind"), "start", "end", "covered_to").alias("span")
     return materialize(
         mentions.unionByName(terms)
         .withColumn("covered_to", F.zeroifnull(F.max("end").over(earlier)))
+        .withColumn("next_start", F.lead("start").over(in_order))
         .where(F.col("kind").isin(*ENTITIES) | (F.col("end") > F.col("covered_to")))
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct(order, span)))["span"].alias("spans"))
@@ -194,71 +197,68 @@ def _locate(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
 def _revealing_words(
     texts: DataFrame, carriers: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
-    """Per `text_key`, the lists of words to be `generalised` and to be `removed`."""
-    mentions = mentions.withColumn("entity", F.xxhash64("kind", F.lower("value")))
-    entities = materialize(
-        _count_documents(mentions.join(carriers, "text_key"), "entity").selectExpr(
-            "entity", "n_documents AS with_entity"
-        )
-    )
-    counted = lookup_join(mentions, entities, ["entity"]).join(carriers, "text_key")
-    nearby = materialize(
-        counted.select(
-            "text_key", "copies", "entity", "with_entity", F.explode(_context(policy)).alias("word")
-        )
-    )
-    word = F.lower("word")
-    as_terms = nearby.withColumn("term", F.explode(F.array(word, policy.generalised(word))))
-    revealing = materialize(_disclosures(texts, as_terms, policy).select("entity", "term"))
-
-    is_word, is_short = F.col("term") == word, F.length("word") <= policy.stem
-    decided = (
-        lookup_join(as_terms, revealing, ["entity", "term"])
-        .groupBy("text_key", "word")
-        .agg(F.bool_or(is_word).alias("reveals"), F.bool_or(~is_word | is_short).alias("must_go"))
-        .where("reveals")
-    )
-    return decided.groupBy("text_key").agg(
-        F.collect_set(F.when(~F.col("must_go"), F.col("word"))).alias(GENERALISED),
-        F.collect_set(F.when(F.col("must_go"), F.col("word"))).alias(REMOVED),
+    """Per `text_key`, each word to sanitise as a lower-case `value`, and the `kind` of its span."""
+    terms = materialize(_revealing_terms(texts, carriers, mentions, policy))
+    stems = terms.selectExpr("text_key", "term AS stem", "true AS stem_reveals")
+    must_go = F.col("stem_reveals") | (F.length("term") <= policy.stem)
+    kind = F.when(must_go, REMOVED).otherwise(GENERALISED)
+    return (
+        terms.where(~F.col("term").endswith("*"))
+        .withColumn("stem", policy.generalised(F.col("term")))
+        .join(stems, ["text_key", "stem"], "left")
+        .select("text_key", F.col("term").alias("value"), kind.alias("kind"))
     )
 
 
-def _context(policy: Policy) -> Column:
-    """The distinct whole words within reach of the mention from `start` to `end`."""
-    text, start, end, reach = F.col("text"), F.col("start"), F.col("end"), F.lit(policy.reach + 1)
-    before = text.substr(F.greatest(start - reach, F.lit(0)) + 1, F.least(start, reach))
-    whole_word = F.lit(f"(?<=[^{WORD_CHARACTERS}])[{WORD_CHARACTERS}]++(?=[^{WORD_CHARACTERS}])")
-    return F.array_union(
-        F.regexp_extract_all(F.lpad(before, reach, " "), whole_word, 0),
-        F.regexp_extract_all(F.rpad(text.substr(end + 1, reach), reach, " "), whole_word, 0),
-    )
+def _revealing_terms(
+    texts: DataFrame, carriers: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
+    """Per `text_key`, each word or stem that discloses too much of one of the text's entities."""
+    held = materialize(_terms(carriers, policy, "text_key", "copies"))
+    terms = _terms(texts, policy)
+    if fits_broadcast(wanted := materialize(held.select("term").distinct())):
+        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
+    frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    information = F.ln(texts.count() / F.col("with_entity"))
 
+    def reveals(together: Column) -> Column:
+        mutual_information = F.ln(together / F.col("with_term")) + information
+        return F.try_divide(mutual_information, information) >= policy.threshold
 
-def _count_documents(rows: DataFrame, *keys: str) -> DataFrame:
-    """In how many documents each key occurs."""
-    return (
-        rows.select(*keys, "text_key", "copies")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.sum("copies").alias("n_documents"))
+    # A pair is in no more documents than either part, which rules out common terms without loss.
+    pairs = materialize(
+        lookup_join(held, frequencies, ["term"])
+        .join(_entities(carriers, mentions), "text_key")
+        .where(reveals(F.least("with_entity", "with_term")))
+    )
+    revealing = materialize(
+        pairs.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("together"))
+        .where(reveals(F.col("together")))
+        .select("entity", "term")
     )
+    found = lookup_join(pairs, revealing, ["entity", "term"], "left_semi")
+    return found.select("text_key", "term").distinct()
 
 
-def _disclosures(texts: DataFrame, nearby: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of `entity` and `term` whose disclosure reaches the threshold."""
-    together = materialize(_count_documents(nearby, "entity", "with_entity", "term"))
+def _terms(texts: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """A row for each distinct `term` of each text: its words in lower case, and their stems."""
+    spelt = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))
+    words = F.transform(spelt, lambda word: F.lower(word)).alias("words")
+    terms = F.array_union("words", F.transform("words", policy.generalised))
+    return texts.select(*kept, words).select(*kept, F.explode(terms).alias("term"))
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
-    terms = texts.select(F.array_distinct(words).alias("words")).select(
-        F.explode(F.array_union("words", F.transform("words", policy.generalised))).alias("term")
-    )
-    if fits_broadcast(wanted := together.select("term")):
-        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
-    frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
 
-    information = F.ln(texts.count() / F.col("with_entity"))
-    mutual_information = F.ln(F.col("n_documents") / F.col("with_term")) + information
-    return lookup_join(together, frequencies, ["term"]).where(
-        F.try_divide(mutual_information, information) >= policy.threshold
+def _entities(carriers: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each `entity` of each `text_key`, and the number of documents `with_entity`.
+
+    Entities in the very same texts have the same disclosures, so they are named by those texts and
+    scored once. A directory thus costs its words, and not its words times its addresses.
+    """
+    named = mentions.select("text_key", F.xxhash64("kind", F.lower("value")).alias("name"))
+    named = materialize(named.distinct().join(carriers.drop("text"), "text_key"))
+    entities = named.groupBy("name").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("with_entity")
     )
+    counted = lookup_join(named, materialize(entities), ["name"])
+    return counted.select("text_key", "entity", "with_entity").distinct()

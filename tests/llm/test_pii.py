@@ -4,8 +4,10 @@ Every name, address and number here is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -94,6 +96,20 @@ def test_people_in_one_or_two_texts_are_protected(spark):
     assert_rows(cleaned.select("text"), expected)
 
 
+def test_a_name_far_from_its_address_is_found(spark):
+    filler = prose("filler", 100, 50)
+    texts = [f"Vorquist {filler} v@example.org", f"{filler} Vorquist v@example.org"]
+    cleaned = sanitise(documents(spark, letters() + list(enumerate(texts, 200))))
+    expected = [(200, f"[REMOVED] {filler} [EMAIL]"), (201, f"{filler} [REMOVED] [EMAIL]")]
+    assert_rows(cleaned.where("doc_id >= 200").select("doc_id", "text"), expected)
+
+
+def test_no_stem_shows_a_part_of_an_entity(spark):
+    rows = [(n, "x41 111") for n in range(20)] + [(200, "x4111 1111 1111 1111y")]
+    cleaned = sanitise(documents(spark, rows)).where("doc_id = 200")
+    assert cleaned.first().text == "[REMOVED][CARD][REMOVED]"
+
+
 def test_a_word_that_is_also_used_elsewhere_discloses_less(spark):
     # It is in 8 of 107 documents and the address in 4, so it discloses 1 - ln 2 / ln 26.75 = 0.789.
     docs = documents(spark, letters() + [(200 + n, f"Harbourgate {n}") for n in range(4)])
@@ -103,6 +119,37 @@ def test_a_word_that_is_also_used_elsewhere_discloses_less(spark):
         assert found[200].spans == []
 
 
+def test_words_equal_those_of_the_plain_formula(spark):
+    rng = random.Random(0)
+    texts = [prose(n, 12, 400) for n in range(120)]
+    for n in range(60):
+        texts[n] += "".join(f" p{rng.randrange(40)}@example.org" for _ in range(1 + n % 3))
+    texts += texts[:10] * 2
+    holders = defaultdict(set)
+    for n, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(n)
+            holders[word[:3] + "*"].add(n)
+
+    def reveals(term, text):
+        entities, found = (holders[word] for word in text.split() if "@" in word), holders[term]
+        return any(
+            1 + math.log(len(found & entity) / len(found), len(texts) / len(entity)) >= 0.7
+            for entity in entities
+        )
+
+    def spans(text):
+        for word in re.finditer(r"w\d+x", text):
+            if reveals(word[0], text):
+                must_go = len(word[0]) <= 3 or reveals(word[0][:3] + "*", text)
+                yield "removed" if must_go else "generalised", *word.span()
+        yield from brute_force(text)
+
+    expected = [(n, list(spans(text))) for n, text in enumerate(texts)]
+    assert len({span[0] for _, found in expected for span in found}) == 3
+    assert_rows(find_personal_data(documents(spark, list(enumerate(texts))), Policy(0.7)), expected)
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
