@@ -1,13 +1,14 @@
 """Scoring documents for toxicity, and rejecting them at thresholds calibrated by language.
 
 The network of `text_cnn` is fitted on a bounded sample of the labelled documents and sees nothing
-but text. Spark then scores every document, and counts all labelled documents that the network has
-not seen to choose each language's threshold.
+but text. Spark then scores every document, and counts all labelled documents to choose each
+language's threshold. For that, those of the sample are scored by networks fitted without them.
 
 Labels are rows of `doc_id` and `toxic`. Only 0 and 1 count, and 1 wins if a document has both.
 """
 
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ THRESHOLD_STEPS = 100
 class Training:
     """The network learns from at most `max_rows` documents and `max_bytes` of their text.
 
-    One labelled text in `calibration_part` is never learnt from. A language gets its own threshold
-    once it has `min_examples` unseen documents of each label.
+    One labelled text in `calibration_part` is never learnt from, and those that are get their
+    calibration scores in `folds` folds. With fewer than `min_examples` documents of a label, a
+    language's threshold is drawn toward that of all languages together.
     """
 
     design: Design = Design()
@@ -37,6 +39,11 @@ class Training:
     max_bytes: int = 32 * 1024 * 1024
     calibration_part: int = 8
     min_examples: int = 20
+    folds: int = 5
+
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("Calibration needs at least two folds")
 
 
 def classify_toxicity(
@@ -45,7 +52,8 @@ def classify_toxicity(
     """Each row's `doc_id`, `lang`, `score` from 0 to 1, `threshold`, and whether it is `rejected`.
 
     Equal texts get equal scores, and a null text scores like an empty one. A null `lang` is a
-    language of its own. Without labels, or with only 0, every score is below every threshold.
+    language of its own, and a language without labels gets the threshold of all together. Without
+    any labels, or with only 0, every score is below every threshold.
     """
     return _classified(docs, labels, training).drop("language", "text_key", "draw")
 
@@ -74,10 +82,15 @@ def _classified(docs: DataFrame, labels: DataFrame, training: Training) -> DataF
     )
     texts = id_and_text(docs, _language())
     sample = _sample(texts, labels, training)
-    scores = materialize(_scores(texts, _fit(texts, sample, training.design)))
-    unseen = lookup_join(scores, labels, ["doc_id"]).join(F.broadcast(sample), "draw", "left_anti")
-    thresholds = materialize(calibrate(unseen, "language", training.min_examples))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    model, out_of_fold = _fit(texts, sample, training)
+    scores = materialize(_scores(texts, model))
+    examples = materialize(
+        lookup_join(scores, labels, ["doc_id"])
+        .join(F.broadcast(out_of_fold), "draw", "left")
+        .select("language", F.coalesce("out_of_fold", "score").alias("score"), "toxic")
+    )
+    thresholds = materialize(calibrate(examples, "language", training.min_examples))
+    threshold = F.coalesce("threshold", F.lit(pooled_threshold(examples)))
     return lookup_join(scores, thresholds, ["language"], "left").select(
         "doc_id",
         "language.lang",
@@ -103,7 +116,9 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFram
     return first_within(eligible, training.max_rows, training.max_bytes)
 
 
-def _fit(texts: DataFrame, sample: DataFrame, design: Design) -> TextCnn:
+def _fit(texts: DataFrame, sample: DataFrame, training: Training) -> tuple[TextCnn, DataFrame]:
+    """The network of the whole sample, and the `out_of_fold` score of each `draw` in it."""
+    design = training.design
     drawn = texts.select("text", _draw()).join(F.broadcast(sample), "draw")
     examples = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
     encoded = [design.encode(batch["text"]) for batch in small_batches(examples.to_batches())]
@@ -112,8 +127,27 @@ def _fit(texts: DataFrame, sample: DataFrame, design: Design) -> TextCnn:
         np.concatenate([part.values for part in encoded]),
         bounds_of(np.concatenate([part.lengths() for part in encoded])),
     )
-    del encoded
-    return TextCnn.fit(words, examples["toxic"].to_numpy(), design)
+    draws, labels = (examples[name].to_numpy().copy() for name in ("draw", "toxic"))
+    del encoded, examples
+    scores = np.zeros(len(labels))
+    cuts = np.unique(np.linspace(0, len(labels), training.folds + 1, dtype=int))
+    for start, end in pairwise(cuts):
+        scores[start:end] = _fold_scores(words, labels, start, end, design)
+    out_of_fold = pa.table({"draw": draws, "out_of_fold": scores.round(6)})
+    return TextCnn.fit(words, labels, design), texts.sparkSession.createDataFrame(out_of_fold)
+
+
+def _fold_scores(
+    words: Ragged, labels: np.ndarray, start: int, end: int, design: Design
+) -> np.ndarray:
+    """Score the rows from `start` to `end` by a network that is fitted on all the others."""
+    others = Ragged(
+        np.delete(words.values, slice(words.bounds[start], words.bounds[end]), axis=0),
+        bounds_of(np.delete(words.lengths(), slice(start, end))),
+    )
+    model = TextCnn.fit(others, np.delete(labels, slice(start, end)), design)
+    batches = map(np.array, batched(range(start, end), design.batch_rows))
+    return np.concatenate([model.scores(words.take(rows)) for rows in batches])
 
 
 def _scores(texts: DataFrame, model: TextCnn) -> DataFrame:
@@ -127,10 +161,27 @@ def _scores(texts: DataFrame, model: TextCnn) -> DataFrame:
 
 
 def calibrate(examples: DataFrame, by: str, min_examples: int) -> DataFrame:
-    """From rows with `score` and `toxic`, each group's `threshold` with the best F1 score.
+    """From rows with `score` and `toxic`, each group's `threshold`.
+
+    A group with `min_examples` rows of each label gets the one with its best F1 score. With fewer,
+    it moves there from the pooled threshold only by the share of those rows that it has.
+    """
+    pooled = pooled_threshold(examples)
+    weight = F.least(F.col("support") / max(min_examples, 1), F.lit(1.0))
+    shrunk = F.round(pooled + weight * (F.col("threshold") - pooled), 6)
+    return _best_thresholds(examples, by).select(by, shrunk.alias("threshold"))
 
-    Thresholds are multiples of 1 / `THRESHOLD_STEPS`, and in a tie the nearest to the default
-    wins. A group with fewer than `min_examples` rows of either label gets none.
+
+def pooled_threshold(examples: DataFrame) -> float:
+    """The threshold with the best F1 score over all rows, or the default if they lack a label."""
+    best = _best_thresholds(examples.withColumn("pool", F.lit(0)), "pool").first()
+    return best.threshold if best and best.support else DEFAULT_THRESHOLD
+
+
+def _best_thresholds(examples: DataFrame, by: str) -> DataFrame:
+    """Each group's `threshold` with the best F1 score, and as `support` its rarer label's rows.
+
+    Thresholds are multiples of 1 / `THRESHOLD_STEPS`, and in a tie the nearest to the default wins.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1))
     counts = examples.groupBy(by, step.alias("step")).agg(
@@ -149,8 +200,11 @@ def calibrate(examples: DataFrame, by: str, min_examples: int) -> DataFrame:
             F.sum("toxic").over(group).alias("toxic"),
             F.sum("rows").over(group).alias("rows"),
         )
-        .where(f"threshold > 0 AND least(toxic, rows - toxic) >= {max(min_examples, 1):d}")
+        .where("threshold > 0")
     )
-    f1 = 2 * F.col("caught") / (F.col("rejected") + F.col("toxic"))
+    f1 = F.try_divide(2 * F.col("caught"), F.col("rejected") + F.col("toxic"))
     merit = F.struct(f1, -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
-    return candidates.groupBy(by).agg(F.max(merit)["threshold"].alias("threshold"))
+    return candidates.groupBy(by).agg(
+        F.max(merit)["threshold"].alias("threshold"),
+        F.expr("max(least(toxic, rows - toxic))").alias("support"),
+    )

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayrisk.llm import jobs, text_cnn
+from stayrisk.llm import jobs, text_cnn, toxicity
 from stayrisk.llm.text_cnn import Design, TextCnn
 from stayrisk.llm.toxicity import Training, calibrate, classify_toxicity, drop_toxic
 from tests.llm.support import documents, odd_rows, prose, stored_rows, tables_dir
@@ -71,7 +71,26 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     rows = [(lang, pair[y], y) for lang, pair in scores.items() for y in (0, 1)] * 3
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
     thresholds = calibrate(frame(spark, rows, "lang string, score double, toxic int"), "lang", 3)
-    assert_rows(thresholds, [("low", 0.3), ("high", 0.71), ("clear", 0.5), (None, 0.61)])
+    # The rare language moves a third of the way from the pooled 0.71 to its own 0.2.
+    expected = [("low", 0.3), ("high", 0.71), ("clear", 0.5), (None, 0.61), ("rare", 0.54)]
+    assert_rows(thresholds, expected)
+
+
+def test_a_language_with_one_label_gets_the_pooled_threshold(spark):
+    rows = [("en", 0.105, 0), ("en", 0.305, 1), ("clean", 0.0, 0), ("toxic", 0.9, 1)]
+    thresholds = calibrate(frame(spark, rows, "lang string, score double, toxic int"), "lang", 3)
+    assert_rows(thresholds, [("en", 0.3), ("clean", 0.3), ("toxic", 0.3)])
+
+
+def test_every_label_calibrates_by_a_score_that_has_not_seen_it(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(toxicity, "calibrate", lambda *args: given.append(args) or calibrate(*args))
+    # The labels have nothing to do with the texts, so only a network that saw them can tell them.
+    docs = documents(spark, [(n, prose(n, 30), "en") for n in range(120)], SCHEMA)
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], LABELS)
+    classify_toxicity(docs, labels, Training(SMALL))
+    examples = given[0][0]
+    assert examples.count() == 120 and examples.corr("score", "toxic") < 0.3
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark):
