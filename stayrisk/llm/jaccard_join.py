@@ -57,7 +57,34 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Repeated rows are copies of each other. A row with a null id links like any other, and has a
     null `component_id` only if its whole class has no id.
     """
-    classes = _classes(docs, similarity)
+    return _named_by_least_id(_classes(docs, similarity))
+
+
+def counted_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The columns of `similarity_classes`, and as `n_links` how many other rows each links with.
+
+    Copies are among those rows. Every link between distinct sets is verified, so a mass of near
+    copies takes quadratic time.
+    """
+    described = describe_sets(docs, similarity.width)
+    copies = described.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
+    copies = materialize(copies.where("copies > 1"))
+    sets = shared_tokens(docs, described, similarity.width, similarity.ratio)
+    sets = lookup_join(sets, copies, ["set_id"], "left").fillna({"copies": 1})
+    links = materialize(TreeJoin(similarity.ratio, all_links=False, counted=True).links(sets))
+    counts = materialize(
+        links.where("a = b")
+        .selectExpr("a AS set_id", "linked")
+        .union(copies.selectExpr("set_id", "copies - 1"))
+        .groupBy("set_id")
+        .agg(F.sum("linked").alias("n_links"))
+    )
+    classes = with_root(described, connected_components(links), "set_id", "class")
+    counted = materialize(lookup_join(classes, counts, ["set_id"], "left"))
+    return _named_by_least_id(counted, F.zeroifnull("n_links").alias("n_links"))
+
+
+def _named_by_least_id(classes: DataFrame, *others: Column) -> DataFrame:
     least = materialize(
         classes.where("size > 0")
         .groupBy("class")
@@ -68,6 +95,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("least", "doc_id").alias("component_id"),
+        *others,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayrisk.llm import pii, secret_scan
 from stayrisk.llm.corpus import read_corpus_table
 from stayrisk.llm.decontamination import find_contamination
-from stayrisk.llm.jaccard_join import similarity_classes
+from stayrisk.llm.jaccard_join import counted_classes
 from stayrisk.llm.packing import cut_pieces, pack_pieces
 from stayrisk.llm.token_counts import SENTENCE, tokens_by_match
 from stayrisk.llm.token_files import Layout, read_documents, write_token_files
@@ -22,8 +22,11 @@ FILE_END_ID = 0
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of 5-word shingles reach a Jaccard similarity of 0.75."""
-    return similarity_classes(_documents(spark, data_dir))
+    """Group the documents whose sets of 5-word shingles reach a Jaccard similarity of 0.75.
+
+    `n_links` is the number of other documents with which each one reaches it.
+    """
+    return counted_classes(_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ One tree over a whole corpus would prune too little, so the sets are divided, wi
    ones. A mass of near copies thereby becomes one branch, within which nothing more is compared.
 
 Work is linear in the corpus, except for sets of one region that are neither connected nor told
-apart by their boxes: those are compared page by page, in parallel.
+apart by their boxes: those are compared page by page, in parallel. To find or count all links,
+connected sets are compared in that way too.
 """
 
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ SET_TOKENS = 128
 BAND_RATIO = 1.15
 
 LINKS = "a bigint, b bigint, jaccard double"
+COUNTED_LINKS = f"{LINKS}, linked bigint"
 
 
 def _cost() -> Column:
@@ -44,10 +46,16 @@ def _cost() -> Column:
 
 @dataclass(frozen=True)
 class TreeJoin:
-    """Finds all links between sets, or just enough of them to give the same components."""
+    """Finds all links between sets, or just enough of them to give the same components.
+
+    If `counted`, sets come with their number of `copies`, and all links are verified whichever are
+    returned. They are summed where they are found: further rows link a set to itself, and their
+    `linked` adds up to the copies of all other sets that are similar to it.
+    """
 
     threshold: Fraction
     all_links: bool
+    counted: bool = False
 
     def links(self, sets: DataFrame) -> DataFrame:
         """The `LINKS` among the sets that `shingle_sets.shared_tokens` gives."""
@@ -62,7 +70,7 @@ class TreeJoin:
         if large.isEmpty():
             return links
         sets = lookup_join(sets, large, ["region"], "left_semi")
-        if self.all_links:
+        if self.all_links or self.counted:
             sets = sets.withColumn("label", F.col("set_id"))
         else:
             first_links = materialize(self._links_to_centres(sets, centres))
@@ -123,7 +131,7 @@ class TreeJoin:
         name = F.when(is_connected, F.col("label")).otherwise(F.floor(F.log(BAND_RATIO, "size")))
         branch = F.struct("region", is_connected.alias("is_connected"), name.alias("name"))
         sets = lookup_join(sets, connected, ["label"], "left")
-        sets = materialize(sets.select(branch.alias("branch"), "set_id", "label", "size", "tokens"))
+        sets = materialize(sets.select(branch.alias("branch"), "label", *self._set_columns()))
 
         branches = _bounding_boxes(sets)
         tiles = (
@@ -155,14 +163,18 @@ class TreeJoin:
             .where(reaches(at_most, F.col("left.size"), F.col("right.size"), self.threshold))
         )
 
+    def _set_columns(self) -> list[str]:
+        return ["set_id", "size", "tokens", *(["copies"] if self.counted else [])]
+
     def _join_tiles(self, members: DataFrame, tile: list[str]) -> DataFrame:
         """In each tile, search a tree of the sets of the right `side` for those of the left."""
         label = F.col("label" if "label" in members.columns else "set_id").alias("label")
+        schema = COUNTED_LINKS if self.counted else LINKS
         return (
-            members.select(*tile, "side", "set_id", label, "size", "tokens")
+            members.select(*tile, "side", label, *self._set_columns())
             .repartition(shuffle_width(members.sparkSession), *tile)
             .groupBy(*tile)
-            .applyInArrow(lambda table: self._join_tile(table), LINKS)
+            .applyInArrow(lambda table: self._join_tile(table), schema)
         )
 
     def _join_tile(self, table: pa.Table) -> pa.Table:
@@ -170,11 +182,18 @@ class TreeJoin:
         sets, side = WeightedSets.from_batch(batch), batch["side"].to_numpy(zero_copy_only=False)
         set_ids, labels = batch["set_id"].to_numpy(), batch["label"].to_numpy().copy()
         is_open, links = side != "left", []
+        copies = batch["copies"].to_numpy() if self.counted else None
+        linked = np.zeros(len(batch), np.int64)
         if is_open.any():
             tree = RTree(sets, np.flatnonzero(is_open), self.threshold)
             for row in np.flatnonzero(side != "right"):
                 is_open[row] = False
-                others, jaccard = tree.similar_to(row, is_open & (labels != labels[row]))
+                is_apart = labels != labels[row]
+                others, jaccard = tree.similar_to(row, is_open & (is_apart | self.counted))
+                if self.counted:
+                    linked[row] += copies[others].sum()
+                    linked[others] += copies[row]
+                    others, jaccard = others[is_apart[others]], jaccard[is_apart[others]]
                 if not self.all_links and len(others):
                     merged, one_each = np.unique(labels[others], return_index=True)
                     others, jaccard = others[one_each], jaccard[one_each]
@@ -182,7 +201,12 @@ class TreeJoin:
                 if len(others):
                     links.append([np.full(len(others), set_ids[row]), set_ids[others], jaccard])
         schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
-        return pa.table(list(map(np.concatenate, zip(*links))) or [[], [], []], schema=schema)
+        found = pa.table(list(map(np.concatenate, zip(*links))) or [[], [], []], schema=schema)
+        if not self.counted:
+            return found
+        ids = set_ids[linked > 0]
+        sums = {"a": ids, "b": ids, "jaccard": np.ones(len(ids)), "linked": linked[linked > 0]}
+        return pa.concat_tables([found, pa.table(sums)], promote_options="default")
 
 
 def _page_count() -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from stayrisk.llm import jobs, shingle_sets, tree_join
 from stayrisk.llm.components import connected_components
 from stayrisk.llm.jaccard_join import (
     Similarity,
+    counted_classes,
     drop_near_duplicates,
     similar_pairs,
     similarity_classes,
@@ -50,6 +52,11 @@ def brute_force_classes(rows):
         yield doc_id, len(shingles(text)), min(ids, default=None)
 
 
+def brute_force_counted(rows):
+    n_links = Counter(row for a, b, _ in brute_force_links(rows) for row in (a, b))
+    return [(*found, n_links[row]) for row, found in enumerate(brute_force_classes(rows))]
+
+
 def edited(text, seed, edits):
     rng, words = random.Random(seed), text.split()
     for _ in range(edits):
@@ -136,6 +143,13 @@ def test_every_pair_at_another_width_and_threshold(spark):
     assert_rows(links.selectExpr("least(a, b)", "greatest(a, b)", "jaccard"), expected)
 
 
+@pytest.mark.usefixtures("small_pages")
+def test_every_link_is_counted_across_pages_and_copies(spark):
+    rows = tangled_corpus()
+    rows += rows[:30] + odd_rows(50)
+    assert_rows(counted_classes(documents(spark, rows)), brute_force_counted(rows))
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(0, 200)
     rows = odd_rows(50) + [(None, text), (7, edited(text, 1, 1)), (3, edited(text, 2, 1))]
@@ -147,9 +161,10 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_no_documents(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
+    assert counted_classes(documents(spark, [])).count() == 0
 
 
 def test_the_job_groups_the_stored_documents(spark):
-    expected = list(brute_force_classes(stored_rows("documents", "doc_id", "text")))
-    assert sum(doc_id != component for doc_id, _, component in expected) > 10
+    expected = brute_force_counted(stored_rows("documents", "doc_id", "text"))
+    assert sum(doc_id != component for doc_id, _, component, _ in expected) > 10
     assert_rows(jobs.near_duplicate_classes(spark, tables_dir()), expected)
