@@ -13,7 +13,7 @@ from stayrisk.sources.prediction_files import (
     write_prediction_file,
 )
 from stayrisk.sources.tables import write_table
-from stayrisk.sources.text_files import read_lines, write_csv
+from stayrisk.sources.text_files import list_files, read_lines, write_csv
 from stayrisk.variables import STANDARD_VARIABLES
 from tests.awkward_tables import BOM
 from tests.support import NEW_YEAR, Stopped, assert_rows, frame, sql_settings, tuples, write_tables
@@ -161,6 +161,14 @@ def test_all_faults_of_all_files_are_reported(spark, tmp_path):
     )
 
 
+def test_a_listing_is_whole_and_spread_over_tasks(spark, tmp_path):
+    names = [f"{n}.csv" for n in range(200)] + ["_hidden.csv", "my notes+%é.txt"]
+    listed = list_files(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert_rows(listed, [(name,) for name in names])
+    tasks = listed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) < len(names) / 4
+
+
 def test_a_folder_of_logs_parses_like_the_same_bodies(spark, tmp_path):
     texts = {
         "1.csv": LOG_HEADER + "00:00,Age,54\n\n01:00,HR,high\n02:00,,-1\n03:00,HR",
