@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from stayrisk.functions.literals import is_one_of
 from stayrisk.operators.ordering import Ranges
-from stayrisk.runtime import materialize, slice_count
+from stayrisk.runtime import materialize, slice_count, task_count
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 LITERAL_SHARE = 1 / 64
@@ -40,21 +40,23 @@ def lookup_join(
 
     A lookup that is measured to be small is broadcast. Otherwise the facts of the heaviest keys
     are salted over all tasks and only those keys' lookup rows are repeated. `distinct` drops
-    repeated facts, for all but the hot keys within the join's own shuffle. Either side may be read
-    more than once.
+    repeated facts. That takes a shuffle, which the join shares and which gets more tasks the more
+    rows there are. Either side may be read more than once.
     """
-    if fits_broadcast(lookup):
-        return (facts.distinct() if distinct else facts).join(F.broadcast(lookup), list(keys), how)
-
-    is_hot = _is_hot(facts, keys)
-    if distinct:
-        facts = facts.where(is_hot).distinct().union(facts.where(~is_hot))
-    salts = F.when(is_hot, slice_count(facts.sparkSession)).otherwise(1)
-    # The partition number tells apart even a mass of identical rows.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int")
+    if not distinct and fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+
+    spark, salted_keys = facts.sparkSession, [*keys, _SALT]
+    salts = F.when(_is_hot(facts, keys), slice_count(spark)).otherwise(1)
+    # The partition number tells apart even a mass of identical rows, unless copies have to meet.
+    draw = F.xxhash64("*") if distinct else F.xxhash64(F.spark_partition_id(), "*")
+    salted = facts.withColumn(_SALT, F.pmod(draw, salts).cast("int"))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how)
-    return (joined.distinct() if distinct else joined).drop(_SALT)
+    if distinct:
+        tasks = task_count(spark, max(facts.count(), repeated.count()))
+        salted = salted.repartition(tasks, *salted_keys).distinct()
+        repeated = repeated.repartition(tasks, *salted_keys).hint("shuffle_hash")
+    return salted.join(repeated, salted_keys, how).drop(_SALT)
 
 
 def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared scratch space, checkpoints and its width."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+ROWS_PER_TASK = 1_000_000
 SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
 CONCURRENT_JOBS = 4
@@ -71,6 +73,11 @@ def shuffle_width(spark: SparkSession) -> int:
     )
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core, and for each to hold its share of narrow rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many pieces to cut one large group. Several per task even out hash collisions."""
     return min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)

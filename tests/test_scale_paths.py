@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stayrisk import runtime
 from stayrisk.experiments.holdout import scale_cohorts
 from stayrisk.models import kernel
 from stayrisk.operators import joins, windows
@@ -82,6 +83,16 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, payload):
     assert largest_task_share(joins.lookup_join(facts, lookup, ["key"])) < 0.3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_a_join_that_drops_copies_gives_no_task_more_rows_as_they_grow(spark, monkeypatch, size):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2_000)
+    facts = spark.range(size).selectExpr("if(id % 10 = 0, 0, id DIV 5) AS key", "id")
+    lookup = spark.range(size).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup_join(facts.union(facts), lookup, ["key"], distinct=True)
+    assert joined.count() == size and largest_task_share(joined) * size <= 2_000
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_single_group_is_ranked_by_many_tasks(spark):
     rows = spark.range(40_000).selectExpr("exp(id / 100) AS key")
