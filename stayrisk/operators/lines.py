@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import is_one_of
 from stayrisk.functions.readings import elapsed_hours, is_static_line, known_reading
+from stayrisk.operators.key_filter import split_by_keys
 from stayrisk.variables import Variables
 
+LINE_KEY = ("record_id", "pos")
 BUNDLE_POSITIONS = 1024
 
 
@@ -35,12 +37,15 @@ def listed_lines(lines: DataFrame, variables: Variables) -> DataFrame:
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Each line once, as `record_id`, `pos` and the given columns.
 
-    A plain `distinct` would scatter a stay over all partitions, so that nothing downstream could
-    reduce it before a shuffle. Here its lines travel in ordered bundles of bounded size.
+    A first pass over the positions finds the lines that may have copies. Only those are shuffled,
+    in ordered bundles of bounded size, and all others stay where they lie. `lines` is read three
+    times.
     """
+    lines = lines.select(*LINE_KEY, *columns)
+    doubtful, single = split_by_keys(lines, _repeated_positions(lines), LINE_KEY)
     bundle = F.sort_array(F.collect_set(F.struct("pos", *columns))).alias("bundle")
-    bundles = lines.groupBy("record_id", F.expr(f"pos DIV {BUNDLE_POSITIONS}")).agg(bundle)
-    return bundles.select("record_id", F.inline("bundle"))
+    bundles = doubtful.groupBy("record_id", F.expr(f"pos DIV {BUNDLE_POSITIONS}")).agg(bundle)
+    return single.unionByName(bundles.select("record_id", F.inline("bundle")))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -94,3 +99,26 @@ def count_bitmaps(bitmaps: DataFrame, names: Iterable[str], by: Sequence[str] =
 def count_lines(lines: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """Per record: `n_rows`, and the number of distinct lines that meet each condition."""
     return count_bitmaps(line_bitmaps(lines, conditions), conditions)
+
+
+def _repeated_positions(lines: DataFrame) -> DataFrame:
+    """Every `record_id` and `pos` that occurs more than once, and some of their neighbours.
+
+    If the lines that occur an even number of times account for all surplus rows of a `stretch`,
+    they are its only repeated ones. Otherwise all its lines are given.
+    """
+    stretches = lines.groupBy("record_id", stretch()).agg(
+        F.count("*").alias("n_rows"),
+        F.bit_or(line_bit()).alias("present"),
+        F.bit_xor(line_bit()).alias("odd"),
+    )
+    present, offset = F.col("present"), F.col("offset")
+    surplus = F.col("n_rows") - F.zeroifnull(F.bit_count(present))
+    even = present.bitwiseXOR(F.col("odd"))
+    repeated = F.when(F.bit_count(even) == surplus, even).otherwise(present)
+    return (
+        stretches.where(surplus > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.col("stretch").isNull() | (F.getbit(repeated, offset) == 1))
+        .select("record_id", (F.shiftleft("stretch", 6) + offset).alias("pos"))
+    )

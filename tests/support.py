@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +72,33 @@ def sql_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, work):
+    """The bytes that the Spark jobs of `work` write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    kept = filter(context.statusTracker().getStageInfo, stages)
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in kept)
+
+
+def long_logs(spark, records=400, length=500):
+    """A measurement table of heart rates, all known and none repeated."""
+    return spark.range(0, records * length, 1, 4).selectExpr(
+        f"id DIV {length} AS record_id",
+        f"id % {length} AS pos",
+        "'01:00' AS elapsed",
+        "'HR' AS var_name",
+        "80 + sin(id) AS reading",
+    )
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
