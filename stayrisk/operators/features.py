@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import constant, sql_name
 from stayrisk.functions.readings import is_static_line
-from stayrisk.operators.joins import lookup_join
+from stayrisk.operators.joins import fits_broadcast, lookup_join
+from stayrisk.operators.key_filter import split_by_keys
 from stayrisk.operators.lines import mask_unknown, series_lines
 from stayrisk.operators.matrix import Matrix
 from stayrisk.runtime import materialize
@@ -132,8 +133,17 @@ def feature_aggregates(variables: Variables) -> list[Column]:
 
 
 def _with_reset_mark(lines: DataFrame) -> DataFrame:
-    """Add `after_reset`: whether a line follows the last unknown reading of its series."""
+    """Add `after_reset`: whether a line follows the last unknown reading of its series.
+
+    Where the resets are too many to broadcast, only series that may have one are shuffled.
+    """
     unknown = lines.where(~is_static_line() & F.col("reading").isNull())
     resets = materialize(unknown.groupBy(*SERIES_KEY).agg(F.max("pos").alias("reset_pos")))
+    if fits_broadcast(resets):
+        joined = lines.join(F.broadcast(resets), list(SERIES_KEY), "left")
+    else:
+        doubtful, unbroken = split_by_keys(lines, resets, SERIES_KEY)
+        joined = lookup_join(doubtful, resets, SERIES_KEY, "left")
+        joined = joined.unionByName(unbroken, allowMissingColumns=True)
     after_reset = F.col("reset_pos").isNull() | (F.col("pos") > F.col("reset_pos"))
-    return lookup_join(lines, resets, SERIES_KEY, "left").withColumn("after_reset", after_reset)
+    return joined.withColumn("after_reset", after_reset)

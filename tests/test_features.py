@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from stayrisk.experiments.datasets import Development, raw_features
 from stayrisk.experiments.holdout import MissingLogs, report_missing_logs, scale_cohorts
+from stayrisk.operators import joins
 from stayrisk.operators.feature_profiles import summarise
+from stayrisk.operators.features import compare_maxima
 from stayrisk.operators.matrix import Matrix
 from stayrisk.operators.scaling import Scaler, fit_scaler
 from stayrisk.variables import STATIC, Variables
-from tests.support import assert_rows, frame, keyed, log_lines
+from tests.support import (
+    assert_rows,
+    frame,
+    keyed,
+    log_lines,
+    long_logs,
+    shuffled_bytes,
+    sql_settings,
+)
 
 VARIABLES = Variables(series=("HR", "Temp"))
 
@@ -148,3 +158,13 @@ def test_a_listed_record_without_a_log_can_be_refused(lines, tmp_path):
     with pytest.raises(MissingLogs):
         report_missing_logs(raw, str(tmp_path), strict=True)
     assert (tmp_path / "missing_logs.csv").read_text() == "record_id,cohort\n5,challenge\n"
+
+
+def test_series_without_an_unknown_reading_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    falling = F.expr("if(record_id % 50 = 0 AND pos = 100, -1D, 1000D - pos)")
+    logs = long_logs(spark, records=400).withColumn("reading", falling)
+    expected = [(at, "HR", 995.0, 995.0 if at % 50 else 899.0, not at % 50) for at in range(400)]
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_bytes(spark, lambda: assert_rows(compare_maxima(logs), expected))
+    assert 0 < moved < logs.count()
