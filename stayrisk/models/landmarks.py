@@ -81,8 +81,7 @@ def fit_rbf_ridge(
         return pa.table({"setting": sums["setting"][:1], "weights": [solved.tobytes()]})
 
     moments = _landmark_moments(rows.drop("record_id"), n_rows, landmarks, settings, len(parts))
-    tasks = min(len(settings), rows.sparkSession.sparkContext.defaultParallelism)
-    by_setting = moments.repartitionById(tasks, "setting").groupBy("setting")
+    by_setting = moments.repartitionById(len(settings), "setting").groupBy("setting")
     weights = np.zeros((len(settings), len(parts), len(landmarks)))
     for setting, packed in by_setting.applyInArrow(solve, "setting int, weights binary").collect():
         weights[setting] = np.frombuffer(packed).reshape(weights.shape[1:])
@@ -131,24 +130,31 @@ def whiten(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _landmark_moments(
     rows: DataFrame, n_rows: int, landmarks: np.ndarray, settings: Sequence[RbfRidge], n_parts: int
 ) -> DataFrame:
-    """At most `FAN_IN` partial sums for each `setting` and `part`, taken where the rows lie.
+    """One sum for each `setting` and `part`, from partial sums that are taken where the rows lie.
 
     Only rows that are fewer bytes than their sums would be are first brought together by part.
+    No task adds up more than `FAN_IN` partial sums.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = shards = rows.sparkSession.sparkContext.defaultParallelism
     shape = (math.comb(len(landmarks) + 2, 2),)
     if n_rows * landmarks.shape[1] < len(settings) * n_parts * shape[0]:
-        rows, tasks = rows.repartitionById(n_parts, "part"), n_parts
+        rows, tasks, shards = rows.repartitionById(n_parts, "part"), n_parts, 1
 
     def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = sum(add_packed(batch["moments"], shape) for batch in batches)
-        yield _moments_row(*(value.as_py() for value in key), total)
+        yield _moments_row(*(value.as_py() for value in key[1:]), total)
 
     sums = rows.coalesce(tasks).mapInArrow(partial(_measure, landmarks, settings), MOMENTS_SCHEMA)
-    while tasks > FAN_IN:
-        tasks = math.ceil(tasks / FAN_IN)
-        sharded = sums.withColumn("shard", F.col("shard") % tasks)
-        sums = sharded.groupBy("setting", "part", "shard").applyInArrow(merge, MOMENTS_SCHEMA)
+    while shards > 1:
+        shards = math.ceil(shards / FAN_IN)
+        task = (F.col("setting") * n_parts + F.col("part")) * shards + F.col("shard")
+        sums = (
+            sums.withColumn("shard", F.col("shard") % shards)
+            .withColumn("task", task)
+            .repartitionById(len(settings) * n_parts * shards, "task")
+            .groupBy("task", "setting", "part", "shard")
+            .applyInArrow(merge, MOMENTS_SCHEMA)
+        )
     return sums
 
 

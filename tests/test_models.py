@@ -150,6 +150,20 @@ def test_many_rows_are_summed_where_they_lie(spark, capsys):
     assert "Exchange" not in plan and "Generate" not in plan
 
 
+def test_a_solver_receives_one_sum_per_part_however_many_tasks_hold_rows(spark):
+    x, y = noisy_rows()
+    rows = Parts.held_out_folds(3).vectors(as_matrix(spark, x, y), "y")
+    settings = [RbfRidge(gamma=gamma) for gamma in (0.1, 1.0)]
+
+    def moments(tasks):
+        summed = landmarks._landmark_moments(rows.repartition(tasks), len(y), x[:4], settings, 3)
+        return np.array([np.frombuffer(row.moments) for row in sorted(summed.collect())])
+
+    scattered = moments(6)
+    assert len(scattered) == len(settings) * 3
+    assert scattered == approx(moments(1))
+
+
 def test_an_l1_step_that_does_not_settle_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(newton, "ROUNDS_PER_FEATURE", 0)
     with pytest.raises(NotConverged):
