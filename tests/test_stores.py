@@ -18,6 +18,8 @@ from tests.support import (
     assert_rows,
     frame,
     log_lines,
+    long_logs,
+    shuffled_bytes,
     stop_after_write,
     write_tables,
 )
@@ -177,3 +179,10 @@ def test_rescoring_again_or_with_older_files_changes_nothing(spark, tmp_path):
         data_dir = write_tables(tmp_path / str(run), tables | {"log_files": [file]})
         assert_rows(ingestion.rescore_corrected_logs(spark, data_dir, str(tmp_path)), expected)
     assert spark.read.parquet(f"{tmp_path}/risk_table/*").count() == 3
+
+
+def test_filling_a_store_shuffles_less_than_two_bytes_a_line(spark, tmp_path):
+    lines, store = long_logs(spark), MeasurementStore(spark, str(tmp_path))
+    moved = shuffled_bytes(spark, lambda: store.start_from(lines.union(lines.where("pos < 5"))))
+    assert store.lines().count() == lines.count()
+    assert 0 < moved < 2 * lines.count()
