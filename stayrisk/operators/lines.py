@@ -38,14 +38,22 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Each line once, as `record_id`, `pos` and the given columns.
 
     A first pass over the positions finds the lines that may have copies. Only those are shuffled,
-    in ordered bundles of bounded size, and all others stay where they lie. `lines` is read three
-    times.
+    and all others stay where they lie. `lines` is read three times.
     """
     lines = lines.select(*LINE_KEY, *columns)
     doubtful, single = split_by_keys(lines, _repeated_positions(lines), LINE_KEY)
+    return single.unionByName(ordered_distinct_lines(doubtful, *columns))
+
+
+def ordered_distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """`distinct_lines` in an order that copies do not affect, at the cost of shuffling them all.
+
+    A plain `distinct` would scatter a stay over all partitions, so that nothing downstream could
+    reduce it before a shuffle. Here its lines travel in ordered bundles of bounded size.
+    """
     bundle = F.sort_array(F.collect_set(F.struct("pos", *columns))).alias("bundle")
-    bundles = doubtful.groupBy("record_id", F.expr(f"pos DIV {BUNDLE_POSITIONS}")).agg(bundle)
-    return single.unionByName(bundles.select("record_id", F.inline("bundle")))
+    bundles = lines.groupBy("record_id", F.expr(f"pos DIV {BUNDLE_POSITIONS}")).agg(bundle)
+    return bundles.select("record_id", F.inline("bundle"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from stayrisk.functions.labels import TARGETS, valid_class
 from stayrisk.functions.literals import is_one_of
 from stayrisk.functions.readings import elapsed_hours, is_static_line
 from stayrisk.functions.times import week_start
-from stayrisk.operators.lines import count_lines, distinct_lines, listed_lines, mask_unknown
+from stayrisk.operators.lines import (
+    count_lines,
+    distinct_lines,
+    listed_lines,
+    mask_unknown,
+    ordered_distinct_lines,
+)
 from stayrisk.variables import Variables
 
 OBSERVED_HOURS = 48
@@ -99,7 +105,9 @@ def reading_quantiles(
 ) -> DataFrame:
     """Per variable and `pct`, an `estimate` of that percentile of the known readings."""
     shares = [pct / 100 for pct in percentiles]
-    known = _distinct_readings(lines, variables).where(F.col("reading").isNotNull())
+    # The sketch's estimates depend on the order of the readings.
+    ordered = ordered_distinct_lines(listed_lines(lines, variables), "var_name", "reading")
+    known = ordered.where(F.col("reading").isNotNull())
     sketched = known.groupBy("var_name").agg(
         F.count("*").alias("n_known"),
         F.percentile_approx("reading", shares, QUANTILE_ACCURACY).alias("estimates"),
