@@ -118,12 +118,15 @@ def whitener(landmarks: np.ndarray, gamma: float) -> np.ndarray:
 
 
 def whiten(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """`solve(factor, values)` by blocked forward substitution, at half the cost of NumPy's."""
+    """`solve(factor, values)` by blocked forward substitution.
+
+    Inverting the small diagonal blocks leaves only matrix products to do for the many values.
+    """
     solved = np.empty_like(values)
     for start in range(0, len(factor), SOLVE_BLOCK):
         block = slice(start, start + SOLVE_BLOCK)
         remainder = values[block] - factor[block, :start] @ solved[:start]
-        solved[block] = np.linalg.solve(factor[block, block], remainder)
+        solved[block] = np.linalg.inv(factor[block, block].T).T @ remainder
     return solved
 
 
