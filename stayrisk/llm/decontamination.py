@@ -17,9 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import id_and_text, text_key, whole_text, without
+from stayrisk.llm.corpus import compacted, id_and_text, text_key, whole_text, without
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize
 
 # Java tests listed characters with one table lookup, but ranges one after the other.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -54,14 +53,14 @@ def find_contamination(
     """
     windows = _windows(items, overlap)
     found = _occurrences(docs, windows, overlap)
-    owners = materialize(windows.groupBy("window").agg(F.collect_list("item_id").alias("owners")))
+    owners = compacted(windows.groupBy("window").agg(F.collect_list("item_id").alias("owners")))
     item_ids = (
         lookup_join(found, owners, ["window"])
         .select("text_key", F.explode_outer("owners").alias("item_id"))
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    hits = materialize(_coverage(found).drop("n_words").join(item_ids, "text_key"))
+    hits = compacted(_coverage(found).drop("n_words").join(item_ids, "text_key"))
     n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
     rows = id_and_text(docs).select("doc_id", n_words, text_key())
     return (
@@ -76,7 +75,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that `find_contamination` does not mark, with all their columns."""
     coverage = _coverage(_occurrences(docs, _windows(items, overlap), overlap))
-    contaminated = materialize(coverage.where(overlap.is_reached()).select("text_key"))
+    contaminated = compacted(coverage.where(overlap.is_reached()).select("text_key"))
     return without(docs, contaminated, text_key())
 
 
@@ -107,12 +106,12 @@ def _windows(items: DataFrame, overlap: Overlap) -> DataFrame:
 
     windows = F.array_compact(F.transform("words", window_at))
     pairs = items.select("item_id", _words()).select("item_id", F.explode(windows).alias("window"))
-    return materialize(pairs.distinct())
+    return compacted(pairs.distinct())
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Every `window` in every distinct text, with its `start` and `length` in words."""
-    distinct = materialize(
+    distinct = compacted(
         windows.select("window")
         .distinct()
         .withColumn("words", F.split("window", " "))
@@ -120,7 +119,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataF
     )
     own_width = F.least("length", F.lit(overlap.shingle))
     widths = [width for (width,) in distinct.select(own_width).distinct().collect()] or [1]
-    wanted = materialize(
+    wanted = compacted(
         _shingles(distinct, widths)
         .where((F.col("width") == own_width) & F.expr("pos + width <= length"))
         .withColumnRenamed("pos", "offset")
@@ -128,7 +127,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataF
     texts = docs.select(text_key(), "text")
     words = texts.select("text_key", _words()).withColumn("n_words", F.size("words"))
     shingles = _shingles(words, widths).drop("width")
-    candidates = materialize(
+    candidates = compacted(
         lookup_join(shingles, _prefixes(wanted, shingles), ["shingle"])
         .select("text_key", "n_words", "pos", F.inline("places"))
         .withColumn("start", F.col("pos") - F.col("offset"))
@@ -147,7 +146,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataF
         .withColumn("n_words", F.size("words"))
         .select("text_key", "n_words", F.inline(F.transform("places", passage)))
     )
-    return materialize(
+    return compacted(
         lookup_join(passages, distinct.select("window"), ["window"], "left_semi", distinct=True)
     )
 
@@ -157,11 +156,11 @@ def _prefixes(wanted: DataFrame, shingles: DataFrame) -> DataFrame:
 
     However many windows share a shingle, it has no more places than a window has pairs of words.
     """
-    known = materialize(wanted.select("shingle").distinct())
+    known = compacted(wanted.select("shingle").distinct())
     counts = lookup_join(shingles.select("shingle"), known, ["shingle"]).groupBy("shingle").count()
     rarity = F.struct(F.zeroifnull("count").alias("count"), "shingle", "offset")
-    return materialize(
-        lookup_join(wanted, materialize(counts), ["shingle"], "left")
+    return compacted(
+        lookup_join(wanted, compacted(counts), ["shingle"], "left")
         .groupBy("window", "length")
         .agg(F.min(rarity).alias("rarest"))
         .where("rarest.count > 0")

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.llm.components import connected_components, with_root
-from stayrisk.llm.corpus import boxed, whole_text
+from stayrisk.llm.corpus import boxed, compacted, whole_text
 from stayrisk.llm.shingle_sets import describe_sets, shared_tokens
 from stayrisk.llm.tree_join import TreeJoin
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -68,11 +67,11 @@ def counted_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     described = describe_sets(docs, similarity.width)
     copies = described.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
-    copies = materialize(copies.where("copies > 1"))
+    copies = compacted(copies.where("copies > 1"))
     sets = shared_tokens(docs, described, similarity.width, similarity.ratio)
     sets = lookup_join(sets, copies, ["set_id"], "left").fillna({"copies": 1})
-    links = materialize(TreeJoin(similarity.ratio, all_links=False, counted=True).links(sets))
-    counts = materialize(
+    links = compacted(TreeJoin(similarity.ratio, all_links=False, counted=True).links(sets))
+    counts = compacted(
         links.where("a = b")
         .selectExpr("a AS set_id", "linked")
         .union(copies.selectExpr("set_id", "copies - 1"))
@@ -80,12 +79,12 @@ def counted_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         .agg(F.sum("linked").alias("n_links"))
     )
     classes = with_root(described, connected_components(links), "set_id", "class")
-    counted = materialize(lookup_join(classes, counts, ["set_id"], "left"))
+    counted = compacted(lookup_join(classes, counts, ["set_id"], "left"))
     return _named_by_least_id(counted, F.zeroifnull("n_links").alias("n_links"))
 
 
 def _named_by_least_id(classes: DataFrame, *others: Column) -> DataFrame:
-    least = materialize(
+    least = compacted(
         classes.where("size > 0")
         .groupBy("class")
         .agg(F.min("doc_id").alias("least"), F.count("*").alias("n_rows"))
@@ -109,15 +108,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         parts = {"no_id": doc_id.isNull(), "doc_id": F.zeroifnull(doc_id), "text_hash": text_hash}
         return F.struct(*(part.alias(name) for name, part in parts.items())).alias("key")
 
-    keys = materialize(
+    keys = compacted(
         _classes(docs, similarity)
         .where("size > 0")
         .groupBy("class", row_key(F.col("doc_id"), F.col("text_hash")))
         .count()
     )
     keepers = keys.groupBy("class").agg(F.min("key").alias("keeper"), F.sum("count").alias("n"))
-    decided = materialize(
-        lookup_join(keys, materialize(keepers.where("n > 1")), ["class"])
+    decided = compacted(
+        lookup_join(keys, compacted(keepers.where("n > 1")), ["class"])
         .where("key != keeper OR count > 1")
         .select("key", F.expr("key = keeper").alias("stays_once"))
     )
@@ -133,7 +132,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     described = describe_sets(docs, similarity.width)
     links = _links(docs, described, similarity, all_links=False)
-    return materialize(with_root(described, connected_components(links), "set_id", "class"))
+    return compacted(with_root(described, connected_components(links), "set_id", "class"))
 
 
 def _links(

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrisk.functions.literals import sql_name
-from stayrisk.llm.corpus import boxed, id_and_text, store, text_key, whole_text
+from stayrisk.llm.corpus import boxed, compacted, id_and_text, store, text_key, whole_text
 from stayrisk.operators.joins import fits_broadcast, lookup_join
-from stayrisk.runtime import materialize, shuffle_width
+from stayrisk.runtime import shuffle_width
 
 
 class Entity(NamedTuple):
@@ -137,7 +137,7 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         F.when(F.col("kind") == kind, entity.check(F.col("value")))
         for kind, entity in ENTITIES.items()
     )
-    mentions = materialize(_locate(carriers, patterns).where(F.coalesce(*passes)))
+    mentions = compacted(_locate(carriers, patterns).where(F.coalesce(*passes)))
 
     revealing = _revealing_words(texts, carriers, mentions, policy)
     terms = (
@@ -153,7 +153,7 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     overlaps = (F.col("start") < F.col("covered_to")) | (F.col("next_start") < F.col("end"))
     kind = F.when((F.col("kind") == GENERALISED) & overlaps, REMOVED).otherwise(F.col("kind"))
     span = F.struct(kind.alias("kind"), "start", "end", "covered_to").alias("span")
-    return materialize(
+    return compacted(
         mentions.unionByName(terms)
         .withColumn("covered_to", F.zeroifnull(F.max("end").over(earlier)))
         .withColumn("next_start", F.lead("start").over(in_order))
@@ -198,7 +198,7 @@ def _revealing_words(
     texts: DataFrame, carriers: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """Per `text_key`, each word to sanitise as a lower-case `value`, and the `kind` of its span."""
-    terms = materialize(_revealing_terms(texts, carriers, mentions, policy))
+    terms = compacted(_revealing_terms(texts, carriers, mentions, policy))
     stems = terms.selectExpr("text_key", "term AS stem", "true AS stem_reveals")
     must_go = F.col("stem_reveals") | (F.length("term") <= policy.stem)
     kind = F.when(must_go, REMOVED).otherwise(GENERALISED)
@@ -214,11 +214,11 @@ def _revealing_terms(
     texts: DataFrame, carriers: DataFrame, mentions: DataFrame, policy: Policy
 ) -> DataFrame:
     """Per `text_key`, each word or stem that discloses too much of one of the text's entities."""
-    held = materialize(_terms(carriers, policy, "text_key", "copies"))
+    held = compacted(_terms(carriers, policy, "text_key", "copies"))
     terms = _terms(texts, policy)
-    if fits_broadcast(wanted := materialize(held.select("term").distinct())):
+    if fits_broadcast(wanted := compacted(held.select("term").distinct())):
         terms = terms.join(F.broadcast(wanted), "term", "left_semi")
-    frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    frequencies = compacted(terms.groupBy("term").agg(F.count("*").alias("with_term")))
     information = F.ln(texts.count() / F.col("with_entity"))
 
     def reveals(together: Column) -> Column:
@@ -226,12 +226,12 @@ def _revealing_terms(
         return F.try_divide(mutual_information, information) >= policy.threshold
 
     # A pair is in no more documents than either part, which rules out common terms without loss.
-    pairs = materialize(
+    pairs = compacted(
         lookup_join(held, frequencies, ["term"])
         .join(_entities(carriers, mentions), "text_key")
         .where(reveals(F.least("with_entity", "with_term")))
     )
-    revealing = materialize(
+    revealing = compacted(
         pairs.groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.sum("copies").alias("together"))
         .where(reveals(F.col("together")))
@@ -256,9 +256,9 @@ def _entities(carriers: DataFrame, mentions: DataFrame) -> DataFrame:
     scored once. A directory thus costs its words, and not its words times its addresses.
     """
     named = mentions.select("text_key", F.xxhash64("kind", F.lower("value")).alias("name"))
-    named = materialize(named.distinct().join(carriers.drop("text"), "text_key"))
+    named = compacted(named.distinct().join(carriers.drop("text"), "text_key"))
     entities = named.groupBy("name").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("with_entity")
     )
-    counted = lookup_join(named, materialize(entities), ["name"])
+    counted = lookup_join(named, compacted(entities), ["name"])
     return counted.select("text_key", "entity", "with_entity").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -90,6 +90,19 @@ class Ragged:
         lengths = self.bounds[rows + 1] - starts
         return type(self)(self.values[ranges(starts, lengths)], bounds_of(lengths))
 
+    def first(self, count: int) -> Self:
+        """The first rows, without a copy of their values."""
+        return type(self)(self.values[: self.bounds[count]], self.bounds[: count + 1])
+
+    def followed_by(self, parts: Iterable[Self]) -> Self:
+        """These rows and those of all parts, which need not be in memory at the same time."""
+        buffer, lengths = bytearray(), []
+        for part in chain([self], parts):
+            buffer += part.values.tobytes()
+            lengths.append(part.lengths())
+        values = np.frombuffer(buffer, self.values.dtype).reshape(-1, *self.values.shape[1:])
+        return type(self)(values, bounds_of(np.concatenate(lengths)))
+
     def ending_with(self, value: int) -> Self:
         """Every row with one more value at its end."""
         values = np.insert(self.values, self.bounds[1:], value)

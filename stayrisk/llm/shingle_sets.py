@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import id_and_text, map_texts
+from stayrisk.llm.corpus import compacted, id_and_text, map_texts
 from stayrisk.llm.ragged import Batches, Ragged, run_starts, small_batches
 from stayrisk.llm.words import mix, shingle_sets
-from stayrisk.runtime import materialize, shuffle_width
+from stayrisk.runtime import shuffle_width
 
 # One task holds up to about this many (shingle, set) pairs at a time.
 BUCKET_ENTRIES = 1_500_000
@@ -40,7 +40,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """Each row's `doc_id`, `text_hash`, `size` and `set_id`, which is the same for equal sets."""
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     schema = "doc_id bigint, text_hash bigint, size bigint, set_id bigint"
-    return materialize(map_texts(texts, partial(_describe, width), schema))
+    return compacted(map_texts(texts, partial(_describe, width), schema))
 
 
 def shared_tokens(
@@ -73,7 +73,7 @@ def shared_tokens(
         lists = lists.select("set_id", both.alias("tokens"))
 
     shared = F.aggregate("tokens.weight", F.lit(0).cast("long"), lambda total, n: total + n)
-    return materialize(
+    return compacted(
         lists.join(described.groupBy("set_id").agg(F.max("size").alias("size")), "set_id")
         .select("set_id", "size", shared.alias("shared"), F.sort_array("tokens").alias("tokens"))
         .where(F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator)
@@ -143,7 +143,7 @@ def _common_tokens(texts: DataFrame, width: int, common: pa.Array) -> DataFrame:
             np.bitwise_xor.at(names, which, batch["set_id"].take(lists.value_parent_indices()))
             yield pa.record_batch({"shingle": shingles, "n": np.bincount(which), "name": names})
 
-    found = materialize(map_texts(texts, find, "set_id bigint, shingles array<bigint>").distinct())
+    found = compacted(map_texts(texts, find, "set_id bigint, shingles array<bigint>").distinct())
     # One shingle stands for each token, so there are MAX_COMMON of them at most.
     known = (
         found.mapInArrow(count, "shingle bigint, n bigint, name bigint")

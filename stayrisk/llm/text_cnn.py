@@ -5,6 +5,7 @@ vocabulary is kept and inflected forms share evidence. Filters of several widths
 vectors, each is max-pooled over the whole text, and a logistic layer weighs the maxima.
 """
 
+import io
 import string
 from dataclasses import dataclass
 from typing import Self
@@ -83,8 +84,9 @@ class TextCnn:
         Max pooling passes gradients to one place per filter, so from a random start a few telling
         words in a long text are hardly ever found.
         """
-        table = random.standard_normal((design.table_rows, design.dimensions), np.float32) / 100
-        table[:, 0] = _evidence(texts, labels, design.table_rows)
+        evidence = _evidence(texts, labels, design.table_rows)
+        table = _blank_table(design, random)
+        table[:, 0] = evidence
         is_used = _used_places(design)
         kernels = random.normal(0, 0.1, (len(is_used), design.dimensions, is_used.shape[2]))
         kernels[:, 0] += 1 / is_used.sum(axis=0)
@@ -93,6 +95,22 @@ class TextCnn:
         dense = (kernels * is_used, biases, np.zeros(len(biases)), prior)
         return cls(design, table, *(array.astype(np.float32) for array in dense))
 
+    def to_bytes(self) -> bytes:
+        """The weights, without the many table rows that are still as the seed made them."""
+        blank = _blank_table(self.design, np.random.default_rng(self.design.seed))
+        learnt = np.flatnonzero((self.table != blank).any(axis=1)).astype(np.int32)
+        dense, file = (self.kernels, self.biases, self.output, self.intercept), io.BytesIO()
+        np.savez(file, learnt, self.table[learnt], *dense)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, weights: bytes, design: Design) -> Self:
+        """The network of this design whose `to_bytes` gave the weights."""
+        learnt, vectors, *dense = np.load(io.BytesIO(weights)).values()
+        table = _blank_table(design, np.random.default_rng(design.seed))
+        table[learnt] = vectors
+        return cls(design, table, *dense)
+
     def scores(self, texts: Ragged) -> np.ndarray:
         """The probability of label 1 for encoded texts. All texts without words get the same."""
         return _logistic(self._pool(*self._laid_out(texts))[0] @ self.output + self.intercept)
@@ -152,6 +170,14 @@ class TextCnn:
         return pooled[:-1], places[:-1]
 
 
+def _blank_table(design: Design, random: np.random.Generator) -> np.ndarray:
+    """Faint noise in every dimension but the first, which is 0."""
+    table = random.standard_normal((design.table_rows, design.dimensions), np.float32)
+    table /= 100
+    table[:, 0] = 0
+    return table
+
+
 def _used_places(design: Design) -> np.ndarray:
     """1 where a filter reaches, in the shape of the kernels."""
     widths = np.repeat(design.widths, design.filters)

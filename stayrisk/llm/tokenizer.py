@@ -40,14 +40,17 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | None = None, specials_as_text: bool = False) -> Self:
-        """Read a tokenizer file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`."""
+        """Read a tokenizer file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`.
+
+        Only tasks build the tokenizer, as a process does not get back the memory that this takes.
+        """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        tokenizer = Tokenizer.from_file(str(file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         # Post-processing adds special tokens and trims offsets; neither is wanted.
-        settings = json.loads(tokenizer.to_str()) | {"post_processor": None}
-        size = max(tokenizer.get_vocab().values()) + 1
+        unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
+        settings = json.loads(file.read_bytes()) | unwanted
+        tokens = settings["model"]["vocab"]
+        ids = tokens.values() if isinstance(tokens, dict) else range(len(tokens))
+        size = max(chain(ids, (added["id"] for added in settings.get("added_tokens", [])))) + 1
         return cls(json.dumps(settings), size, _splits_at_words(settings), specials_as_text)
 
     def encoder(self) -> "Encoder":
@@ -60,16 +63,19 @@ class Vocabulary:
 
 def _splits_at_words(settings: dict) -> bool:
     """Whether this is plain byte-level BPE, whose tokens spell out the bytes of the text."""
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    # Older files name no type of model and have no `use_regex`.
+    is_bpe = "merges" in model and model.get("type", "BPE") == "BPE"
     return (
-        (splitter.get("type"), model["type"], settings["normalizer"]) == ("ByteLevel", "BPE", None)
-        and splitter["use_regex"]
+        is_bpe
+        and (splitter.get("type"), settings.get("normalizer")) == ("ByteLevel", None)
+        and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             added["lstrip"] or added["rstrip"] or added["single_word"]
-            for added in settings["added_tokens"]
+            for added in settings.get("added_tokens", [])
         )
     )
 

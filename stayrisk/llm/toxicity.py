@@ -1,13 +1,15 @@
 """Scoring documents for toxicity, and rejecting them at thresholds calibrated by language.
 
-The network of `text_cnn` is fitted on a bounded sample of the labelled documents and sees nothing
+A task fits the network of `text_cnn` on a bounded sample of the labelled documents; it sees nothing
 but text. Spark then scores every document, and counts all labelled documents to choose each
 language's threshold. For that, those of the sample are scored by networks fitted without them.
 
 Labels are rows of `doc_id` and `toxic`. Only 0 and 1 count, and 1 wins if a document has both.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -15,15 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import first_within, id_and_text, map_texts, text_key, without
-from stayrisk.llm.ragged import Batches, Ragged, bounds_of, small_batches
+from stayrisk.llm.corpus import (
+    compacted,
+    first_within,
+    id_and_text,
+    map_batches,
+    map_texts,
+    text_key,
+    without,
+)
+from stayrisk.llm.ragged import Batches, Ragged, small_batches
 from stayrisk.llm.text_cnn import Design, TextCnn
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 
+FITTED = "draw bigint, out_of_fold double, weights binary"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -61,7 +72,7 @@ def classify_toxicity(
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """The rows that `classify_toxicity` does not reject, with all their columns."""
     rejected = _classified(docs, labels, training).where("rejected").select("text_key", "language")
-    return without(docs, materialize(rejected.distinct()), text_key(), _language())
+    return without(docs, compacted(rejected.distinct()), text_key(), _language())
 
 
 def _language() -> Column:
@@ -75,21 +86,21 @@ def _draw() -> Column:
 
 
 def _classified(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    labels = materialize(
+    labels = compacted(
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
     texts = id_and_text(docs, _language())
     sample = _sample(texts, labels, training)
-    model, out_of_fold = _fit(texts, sample, training)
-    scores = materialize(_scores(texts, model))
-    examples = materialize(
+    weights, out_of_fold = _fit(texts, sample, training)
+    scores = compacted(_scores(texts, training.design, weights))
+    examples = compacted(
         lookup_join(scores, labels, ["doc_id"])
         .join(F.broadcast(out_of_fold), "draw", "left")
         .select("language", F.coalesce("out_of_fold", "score").alias("score"), "toxic")
     )
-    thresholds = materialize(calibrate(examples, "language", training.min_examples))
+    thresholds = compacted(calibrate(examples, "language", training.min_examples))
     threshold = F.coalesce("threshold", F.lit(pooled_threshold(examples)))
     return lookup_join(scores, thresholds, ["language"], "left").select(
         "doc_id",
@@ -105,7 +116,7 @@ def _classified(docs: DataFrame, labels: DataFrame, training: Training) -> DataF
 
 def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The `draw` and label of the distinct texts to learn from. No text is shuffled for this."""
-    sizes = materialize(texts.select("doc_id", _draw(), F.octet_length("text").alias("bytes")))
+    sizes = compacted(texts.select("doc_id", _draw(), F.octet_length("text").alias("bytes")))
     eligible = (
         lookup_join(sizes, labels, ["doc_id"])
         .where(F.pmod("draw", F.lit(training.calibration_part)) != 0)
@@ -116,44 +127,68 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> DataFram
     return first_within(eligible, training.max_rows, training.max_bytes)
 
 
-def _fit(texts: DataFrame, sample: DataFrame, training: Training) -> tuple[TextCnn, DataFrame]:
-    """The network of the whole sample, and the `out_of_fold` score of each `draw` in it."""
+def _fit(texts: DataFrame, sample: DataFrame, training: Training) -> tuple[bytes, DataFrame]:
+    """The weights learnt from the whole sample, and the `out_of_fold` score of each `draw` in it.
+
+    Each network is fitted by a task of its own, so the texts never leave the executors.
+    """
     design = training.design
-    drawn = texts.select("text", _draw()).join(F.broadcast(sample), "draw")
-    examples = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    encoded = [design.encode(batch["text"]) for batch in small_batches(examples.to_batches())]
-    encoded = encoded or [design.encode(pa.array([], pa.string()))]
-    words = Ragged(
-        np.concatenate([part.values for part in encoded]),
-        bounds_of(np.concatenate([part.lengths() for part in encoded])),
-    )
-    draws, labels = (examples[name].to_numpy().copy() for name in ("draw", "toxic"))
-    del encoded, examples
-    scores = np.zeros(len(labels))
-    cuts = np.unique(np.linspace(0, len(labels), training.folds + 1, dtype=int))
-    for start, end in pairwise(cuts):
-        scores[start:end] = _fold_scores(words, labels, start, end, design)
-    out_of_fold = pa.table({"draw": draws, "out_of_fold": scores.round(6)})
-    return TextCnn.fit(words, labels, design), texts.sparkSession.createDataFrame(out_of_fold)
-
-
-def _fold_scores(
-    words: Ragged, labels: np.ndarray, start: int, end: int, design: Design
-) -> np.ndarray:
-    """Score the rows from `start` to `end` by a network that is fitted on all the others."""
-    others = Ragged(
-        np.delete(words.values, slice(words.bounds[start], words.bounds[end]), axis=0),
-        bounds_of(np.delete(words.lengths(), slice(start, end))),
+    draws = sorted(sample.toArrow()["draw"].to_pylist())
+    cuts = np.unique(np.linspace(0, len(draws), training.folds + 1, dtype=int))
+    folds = [F.col("draw").between(draws[start], draws[end - 1]) for start, end in pairwise(cuts)]
+    fitted = compacted(
+        texts.select("text", _draw())
+        .join(F.broadcast(sample), "draw")
+        .dropDuplicates(["draw"])
+        .select("*", F.posexplode(F.array(F.lit(False), *folds)).alias("network", "held_out"))
+        .repartitionById(1 + len(folds), "network")
+        .sortWithinPartitions("held_out", "draw")
+        .transform(map_batches, partial(_fit_network, design), FITTED)
     )
-    model = TextCnn.fit(others, np.delete(labels, slice(start, end)), design)
-    batches = map(np.array, batched(range(start, end), design.batch_rows))
-    return np.concatenate([model.scores(words.take(rows)) for rows in batches])
+    whole = fitted.select("weights").dropna().collect()
+    weights = whole[0].weights if whole else _untrained(design).to_bytes()
+    return weights, fitted.drop("weights").where("draw IS NOT NULL")
+
+
+def _fit_network(design: Design, batches: Batches) -> Batches:
+    """Learn from the rows before those `held_out` and score these, or else give the weights."""
+    draws, labels, held_out = [], [], []
+
+    def encoded() -> Iterator[Ragged]:
+        for batch in small_batches(batches):
+            for values, name in (draws, "draw"), (labels, "toxic"), (held_out, "held_out"):
+                values.extend(batch[name].to_pylist())
+            yield design.encode(batch["text"])
+
+    words = _no_words(design).followed_by(encoded())
+    seen = held_out.count(False)
+    model = TextCnn.fit(words.first(seen), np.array(labels[:seen], np.int32), design)
+    for rows in map(np.array, batched(range(seen, len(words)), design.batch_rows)):
+        scores = model.scores(words.take(rows)).round(6)
+        yield _fitted_rows(draws[rows[0] : rows[-1] + 1], scores, [None] * len(rows))
+    del words
+    if seen == len(labels):
+        yield _fitted_rows([None], [None], [model.to_bytes()])
+
+
+def _fitted_rows(*columns: Sequence) -> pa.RecordBatch:
+    types = {"draw": pa.int64(), "out_of_fold": pa.float64(), "weights": pa.binary()}
+    return pa.record_batch(list(columns), schema=pa.schema(types))
+
+
+def _no_words(design: Design) -> Ragged:
+    return design.encode(pa.array([], pa.string()))
+
+
+def _untrained(design: Design) -> TextCnn:
+    return TextCnn.fit(_no_words(design), np.zeros(0, np.int32), design)
 
 
-def _scores(texts: DataFrame, model: TextCnn) -> DataFrame:
+def _scores(texts: DataFrame, design: Design, weights: bytes) -> DataFrame:
     def score(batches: Batches) -> Batches:
+        model = TextCnn.from_bytes(weights, design)
         for batch in small_batches(batches):
-            scores = model.scores(model.design.encode(batch["text"]))
+            scores = model.scores(design.encode(batch["text"]))
             yield batch.drop_columns("text").append_column("score", pa.array(scores.round(6)))
 
     keyed = texts.select("*", text_key(), _draw())

@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.llm.components import connected_components, with_root
+from stayrisk.llm.corpus import compacted
 from stayrisk.llm.ragged import Batches, run_starts
 from stayrisk.llm.rtree import RTree, WeightedSets, reaches
 from stayrisk.operators.joins import lookup_join
-from stayrisk.runtime import materialize, shuffle_width
+from stayrisk.runtime import shuffle_width
 
 # The size of a page, in tokens. A set counts for at least SET_TOKENS, which covers its point.
 PAGE_TOKENS = 250_000
@@ -63,7 +64,7 @@ class TreeJoin:
         regions = connected_components(centres.selectExpr("set_id AS a", "centre AS b"))
         sets = with_root(sets, regions, "set_id", "region")
         costs = sets.groupBy("region").agg(F.sum(_cost()).alias("cost"))
-        large = materialize(costs.where(F.col("cost") > PAGE_TOKENS).select("region"))
+        large = compacted(costs.where(F.col("cost") > PAGE_TOKENS).select("region"))
 
         small = lookup_join(sets, large, ["region"], "left_anti")
         links = self._join_tiles(small.withColumn("side", F.lit("both")), ["region"])
@@ -73,7 +74,7 @@ class TreeJoin:
         if self.all_links or self.counted:
             sets = sets.withColumn("label", F.col("set_id"))
         else:
-            first_links = materialize(self._links_to_centres(sets, centres))
+            first_links = compacted(self._links_to_centres(sets, centres))
             sets = with_root(sets, connected_components(first_links), "set_id", "label")
             links = links.unionByName(first_links)
         return links.unionByName(self._links_across_branches(sets))
@@ -97,12 +98,12 @@ class TreeJoin:
                 yield entries.filter(rest * ratio.denominator >= sizes * ratio.numerator)
 
         schema = "set_id bigint, n_sets bigint, token bigint, rest double"
-        entries = materialize(sets.mapInArrow(prefixes, schema))
+        entries = compacted(sets.mapInArrow(prefixes, schema))
         central = entries.groupBy("token").agg(
             F.max(F.struct("rest", "set_id"))["set_id"].alias("centre"), F.count("*").alias("n")
         )
-        return materialize(
-            lookup_join(entries, materialize(central.where("n > 1")), ["token"])
+        return compacted(
+            lookup_join(entries, compacted(central.where("n > 1")), ["token"])
             .where("set_id != centre")
             .groupBy("set_id", "centre")
             .agg(F.sum("n").alias("pull"))
@@ -114,7 +115,7 @@ class TreeJoin:
             F.max(F.struct("pull", "centre"))["centre"].alias("centre")
         )
         followers = sets.join(nearest, "set_id")
-        pages = materialize(followers.groupBy("centre").agg(_page_count()))
+        pages = compacted(followers.groupBy("centre").agg(_page_count()))
         followers = _paged(followers, pages, ["centre"]).withColumn("side", F.lit("right"))
         leaders = (
             sets.withColumn("centre", F.col("set_id"))
@@ -126,12 +127,12 @@ class TreeJoin:
     def _links_across_branches(self, sets: DataFrame) -> DataFrame:
         """Connected sets that fill half a page are a branch; the others are branched by size."""
         costs = sets.groupBy("label").agg(F.sum(_cost()).alias("connected"))
-        connected = materialize(costs.where(F.col("connected") > PAGE_TOKENS // 2))
+        connected = compacted(costs.where(F.col("connected") > PAGE_TOKENS // 2))
         is_connected = F.col("connected").isNotNull()
         name = F.when(is_connected, F.col("label")).otherwise(F.floor(F.log(BAND_RATIO, "size")))
         branch = F.struct("region", is_connected.alias("is_connected"), name.alias("name"))
         sets = lookup_join(sets, connected, ["label"], "left")
-        sets = materialize(sets.select(branch.alias("branch"), "label", *self._set_columns()))
+        sets = compacted(sets.select(branch.alias("branch"), "label", *self._set_columns()))
 
         branches = _bounding_boxes(sets)
         tiles = (
@@ -241,4 +242,4 @@ def _bounding_boxes(sets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "count")))["count"].alias("corner"))
     )
     sizes = sets.groupBy("branch").agg(F.min("size").alias("size"), _page_count())
-    return materialize(sizes.join(corners, "branch"))
+    return compacted(sizes.join(corners, "branch"))

@@ -1,10 +1,14 @@
 """Encoding word by word gives just what the library gives for whole texts."""
 
+import json
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import Unigram
 
 from stayrisk.llm import tokenizer
 from stayrisk.llm.tokenizer import Vocabulary
@@ -55,3 +59,23 @@ def test_special_tokens_can_be_ordinary_text(vocabulary):
     text = pa.array(["one<|endoftext|>two"])
     assert 50256 in vocabulary.encoder().ids(text).values
     assert 50256 not in Vocabulary.load(specials_as_text=True).encoder().ids(text).values
+
+
+def test_loading_finds_the_size_without_building_a_tokenizer(tmp_path, monkeypatch):
+    unigram = Tokenizer(Unigram([("a", -1.0), ("b", -2.0)], 0))
+    unigram.add_special_tokens(["<end>"])
+    unigram.save(f"{tmp_path}/unigram.json")
+    monkeypatch.delattr(tokenizer, "Tokenizer")
+    for path in tokenizer_path(), tokenizer_path("word_bpe_49k.json"), f"{tmp_path}/unigram.json":
+        assert Vocabulary.load(path).size == max(Tokenizer.from_file(path).get_vocab().values()) + 1
+
+
+def test_an_older_file_with_truncation_encodes_whole_texts_by_words(tmp_path):
+    older, texts = json.loads(Path(tokenizer_path()).read_bytes()), ["It's more than two tokens."]
+    older["model"].pop("type", None)
+    older["pre_tokenizer"].pop("use_regex", None)
+    older["truncation"] = {"max_length": 2, "strategy": "LongestFirst", "stride": 0}
+    (tmp_path / "older.json").write_text(json.dumps(older))
+    loaded = Vocabulary.load(str(tmp_path / "older.json"))
+    assert loaded.splits_at_words
+    assert_same(loaded.encoder(), texts, plain_encodings(texts))

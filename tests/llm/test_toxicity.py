@@ -1,6 +1,7 @@
 """The classifier learns from text alone and is accurate on rows that it has not seen."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -66,6 +67,27 @@ def test_scores_ignore_blocks_and_neighbours(monkeypatch):
     assert alone == pytest.approx(together, abs=1e-6)
 
 
+def test_saved_weights_are_small_and_restore_the_network():
+    model, encoded = fitted([text for _, text in made_up_posts(40)], [0, 0, 0, 1] * 10, SMALL)
+    weights = model.to_bytes()
+    restored = TextCnn.from_bytes(weights, SMALL)
+    assert np.array_equal(restored.table, model.table) and len(weights) < model.table.nbytes / 10
+    assert np.array_equal(restored.scores(encoded), model.scores(encoded))
+
+
+def test_the_calling_process_never_holds_a_network(spark):
+    design = Design(steps=20)
+    docs = documents(spark, [(*post, "en") for post in made_up_posts(40)], SCHEMA)
+    labels = frame(spark, [(n, int(n % 4 == 3)) for n in range(40)], LABELS)
+    tracemalloc.start()
+    try:
+        scored = classify_toxicity(docs, labels, Training(design))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scored.count() == 40 and peak < 4 * design.table_rows * design.dimensions
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = {"low": (0.105, 0.305), "high": (0.705, 0.9), "clear": (0.0, 1.0), None: (0.605, 1.0)}
     rows = [(lang, pair[y], y) for lang, pair in scores.items() for y in (0, 1)] * 3
