@@ -30,3 +30,10 @@ def test_cleaning_shuffles_less_than_two_bytes_a_line(spark):
     moved = shuffled_bytes(spark, lambda: cleaned.append(materialize(clean_lines(loaded))))
     assert cleaned[0].count() == lines.count()
     assert 0 < moved < 2 * lines.count()
+
+
+def test_a_filter_with_ten_bits_a_key_lets_few_other_keys_through(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 1000)
+    doubtful, others = key_filter.split_by_keys(spark.range(106_400), spark.range(6400), ["id"])
+    assert doubtful.where("id < 6400").count() == 6400
+    assert 106_400 - doubtful.count() == others.count() > 97_000

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from stayrisk.operators import joins
 from stayrisk.plans import ingestion, ingestion_sql
 from stayrisk.sources import batches
 from stayrisk.sources.batches import BatchTable, UpsertTable, write_once
@@ -20,6 +21,7 @@ from tests.support import (
     log_lines,
     long_logs,
     shuffled_bytes,
+    sql_settings,
     stop_after_write,
     write_tables,
 )
@@ -186,3 +188,17 @@ def test_filling_a_store_shuffles_less_than_two_bytes_a_line(spark, tmp_path):
     moved = shuffled_bytes(spark, lambda: store.start_from(lines.union(lines.where("pos < 5"))))
     assert store.lines().count() == lines.count()
     assert 0 < moved < 2 * lines.count()
+
+
+def test_merging_more_files_than_a_broadcast_holds_shuffles_no_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    # The logs are made up for the test. Five are delivered again, and one has no id.
+    body = HEADER + "".join(f"01:00,HR,{reading}\n" for reading in range(1000))
+    files = [(file_id, f"{file_id % 100}.csv", NEW_YEAR, body) for file_id in range(105)]
+    files = frame(spark, [*files, (None, "200.csv", NEW_YEAR, body)], "log_files")
+    store = MeasurementStore(spark, str(tmp_path))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_bytes(spark, lambda: store.merge(Deliveries.from_bodies(files)))
+    expected = [(file_id % 100, file_id, 1000) for file_id in range(5, 105)]
+    assert_rows(store.record_summary().select("record_id", "file_id", "n_lines"), expected)
+    assert 0 < moved < 4 * 100 * 1000
